@@ -1,0 +1,112 @@
+"""Connected components by repeated contraction.
+
+The graph is held as overlapping *groups*: rows (member, group) that say "these are connected".
+
+1. Without a shuffle, each task turns its edges into groups, one bounded chunk at a time. This is
+   the map-side combine of the algorithm: a hub is left with one row per chunk, not one per edge.
+2. A pass shuffles the rows by member. Each task joins the groups that share a member and names
+   the union after its first group in a random order. Every member leaves a pointer to one of its
+   groups and drops out. The joined groups become the members of the next pass. A group that met
+   no other is a finished component and drops out too.
+3. When a counted, small remainder is left, one task closes it and the pointers are followed back.
+
+A member has at most one row per task of the pass before, so no pass has a hot key. The rows never
+grow, and tasks that pick the same name merge without meeting, so the expected number of passes is
+logarithmic however long the paths are; compare Bögeholz, Brand and Todor, "In-database connected
+component analysis" (2020). Only the first pass moves node values; later ones move two bigints.
+
+Each pass is written before the next reads it, so a retried task never mixes two attempts.
+"""
+
+from __future__ import annotations
+
+import logging
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from idweave.errors import NotConverged
+from idweave.operators import kernels
+from idweave.operators.skew import lookup
+from idweave.settings import piece_rows, task_count, task_rows
+from idweave.sources.scratch import Store, materialize, scratch_scope
+
+log = logging.getLogger(__name__)
+
+MAX_PASSES = 100
+
+
+def find_components(edges: DataFrame, store: Store = materialize, max_passes: int = MAX_PASSES) -> DataFrame:
+    """(node, component) for every end of the edges (src, dst), which must not be null.
+
+    The passes are written to ``store``. Raises :class:`NotConverged` rather than return
+    components that are not fully merged.
+    """
+    spark = edges.sparkSession
+    node_type = edges.schema["src"].dataType.simpleString()
+    grouped = edges.select("src", "dst").mapInArrow(
+        partial(kernels.group_edges, task_rows(spark)), f"member {node_type}, group bigint"
+    )
+    pending = store(grouped, "groups")
+    rows = pending.count()
+    is_merged = F.col("merged").isNotNull()
+    pointers = []
+    for number in range(1, max_passes + 1):
+        result = store(_merge_pass(pending, rows, number), f"pass-{number}")
+        pointers.append(result.where(~is_merged).select("member", "group"))
+        pending = result.where(is_merged).select(F.col("merged").alias("member"), "group")
+        rows = pending.count()
+        log.info("component pass %d leaves %d memberships", number, rows)
+        if rows <= piece_rows(spark):
+            return _follow(pointers, pending if rows else None).toDF("node", "component")
+    raise NotConverged(f"{rows} memberships were still open after {max_passes} passes")
+
+
+def _ranked(memberships: DataFrame, seed: int) -> DataFrame:
+    return memberships.withColumn("rank", F.xxhash64("group", F.lit(seed)))
+
+
+def _merge_pass(memberships: DataFrame, rows: int, number: int) -> DataFrame:
+    member_type = memberships.schema["member"].dataType.simpleString()
+    by_member = memberships.repartition(task_count(memberships.sparkSession, rows), "member")
+    return _ranked(by_member, number).mapInArrow(
+        kernels.merge_groups, f"member {member_type}, merged bigint, group bigint"
+    )
+
+
+def _follow(pointers: list[DataFrame], remainder: DataFrame | None) -> DataFrame:
+    """Follow each pass's pointers to the final groups, from the last and smallest pass to the first."""
+    final_group = F.coalesce("final", "group").alias("group")
+    *earlier, resolved = pointers
+    if remainder is not None:
+        # The caller has counted the remainder, which bounds both the task and the broadcast.
+        closed = _ranked(remainder.coalesce(1), 0).mapInArrow(kernels.finish_groups, "member bigint, group bigint")
+        joined = resolved.join(F.broadcast(closed.toDF("group", "final")), "group", "left")
+        resolved = joined.select("member", final_group)
+    for level in reversed(earlier):
+        resolved = lookup(level, resolved.toDF("group", "final"), "group").select("member", final_group)
+    return resolved
+
+
+def with_components(vertices: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``component`` to vertices; one without edges gets a negative number of its own.
+
+    Those numbers depend on row positions, so the result must be written before it is used.
+    """
+    alone = -1 - F.monotonically_increasing_id()
+    return vertices.join(components, "node", "left").withColumn("component", F.coalesce("component", alone))
+
+
+def label_components(edges: DataFrame, vertices: DataFrame | None = None, max_passes: int = MAX_PASSES) -> DataFrame:
+    """A written table of ``vertices`` (by default, the ends of the edges) with their ``component``."""
+    with scratch_scope(edges.sparkSession) as keep:
+        components = find_components(edges, max_passes=max_passes)
+        return keep(components if vertices is None else with_components(vertices, components), "components")
+
+
+def least_node_components(edges: DataFrame) -> DataFrame:
+    """(node, least_node, size): each component named by its least node."""
+    labelled = label_components(edges)
+    summary = labelled.groupBy("component").agg(F.min("node").alias("least_node"), F.count("*").alias("size"))
+    return lookup(labelled, summary, "component", "inner").drop("component")

@@ -1,0 +1,48 @@
+"""Rewriting an edge list into a simpler one with the same components.
+
+Partition-local stars with salted hubs, after Park, Park, Myaeng and Kang, "PACC: Large scale
+connected component computation on Hadoop and Spark" (2020).
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from idweave.operators import kernels
+from idweave.operators.edges import distinct_pairs
+from idweave.operators.skew import lookup
+from idweave.settings import task_rows
+from idweave.sources.scratch import materialize
+
+STAR_SALTS = 1024
+
+
+def split_stars(edges: DataFrame, salts: int = STAR_SALTS) -> DataFrame:
+    """(child, root, salt, parent) per distinct pair: each star broken into at most ``salts`` smaller ones.
+
+    The greater end of a pair is the child of the lesser. Among a root's children with one salt,
+    the least stays with the root and becomes the parent of the others.
+    """
+    return _reparent(materialize(distinct_pairs(edges).toDF("root", "child"), "stars"), salts)
+
+
+def contract(edges: DataFrame, salts: int = STAR_SALTS) -> DataFrame:
+    """Distinct edges (src > dst) that connect the same nodes, no more of them, and with hubs spread out."""
+    pairs = distinct_pairs(edges)
+    stars = pairs.mapInArrow(partial(kernels.local_stars, task_rows(edges.sparkSession)), pairs.schema)
+    # Which stars come out depends on the order in which a task receives its rows, so they are written once.
+    split = _reparent(materialize(stars.toDF("child", "root"), "stars"), salts)
+    return split.select(F.col("child").alias("src"), F.col("parent").alias("dst")).distinct()
+
+
+def _reparent(stars: DataFrame, salts: int) -> DataFrame:
+    is_number = isinstance(stars.schema["child"].dataType, IntegralType)
+    salt = F.pmod(F.col("child") if is_number else F.xxhash64("child"), F.lit(salts)).cast("int")
+    salted = stars.withColumn("salt", salt)
+    heads = salted.groupBy("root", "salt").agg(F.min("child").alias("head"))
+    parent = F.when(F.col("child") == F.col("head"), F.col("root")).otherwise(F.col("head"))
+    return lookup(salted, heads, ["root", "salt"], "inner").select("child", "root", "salt", parent.alias("parent"))

@@ -1,0 +1,49 @@
+"""The k-core: the largest part of a graph in which every node has at least k neighbours."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from idweave.operators import kernels
+from idweave.operators.edges import degrees, distinct_pairs, edges_among
+from idweave.operators.pieces import Pieces
+from idweave.sources.scratch import materialize, scratch_scope, supersede
+
+
+def core_pairs(edges: DataFrame, min_degree: int) -> DataFrame:
+    """The distinct pairs (src, dst) within the core.
+
+    Weak nodes are peeled off with joins, the first of which removes most of an identity graph.
+    Peeling can go on node by node for a long time, so what has become small is finished in tasks,
+    and the number of joins between two such divisions doubles.
+    """
+    with scratch_scope(edges.sparkSession) as keep:
+        pairs = materialize(distinct_pairs(edges), "pairs")
+        peel_in_task = partial(kernels.peel_pieces, min_degree)
+        cores, stride = [], 1
+        while True:
+            pairs, is_stable = _peel_by_joins(pairs, min_degree, stride)
+            if is_stable:
+                cores.append(pairs)
+                break
+            pieces = Pieces(pairs)
+            cores.append(pieces.solve_small(peel_in_task, pairs.schema.simpleString()))
+            if not pieces.has_oversized:
+                break
+            pairs, stride = materialize(pieces.oversized().select("src", "dst"), "pairs"), 2 * stride
+        return keep(reduce(DataFrame.unionByName, cores), "core")
+
+
+def _peel_by_joins(pairs: DataFrame, min_degree: int, steps: int) -> tuple[DataFrame, bool]:
+    """The pairs after at most ``steps`` peelings, and whether nothing was left to peel."""
+    count = pairs.count()
+    for _ in range(steps):
+        strong = materialize(degrees(pairs).where(F.col("degree") >= min_degree).select("node"), "strong")
+        pairs = supersede(pairs, edges_among(pairs, strong), "pairs")
+        count, earlier = pairs.count(), count
+        if count in (earlier, 0):
+            return pairs, True
+    return pairs, False

@@ -1,0 +1,128 @@
+"""Exact numbers of hops: between given pairs of nodes, and around given starting points."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from idweave.operators import kernels
+from idweave.operators.components import label_components
+from idweave.operators.edges import both_ways, degrees, distinct_pairs, edges_avoiding, ends, oriented
+from idweave.operators.flooding import nearest_labels
+from idweave.operators.pieces import Pieces
+from idweave.operators.skew import lookup, lookup_ends
+from idweave.settings import slice_rows
+from idweave.sources.scratch import materialize, scratch_scope, supersede
+
+# After this many hubs per component, a two-sided search measures whatever is still oversized.
+MAX_HUB_CUTS = 8
+
+
+def hops_between(edges: DataFrame, asked: DataFrame) -> DataFrame:
+    """(src, dst, hops) with ``src <= dst`` for each distinct asked pair (src, dst) that the edges connect.
+
+    Searching from every pair would cross a hub's whole neighbourhood once per pair. So in an
+    oversized component one search from its hub measures all paths through it, the hub is taken
+    out, and the rest is divided again. The answer is the least of all lengths found.
+    """
+    with scratch_scope(edges.sparkSession) as keep:
+        components = label_components(edges)
+        pairs = materialize(distinct_pairs(edges), "pairs")
+        pieces = Pieces(pairs, components)
+        near = F.when(F.col("src") == F.col("dst"), 0).otherwise(F.col("hops"))
+        asked = _within_components(pieces, oriented(asked.select("src", "dst").dropna()).distinct())
+        asked = asked.join(pairs.withColumn("hops", F.lit(1)), ["src", "dst"], "left").withColumn("hops", near)
+        asked = materialize(asked, "asked")
+        lengths, far = [asked.dropna().drop("component")], asked.where(F.col("hops").isNull()).drop("hops")
+        for cuts in range(MAX_HUB_CUTS + 1):
+            lengths.append(_measure_small(pieces, far))
+            if not pieces.has_oversized or (far := materialize(pieces.oversized(far), "far")).isEmpty():
+                break
+            wanted = materialize(far.select("component").distinct(), "wanted")
+            pairs = materialize(lookup(pieces.oversized(), wanted, "component", "left_semi"), "oversized-edges")
+            if cuts == MAX_HUB_CUTS or (hubs := materialize(_top_hubs(pairs), "hubs")).isEmpty():
+                lengths.append(_search_from_both_ends(pairs.drop("component"), far.drop("component")))
+                break
+            from_hub = nearest_labels(pairs, hubs, ends(pairs).select("node", "component").distinct())
+            through_hub = lookup_ends(far, from_hub.select("node", "hops"), "inner")
+            lengths.append(through_hub.select("src", "dst", (F.col("src_hops") + F.col("dst_hops")).alias("hops")))
+            pieces = Pieces(edges_avoiding(pairs, hubs))
+            far = materialize(_within_components(pieces, far.drop("component")), "far")
+        shortest = reduce(DataFrame.unionByName, lengths).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        return keep(shortest, "distances")
+
+
+def _within_components(pieces: Pieces, asked: DataFrame) -> DataFrame:
+    placed = pieces.place(pieces.place(asked, "src"), "dst", "other")
+    return placed.where(F.col("component") == F.col("other")).drop("other")
+
+
+def _measure_small(pieces: Pieces, far: DataFrame) -> DataFrame:
+    node_type = dict(far.dtypes)["src"]
+    schema = f"src {node_type}, dst {node_type}, hops int"
+    return pieces.solve_small(kernels.measure_pieces, schema, far.withColumnRenamed("dst", "target"))
+
+
+def _top_hubs(edges: DataFrame) -> DataFrame:
+    """(node, label): the node of highest degree in each component where that is too high to search through."""
+    hub_degree = max(4, slice_rows(edges.sparkSession) // 100)
+    candidates = ends(edges).groupBy("component", "node").count().where(F.col("count") >= hub_degree)
+    top = candidates.groupBy("component").agg(F.max(F.struct("count", "node")).alias("top"))
+    return top.select("top.node", F.col("component").alias("label"))
+
+
+def _search_from_both_ends(pairs: DataFrame, asked: DataFrame) -> DataFrame:
+    """Breadth-first search for all connected pairs at once, each growing its side with fewer edges to follow.
+
+    A search keeps only its last two layers per side, since a layer has no neighbours in older ones.
+    """
+    search = ["src", "dst"]
+    arcs = both_ways(pairs).toDF("node", "next")
+    degree = materialize(degrees(pairs), "degrees")
+    start = ends(asked).select(*search, "node", (F.col("node") == F.col("src")).alias("side"), F.lit(0).alias("age"))
+    layers, found, hops = materialize(start, "layers"), [], 0
+    while not layers.isEmpty():
+        hops += 1
+        frontier = lookup(layers.where("age = 0"), degree, "node", "inner")
+        surplus = F.sum(F.when(F.col("side"), F.col("degree")).otherwise(-F.col("degree")))
+        turns = materialize(frontier.groupBy(search).agg((surplus <= 0).alias("turn")), "turns")
+        grows = (F.col("side") == F.col("turn")).cast("int")
+        aged = lookup(layers, turns, search, "inner").select(*search, "side", "node", "age", grows.alias("grows"))
+        growing = materialize(aged.where("grows = 1 AND age = 0").select(*search, "side", "node"), "growing")
+        reached = lookup(arcs, growing, "node", "inner").select(*search, "side", "next", F.lit(0))
+        grown = (
+            aged.select(*search, "side", "node", (F.col("age") + F.col("grows")).alias("age"))
+            .union(reached)
+            .groupBy(*search, "side", "node")
+            .agg(F.max("age").alias("age"))
+        )
+        layers = supersede(layers, grown.where("age < 2"), "layers")
+        meetings = layers.where("age = 0").groupBy(*search, "node").count().where("count = 2")
+        met = materialize(meetings.select(search).distinct(), "met")
+        if not met.isEmpty():
+            found.append(met.withColumn("hops", F.lit(hops)))
+            layers = supersede(layers, lookup(layers, met, search, "left_anti"), "layers")
+    return reduce(DataFrame.unionByName, found)
+
+
+def surroundings(edges: DataFrame, origins: DataFrame, max_hops: int, hub_degree: int) -> DataFrame:
+    """(origin, node, hops) for the nodes within ``max_hops`` of each distinct ``origin`` that is in the graph.
+
+    A path may end at a node with ``hub_degree`` neighbours or more but never leaves one. That keeps
+    strangers out of the answer, and bounds the fan-out of every join.
+    """
+    pairs = materialize(oriented(edges.select("src", "dst")).distinct(), "pairs")
+    is_link = F.col("src") != F.col("dst")
+    nodes = materialize(ends(pairs).groupBy("node").agg(F.count_if(is_link).alias("degree")), "degrees")
+    hubs = materialize(nodes.where(F.col("degree") >= hub_degree).select("node"), "hubs")
+    arcs = lookup(both_ways(pairs.where(is_link)).toDF("node", "next"), hubs, "node", "left_anti")
+    known = nodes.join(origins.select(F.col("origin").alias("node")).distinct(), "node", "left_semi")
+    reached = known.select(F.col("node").alias("origin"), "node", F.lit(0).alias("hops"))
+    for hop in range(max_hops):
+        reached = materialize(reached, "reached")
+        stepped = lookup(reached.where(F.col("hops") == hop), arcs, "node", "inner")
+        further = stepped.select("origin", F.col("next").alias("node"), F.lit(hop + 1).alias("hops"))
+        reached = reached.unionByName(further).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+    return reached

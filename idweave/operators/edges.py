@@ -1,0 +1,69 @@
+"""Reshaping undirected edge lists (src, dst)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from idweave.operators.skew import lookup_ends
+
+
+def oriented(edges: DataFrame) -> DataFrame:
+    """The same rows with the lesser end as ``src``, so that both directions of a pair group together."""
+    return edges.withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")})
+
+
+def without_loops(edges: DataFrame) -> DataFrame:
+    """The edges between different nodes."""
+    return edges.where(F.col("src") != F.col("dst"))
+
+
+def distinct_pairs(edges: DataFrame) -> DataFrame:
+    """One row (src, dst) with ``src < dst`` per linked pair of different nodes."""
+    return oriented(without_loops(edges).select("src", "dst")).distinct()
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge once in each direction, in one pass over the input. Other columns are kept."""
+    forward = F.struct("src", "dst")
+    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    others = [name for name in edges.columns if name not in ("src", "dst")]
+    return edges.select(F.inline(F.array(forward, backward)), *others)
+
+
+def ends(edges: DataFrame) -> DataFrame:
+    """Two rows per edge, with each end in turn as ``node``."""
+    return edges.withColumn("node", F.explode(F.array("src", "dst")))
+
+
+def degrees(pairs: DataFrame) -> DataFrame:
+    """(node, degree) over :func:`distinct_pairs`."""
+    return ends(pairs).groupBy("node").agg(F.count("*").alias("degree"))
+
+
+def edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges with both ends in ``nodes``."""
+    return lookup_ends(edges, nodes.select("node"), "left_semi").select(edges.columns)
+
+
+def edges_avoiding(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges with neither end in ``nodes``."""
+    return lookup_ends(edges, nodes.select("node"), "left_anti").select(edges.columns)
+
+
+def scoped(frame: DataFrame, scope: str, *nodes: str) -> DataFrame:
+    """Wrap node columns into struct(scope, key), so that one run solves a separate graph per scope."""
+    return frame.withColumns({name: F.struct(F.col(scope).alias("scope"), F.col(name).alias("key")) for name in nodes})
+
+
+def adjacency(edges: DataFrame) -> DataFrame:
+    """(node, neighbours, degree), with the distinct other nodes in ascending order.
+
+    Repeats are removed by a shuffle on the pair, so the task that builds a hub's row receives that
+    row's content and no more. Spark's limit of 2 GB per row applies; :func:`distinct_pairs` has none.
+    """
+    arcs = both_ways(oriented(edges.select("src", "dst")).distinct())
+    other = F.nullif("dst", "src")
+    return arcs.groupBy(F.col("src").alias("node")).agg(
+        F.sort_array(F.collect_list(other)).alias("neighbours"), F.count(other).alias("degree")
+    )

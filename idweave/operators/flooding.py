@@ -1,0 +1,109 @@
+"""Spreading labels along edges, one hop per step.
+
+Two rules decide what a node keeps: the *nearest* label, ties going to the least, which is a
+breadth-first search from many sources; or the *least* label that reaches it within a hop limit.
+"""
+
+from __future__ import annotations
+
+import sys
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from idweave.operators import kernels
+from idweave.operators.edges import both_ways
+from idweave.operators.pieces import Pieces
+from idweave.operators.skew import lookup, lookup_ends
+from idweave.sources.scratch import materialize, scratch_scope, supersede
+
+_NEAREST = ("hops", "label")
+_LEAST = ("label", "hops")
+
+# Hops taken with joins before oversized components are divided again. It doubles each time.
+_FIRST_STRIDE = 2
+
+
+def nearest_labels(pairs: DataFrame, seeds: DataFrame, components: DataFrame | None = None) -> DataFrame:
+    """(node, label, hops) for every node of the graph that a seed (node, label) reaches, however far.
+
+    ``pairs`` are distinct edges. The graph's nodes are those of ``components``, or else the ends of ``pairs``.
+    """
+    return _flood(pairs, seeds, components, _NEAREST, sys.maxsize)
+
+
+def least_labels(pairs: DataFrame, seeds: DataFrame, max_hops: int, components: DataFrame | None = None) -> DataFrame:
+    """Like :func:`nearest_labels`, but with the least label among the seeds at most ``max_hops`` away."""
+    return _flood(pairs, seeds, components, _LEAST, max_hops)
+
+
+def offers(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """(node, label) for every label that a direct neighbour of the node holds."""
+    senders = labels.select(F.col("node").alias("src"), "label")
+    sent = lookup(both_ways(edges.select("src", "dst")), senders, "src", "inner")
+    return sent.select(F.col("dst").alias("node"), "label")
+
+
+def _flood(
+    pairs: DataFrame, seeds: DataFrame, components: DataFrame | None, order: tuple[str, str], max_hops: int
+) -> DataFrame:
+    with scratch_scope(pairs.sparkSession) as keep:
+        results, hop, stride = [], 0, _FIRST_STRIDE
+        while True:
+            pieces = Pieces(pairs, components)
+            placed = pieces.place(seeds.select("node", "label"), "node")
+            results.append(_flood_small(pieces, placed, order, hop, max_hops))
+            if not pieces.has_oversized:
+                break
+            edges = materialize(pieces.oversized().drop("component"), "oversized-edges")
+            state = pieces.oversized(placed).select("node", "label", F.lit(hop).alias("hops"))
+            last_hop = min(hop + stride, max_hops)
+            state, is_moving = _flood_by_joins(edges, materialize(state, "flood"), order, hop, last_hop)
+            results.append(state)
+            if not is_moving or last_hop == max_hops:
+                break
+            final = state if order == _NEAREST else _holders_of_least(pieces.place(state, "node"))
+            pairs, seeds, components = _open_edges(edges, final), state, None
+            hop, stride = last_hop, 2 * stride
+        return keep(results[0] if len(results) == 1 else _best(results, order), "labels")
+
+
+def _flood_small(pieces: Pieces, seeds: DataFrame, order: tuple[str, str], hop: int, max_hops: int) -> DataFrame:
+    types = dict(seeds.dtypes)
+    flooded = pieces.solve_small(
+        partial(kernels.flood_pieces, max_hops - hop, order == _NEAREST),
+        f"node {types['node']}, label {types['label']}, hops int",
+        seeds.withColumnRenamed("node", "src"),
+    )
+    return flooded.withColumn("hops", F.col("hops") + hop)
+
+
+def _flood_by_joins(
+    edges: DataFrame, state: DataFrame, order: tuple[str, str], hop: int, last_hop: int
+) -> tuple[DataFrame, bool]:
+    """The state after ``last_hop``, and whether labels were still moving. Only changed nodes send."""
+    while not (frontier := state.where(F.col("hops") == hop)).isEmpty():
+        if hop == last_hop:
+            return state, True
+        hop += 1
+        received = offers(edges, materialize(frontier, "frontier")).withColumn("hops", F.lit(hop))
+        state = supersede(state, _best([state, received], order), "flood")
+    return state, False
+
+
+def _best(candidates: list[DataFrame], order: tuple[str, str]) -> DataFrame:
+    best = reduce(DataFrame.unionByName, candidates).groupBy("node").agg(F.min(F.struct(*order)).alias("best"))
+    return best.select("node", "best.label", "best.hops")
+
+
+def _holders_of_least(state: DataFrame) -> DataFrame:
+    """The nodes that hold the least label of their component, which nothing can replace."""
+    least = state.groupBy("component").agg(F.min("label").alias("label"))
+    return lookup(state, materialize(least, "least-labels"), ["component", "label"], "left_semi")
+
+
+def _open_edges(edges: DataFrame, final: DataFrame) -> DataFrame:
+    """The edges that can still change a label: all but those between two nodes whose labels are final."""
+    marks = materialize(final.select("node", F.lit(True).alias("final")), "final-nodes")
+    return lookup_ends(edges, marks).where(F.col("src_final").isNull() | F.col("dst_final").isNull())

@@ -1,0 +1,206 @@
+"""Array helpers for one Spark task, which holds a bounded share of a graph as Arrow batches.
+
+The module is pickled by value, so executors need NumPy and PyArrow but not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterable[pa.RecordBatch]
+
+_OUTPUT_BATCH_ROWS = 50_000
+_GROUP_BITS_PER_TASK = 36
+_NONE = np.iinfo(np.int64).max
+
+
+def chunks(batches: Batches, max_rows: int = sys.maxsize) -> Iterator[pa.Table]:
+    """The batches as non-empty tables of at most ``max_rows`` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, max_rows):
+            part = batch[start : start + max_rows]
+            if rows + part.num_rows > max_rows:
+                yield pa.Table.from_batches(held)
+                held, rows = [], 0
+            held.append(part)
+            rows += part.num_rows
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def emit(**columns) -> list[pa.RecordBatch]:
+    """Columns as output batches."""
+    return pa.table(columns).to_batches(_OUTPUT_BATCH_ROWS)
+
+
+def number(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct values in order of appearance, and each column as positions in that list."""
+    values = pa.concat_arrays([column.combine_chunks().cast(columns[0].type) for column in columns])
+    codes = _codes(values)
+    example = np.empty(codes.max(initial=-1) + 1, np.int64)
+    example[codes] = np.arange(len(codes))
+    return values.take(example), np.split(codes, np.cumsum([len(column) for column in columns[:-1]], dtype=int))
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    if not pa.types.is_struct(values.type):
+        return pc.dictionary_encode(values, null_encoding="encode").indices.to_numpy().astype(np.int64)
+    codes, *others = map(_codes, values.flatten())
+    for field in others:
+        codes = _codes(pa.array(codes * len(values) + field))
+    return codes
+
+
+def roots(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the least node connected to it (hooking and pointer jumping)."""
+    root = np.arange(size)
+    while len(src):
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(jumped := root[root], root):
+            root = jumped
+        src, dst = root[src], root[dst]
+        src, dst = src[src != dst], dst[src != dst]
+    return root
+
+
+def group_edges(max_rows: int, batches: Batches) -> Batches:
+    """(src, dst) -> (member, group): the components of each chunk, under numbers no other task uses."""
+    first_number = TaskContext.get().partitionId() << _GROUP_BITS_PER_TASK
+    for edges in chunks(batches, max_rows):
+        nodes, (src, dst) = number(edges["src"], edges["dst"])
+        yield from emit(member=nodes, group=first_number + roots(src, dst, len(nodes)))
+        first_number += len(nodes)
+
+
+def _overlaps(memberships: pa.Table) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
+    """The members, one group of each, the groups, and the least-ranked group that each is joined to."""
+    ranked = memberships.sort_by([("rank", "ascending"), ("group", "ascending")])
+    members, (member,) = number(ranked["member"])
+    groups, (group,) = number(ranked["group"])
+    home = np.empty(len(members), np.int64)
+    home[member] = group
+    return members, home, groups, roots(group, home[member], len(groups))
+
+
+def merge_groups(batches: Batches) -> Batches:
+    """(member, group, rank) -> a row (member, -, group) per member and (-, merged, group) per joined group."""
+    for memberships in chunks(batches):
+        members, home, groups, leader = _overlaps(memberships)
+        joined = np.flatnonzero(np.bincount(leader)[leader] > 1)
+        yield from emit(member=members, merged=pa.nulls(len(members), groups.type), group=groups.take(home))
+        yield from emit(
+            member=pa.nulls(len(joined), members.type), merged=groups.take(joined), group=groups.take(leader[joined])
+        )
+
+
+def finish_groups(batches: Batches) -> Batches:
+    """(member, group, rank) -> (member, group), for memberships that overlap no others."""
+    for memberships in chunks(batches):
+        members, home, groups, leader = _overlaps(memberships)
+        yield from emit(member=members, group=groups.take(leader[home]))
+
+
+def local_stars(max_rows: int, batches: Batches) -> Batches:
+    """(src, dst) -> (src, dst): each chunk's edges replaced by one star per component, around its least node."""
+    for edges in chunks(batches, max_rows):
+        nodes, (src, dst) = number(edges["src"], edges["dst"])
+        ascending = pc.sort_indices(nodes).to_numpy()
+        place = np.argsort(ascending)
+        root = roots(place[src], place[dst], len(nodes))
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        yield from emit(src=nodes.take(ascending[leaves]), dst=nodes.take(ascending[root[leaves]]))
+
+
+def _rows_with(table: pa.Table, column: str) -> pa.Table:
+    return table.filter(pc.is_valid(table[column]))
+
+
+def _spread(src: np.ndarray, dst: np.ndarray, label: np.ndarray, steps: int, keep_first: bool) -> np.ndarray:
+    """Pass the least labels one edge per step, in place. Returns the step at which each node last changed."""
+    src, dst = np.concatenate([src, dst]), np.concatenate([dst, src])
+    neighbours = dst[np.argsort(src)]
+    degree = np.bincount(src, minlength=len(label))
+    list_end = np.cumsum(degree)
+    changed_at = np.zeros(len(label), np.int32)
+    frontier, step = np.flatnonzero(label < _NONE), 0
+    while len(frontier) and step < steps:
+        step, fan = step + 1, degree[frontier]
+        target = neighbours[np.repeat(list_end[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())]
+        offer = np.repeat(label[frontier], fan)
+        taken = label[target] == _NONE if keep_first else offer < label[target]
+        np.minimum.at(label, target[taken], offer[taken])
+        frontier = np.unique(target[taken])
+        changed_at[frontier] = step
+    return changed_at
+
+
+def flood_pieces(steps: int, keep_first: bool, batches: Batches) -> Batches:
+    """Edge rows (src, dst, -) and seed rows (src, -, label) of whole components -> (node, label, hops)."""
+    for table in chunks(batches):
+        edges, seeds = _rows_with(table, "dst"), _rows_with(table, "label")
+        fields = seeds.select(["label"]).flatten()
+        seeds = seeds.take(pc.sort_indices(fields, [(name, "ascending") for name in range(fields.num_columns)]))
+        nodes, (src, dst, seeded) = number(edges["src"], edges["dst"], seeds["src"])
+        labels, (rank,) = number(seeds["label"])
+        label = np.full(len(nodes), _NONE)
+        np.minimum.at(label, seeded, rank)
+        hops = _spread(src, dst, label, steps, keep_first)
+        reached = np.flatnonzero(label < _NONE)
+        yield from emit(node=nodes.take(reached), label=labels.take(label[reached]), hops=hops[reached])
+
+
+def measure_pieces(batches: Batches) -> Batches:
+    """Edge rows (src, dst, -) and unlinked pairs (src, -, target) of whole components -> (src, dst, hops).
+
+    A shortest path either passes the busiest node of its component or survives that node's removal.
+    """
+    for table in chunks(batches):
+        edges, pairs = _rows_with(table, "dst"), _rows_with(table, "target")
+        nodes, (src, dst, start, goal) = number(edges["src"], edges["dst"], pairs["src"], pairs["target"])
+        size, best = len(nodes), np.full(len(start), _NONE)
+        tie_break = np.random.default_rng(0).permutation(size)
+        root = roots(src, dst, size)
+        while len(unsettled := np.flatnonzero((root[start] == root[goal]) & (best > 2))):
+            a, b = start[unsettled], goal[unsettled]
+            needed = np.isin(root[src], root[a])
+            src, dst = src[needed], dst[needed]
+            traffic = np.bincount(np.concatenate([src, dst, a, b]), minlength=size) * size + tie_break
+            busiest = np.zeros(size, np.int64)
+            np.maximum.at(busiest, root, traffic)
+            is_pivot = traffic == busiest[root]
+            hops = _spread(src, dst, np.where(is_pivot, 0, _NONE), size, True)
+            best[unsettled] = np.minimum(best[unsettled], hops[a] + hops[b])
+            remaining = ~(is_pivot[src] | is_pivot[dst])
+            src, dst = src[remaining], dst[remaining]
+            root = roots(src, dst, size)
+        found = np.flatnonzero(best < _NONE)
+        yield from emit(src=nodes.take(start[found]), dst=nodes.take(goal[found]), hops=best[found].astype(np.int32))
+
+
+def peel_pieces(min_degree: int, batches: Batches) -> Batches:
+    """Distinct pairs (src, dst) of whole components -> those within the core of that degree."""
+    for edges in chunks(batches):
+        nodes, (src, dst) = number(edges["src"], edges["dst"])
+        while True:
+            is_strong = np.bincount(np.concatenate([src, dst]), minlength=len(nodes)) >= min_degree
+            kept = is_strong[src] & is_strong[dst]
+            if kept.all():
+                break
+            src, dst = src[kept], dst[kept]
+        yield from emit(src=nodes.take(src), dst=nodes.take(dst))
+
+
+def drop_local_copies(keys: list[str], max_rows: int, batches: Batches) -> Batches:
+    """One row per distinct ``keys`` within each chunk; nulls equal each other."""
+    for table in chunks(batches, max_rows):
+        _, first = np.unique(_codes(table.select(keys).to_struct_array().combine_chunks()), return_index=True)
+        yield from table.take(first).to_batches(_OUTPUT_BATCH_ROWS)

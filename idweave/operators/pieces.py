@@ -1,0 +1,57 @@
+"""Dividing a graph by component size, for computations that go one hop at a time.
+
+Done with joins, every hop shuffles the whole graph again, although nearly all components are
+tiny. So components are counted first. Those within :func:`~idweave.settings.piece_rows` edges are
+shuffled once, many to a task, and finished there. Only the oversized ones go on with joins, and
+are divided again when the work done on them has made them fall apart.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from idweave.operators.components import label_components
+from idweave.operators.skew import lookup
+from idweave.settings import piece_rows, task_count
+from idweave.sources.scratch import materialize
+
+
+class Pieces:
+    """The distinct pairs (src, dst) of a graph, each placed in its component.
+
+    ``components`` (node, component) saves finding them again if the caller has them.
+    """
+
+    def __init__(self, pairs: DataFrame, components: DataFrame | None = None):
+        if components is None:
+            pairs = materialize(pairs.select("src", "dst"), "pairs")
+            components = label_components(pairs)
+        self._components = components.select("node", "component")
+        self._edges = materialize(self.place(pairs.select("src", "dst"), "src"), "placed-edges")
+        self._edge_count = self._edges.count()
+        limit = piece_rows(pairs.sparkSession)
+        self.has_oversized = self._edge_count > limit
+        if self.has_oversized:
+            sizes = self._edges.groupBy("component").count()
+            self._oversized = materialize(sizes.where(F.col("count") > limit).select("component"), "oversized")
+            self.has_oversized = not self._oversized.isEmpty()
+
+    def place(self, rows: DataFrame, node: str, name: str = "component") -> DataFrame:
+        """The rows whose ``node`` column is in the graph, with its component as ``name``."""
+        return lookup(rows, self._components.toDF(node, name), node, "inner")
+
+    def oversized(self, placed: DataFrame | None = None) -> DataFrame:
+        """The placed rows, by default the edges, that lie in oversized components."""
+        return lookup(self._edges if placed is None else placed, self._oversized, "component", "left_semi")
+
+    def solve_small(self, kernel: Callable, schema: str, placed: DataFrame | None = None) -> DataFrame:
+        """Run an Arrow kernel over the edges and further placed rows of all components that fit a task."""
+        parts = [self._edges] if placed is None else [self._edges, placed]
+        if self.has_oversized:
+            parts = [lookup(part, self._oversized, "component", "left_anti") for part in parts]
+        rows = parts[0] if placed is None else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        tasks = task_count(rows.sparkSession, self._edge_count)
+        return rows.repartition(tasks, "component").drop("component").mapInArrow(kernel, schema)

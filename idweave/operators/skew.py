@@ -1,0 +1,96 @@
+"""A many-to-one join that stays balanced when one key holds a large share of the rows.
+
+Identity data always has such keys: a placeholder device on a third of all links, and the giant
+identity that it glues together. Aggregations cope by combining on the map side. Joins do not, so
+every join whose many-side can have a hot key goes through :func:`lookup`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import chain
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from idweave.settings import slice_rows
+
+# Any key after the hottest thousand holds under 0.1% of the rows; it is joined unsliced.
+MAX_HOT_KEYS = 1000
+_SAMPLED_ROWS_PER_SLICE = 50
+_SLICE = "hot_key_slice"
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
+
+    The result is that of ``rows.join(table, on, how)`` for an inner, left, semi or anti join. A
+    table whose files are within the session's broadcast threshold is broadcast. Otherwise the
+    rows of each hot key are dealt into slices, and only that key's table rows are repeated.
+
+    Finding hot keys reads the key columns of ``rows`` once more. If ``rows`` is costly to compute,
+    name a cheaper frame with the same keys as ``keyed_like``.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be a {how} join")
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    hot = _hot_keys(rows if keyed_like is None else keyed_like, keys)
+    return _sliced_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
+
+
+def lookup_ends(edges: DataFrame, nodes: DataFrame, how: str = "left") -> DataFrame:
+    """Look both ends of each edge up in ``nodes``; its column ``x`` arrives as ``src_x`` and ``dst_x``."""
+    joined = edges
+    for end in ("src", "dst"):
+        renamed = nodes.toDF(*(end if name == "node" else f"{end}_{name}" for name in nodes.columns))
+        joined = lookup(joined, renamed, end, how, keyed_like=edges)
+    return joined
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether everything that ``table`` reads is, unfiltered, within the broadcast threshold."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """Slices per key hash, for keys that fill two slices or more.
+
+    The counts are estimates. They steer only how rows are spread, never which rows come out.
+    """
+    spark = rows.sparkSession
+    per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows(spark))
+    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hottest = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .sample(per_slice / slice_rows(spark), seed=0)
+        .groupBy("key_hash")
+        .count()
+        .where(F.col("count") >= 2 * per_slice)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    return {key_hash: min(ceil(count / per_slice), most_slices) for key_hash, count in hottest}
+
+
+def _sliced_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, int]) -> DataFrame:
+    # Equal numbers of different widths hash differently, so both sides hash the types of ``rows``.
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    slices_by_hash = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    slices = F.when(key_hash.isin(*hot), slices_by_hash[key_hash]).otherwise(1)
+    # The partition number spreads identical copies. Like the row's content, it is the same on a retry.
+    spread = F.xxhash64(F.spark_partition_id(), *(name for name, kind in types.items() if "map<" not in kind))
+    dealt = rows.withColumn(_SLICE, F.pmod(spread, slices).cast("int"))
+    repeated = table.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(repeated, [*keys, _SLICE], how).drop(_SLICE)

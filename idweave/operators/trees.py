@@ -1,0 +1,99 @@
+"""Shortest-path trees over identifiers, and the bridges that they reveal."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from idweave.functions.identifiers import key_order
+from idweave.operators.edges import both_ways, ends, oriented
+from idweave.operators.flooding import nearest_labels
+from idweave.operators.skew import lookup
+from idweave.sources.scratch import materialize, scratch_scope
+
+
+def shortest_path_trees(pairs: DataFrame, roots: DataFrame, components: DataFrame) -> DataFrame:
+    """(node, label, hops, parent) from at most one root (node, label) per component.
+
+    The parent is the neighbour one hop nearer to the root, the least by (type, value); null for a root.
+    """
+    depths = nearest_labels(pairs, roots, components)
+    neighbours = lookup(both_ways(pairs.select("src", "dst")), depths.withColumnRenamed("node", "src"), "src", "inner")
+    routes = neighbours.select(
+        F.col("dst").alias("node"), "label", (F.col("hops") + 1).alias("hops"), key_order("src").alias("parent")
+    )
+    return (
+        routes.unionByName(depths.where("hops = 0"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min(F.struct("hops", "parent", "label")).alias("route"))
+        .select("node", "route.label", "route.hops", F.col("route.parent.key").alias("parent"))
+    )
+
+
+def subtree_totals(tree: DataFrame, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """For each node of a forest (node, parent, ...), the given aggregates over its whole subtree.
+
+    Pointer doubling: in step k each node hands what it holds to its ancestor 2^k levels up. The
+    steps are logarithmic in the depth, and nodes without such an ancestor drop out of them.
+    """
+    aggregates = [aggregate(name).alias(name) for name, aggregate in totals.items()]
+    state, finished = tree.select("node", "parent", *totals), []
+    while True:
+        state = materialize(state, "subtrees")
+        finished.append(state.where(F.col("parent").isNull()))
+        deep = state.where(F.col("parent").isNotNull())
+        if deep.isEmpty():
+            return reduce(DataFrame.unionByName, finished).groupBy("node").agg(*aggregates)
+        doubled = lookup(deep, deep.select("node", "parent").toDF("parent", "further"), "parent")
+        state = (
+            doubled.select("node", "further", *totals)
+            .unionByName(deep.select(F.col("parent").alias("node"), *totals), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("further").alias("parent"), *aggregates)
+        )
+
+
+def _signature() -> list[Column]:
+    """120 random-looking bits for the pair (src, dst), as the columns ``high`` and ``low``."""
+    digest = F.sha2(F.concat_ws(":", F.octet_length("src"), "src", "dst"), 256)
+    halves = {"high": 1, "low": 16}
+    return [F.conv(digest.substr(start, 15), 16, 10).cast("bigint").alias(name) for name, start in halves.items()]
+
+
+def separating_bridges(pairs: DataFrame, labelled: DataFrame, is_marked: Column) -> DataFrame:
+    """The pairs whose removal would split their component with a marked node on each side.
+
+    ``pairs`` are distinct, with ``src < dst``; they come back with ``src_side`` and ``dst_side``,
+    the numbers of nodes on each side. ``labelled`` has (node, component) and what ``is_marked`` reads.
+
+    Every edge gets a random signature. Edges within a subtree cancel out of the XOR over its nodes,
+    so a tree edge is a bridge if that XOR is its own signature (Pritchard and Thurimella, "Fast
+    computation of small cuts via cycle space sampling", 2011). No bridge is missed, and any other
+    edge passes with a chance of 2^-120.
+    """
+    with scratch_scope(pairs.sparkSession) as keep:
+        nodes = labelled.select("node", "component", is_marked.cast("bigint").alias("marks"))
+        wholes = nodes.groupBy("component").agg(
+            F.min_by("node", F.struct(-F.col("marks"), "node")).alias("node"),
+            F.struct(F.count("*").alias("size"), F.sum("marks").alias("marks")).alias("label"),
+        )
+        tree = materialize(shortest_path_trees(pairs, wholes.where("label.marks > 1"), labelled), "tree")
+        cut = {"high": F.bit_xor, "low": F.bit_xor}
+        touching = ends(pairs.select("src", "dst", *_signature())).groupBy("node")
+        own = (
+            tree.select("node", "parent", F.lit(1).cast("bigint").alias("size"))
+            .join(nodes, "node")
+            .join(touching.agg(*(xor(name).alias(name) for name, xor in cut.items())), "node")
+        )
+        subtrees = subtree_totals(own, {"size": F.sum, "marks": F.sum, **cut}).join(tree, "node")
+        bridges = (
+            oriented(subtrees.withColumns({"src": F.col("node"), "dst": F.col("parent")}))
+            .where("marks > 0 AND marks < label.marks")
+            .where(F.struct(*_signature()) == F.struct(*cut))
+        )
+        below, above = F.col("size"), F.col("label.size") - F.col("size")
+        sides = [F.when(F.col(end) == F.col("node"), below).otherwise(above).alias(f"{end}_side") for end in ("src", "dst")]
+        return keep(pairs.join(bridges.select("src", "dst", *sides), ["src", "dst"]), "bridges")
