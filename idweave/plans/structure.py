@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from idweave.functions.identifiers import key_parts, usable_key
 from idweave.operators import structure
+from idweave.operators.communities import split_identities
 from idweave.operators.distances import hops_between, surroundings
 from idweave.operators.edges import oriented
 from idweave.operators.graph import link_edges
@@ -50,3 +51,8 @@ def dense_rings(spark: SparkSession, data_dir: str, min_degree: int = 3) -> Data
 def split_by_nearest_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one account per identity: every identifier goes to the account nearest to it."""
     return structure.nearest_anchors(read_table(spark, data_dir, "id_links")).withColumnRenamed("anchor", "account_no")
+
+
+def split_into_communities(spark: SparkSession, data_dir: str, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """Over-merged identities broken into closely linked groups that are each likely one person."""
+    return split_identities(read_table(spark, data_dir, "id_links"), hub_degree)
