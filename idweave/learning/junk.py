@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.dates import utc_day
-from idweave.functions.identifiers import ACCOUNT, key_parts, key_type
+from idweave.functions.identifiers import ACCOUNT, key_parts, key_type, key_value
 from idweave.learning.features import magnitude
 from idweave.operators.activity import usable_events
 from idweave.operators.edges import both_ways
@@ -27,11 +27,12 @@ from idweave.operators.policies import blocked_nodes
 from idweave.operators.skew import lookup
 from idweave.sources.scratch import materialize
 
-# partner_days counts the days on which a new partner turned up.
-BEHAVIOUR = ("partners", "accounts", "partner_days", "mentions", "events", "event_days")
+# partner_days counts the days on which a new partner turned up. repeated_characters counts those in the
+# value that equal the one before, which gives away fillers such as 0000000 while they are still rare.
+BEHAVIOUR = ("partners", "accounts", "partner_days", "mentions", "events", "event_days", "repeated_characters")
 _LEVELS = [f"{name}_level" for name in BEHAVIOUR]
-# What is believed without any block list: junk has a number of partners that one in 20,000 has.
-_TYPICAL_JUNK = {"partners": 10.0, "partner_days": 10.0}
+# The surprises believed of junk without any block list: it is shared as widely as one identifier in 20,000.
+_TYPICAL_JUNK = {"partners": 10.0, "accounts": 10.0, "partner_days": 10.0}
 
 
 def behaviour(links: DataFrame, events: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def behaviour(links: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("events").alias("events"), F.count("day").alias("event_days"))
     )
-    return linking.join(acting, "node", "full").fillna(0)
+    repeats = F.regexp_count(key_value("node"), F.lit(r"(.)(?=\1)"))
+    return linking.join(acting, "node", "full").fillna(0).withColumn("repeated_characters", repeats)
 
 
 def rank_junk(links: DataFrame, events: DataFrame, block_list: DataFrame) -> DataFrame:

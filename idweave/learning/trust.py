@@ -23,6 +23,7 @@ from idweave.operators.edges import both_ways, without_loops
 from idweave.operators.links import keyed_links, weigh_pairs
 from idweave.operators.reviews import reviewed_pairs
 from idweave.operators.skew import lookup, lookup_ends
+from idweave.settings import task_count
 from idweave.sources.scratch import materialize
 
 HASHED_FEATURES = 1 << 14
@@ -70,7 +71,8 @@ def pair_features(links: DataFrame) -> DataFrame:
 
 
 def _origins(name: str, origin: Column) -> Column:
-    return F.collect_set(token(name, F.pmod(F.xxhash64(origin), F.lit(_ORIGIN_CLASSES))))
+    classes = F.sort_array(F.collect_set(F.pmod(F.xxhash64(origin), F.lit(_ORIGIN_CLASSES))))
+    return F.transform(classes, lambda number: token(name, number))
 
 
 def split_reviews(reviews: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -90,9 +92,13 @@ def train(features: DataFrame, verdicts: DataFrame) -> PipelineModel:
     votes = verdicts.groupBy("src", "dst", F.col("same_person").cast("double").alias("label")).count()
     prior = features.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id").cast("double"), F.lit(1))
     examples = features.join(votes, ["src", "dst"]).select("tokens", "label", "count").union(prior)
+    examples = materialize(examples.groupBy("tokens", "label").agg(F.sum("count").alias("count")), "examples")
+    # Every iteration is a job over these partitions; a fixed layout also keeps the fit repeatable.
+    tasks = task_count(features.sparkSession, examples.count())
+    examples = examples.repartition(tasks, "tokens").sortWithinPartitions("tokens", "label")
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     regression = LogisticRegression(weightCol="count", regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hashing, regression]).fit(materialize(examples, "examples"))
+    return Pipeline(stages=[hashing, regression]).fit(examples)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

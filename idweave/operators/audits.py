@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from idweave.functions.dates import UNDATED, parse_day, utc_day
 from idweave.functions.identifiers import ACCOUNT, is_complete, key_parts
-from idweave.operators.components import label_components
+from idweave.operators.components import find_components
 from idweave.operators.graph import link_edges
 from idweave.operators.identities import identity_id_of, label_identifiers, label_links, stamp_links, standing
 from idweave.operators.links import keyed_links, node_degrees, refusal_reason, weigh_pairs
@@ -54,8 +54,8 @@ def busiest_identifiers(links: DataFrame, block_list: DataFrame, per_type: int)
 
 def size_histogram(links: DataFrame) -> DataFrame:
     """(members, identities, link_rows) per identity size. Every row is two mentions within one identity."""
-    labelled = label_links(links, F.count("*").alias("mentions"))
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("members"), F.sum("mentions").alias("mentions"))
+    members = find_components(keyed_links(links), weight=F.lit(1))
+    sizes = members.groupBy("component").agg(F.count("*").alias("members"), F.sum("weight").alias("mentions"))
     return sizes.groupBy("members").agg(F.count("*").alias("identities"), F.expr("sum(mentions) div 2 AS link_rows"))
 
 
@@ -91,7 +91,7 @@ def match_rates(links: DataFrame) -> DataFrame:
     Identities are first summed up by their mix of types. Pairs of types are spelled out per
     distinct mix, of which there are few, and never per identity or member.
     """
-    members = label_components(link_edges(links)).select("component", *key_parts("node"))
+    members = find_components(link_edges(links)).select("component", *key_parts("node"))
     counts = members.groupBy("component", "id_type").count()
     mixes = counts.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("id_type", "count"))).alias("counts"))
     mix = F.transform("counts", lambda entry: F.struct(entry["id_type"], entry["count"] == 1))
@@ -122,7 +122,7 @@ def feed_overlap(links: DataFrame) -> DataFrame:
 
     As in :func:`match_rates`, pairs are spelled out per distinct set of sources, not per identity.
     """
-    components = label_components(link_edges(links))
+    components = find_components(link_edges(links))
     sourced = stamp_links(links.where(F.col("source_name").isNotNull()), components, "component")
     knowers = sourced.groupBy("component").agg(F.sort_array(F.collect_set("source_name")).alias("sources"))
     shared = (

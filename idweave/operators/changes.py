@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from idweave.functions.dates import utc_midnight
 from idweave.functions.identifiers import identifier_key, key_parts
 from idweave.operators.components import label_components
-from idweave.operators.edges import ends, oriented, scoped
+from idweave.operators.edges import oriented, scoped
 from idweave.operators.identities import name_identities, resolve_links, stamp_links
 from idweave.operators.links import DEFAULT_WEIGHT, keyed_links, weigh_nodes
 from idweave.operators.skew import lookup
@@ -24,6 +24,7 @@ from idweave.sources.link_files import END_FIELDS
 from idweave.sources.scratch import materialize, scratch_scope
 
 MEMBER_KEY = ["id_type", "id_value"]
+PROFILE_KEY = ["identity_id", "page"]
 STORED_FIELDS = [*MEMBER_KEY, "weight", "identity_id"]
 
 
@@ -85,16 +86,16 @@ def _keyed_members(stored: DataFrame) -> DataFrame:
 
 
 def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """(identity_id, change_kind, id_map, is_deleted) for the profiles that differ between two runs."""
-    before = old.select("identity_id", F.sort_array(F.map_entries("id_map")).alias("before"))
+    """(identity_id, page, change_kind, id_map, is_deleted) for the profile rows that differ between two runs."""
+    before = old.select(*PROFILE_KEY, F.sort_array(F.map_entries("id_map")).alias("before"))
     kind = (
         F.when(F.col("before").isNull(), "insert")
         .when(F.col("id_map").isNull(), "delete")
         .when(F.sort_array(F.map_entries("id_map")) != F.col("before"), "update")
     )
     return (
-        before.join(new, "identity_id", "full")
-        .select("identity_id", kind.alias("change_kind"), "id_map", F.col("id_map").isNull().alias(DELETED))
+        before.join(new, PROFILE_KEY, "full")
+        .select(*PROFILE_KEY, kind.alias("change_kind"), "id_map", F.col("id_map").isNull().alias(DELETED))
         .where(F.col("change_kind").isNotNull())
     )
 
@@ -125,10 +126,9 @@ def history(links: DataFrame, days: Sequence[date]) -> DataFrame:
         for day in days
     ]
     pairs = oriented(keyed_links(links)).groupBy("src", "dst").agg(F.array(*weights).alias("snapshots"))
-    pairs = materialize(pairs, "pairs").select("src", "dst", F.inline("snapshots")).where(F.col("weight") > 0)
-    nodes = scoped(ends(pairs).groupBy("day", "node").agg(F.sum("weight").alias("weight")), "day", "node")
-    labelled = label_components(scoped(pairs, "day", "src", "dst"), nodes)
-    members = name_identities(labelled.select("day", "weight", "component", *key_parts("node.key")))
+    pairs = pairs.select("src", "dst", F.inline("snapshots")).where(F.col("weight") > 0)
+    labelled = label_components(scoped(pairs, "day", "src", "dst"), weight=F.col("weight"))
+    members = name_identities(labelled.select("*", F.col("node.scope").alias("day"), *key_parts("node.key")))
     in_time = Window.partitionBy(*MEMBER_KEY).orderBy("day")
     return (
         members.withColumn("earlier_id", F.lag("identity_id").over(in_time))

@@ -23,8 +23,9 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from idweave.errors import NotConverged
 from idweave.operators import kernels
@@ -37,55 +38,60 @@ log = logging.getLogger(__name__)
 MAX_PASSES = 100
 
 
-def find_components(edges: DataFrame, store: Store = materialize, max_passes: int = MAX_PASSES) -> DataFrame:
+def find_components(
+    edges: DataFrame, weight: Column | None = None, store: Store = materialize, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """(node, component) for every end of the edges (src, dst), which must not be null.
 
+    With a ``weight`` per edge, each node also gets the ``weight`` of all its edge ends. That sum
+    rides along in the first pass and saves an aggregation and a join of their own.
+
     The passes are written to ``store``. Raises :class:`NotConverged` rather than return
     components that are not fully merged.
     """
     spark = edges.sparkSession
-    node_type = edges.schema["src"].dataType.simpleString()
-    grouped = edges.select("src", "dst").mapInArrow(
-        partial(kernels.group_edges, task_rows(spark)), f"member {node_type}, group bigint"
-    )
+    edges = edges.select("src", "dst", *([] if weight is None else [weight.cast("bigint").alias("weight")]))
+    schema = StructType().add("member", edges.schema["src"].dataType).add("group", "long")
+    grouped = edges.mapInArrow(partial(kernels.group_edges, task_rows(spark)), StructType([*schema, *edges.schema[2:]]))
     pending = store(grouped, "groups")
-    rows = pending.count()
-    is_merged = F.col("merged").isNotNull()
-    pointers = []
+    rows, pointers = pending.count(), []
     for number in range(1, max_passes + 1):
         result = store(_merge_pass(pending, rows, number), f"pass-{number}")
-        pointers.append(result.where(~is_merged).select("member", "group"))
-        pending = result.where(is_merged).select(F.col("merged").alias("member"), "group")
+        pointers.append(result.where("merged IS NULL").drop("merged"))
+        pending = result.where("merged IS NOT NULL").selectExpr("merged AS member", "group")
         rows = pending.count()
         log.info("component pass %d leaves %d memberships", number, rows)
         if rows <= piece_rows(spark):
-            return _follow(pointers, pending if rows else None).toDF("node", "component")
+            members = _follow(pointers, pending if rows else None)
+            return members.withColumnsRenamed({"member": "node", "group": "component"})
     raise NotConverged(f"{rows} memberships were still open after {max_passes} passes")
 
 
 def _ranked(memberships: DataFrame, seed: int) -> DataFrame:
-    return memberships.withColumn("rank", F.xxhash64("group", F.lit(seed)))
+    """Put the groups in a new random order. The hash is one-to-one on a bigint, so there are no ties."""
+    return memberships.withColumn("rank", F.xxhash64(F.lit(seed), "group"))
 
 
 def _merge_pass(memberships: DataFrame, rows: int, number: int) -> DataFrame:
-    member_type = memberships.schema["member"].dataType.simpleString()
     by_member = memberships.repartition(task_count(memberships.sparkSession, rows), "member")
-    return _ranked(by_member, number).mapInArrow(
-        kernels.merge_groups, f"member {member_type}, merged bigint, group bigint"
-    )
+    schema = StructType([*memberships.schema]).add("merged", "long")
+    return _ranked(by_member, number).mapInArrow(kernels.merge_groups, schema)
 
 
 def _follow(pointers: list[DataFrame], remainder: DataFrame | None) -> DataFrame:
     """Follow each pass's pointers to the final groups, from the last and smallest pass to the first."""
-    final_group = F.coalesce("final", "group").alias("group")
+
+    def moved(joined: DataFrame) -> DataFrame:
+        carried = [name for name in joined.columns if name == "weight"]
+        return joined.selectExpr("member", "coalesce(final, group) AS group", *carried)
+
     *earlier, resolved = pointers
     if remainder is not None:
         # The caller has counted the remainder, which bounds both the task and the broadcast.
-        closed = _ranked(remainder.coalesce(1), 0).mapInArrow(kernels.finish_groups, "member bigint, group bigint")
-        joined = resolved.join(F.broadcast(closed.toDF("group", "final")), "group", "left")
-        resolved = joined.select("member", final_group)
+        closed = _ranked(remainder.coalesce(1), 0).mapInArrow(kernels.finish_groups, remainder.schema)
+        resolved = moved(resolved.join(F.broadcast(closed.toDF("group", "final")), "group", "left"))
     for level in reversed(earlier):
-        resolved = lookup(level, resolved.toDF("group", "final"), "group").select("member", final_group)
+        resolved = moved(lookup(level, resolved.toDF("group", "final"), "group"))
     return resolved
 
 
@@ -98,10 +104,10 @@ def with_components(vertices: DataFrame, components: DataFrame) -> DataFrame:
     return vertices.join(components, "node", "left").withColumn("component", F.coalesce("component", alone))
 
 
-def label_components(edges: DataFrame, vertices: DataFrame | None = None, max_passes: int = MAX_PASSES) -> DataFrame:
-    """A written table of ``vertices`` (by default, the ends of the edges) with their ``component``."""
+def label_components(edges: DataFrame, vertices: DataFrame | None = None, weight: Column | None = None) -> DataFrame:
+    """:func:`find_components` as a written table: of ``vertices`` if they are given, else of the edge ends."""
     with scratch_scope(edges.sparkSession) as keep:
-        components = find_components(edges, max_passes=max_passes)
+        components = find_components(edges, weight)
         return keep(components if vertices is None else with_components(vertices, components), "components")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.operators.paging import page_counts, with_pages
 from idweave.operators.skew import lookup_ends
 
 
@@ -57,13 +58,16 @@ def scoped(frame: DataFrame, scope: str, *nodes: str) -> DataFrame:
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
-    """(node, neighbours, degree), with the distinct other nodes in ascending order.
+    """(node, neighbours, degree): the distinct other nodes in ascending order, and that list's length.
 
     Repeats are removed by a shuffle on the pair, so the task that builds a hub's row receives that
-    row's content and no more. Spark's limit of 2 GB per row applies; :func:`distinct_pairs` has none.
+    row's content and no more. A hub too large for any row gets several.
     """
     arcs = both_ways(oriented(edges.select("src", "dst")).distinct())
     other = F.nullif("dst", "src")
-    return arcs.groupBy(F.col("src").alias("node")).agg(
-        F.sort_array(F.collect_list(other)).alias("neighbours"), F.count(other).alias("degree")
+    return (
+        with_pages(arcs, "src", "dst", page_counts(arcs, "src", "dst"))
+        .groupBy(F.col("src").alias("node"), "page")
+        .agg(F.sort_array(F.collect_list(other)).alias("neighbours"), F.count(other).alias("degree"))
+        .drop("page")
     )

@@ -53,6 +53,7 @@ def heavy_identifiers(links: DataFrame, share: float) -> DataFrame:
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(node, {capacity})").alias("sketch"))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {ceil(2 / share)})")
+    # Grouping by a constant, unlike not grouping, gives no row and no error when there is no sketch to combine.
     return (
         sketches.groupBy(F.lit(True))
         .agg(F.sum("total").alias("total"), top.alias("top"))

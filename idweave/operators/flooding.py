@@ -16,13 +16,14 @@ from idweave.operators import kernels
 from idweave.operators.edges import both_ways
 from idweave.operators.pieces import Pieces
 from idweave.operators.skew import lookup, lookup_ends
+from idweave.settings import slice_rows
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
 _NEAREST = ("hops", "label")
 _LEAST = ("label", "hops")
 
-# Hops taken with joins before oversized components are divided again. It doubles each time.
-_FIRST_STRIDE = 2
+# The most hops taken with joins before oversized components are divided again. It doubles each time.
+_FIRST_STRIDE = 16
 
 
 def nearest_labels(pairs: DataFrame, seeds: DataFrame, components: DataFrame | None = None) -> DataFrame:
@@ -49,24 +50,24 @@ def _flood(
     pairs: DataFrame, seeds: DataFrame, components: DataFrame | None, order: tuple[str, str], max_hops: int
 ) -> DataFrame:
     with scratch_scope(pairs.sparkSession) as keep:
-        results, hop, stride = [], 0, _FIRST_STRIDE
-        while True:
-            pieces = Pieces(pairs, components)
-            placed = pieces.place(seeds.select("node", "label"), "node")
-            results.append(_flood_small(pieces, placed, order, hop, max_hops))
-            if not pieces.has_oversized:
-                break
+        pieces = Pieces(pairs, components)
+        placed = pieces.place(seeds.select("node", "label"), "node")
+        if pieces.has_oversized:
+            placed = materialize(placed, "seeds")
+        settled = _flood_small(pieces, placed, order, 0, max_hops)
+        candidates, hop, stride = [], 0, _FIRST_STRIDE
+        while pieces.has_oversized:
             edges = materialize(pieces.oversized().drop("component"), "oversized-edges")
-            state = pieces.oversized(placed).select("node", "label", F.lit(hop).alias("hops"))
-            last_hop = min(hop + stride, max_hops)
-            state, is_moving = _flood_by_joins(edges, materialize(state, "flood"), order, hop, last_hop)
-            results.append(state)
-            if not is_moving or last_hop == max_hops:
+            state = materialize(pieces.oversized(placed).select("node", "label", F.lit(hop).alias("hops")), "flood")
+            state, hop = _flood_by_joins(edges, state, order, range(hop, min(hop + stride, max_hops)))
+            candidates.append(state)
+            if hop in (None, max_hops):
                 break
-            final = state if order == _NEAREST else _holders_of_least(pieces.place(state, "node"))
-            pairs, seeds, components = _open_edges(edges, final), state, None
-            hop, stride = last_hop, 2 * stride
-        return keep(results[0] if len(results) == 1 else _best(results, order), "labels")
+            final = state if order == _NEAREST else _holders_of_least(materialize(pieces.place(state, "node"), "placed"))
+            pieces, stride = Pieces(_open_edges(edges, final)), 2 * stride
+            placed = pieces.place(state.select("node", "label"), "node")
+            candidates.append(_flood_small(pieces, placed, order, hop, max_hops))
+        return keep(settled.unionByName(_best(candidates, order)) if candidates else settled, "labels")
 
 
 def _flood_small(pieces: Pieces, seeds: DataFrame, order: tuple[str, str], hop: int, max_hops: int) -> DataFrame:
@@ -80,16 +81,23 @@ def _flood_small(pieces: Pieces, seeds: DataFrame, order: tuple[str, str], hop:
 
 
 def _flood_by_joins(
-    edges: DataFrame, state: DataFrame, order: tuple[str, str], hop: int, last_hop: int
-) -> tuple[DataFrame, bool]:
-    """The state after ``last_hop``, and whether labels were still moving. Only changed nodes send."""
-    while not (frontier := state.where(F.col("hops") == hop)).isEmpty():
-        if hop == last_hop:
-            return state, True
-        hop += 1
-        received = offers(edges, materialize(frontier, "frontier")).withColumn("hops", F.lit(hop))
-        state = supersede(state, _best([state, received], order), "flood")
-    return state, False
+    edges: DataFrame, state: DataFrame, order: tuple[str, str], hops: range
+) -> tuple[DataFrame, int | None]:
+    """The state some hops later and the hop reached, which is ``None`` if no label moves any more.
+
+    Only nodes that just changed send. Once their number has fallen well below its peak, the wave
+    has passed the hubs and it pays to stop early and divide the rest.
+    """
+    peak, large = 0, slice_rows(edges.sparkSession)
+    for hop in hops:
+        frontier = materialize(state.where(F.col("hops") == hop), "frontier")
+        if not (moving := frontier.count()):
+            return state, None
+        if peak >= max(large, 4 * moving):
+            return state, hop
+        received = offers(edges, frontier).withColumn("hops", F.lit(hop + 1))
+        state, peak = supersede(state, _best([state, received], order), "flood"), max(peak, moving)
+    return state, hops.stop
 
 
 def _best(candidates: list[DataFrame], order: tuple[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from idweave.functions.identifiers import is_complete, key_parts
 from idweave.operators.contraction import contract
 from idweave.operators.edges import ends
-from idweave.operators.links import DEFAULT_WEIGHT, keyed_links, strong_pairs, weigh_nodes
+from idweave.operators.links import DEFAULT_WEIGHT, is_plain, keyed_links, strong_pairs, weigh_nodes
 from idweave.operators.skew import lookup_ends
 from idweave.sources.scratch import materialize
 from idweave.sources.tables import require_columns
@@ -64,10 +64,7 @@ def link_vertices(links: DataFrame) -> DataFrame:
 def link_edges(links: DataFrame, threshold: float = 0) -> DataFrame:
     """An edge for every pair whose links together weigh at least ``threshold``."""
     keyed = keyed_links(links)
-    if "link_weight" not in links.columns and threshold <= DEFAULT_WEIGHT:
-        # One row is enough for any pair, so the shuffle that sums them up is not needed.
-        return keyed.select("src", "dst")
-    return strong_pairs(keyed, threshold).select("src", "dst")
+    return (keyed if is_plain(links, threshold) else strong_pairs(keyed, threshold)).select("src", "dst")
 
 
 def link_graph(links: DataFrame, threshold: float = 0) -> Graph:

@@ -60,6 +60,12 @@ def _codes(values: pa.Array) -> np.ndarray:
     return codes
 
 
+def _inverse(order: np.ndarray) -> np.ndarray:
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return place
+
+
 def roots(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` numbered nodes, the least node connected to it (hooking and pointer jumping)."""
     root = np.arange(size)
@@ -72,41 +78,55 @@ def roots(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
     return root
 
 
+def _weights(table: pa.Table, size: int, *named: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``weight`` column, if the table has one, summed up for the nodes that its rows name."""
+    if "weight" not in table.column_names:
+        return {}
+    total = np.zeros(size, np.int64)
+    for nodes in named:
+        np.add.at(total, nodes, table["weight"].to_numpy())
+    return {"weight": total}
+
+
 def group_edges(max_rows: int, batches: Batches) -> Batches:
     """(src, dst) -> (member, group): the components of each chunk, under numbers no other task uses."""
     first_number = TaskContext.get().partitionId() << _GROUP_BITS_PER_TASK
     for edges in chunks(batches, max_rows):
         nodes, (src, dst) = number(edges["src"], edges["dst"])
-        yield from emit(member=nodes, group=first_number + roots(src, dst, len(nodes)))
+        group = first_number + roots(src, dst, len(nodes))
+        yield from emit(member=nodes, group=group, **_weights(edges, len(nodes), src, dst))
         first_number += len(nodes)
 
 
-def _overlaps(memberships: pa.Table) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
-    """The members, one group of each, the groups, and the least-ranked group that each is joined to."""
-    ranked = memberships.sort_by([("rank", "ascending"), ("group", "ascending")])
-    members, (member,) = number(ranked["member"])
-    groups, (group,) = number(ranked["group"])
-    home = np.empty(len(members), np.int64)
+def _overlaps(memberships: pa.Table, member: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The groups in order of rank; as positions in that list, one group per member and the first each is joined to."""
+    groups, (group,) = number(memberships["group"])
+    rank = np.empty(len(groups), np.int64)
+    rank[group] = memberships["rank"].to_numpy()
+    by_rank = np.argsort(rank)
+    group = _inverse(by_rank)[group]
+    home = np.empty(member.max() + 1, np.int64)
     home[member] = group
-    return members, home, groups, roots(group, home[member], len(groups))
+    return groups.to_numpy()[by_rank], home, roots(group, home[member], len(groups))
 
 
 def merge_groups(batches: Batches) -> Batches:
-    """(member, group, rank) -> a row (member, -, group) per member and (-, merged, group) per joined group."""
+    """(member, group, rank) -> a row (member, group) per member and a row (merged, group) per joined group."""
     for memberships in chunks(batches):
-        members, home, groups, leader = _overlaps(memberships)
+        members, (member,) = number(memberships["member"])
+        groups, home, leader = _overlaps(memberships, member)
         joined = np.flatnonzero(np.bincount(leader)[leader] > 1)
-        yield from emit(member=members, merged=pa.nulls(len(members), groups.type), group=groups.take(home))
-        yield from emit(
-            member=pa.nulls(len(joined), members.type), merged=groups.take(joined), group=groups.take(leader[joined])
-        )
+        pointers = pa.table({"member": members, "group": groups[home], **_weights(memberships, len(members), member)})
+        merges = pa.table({"merged": groups[joined], "group": groups[leader[joined]]})
+        yield from pa.concat_tables([pointers, merges], promote_options="default").to_batches(_OUTPUT_BATCH_ROWS)
 
 
 def finish_groups(batches: Batches) -> Batches:
     """(member, group, rank) -> (member, group), for memberships that overlap no others."""
     for memberships in chunks(batches):
-        members, home, groups, leader = _overlaps(memberships)
-        yield from emit(member=members, group=groups.take(leader[home]))
+        members, (member,) = number(memberships["member"])
+        groups, home, leader = _overlaps(memberships, member)
+        yield from emit(member=members, group=groups[leader[home]])
 
 
 def local_stars(max_rows: int, batches: Batches) -> Batches:
@@ -114,7 +134,7 @@ def local_stars(max_rows: int, batches: Batches) -> Batches:
     for edges in chunks(batches, max_rows):
         nodes, (src, dst) = number(edges["src"], edges["dst"])
         ascending = pc.sort_indices(nodes).to_numpy()
-        place = np.argsort(ascending)
+        place = _inverse(ascending)
         root = roots(place[src], place[dst], len(nodes))
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
         yield from emit(src=nodes.take(ascending[leaves]), dst=nodes.take(ascending[root[leaves]]))

@@ -66,6 +66,11 @@ def weight_of(links: DataFrame, field: str) -> Column:
     return F.coalesce(F.col(field).cast("bigint"), default) if field in links.columns else default
 
 
+def is_plain(links: DataFrame, threshold: float) -> bool:
+    """Whether all rows weigh the same and one row is enough to join a pair, so that pairs need no summing up."""
+    return threshold <= DEFAULT_WEIGHT and not set(WEIGHT_FIELDS) & set(links.columns)
+
+
 def prepared_links(links: DataFrame) -> DataFrame:
     """The usable rows cut down to what graph tools need, with weights and a numeric id for each end."""
     left_weight, right_weight, link_weight = (weight_of(links, field).alias(field) for field in WEIGHT_FIELDS)

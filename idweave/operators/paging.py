@@ -1,0 +1,48 @@
+"""A bound on the results that list a whole group in one row.
+
+Spark cannot hold a row of more than 2 GB. So before values are collected, their bytes are summed
+per group. A group beyond :func:`~idweave.settings.max_row_bytes` is delivered as several rows,
+its *pages*, which different tasks build and which together hold each of its values once.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from idweave.operators.skew import input_bytes, lookup
+from idweave.settings import max_row_bytes
+from idweave.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+# Pages are planned this many times smaller than the limit, which leaves room for uneven hashing.
+_PAGES_PER_LIMIT = 8
+_BYTES_PER_ELEMENT = 16
+# Distinct values do not compress this well, so smaller files cannot hold a group beyond the limit.
+_BEST_COMPRESSION = 64
+
+
+def page_counts(rows: DataFrame, key: str, value: str, max_bytes: int | None = None) -> DataFrame | None:
+    """(key, pages) for the groups whose values do not fit one row; ``None`` if all do."""
+    limit = max_bytes or max_row_bytes(rows.sparkSession)
+    if input_bytes(rows) * _BEST_COMPRESSION <= limit:
+        return None
+    size = F.sum(F.octet_length(value) if dict(rows.dtypes)[value] == "string" else F.lit(0))
+    sizes = rows.groupBy(key).agg((size + F.count("*") * _BYTES_PER_ELEMENT).alias("bytes"))
+    pages = F.ceil(F.col("bytes") / limit * _PAGES_PER_LIMIT).alias("pages")
+    counts = materialize(sizes.where(F.col("bytes") > limit).select(key, pages), "page-counts")
+    if not (oversized := counts.count()):
+        return None
+    log.info("%d groups hold more than %d bytes and are delivered in several rows each", oversized, limit)
+    return counts
+
+
+def with_pages(rows: DataFrame, key: str, value: str, counts: DataFrame | None) -> DataFrame:
+    """Add the ``page`` on which each value lies, given :func:`page_counts`; 0 in a group that fits one row."""
+    if counts is None:
+        return rows.withColumn("page", F.lit(0))
+    page = F.coalesce(F.pmod(F.xxhash64(value), "pages").cast("int"), F.lit(0))
+    return lookup(rows, counts, key).withColumn("page", page).drop("pages")

@@ -82,7 +82,7 @@ def resolve_groups(links: DataFrame, group: str) -> DataFrame:
     The group is part of the node, not a partition, so a group that holds most rows is spread like any other.
     """
     keyed = scoped(keyed_links(links), group, "src", "dst")
-    labelled = label_components(keyed, weigh_nodes(keyed))
+    labelled = label_components(keyed, weight=F.lit(DEFAULT_WEIGHT))
     return name_identities(labelled.select("*", F.col("node.scope").alias(group), *key_parts("node.key")))
 
 

@@ -1,9 +1,7 @@
-"""Profiles: an identity's identifiers, listed by type.
+"""Profiles: an identity's identifiers, listed by type in ``id_map``.
 
-A whole profile is one row, so it is as large as its identity and Spark's limit of 2 GB per row
-applies. That is the only place where an identity meets in one task, and it gets there as distinct
-values in lists that the map side has already packed. :func:`paged_profiles` holds the same
-content in rows of bounded size, for data in which placeholders form giant identities.
+A profile is one row. Only an identity too large for any row, which takes tens of millions of
+members, is spread over several; see :mod:`~idweave.operators.paging`.
 """
 
 from __future__ import annotations
@@ -12,63 +10,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.dates import run_stamp
-from idweave.operators.identities import MEMBER_FIELDS, identity_id_of, standing
-from idweave.operators.skew import lookup
-
-PAGE_SIZE = 10_000
+from idweave.operators.graph import Graph
+from idweave.operators.identities import (
+    MEMBER_FIELDS,
+    identity_id_of,
+    label_links,
+    name_identities,
+    resolve_graph,
+    standing,
+)
+from idweave.operators.paging import page_counts, with_pages
 
 
 def _id_map() -> Column:
-    entries = F.sort_array(F.collect_list(F.struct("id_type", "id_values")))
-    return F.map_from_entries(entries).alias("id_map")
-
-
-def _id_values() -> Column:
-    return F.sort_array(F.collect_list("id_value")).alias("id_values")
+    return F.map_from_entries(F.sort_array(F.collect_list(F.struct("id_type", "id_values")))).alias("id_map")
 
 
 def component_profiles(labelled: DataFrame) -> DataFrame:
-    """(identity_id, id_map) per component of distinct labelled identifiers.
+    """(identity_id, page, id_map) from distinct identifiers with their weights and components.
 
     The representative is picked within the same two aggregations, so no join is needed.
     """
+    if page_counts(labelled, "component", "id_value") is not None:
+        return member_profiles(name_identities(labelled))
     return (
         labelled.groupBy("component", "id_type")
-        .agg(_id_values(), F.min(standing()).alias("best"))
+        .agg(F.sort_array(F.collect_list("id_value")).alias("id_values"), F.min(standing()).alias("best"))
         .groupBy("component")
-        .agg(identity_id_of(F.min("best")), _id_map())
+        .agg(identity_id_of(F.min("best")), F.lit(0).alias("page"), _id_map())
         .drop("component")
     )
 
 
-def member_profiles(members: DataFrame) -> DataFrame:
-    """(identity_id, id_map) from member rows, in which an identifier may be repeated."""
-    by_type = members.select(*MEMBER_FIELDS).distinct().groupBy("identity_id", "id_type").agg(_id_values())
-    return by_type.groupBy("identity_id").agg(_id_map())
+def member_profiles(members: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """(identity_id, page, id_map) from member rows, in which an identifier may be repeated.
+
+    ``max_bytes`` lowers the size from which an identity is paged, for stores with small rows.
+    """
+    members = members.select(*MEMBER_FIELDS)
+    counts = page_counts(members, "identity_id", "id_value", max_bytes)
+    return (
+        with_pages(members, "identity_id", "id_value", counts)
+        .groupBy("identity_id", "page", "id_type")
+        .agg(F.sort_array(F.collect_set("id_value")).alias("id_values"))
+        .groupBy("identity_id", "page")
+        .agg(_id_map())
+    )
 
 
 def dated(profiles: DataFrame, run_date: str | None = None) -> DataFrame:
-    """Add ``generate_date`` as yyyyMMdd; today unless a run date is given."""
-    return profiles.withColumn("generate_date", F.lit(run_stamp(run_date)))
+    """Profiles as published: identity_id, id_map and generate_date (yyyyMMdd; today unless given)."""
+    return profiles.select("identity_id", "id_map", F.lit(run_stamp(run_date)).alias("generate_date"))
+
+
+def link_profiles(links: DataFrame, threshold: float = 0, run_date: str | None = None) -> DataFrame:
+    """The published profiles of the identities that link rows form."""
+    return dated(component_profiles(label_links(links, threshold=threshold)), run_date)
 
 
-def paged_profiles(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """(identity_id, id_type, page, pages, id_values), with about ``page_size`` values per row at most.
+def graph_profiles(graph: Graph, run_date: str | None = None) -> DataFrame:
+    """Like :func:`link_profiles`, for any graph.
 
-    A value lies on page ``pmod(xxhash64(value), pages)``, so no task ever sees a whole identity.
+    There an identifier may have several nodes; components that are named after the same one form one identity.
     """
-    keys = ["identity_id", "id_type"]
-    page_counts = members.groupBy(keys).agg(F.ceil(F.count("*") / page_size).alias("pages"))
-    return (
-        lookup(members.select(*MEMBER_FIELDS), page_counts, keys, "inner")
-        .groupBy(*keys, F.pmod(F.xxhash64("id_value"), "pages").alias("page"), "pages")
-        .agg(_id_values())
-    )
+    return dated(member_profiles(resolve_graph(graph)), run_date)
 
 
-def profile_members(profiles: DataFrame, *columns: Column) -> DataFrame:
-    """The inverse of a profile: (identity_id, id_type, id_value), with ``columns`` computed per profile."""
-    lists = profiles.select("identity_id", "id_map", *columns).select(
-        "*", F.explode("id_map").alias("id_type", "id_values")
-    )
-    return lists.withColumn("id_value", F.explode("id_values")).drop("id_map", "id_values")
+def profile_lists(profiles: DataFrame) -> DataFrame:
+    """Profiles taken apart again, as (identity_id, id_type, id_values)."""
+    return profiles.select("identity_id", F.explode("id_map").alias("id_type", "id_values"))

@@ -12,17 +12,25 @@ from idweave.functions.link_details import label_tags, string_entries
 from idweave.operators.edges import both_ways
 from idweave.operators.identities import identity_id_of, label_links, stamp_links, standing
 from idweave.operators.links import keyed_links
-from idweave.operators.profiles import profile_members
+from idweave.operators.profiles import profile_lists
 from idweave.operators.skew import lookup
+from idweave.sources.scratch import materialize
 
 GOLDEN_FIELDS = {"account_no": ACCOUNT, "phone": PHONE, "email": EMAIL, "full_name": NAME}
 
 
 def answer_lookups(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add identity_id, members and id_type_list to requests (id_type, id_value); null, 0 and [] if unknown."""
-    size = F.aggregate(F.map_values("id_map"), F.lit(0).cast("bigint"), lambda total, ids: total + F.size(ids))
-    index = profile_members(profiles, size.alias("members"), F.sort_array(F.map_keys("id_map")).alias("id_type_list"))
-    return lookup(requests, index, ["id_type", "id_value"]).withColumns(
+    keys, lists = ["id_type", "id_value"], profile_lists(profiles)
+    index = lists.select("identity_id", "id_type", F.explode("id_values").alias("id_value"))
+    # Narrowing the table to what was asked lets a small batch of requests be answered without shuffling it.
+    hits = materialize(index.join(requests.select(keys).distinct(), keys, "left_semi"), "hits")
+    summaries = (
+        lists.join(hits.select("identity_id").distinct(), "identity_id", "left_semi")
+        .groupBy("identity_id")
+        .agg(F.sum(F.size("id_values")).alias("members"), F.sort_array(F.collect_set("id_type")).alias("id_type_list"))
+    )
+    return lookup(requests, lookup(hits, summaries, "identity_id", "inner"), keys).withColumns(
         {"members": F.coalesce("members", F.lit(0)), "id_type_list": F.coalesce("id_type_list", F.array())}
     )
 

@@ -56,11 +56,15 @@ def lookup_ends(edges: DataFrame, nodes: DataFrame, how: str = "left") -> DataFr
     return joined
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all files that a frame reads, with no guessed discount for filters or aggregations."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether everything that ``table`` reads is, unfiltered, within the broadcast threshold."""
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether everything that ``table`` reads is within the session's broadcast threshold."""
+    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:

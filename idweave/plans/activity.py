@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from idweave.operators import activity
-from idweave.operators.components import label_components
+from idweave.operators.components import find_components
 from idweave.operators.graph import link_edges
 from idweave.operators.identities import resolve_links
 from idweave.sources.folders import child, write_table
@@ -23,7 +23,7 @@ def stamp_activity(spark: SparkSession, data_dir: str, output: str | None = None
 
 def daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """People, rather than identifiers, per day and channel."""
-    components = label_components(link_edges(read_table(spark, data_dir, "id_links")))
+    components = find_components(link_edges(read_table(spark, data_dir, "id_links")))
     return activity.reach_by_day(read_table(spark, data_dir, "id_activity"), components)
 
 
@@ -35,5 +35,5 @@ def identity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_identity_reach(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """An estimate of how many people were active in the days up to each day."""
-    components = label_components(link_edges(read_table(spark, data_dir, "id_links")))
+    components = find_components(link_edges(read_table(spark, data_dir, "id_links")))
     return activity.rolling_reach(read_table(spark, data_dir, "id_activity"), components, days)

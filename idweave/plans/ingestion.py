@@ -16,21 +16,14 @@ from idweave.operators.links import (
     weigh_pairs,
 )
 from idweave.sources.folders import child, write_table
-from idweave.sources.link_files import END_FIELDS, read_link_files, write_lines
+from idweave.sources.link_files import END_FIELDS, read_link_files, restore_link_files
 from idweave.sources.scratch import scratch_path
 from idweave.sources.tables import read_table
 
 
-def restore_link_files(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archived lines of ``link_lines`` out as text files in scratch space; returns the folder."""
-    folder = scratch_path(spark, "link-files")
-    write_lines(read_table(spark, data_dir, "link_lines"), folder)
-    return folder
-
-
 def parse_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine fields of every non-blank line of the link files."""
-    return read_link_files(spark, restore_link_files(spark, data_dir))
+    return read_link_files(spark, restore_link_files(read_table(spark, data_dir, "link_lines")))
 
 
 def quarantine_bad_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

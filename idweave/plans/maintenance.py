@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from idweave.functions.dates import utc_midnight
 from idweave.operators import changes, erasure
-from idweave.operators.changes import MEMBER_KEY
+from idweave.operators.changes import MEMBER_KEY, PROFILE_KEY
 from idweave.operators.identities import label_links
 from idweave.operators.profiles import component_profiles
 from idweave.operators.registry import register_identifiers
@@ -55,7 +55,7 @@ def merge_profile_changes(
 ) -> DataFrame:
     """Bring the stored profiles up to date; returns the inserts, updates and deletes for other systems."""
     links = read_table(spark, data_dir, "id_links")
-    profiles = _table(spark, output, "profiles", ["identity_id"])
+    profiles = _table(spark, output, "profiles", PROFILE_KEY)
     profiles.apply(0, component_profiles(label_links(_old_and_new(links, last_run)[0])))
     feed = changes.profile_changes(profiles.read(as_of=0), component_profiles(label_links(links)))
     feed = materialize(feed, "profile-changes")

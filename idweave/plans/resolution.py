@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from idweave.errors import RunStopped
 from idweave.operators.components import label_components
 from idweave.operators.graph import convert_source
-from idweave.operators.identities import MEMBER_FIELDS, label_links, member_table, resolve_links
-from idweave.operators.profiles import component_profiles, dated, paged_profiles
+from idweave.operators.identities import MEMBER_FIELDS, member_table, resolve_links
+from idweave.operators.profiles import component_profiles, dated, link_profiles, member_profiles
 from idweave.operators.records import ACCOUNT_RECORDS, record_edges, record_vertices
 from idweave.operators.views import run_sql
-from idweave.plans.ingestion import restore_link_files
 from idweave.plans.runs import run_link_files, run_link_table, run_resumably
 from idweave.sources.folders import child
+from idweave.sources.link_files import restore_link_files
 from idweave.sources.profile_files import read_profiles, write_profiles
 from idweave.sources.scratch import scratch_path
 from idweave.sources.tables import read_table, table_path
@@ -42,14 +42,14 @@ GROUP BY ALL
 
 def resolve_link_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job: one profile per identity, from the link files."""
-    output = output or scratch_path(spark, "run")
-    return run_link_files(spark, restore_link_files(spark, data_dir), output, contraction=False, run_date=RUN_DATE)
+    files = restore_link_files(read_table(spark, data_dir, "link_lines"))
+    return run_link_files(spark, files, output or scratch_path(spark, "run"), contraction=False, run_date=RUN_DATE)
 
 
 def resolve_link_files_contracted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job with the edge list contracted first. The profiles are the same."""
-    output = output or scratch_path(spark, "run")
-    return run_link_files(spark, restore_link_files(spark, data_dir), output, contraction=True, run_date=RUN_DATE)
+    files = restore_link_files(read_table(spark, data_dir, "link_lines"))
+    return run_link_files(spark, files, output or scratch_path(spark, "run"), contraction=True, run_date=RUN_DATE)
 
 
 def resolve_link_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,16 +80,15 @@ def identity_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_table(resolve_links(read_table(spark, data_dir, "id_links")))
 
 
-def profile_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
-    """All profiles as rows of bounded size, for stores that cannot take a giant identity in one row."""
-    return paged_profiles(resolve_links(read_table(spark, data_dir, "id_links")), page_size)
+def profile_pages(spark: SparkSession, data_dir: str, max_bytes: int = 16_384) -> DataFrame:
+    """All profiles in rows of bounded size, for key-value stores that cannot take a large identity whole."""
+    return member_profiles(resolve_links(read_table(spark, data_dir, "id_links")), max_bytes)
 
 
 def export_profiles_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver the profiles as a folder of CSV files; returns what reads back from it."""
     folder = child(output or scratch_path(spark, "export"), "profiles")
-    profiles = component_profiles(label_links(read_table(spark, data_dir, "id_links")))
-    write_profiles(dated(profiles, RUN_DATE), folder, "csv")
+    write_profiles(link_profiles(read_table(spark, data_dir, "id_links"), run_date=RUN_DATE), folder, "csv")
     return read_profiles(spark, folder, "csv")
 
 

@@ -16,7 +16,7 @@ from idweave.operators.contraction import contract
 from idweave.operators.graph import link_edges
 from idweave.operators.identities import label_identifiers, label_links, member_table, name_identities
 from idweave.operators.links import keyed_links, prepared_links, refusal_reason, refused_links, weigh_nodes
-from idweave.operators.profiles import component_profiles, dated
+from idweave.operators.profiles import component_profiles, dated, link_profiles
 from idweave.sources.folders import child, write_table
 from idweave.sources.link_files import DETAIL_FIELDS, read_link_files
 from idweave.sources.profile_files import read_profiles, read_snapshot, require_format, write_profiles, write_snapshot
@@ -58,11 +58,11 @@ def run_link_files(
         is_refused = refusal_reason().isNotNull()
         links = materialize(raw.withColumns({name: F.when(is_refused, raw[name]) for name in DETAIL_FIELDS}), "links")
         write_table(refused_links(links), child(output_folder, "quarantine"))
-        edges = link_edges(links, threshold)
-        if contraction:
-            edges = contract(edges)
         prepared = time.monotonic()
-        labelled = label_identifiers(weigh_nodes(keyed_links(links)), edges)
+        if contraction:
+            labelled = label_identifiers(weigh_nodes(keyed_links(links)), contract(link_edges(links, threshold)))
+        else:
+            labelled = label_links(links, threshold=threshold)
         write_profiles(dated(component_profiles(labelled), run_date), child(output_folder, "profiles"), file_format)
     log.info(
         "contraction %s; preparation took %.2f s, resolution %.2f s",
@@ -85,8 +85,7 @@ def run_link_table(links: DataFrame, output_folder: str, run_date: str | None =
     spark, run_date = links.sparkSession, run_stamp(run_date)
     write_table(refused_links(links), child(output_folder, "quarantine", f"generate_date={run_date}"))
     with scratch_scope(spark):
-        profiles = component_profiles(label_links(links, threshold=threshold))
-        write_snapshot(profiles, child(output_folder, "profiles"), run_date)
+        write_snapshot(link_profiles(links, threshold, run_date), child(output_folder, "profiles"), run_date)
     return read_snapshot(spark, child(output_folder, "profiles"), run_date)
 
 
@@ -107,7 +106,7 @@ def run_resumably(
     run = f"{files_fingerprint(spark, link_table)}-threshold-{float(threshold)}"
     store = progress_store(child(output_folder, "progress", run), should_stop)
     links = spark.read.parquet(str(link_table))
-    components = find_components(link_edges(links, threshold), store)
+    components = find_components(link_edges(links, threshold), store=store)
     labelled = store(with_components(weigh_nodes(keyed_links(links)), components), "components")
     members = name_identities(labelled.select("*", *key_parts("node")))
     return write_table(member_table(members), child(output_folder, "members"))

@@ -12,8 +12,7 @@ from idweave.operators.contraction import contract, split_stars
 from idweave.operators.dictionary import decode_types, encode_types
 from idweave.operators.edges import adjacency
 from idweave.operators.graph import Graph, completed_vertices, numbered_edges, numbered_graph, triplets
-from idweave.operators.identities import resolve_graph
-from idweave.operators.profiles import dated, member_profiles
+from idweave.operators.profiles import graph_profiles
 from idweave.operators.propagation import MAX_HOPS, propagate, propagate_once
 from idweave.plans.resolution import RUN_DATE
 from idweave.sources.tables import read_table
@@ -38,7 +37,7 @@ def _label_columns() -> list[Column]:
 
 def resolve_supplied_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per identity. Components that are named after the same identifier form one."""
-    return dated(member_profiles(resolve_graph(_graph(spark, data_dir))), RUN_DATE)
+    return graph_profiles(_graph(spark, data_dir), RUN_DATE)
 
 
 def complete_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

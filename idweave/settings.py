@@ -1,4 +1,4 @@
-"""The library's one tuning knob, and the task sizes that follow from it."""
+"""The library's two session settings, and the task sizes that follow from them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,13 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS_KEY = "spark.idweave.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
+MAX_ROW_BYTES_KEY = "spark.idweave.maxRowBytes"
+DEFAULT_MAX_ROW_BYTES = 1 << 30
+
+
+def max_row_bytes(spark: SparkSession) -> int:
+    """The most bytes of values that are collected into one result row."""
+    return int(spark.conf.get(MAX_ROW_BYTES_KEY, str(DEFAULT_MAX_ROW_BYTES)))
 
 
 def task_rows(spark: SparkSession) -> int:

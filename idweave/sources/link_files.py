@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from idweave.sources.scratch import scratch_path
+
 END_FIELDS = ("left_type", "left_value", "right_type", "right_value")
 DETAIL_FIELDS = ("link_label", "extra_json", "link_date", "link_group", "source_name")
 LINK_FIELDS = END_FIELDS + DETAIL_FIELDS
@@ -39,3 +41,10 @@ def watch_link_files(spark: SparkSession, folder: str, files_per_batch: int | No
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Add the ``line_text`` column of an archive of raw lines to a folder, as text files."""
     lines.select("line_text").write.mode("append").text(str(folder))
+
+
+def restore_link_files(lines: DataFrame) -> str:
+    """Lay an archive of raw lines out as link files in scratch space; returns their folder."""
+    folder = scratch_path(lines.sparkSession, "link-files")
+    write_lines(lines, folder)
+    return folder
