@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idweave.errors import NotConverged
-from idweave.operators import kernels
-from idweave.operators.skew import lookup
+from idweave.kernels.groups import finish_groups, group_edges, merge_groups
 from idweave.settings import piece_rows, task_count, task_rows
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import Store, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -49,52 +49,62 @@ def find_components(
     The passes are written to ``store``. Raises :class:`NotConverged` rather than return
     components that are not fully merged.
     """
-    spark = edges.sparkSession
-    edges = edges.select("src", "dst", *([] if weight is None else [weight.cast("bigint").alias("weight")]))
-    schema = StructType().add("member", edges.schema["src"].dataType).add("group", "long")
-    grouped = edges.mapInArrow(partial(kernels.group_edges, task_rows(spark)), StructType([*schema, *edges.schema[2:]]))
-    pending = store(grouped, "groups")
-    rows, pointers = pending.count(), []
+    memberships = store(_local_groups(edges, weight), "groups")
+    rows, pointers = memberships.count(), []
     for number in range(1, max_passes + 1):
-        result = store(_merge_pass(pending, rows, number), f"pass-{number}")
+        result = store(_merge_pass(memberships, rows, number), f"pass-{number}")
         pointers.append(result.where("merged IS NULL").drop("merged"))
-        pending = result.where("merged IS NOT NULL").selectExpr("merged AS member", "group")
-        rows = pending.count()
+        memberships = result.where("merged IS NOT NULL").selectExpr("merged AS member", "group")
+        rows = memberships.count()
         log.info("component pass %d leaves %d memberships", number, rows)
-        if rows <= piece_rows(spark):
-            members = _follow(pointers, pending if rows else None)
-            return members.withColumnsRenamed({"member": "node", "group": "component"})
+        if rows <= piece_rows(edges.sparkSession):
+            if rows:
+                pointers[-1] = _close(pointers[-1], memberships)
+            return _follow(pointers).withColumnsRenamed({"member": "node", "group": "component"})
     raise NotConverged(f"{rows} memberships were still open after {max_passes} passes")
 
 
+def _local_groups(edges: DataFrame, weight: Column | None) -> DataFrame:
+    """(member, group): the components within each chunk of the edges, found where the rows lie."""
+    columns = [F.col("src"), F.col("dst")]
+    schema = StructType().add("member", edges.schema["src"].dataType).add("group", "long")
+    if weight is not None:
+        columns.append(weight.cast("bigint").alias("weight"))
+        schema.add("weight", "long")
+    return edges.select(columns).mapInArrow(partial(group_edges, task_rows(edges.sparkSession)), schema)
+
+
 def _ranked(memberships: DataFrame, seed: int) -> DataFrame:
     """Put the groups in a new random order. The hash is one-to-one on a bigint, so there are no ties."""
     return memberships.withColumn("rank", F.xxhash64(F.lit(seed), "group"))
 
 
 def _merge_pass(memberships: DataFrame, rows: int, number: int) -> DataFrame:
+    """One pass: the members' pointers (member, group) and the next memberships (merged, group), in one frame."""
     by_member = memberships.repartition(task_count(memberships.sparkSession, rows), "member")
     schema = StructType([*memberships.schema]).add("merged", "long")
-    return _ranked(by_member, number).mapInArrow(kernels.merge_groups, schema)
+    return _ranked(by_member, number).mapInArrow(merge_groups, schema)
 
 
-def _follow(pointers: list[DataFrame], remainder: DataFrame | None) -> DataFrame:
-    """Follow each pass's pointers to the final groups, from the last and smallest pass to the first."""
+def _close(pointers: DataFrame, remainder: DataFrame) -> DataFrame:
+    """The last pass's pointers, made final. The remainder has been counted, which bounds the task and the broadcast."""
+    finals = _ranked(remainder.coalesce(1), 0).mapInArrow(finish_groups, remainder.schema)
+    return _moved(pointers.join(F.broadcast(finals.toDF("group", "final")), "group", "left"), pointers.columns)
 
-    def moved(joined: DataFrame) -> DataFrame:
-        carried = [name for name in joined.columns if name == "weight"]
-        return joined.selectExpr("member", "coalesce(final, group) AS group", *carried)
 
+def _follow(pointers: list[DataFrame]) -> DataFrame:
+    """Follow each pass's pointers to the final groups, from the last and smallest pass to the first."""
     *earlier, resolved = pointers
-    if remainder is not None:
-        # The caller has counted the remainder, which bounds both the task and the broadcast.
-        closed = _ranked(remainder.coalesce(1), 0).mapInArrow(kernels.finish_groups, remainder.schema)
-        resolved = moved(resolved.join(F.broadcast(closed.toDF("group", "final")), "group", "left"))
     for level in reversed(earlier):
-        resolved = moved(lookup(level, resolved.toDF("group", "final"), "group"))
+        resolved = _moved(lookup(level, resolved.toDF("group", "final"), "group"), level.columns)
     return resolved
 
 
+def _moved(pointers: DataFrame, columns: list[str]) -> DataFrame:
+    """Pointers with their group replaced by its ``final`` one; a group that met no other stays."""
+    return pointers.withColumn("group", F.coalesce("final", "group")).select(columns)
+
+
 def with_components(vertices: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``component`` to vertices; one without edges gets a negative number of its own.
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from idweave.operators import kernels
-from idweave.operators.edges import distinct_pairs
-from idweave.operators.skew import lookup
+from idweave.algorithms.edges import distinct_pairs
+from idweave.kernels.groups import local_stars
 from idweave.settings import task_rows
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
 STAR_SALTS = 1024
@@ -33,7 +33,7 @@ def split_stars(edges: DataFrame, salts: int = STAR_SALTS) -> DataFrame:
 def contract(edges: DataFrame, salts: int = STAR_SALTS) -> DataFrame:
     """Distinct edges (src > dst) that connect the same nodes, no more of them, and with hubs spread out."""
     pairs = distinct_pairs(edges)
-    stars = pairs.mapInArrow(partial(kernels.local_stars, task_rows(edges.sparkSession)), pairs.schema)
+    stars = pairs.mapInArrow(partial(local_stars, task_rows(edges.sparkSession)), pairs.schema)
     # Which stars come out depends on the order in which a task receives its rows, so they are written once.
     split = _reparent(materialize(stars.toDF("child", "root"), "stars"), salts)
     return split.select(F.col("child").alias("src"), F.col("parent").alias("dst")).distinct()

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators import kernels
-from idweave.operators.edges import degrees, distinct_pairs, edges_among
-from idweave.operators.pieces import Pieces
+from idweave.algorithms.edges import degrees, distinct_pairs, edges_among, union_all
+from idweave.algorithms.pieces import divide_remainder
+from idweave.kernels.traversal import peel_pieces
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
 
 def core_pairs(edges: DataFrame, min_degree: int) -> DataFrame:
-    """The distinct pairs (src, dst) within the core.
+    """The pairs (src, dst) within the core.
 
     Weak nodes are peeled off with joins, the first of which removes most of an identity graph.
     Peeling can go on node by node for a long time, so what has become small is finished in tasks,
@@ -22,19 +22,18 @@ def core_pairs(edges: DataFrame, min_degree: int) -> DataFrame:
     """
     with scratch_scope(edges.sparkSession) as keep:
         pairs = materialize(distinct_pairs(edges), "pairs")
-        peel_in_task = partial(kernels.peel_pieces, min_degree)
         cores, stride = [], 1
         while True:
             pairs, is_stable = _peel_by_joins(pairs, min_degree, stride)
             if is_stable:
                 cores.append(pairs)
                 break
-            pieces = Pieces(pairs)
-            cores.append(pieces.solve_small(peel_in_task, pairs.schema.simpleString()))
-            if not pieces.has_oversized:
+            pieces = divide_remainder(pairs)
+            cores.append(pieces.small.mapInArrow(partial(peel_pieces, min_degree), pairs.schema))
+            if pieces.oversized is None:
                 break
-            pairs, stride = materialize(pieces.oversized().select("src", "dst"), "pairs"), 2 * stride
-        return keep(reduce(DataFrame.unionByName, cores), "core")
+            pairs, stride = pieces.oversized.select("src", "dst"), 2 * stride
+        return keep(union_all(cores), "core")
 
 
 def _peel_by_joins(pairs: DataFrame, min_degree: int, steps: int) -> tuple[DataFrame, bool]:

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.paging import page_counts, with_pages
-from idweave.operators.skew import lookup_ends
+from idweave.skew.joins import lookup_ends
+from idweave.skew.paging import page_counts, with_pages
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same columns."""
+    return reduce(DataFrame.unionByName, frames)
 
 
 def oriented(edges: DataFrame) -> DataFrame:

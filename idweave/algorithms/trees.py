@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.edges import both_ways, ends, oriented, union_all
+from idweave.algorithms.flooding import nearest_labels
 from idweave.functions.identifiers import key_order
-from idweave.operators.edges import both_ways, ends, oriented
-from idweave.operators.flooding import nearest_labels
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize, scratch_scope
 
 
@@ -46,7 +45,7 @@ def subtree_totals(tree: DataFrame, totals: Mapping[str, Callable[[str], Column]
         finished.append(state.where(F.col("parent").isNull()))
         deep = state.where(F.col("parent").isNotNull())
         if deep.isEmpty():
-            return reduce(DataFrame.unionByName, finished).groupBy("node").agg(*aggregates)
+            return union_all(finished).groupBy("node").agg(*aggregates)
         doubled = lookup(deep, deep.select("node", "parent").toDF("parent", "further"), "parent")
         state = (
             doubled.select("node", "further", *totals)
@@ -76,24 +75,27 @@ def separating_bridges(pairs: DataFrame, labelled: DataFrame, is_marked: Column)
     """
     with scratch_scope(pairs.sparkSession) as keep:
         nodes = labelled.select("node", "component", is_marked.cast("bigint").alias("marks"))
-        wholes = nodes.groupBy("component").agg(
-            F.min_by("node", F.struct(-F.col("marks"), "node")).alias("node"),
-            F.struct(F.count("*").alias("size"), F.sum("marks").alias("marks")).alias("label"),
-        )
-        tree = materialize(shortest_path_trees(pairs, wholes.where("label.marks > 1"), labelled), "tree")
-        cut = {"high": F.bit_xor, "low": F.bit_xor}
-        touching = ends(pairs.select("src", "dst", *_signature())).groupBy("node")
-        own = (
-            tree.select("node", "parent", F.lit(1).cast("bigint").alias("size"))
-            .join(nodes, "node")
-            .join(touching.agg(*(xor(name).alias(name) for name, xor in cut.items())), "node")
-        )
-        subtrees = subtree_totals(own, {"size": F.sum, "marks": F.sum, **cut}).join(tree, "node")
-        bridges = (
-            oriented(subtrees.withColumns({"src": F.col("node"), "dst": F.col("parent")}))
-            .where("marks > 0 AND marks < label.marks")
-            .where(F.struct(*_signature()) == F.struct(*cut))
-        )
-        below, above = F.col("size"), F.col("label.size") - F.col("size")
-        sides = [F.when(F.col(end) == F.col("node"), below).otherwise(above).alias(f"{end}_side") for end in ("src", "dst")]
-        return keep(pairs.join(bridges.select("src", "dst", *sides), ["src", "dst"]), "bridges")
+        tree = materialize(shortest_path_trees(pairs, _marked_roots(nodes), labelled), "tree")
+        signed_ends = ends(pairs.select("src", "dst", *_signature()))
+        touching = signed_ends.groupBy("node").agg(F.bit_xor("high").alias("high"), F.bit_xor("low").alias("low"))
+        own = tree.join(nodes, "node").join(touching, "node").withColumn("size", F.lit(1).cast("bigint"))
+        subtrees = subtree_totals(own, {"size": F.sum, "marks": F.sum, "high": F.bit_xor, "low": F.bit_xor})
+        tree_edges = subtrees.where("marks > 0").join(tree, "node").where("marks < label.marks")
+        tree_edges = oriented(tree_edges.withColumns({"src": F.col("node"), "dst": F.col("parent")}))
+        bridges = tree_edges.where(F.struct(*_signature()) == F.struct("high", "low"))
+        return keep(pairs.join(bridges.select("src", "dst", _side("src"), _side("dst")), ["src", "dst"]), "bridges")
+
+
+def _marked_roots(nodes: DataFrame) -> DataFrame:
+    """(node, label): a root for each component with two marks or more, labelled with its size and its marks."""
+    wholes = nodes.groupBy("component").agg(
+        F.min_by("node", F.struct(-F.col("marks"), "node")).alias("node"),
+        F.struct(F.count("*").alias("size"), F.sum("marks").alias("marks")).alias("label"),
+    )
+    return materialize(wholes.where("label.marks > 1"), "roots")
+
+
+def _side(end: str) -> Column:
+    """The nodes on one end's side of the tree edge above ``node``: its subtree, or all the others."""
+    below, above = F.col("size"), F.col("label.size") - F.col("size")
+    return F.when(F.col(end) == F.col("node"), below).otherwise(above).alias(f"{end}_side")

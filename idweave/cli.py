@@ -5,14 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from idweave.operators.changes import MEMBER_KEY
 from idweave.operators.views import run_sql
 from idweave.plans.catalog import jobs
-from idweave.plans.runs import run_link_files
+from idweave.plans.runs import run_link_files, run_link_table, run_resumably
 from idweave.session import start_session
 from idweave.sources.folders import child, write_table
 from idweave.sources.keyed_table import KeyedTable
@@ -22,13 +24,23 @@ from idweave.sources.scratch import scratch_scope
 from idweave.streaming.links import ingest, keep_members
 from idweave.streaming.sinks import drain
 
+# How a job's setting of each type is read from the command line. Any other stays text.
+_SETTING_FORMATS = {
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
+}
+_RESULT_HELP = "folder that receives result/ (default: print the first rows)"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its scratch tables are removed when it ends."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, job in jobs().items():
-            print(f"{name:32}{inspect.getdoc(job)}")
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("idweave").setLevel(logging.INFO)
@@ -45,12 +57,20 @@ def _parser() -> argparse.ArgumentParser:
     resolve.add_argument("input", help="folder of link files")
     resolve.add_argument("output", help="folder that receives profiles/ and quarantine/")
     resolve.add_argument("--contraction", action="store_true", help="simplify the edge list first")
-    resolve.add_argument("--threshold", type=float, default=0, help="least summed weight that joins a pair")
-    resolve.add_argument("--run-date", help="generate_date as yyyyMMdd (default: today)")
     resolve.add_argument("--format", choices=FORMATS, default="parquet")
     resolve.add_argument("--preview", action="store_true", help="print the first rows of each stage")
     resolve.set_defaults(run=_resolve)
 
+    daily = commands.add_parser("daily", help="resolve a link table and publish the day's snapshot of profiles")
+    daily.add_argument("input", help="Parquet link table")
+    daily.add_argument("output", help="folder that keeps profiles/ and quarantine/, partitioned by date")
+    daily.set_defaults(run=_daily)
+
+    members = commands.add_parser("members", help="resolve a link table into members; run it again after a stop")
+    members.add_argument("input", help="Parquet link table")
+    members.add_argument("output", help="folder that keeps progress/ and receives members/")
+    members.set_defaults(run=_members)
+
     update = commands.add_parser("update", help="take in the link files that are new since the last update")
     update.add_argument("input", help="folder in which link files arrive")
     update.add_argument("output", help="folder that keeps links/, quarantine/, members/ and checkpoints/")
@@ -60,19 +80,39 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help="run SQL over the views links, edges, vertices, members and profiles")
     sql.add_argument("input", help="folder of link files")
     sql.add_argument("statement")
+    sql.add_argument("--output", help=_RESULT_HELP)
     sql.set_defaults(run=_sql)
 
+    for command in (resolve, daily, members, sql):
+        command.add_argument("--threshold", type=float, default=0, help="least summed weight that joins a pair")
+    for command in (resolve, daily):
+        command.add_argument("--run-date", help="generate_date as yyyyMMdd (default: today)")
+
     job = commands.add_parser("job", help="run one of the listed jobs on a data folder")
-    job.add_argument("name", choices=jobs(), metavar="name")
-    job.add_argument("data_dir", help="folder of the standard Parquet tables")
     job.set_defaults(run=_job)
-
-    for command in (sql, job):
-        command.add_argument("--output", help="folder that receives result/ (default: print the first rows)")
+    job_parsers = job.add_subparsers(dest="name", metavar="name", required=True, help="see the command 'list'")
+    for name, function in jobs().items():
+        _add_job_arguments(job_parsers.add_parser(name, description=inspect.getdoc(function)), function)
     commands.add_parser("list", help="list the jobs")
     return parser
 
 
+def _settings_of(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after (spark, data_dir)."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer each setting of a job as an option."""
+    parser.add_argument("data_dir", help="folder of the standard Parquet tables")
+    parser.add_argument("--output", help=_RESULT_HELP)
+    types = get_type_hints(job)
+    for setting in _settings_of(job):
+        if setting.name != "output":
+            option, how = f"--{setting.name.replace('_', '-')}", _SETTING_FORMATS.get(types[setting.name], {})
+            parser.add_argument(option, default=setting.default, help="default: %(default)s", **how)
+
+
 def _resolve(spark: SparkSession, options: argparse.Namespace) -> None:
     run_link_files(
         spark,
@@ -86,6 +126,14 @@ def _resolve(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_link_table(spark.read.parquet(options.input), options.output, options.run_date, options.threshold)
+
+
+def _members(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_resumably(spark, options.input, options.output, options.threshold)
+
+
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     stream = watch_link_files(spark, options.input, options.files_per_batch)
     links, quarantine, members, checkpoints = (
@@ -96,12 +144,12 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(run_sql(read_link_files(spark, options.input), options.statement), options.output)
+    _deliver(run_sql(read_link_files(spark, options.input), options.statement, options.threshold), options.output)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.name]
-    settings = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
+    settings = {setting.name: getattr(options, setting.name) for setting in _settings_of(job)}
     _deliver(job(spark, options.data_dir, **settings), options.output)
 
 

@@ -7,8 +7,6 @@ number it cannot collide, however many identifiers there are.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,14 +95,3 @@ def number_digest(number: ColumnOrName) -> Column:
     """The lower-case MD5 hex of a bigint's eight bytes, least significant first."""
     digits = F.lpad(F.hex(as_column(number).cast("bigint")), 16, "0")
     return F.md5(F.unhex(F.concat(*(F.substring(digits, start, 2) for start in range(15, 0, -2)))))
-
-
-def normal_text(text: ColumnOrName) -> Column:
-    """Text without outer spaces and with A-Z in lower case; all other characters stay."""
-    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
-
-
-def normal_value(id_type: ColumnOrName, id_value: ColumnOrName) -> Column:
-    """A value in its normal spelling: only the digits of a phone, :func:`normal_text` otherwise."""
-    digits = F.regexp_replace(id_value, "[^0-9]", "")
-    return F.when(normal_text(id_type) == PHONE, digits).otherwise(normal_text(id_value))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from idweave.functions.identifiers import ColumnOrName
 
+_TAG = "[^, ](?:[^,]*[^, ])?"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def label_tags(label: ColumnOrName) -> Column:
     """The distinct, non-empty pieces of a label between commas, without their outer spaces."""
-    pieces = F.transform(F.split(label, ","), lambda piece: F.trim(piece))
-    return F.array_distinct(F.array_remove(pieces, ""))
+    return F.array_distinct(F.regexp_extract_all(label, F.lit(_TAG), 0))
 
 
 def string_entries(json_text: ColumnOrName) -> Column:

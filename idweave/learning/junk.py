@@ -17,20 +17,21 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from idweave.algorithms.edges import both_ways
 from idweave.functions.dates import utc_day
 from idweave.functions.identifiers import ACCOUNT, key_parts, key_type, key_value
 from idweave.learning.features import magnitude
 from idweave.operators.activity import usable_events
-from idweave.operators.edges import both_ways
 from idweave.operators.links import keyed_links, weigh_pairs
 from idweave.operators.policies import blocked_nodes
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
 # partner_days counts the days on which a new partner turned up. repeated_characters counts those in the
 # value that equal the one before, which gives away fillers such as 0000000 while they are still rare.
 BEHAVIOUR = ("partners", "accounts", "partner_days", "mentions", "events", "event_days", "repeated_characters")
 _LEVELS = [f"{name}_level" for name in BEHAVIOUR]
+_CELL = ["id_type", *_LEVELS]
 # The surprises believed of junk without any block list: it is shared as widely as one identifier in 20,000.
 _TYPICAL_JUNK = {"partners": 10.0, "accounts": 10.0, "partner_days": 10.0}
 
@@ -65,9 +66,9 @@ def rank_junk(links: DataFrame, events: DataFrame, block_list: DataFrame) -> Dat
     nodes = behaviour(links, events).join(listed, "node", "left").fillna({"is_blocked": False})
     nodes = materialize(nodes, "behaviour").select("*", *key_parts("node"))
     nodes = nodes.withColumns({level: magnitude(name) for level, name in zip(_LEVELS, BEHAVIOUR)})
-    cells = nodes.groupBy("id_type", *_LEVELS).agg(F.count("*").alias("size"), F.count_if("is_blocked").alias("blocked"))
+    cells = nodes.groupBy(_CELL).agg(F.count("*").alias("size"), F.count_if("is_blocked").alias("blocked"))
     ranked = materialize(_score_cells(materialize(_with_surprises(cells), "cells")), "ranked-cells")
-    return lookup(nodes, ranked, ["id_type", *_LEVELS], "inner").select(
+    return lookup(nodes, ranked, _CELL, "inner").select(
         "id_type", "id_value", "junk_score", "junk_rank", "is_blocked", *BEHAVIOUR
     )
 
@@ -96,4 +97,4 @@ def _score_cells(cells: DataFrame) -> DataFrame:
     scored = scored.withColumn("junk_score", vector_to_array(F.col("probability"))[1])
     at_least, equal = Window.orderBy(F.desc("junk_score")), Window.partitionBy("junk_score")
     rank = F.sum("size").over(at_least) - F.sum("size").over(equal) + 1
-    return scored.select("id_type", *_LEVELS, "junk_score", rank.alias("junk_rank"))
+    return scored.select(*_CELL, "junk_score", rank.alias("junk_rank"))

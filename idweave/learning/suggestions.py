@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions.identifiers import ACCOUNT, EMAIL, NAME, identifier_key, key_type, normal_text, normal_value
-from idweave.operators.edges import oriented, without_loops
+from idweave.algorithms.edges import oriented, without_loops
+from idweave.functions.identifiers import ACCOUNT, EMAIL, NAME, PHONE, identifier_key, key_type
+from idweave.functions.spellings import digits, loose_text, normal_text
 from idweave.operators.links import accepted_links
 from idweave.operators.records import ACCOUNT_RECORDS, record_links
 from idweave.operators.reviews import latest_verdicts
-from idweave.operators.skew import lookup, lookup_ends
+from idweave.skew.joins import lookup, lookup_ends
 from idweave.sources.scratch import materialize
 
 # Until reviews say otherwise, a shared name means little and any other clue is right four times in five.
@@ -31,16 +32,22 @@ _ACCOUNTS_PER_PERSON = 2
 _RECORDS_WITH_NAMES = replace(ACCOUNT_RECORDS, lists={**ACCOUNT_RECORDS.lists, NAME: "names"})
 
 
-def clue(id_type: str, id_value: str) -> Column:
-    """A key that ignores case, white space, phone punctuation and leading zeros; null if nothing is left.
+def with_clue(rows: DataFrame, id_type: str, id_value: str) -> DataFrame:
+    """Add ``clue``: a key that ignores case, accents, white space, phone punctuation and leading zeros.
 
-    An address is an email whether it was given as that or as a login, and the words of a name may come in any order.
+    An address is an email whether it was given as that or as a login, and the words of a name may
+    come in any order. The clue is null if nothing is left of the value.
     """
-    kind = F.when(F.col(id_value).contains("@"), EMAIL).otherwise(normal_text(id_type))
-    text = F.lower(normal_value(id_type, id_value))
-    words = F.array_join(F.sort_array(F.split(text, r"[\s,;]+")), "")
-    loose = F.when(kind == NAME, words).otherwise(F.regexp_replace(text, r"\s+|\A0+(?=[0-9]*\z)", ""))
-    return identifier_key(kind, F.nullif(loose, F.lit("")))
+    kind, text = F.col("clue_kind"), F.col("clue_text")
+    sorted_words = F.array_join(F.sort_array(F.split(text, r"[\s,;]+")), "")
+    compact = F.regexp_replace(F.when(kind == PHONE, digits(text)).otherwise(text), r"\s+|\A0+(?=[0-9]*\z)", "")
+    loose = F.when(kind == NAME, sorted_words).otherwise(compact)
+    return (
+        rows.withColumn("clue_kind", F.when(F.col(id_value).contains("@"), EMAIL).otherwise(normal_text(id_type)))
+        .withColumn("clue_text", loose_text(F.trim(id_value)))
+        .withColumn("clue", identifier_key(kind, F.nullif(loose, F.lit(""))))
+        .drop("clue_kind", "clue_text")
+    )
 
 
 def suggest_merges(members: DataFrame, records: DataFrame, reviews: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -49,7 +56,7 @@ def suggest_merges(members: DataFrame, records: DataFrame, reviews: DataFrame, m
     ``evidence`` names the kinds of shared clue. Pairs that the reviews mostly refute are left out.
     """
     members = materialize(members.select("node", "id_type", "id_value", "weight", "identity_id"), "members")
-    shared = materialize(_shared_clues(members, records), "shared-clues")
+    shared = materialize(_shared_clues(_held_clues(members, records)), "shared-clues")
     reviewed = materialize(_reviewed_identities(members, reviews), "reviewed-identities")
     # A clue that many identities hold says little about any two of them.
     miss = F.log1p(-F.col("reliability") / (F.col("holders") - 1))
@@ -81,21 +88,22 @@ def suggest_merges(members: DataFrame, records: DataFrame, reviews: DataFrame, m
     )
 
 
-def _shared_clues(members: DataFrame, records: DataFrame) -> DataFrame:
-    """(src, dst, evidence, holders): a clue's main holder and one other, as ordered identity ids."""
+def _held_clues(members: DataFrame, records: DataFrame) -> DataFrame:
+    """(clue, identity_id, weight): the weight of the identity's members with that clue; 0 if only a record has it."""
     details = accepted_links(record_links(records.withColumn("names", F.array("full_name")), _RECORDS_WITH_NAMES))
-    details = details.select(
-        identifier_key("left_type", "left_value").alias("node"), clue("right_type", "right_value").alias("clue")
-    )
+    details = details.withColumn("node", identifier_key("left_type", "left_value"))
     recorded = lookup(details, members.select("node", "identity_id"), "node", "inner")
-    held = (
-        members.select(clue("id_type", "id_value").alias("clue"), "identity_id", "weight")
-        .union(recorded.select("clue", "identity_id", F.lit(0)))
-        .groupBy("clue", "identity_id")
-        .agg(F.sum("weight").alias("weight"))
+    spellings = members.select("id_type", "id_value", "identity_id", "weight").union(
+        recorded.select("right_type", "right_value", "identity_id", F.lit(0))
     )
-    held = materialize(held, "clues").dropna()
-    main = held.groupBy("clue").agg(F.max(F.struct("weight", "identity_id")).alias("main"), F.count("*").alias("holders"))
+    clues = with_clue(spellings, "id_type", "id_value")
+    return materialize(clues.groupBy("clue", "identity_id").agg(F.sum("weight").alias("weight")), "clues").dropna()
+
+
+def _shared_clues(held: DataFrame) -> DataFrame:
+    """(src, dst, evidence, holders): a clue's main holder and one other, as ordered identity ids."""
+    main_holder = F.max(F.struct("weight", "identity_id"))
+    main = held.groupBy("clue").agg(main_holder.alias("main"), F.count("*").alias("holders"))
     route = F.when(F.col("weight") > 0, "spelling").when(F.col("main.weight") > 0, "record").otherwise("two records")
     pairs = lookup(held, main.where("holders > 1"), "clue", "inner").select(
         F.col("identity_id").alias("src"),

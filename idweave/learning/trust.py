@@ -16,14 +16,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from idweave.algorithms.edges import both_ways, without_loops
 from idweave.functions.dates import utc_day, utc_midnight
 from idweave.functions.identifiers import ACCOUNT, key_type
 from idweave.learning.features import magnitude, token
-from idweave.operators.edges import both_ways, without_loops
 from idweave.operators.links import keyed_links, weigh_pairs
 from idweave.operators.reviews import reviewed_pairs
-from idweave.operators.skew import lookup, lookup_ends
 from idweave.settings import task_count
+from idweave.skew.joins import lookup, lookup_ends
 from idweave.sources.scratch import materialize
 
 HASHED_FEATURES = 1 << 14
@@ -51,12 +51,21 @@ def pair_features(links: DataFrame) -> DataFrame:
             F.min("first_day").alias("since"),
         )
     )
-    ends = [
-        F.struct(key_type(end).alias("type"), *(F.col(f"{end}_{name}").alias(name) for name in nodes.columns[1:]))
-        for end in ("src", "dst")
-    ]
-    described = lookup_ends(pairs, materialize(nodes, "nodes")).withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
-    tokens = F.array(
+    ends = _end_traits("src"), _end_traits("dst")
+    described = lookup_ends(pairs, materialize(nodes, "nodes"))
+    described = described.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
+    return materialize(described.select("src", "dst", _tokens().alias("tokens")), "features")
+
+
+def _end_traits(end: str) -> Column:
+    """What is known of one end, as a struct by which the two ends are put in an order that ignores direction."""
+    traits = (F.col(f"{end}_{name}").alias(name) for name in ("partners", "accounts", "since"))
+    return F.struct(key_type(end).alias("type"), *traits)
+
+
+def _tokens() -> Column:
+    """The tokens of a pair whose ends' traits are in the columns ``a`` and ``b``."""
+    counted = F.array(
         token("types", "a.type", "b.type"),
         token("rows", magnitude("link_rows"), F.size("sources")),
         token("days", magnitude(F.datediff("last_day", "first_day"))),
@@ -67,7 +76,7 @@ def pair_features(links: DataFrame) -> DataFrame:
         token("appeared apart", magnitude(F.abs(F.datediff("a.since", "b.since")))),
         *(token(f"{end} partners", "a.type", "b.type", f"{end}.partners") for end in "ab"),
     )
-    return materialize(described.select("src", "dst", F.concat(tokens, "sources", "methods").alias("tokens")), "features")
+    return F.concat(counted, "sources", "methods")
 
 
 def _origins(name: str, origin: Column) -> Column:

@@ -1,6 +1,11 @@
-"""DataFrame-to-DataFrame building blocks.
+"""The rules of identity resolution, as functions from DataFrames to DataFrames.
 
-They share a few column names: ``node`` is a vertex (an identifier key, a number, or a struct of
-such), ``src`` and ``dst`` are the ends of an undirected edge, and ``component`` is a number that
-stands for one connected component within one run.
+They use the column names of :mod:`idweave.algorithms`, and a few names for frames:
+
+=========  ==========================================================================
+links      raw link rows, usable or not
+keyed      the usable link rows, with the keys of their ends as ``src`` and ``dst``
+labelled   one row per identifier: node, id_type, id_value, weight and component
+members    labelled rows with their identity's ``representative`` and ``identity_id``
+=========  ==========================================================================
 """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from idweave.functions.dates import time_slot, utc_day
 from idweave.functions.identifiers import identifier_key, is_usable, key_digest, usable_key
 from idweave.operators.estimates import HLL_PRECISION
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
@@ -38,14 +38,36 @@ def stamp_events(events: DataFrame, members: DataFrame) -> DataFrame:
     return attribute(events.withColumn("node", usable_key()), members).drop("node").distinct()
 
 
+def stamp_events_as_of(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """(activity_id, identity_id, is_linked, latest_id) per timed event, by the memberships valid on its UTC day.
+
+    ``periods`` (node, valid_from, identity_id) has at most one row per identifier and snapshot. They
+    are gathered into one short list, which turns the as-of join into a plain lookup.
+    """
+    stays = periods.groupBy("node").agg(F.collect_list(F.struct("valid_from", "identity_id")).alias("stays"))
+    dated = _timed_events(events).select("activity_id", "node", utc_day("occurred_at").alias("day"))
+    current = F.array_max(F.filter("stays", lambda stay: stay["valid_from"] <= F.col("day")))
+    stamped = lookup(dated, stays, "node").select(
+        "activity_id",
+        F.coalesce(current["identity_id"], key_digest("node")).alias("identity_id"),
+        current.isNotNull().alias("is_linked"),
+        F.coalesce(F.array_max("stays")["identity_id"], key_digest("node")).alias("latest_id"),
+    )
+    return stamped.distinct()
+
+
+def _timed_events(events: DataFrame) -> DataFrame:
+    return usable_events(events).where(F.col("occurred_at").isNotNull())
+
+
 def _daily_presence(events: DataFrame, labelled: DataFrame, *columns: str) -> DataFrame:
     """(person, activity_day, ..., event_count) per identifier and day.
 
     Counting before the join leaves even the busiest identifier only a few rows per day.
     """
-    timed = usable_events(events).where(F.col("occurred_at").isNotNull())
     counts = (
-        timed.select("activity_id", "node", utc_day("occurred_at").alias("activity_day"), *columns)
+        _timed_events(events)
+        .select("activity_id", "node", utc_day("occurred_at").alias("activity_day"), *columns)
         .distinct()
         .groupBy("node", "activity_day", *columns)
         .agg(F.count("*").alias("event_count"))
@@ -107,9 +129,8 @@ def sessions(events: DataFrame, members: DataFrame, gap: timedelta = SESSION_GAP
     the window than the calendar has slots.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    timed = usable_events(events).where(F.col("occurred_at").isNotNull())
     bursts = (
-        attribute(timed.select("activity_id", "node", "occurred_at", "amount_cents"), members)
+        attribute(_timed_events(events).select("activity_id", "node", "occurred_at", "amount_cents"), members)
         .distinct()
         .groupBy("identity_id", time_slot("occurred_at", gap_micros).alias("slot"), "node")
         .agg(

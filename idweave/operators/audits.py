@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from idweave.algorithms.components import find_components
+from idweave.algorithms.edges import both_ways, ends, oriented, without_loops
 from idweave.functions.dates import UNDATED, parse_day, utc_day
-from idweave.functions.identifiers import ACCOUNT, is_complete, key_parts
-from idweave.operators.components import find_components
+from idweave.functions.identifiers import ACCOUNT, is_complete, key_parts, key_type, key_value
 from idweave.operators.graph import link_edges
-from idweave.operators.identities import identity_id_of, label_identifiers, label_links, stamp_links, standing
+from idweave.operators.identities import identity_id_of, label_identifiers, stamp_links, standing
 from idweave.operators.links import keyed_links, node_degrees, refusal_reason, weigh_pairs
 from idweave.operators.policies import blocked_nodes
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 from idweave.sources.link_files import LINK_FIELDS
 from idweave.sources.scratch import materialize
 
@@ -150,3 +151,55 @@ def colliding_ids(vertices: DataFrame) -> DataFrame:
     named = materialize(named.agg(F.sum("weight").alias("weight")), "named-ids")
     shared = named.groupBy("vertex_id").agg(F.count("*").alias("identifiers")).where(F.col("identifiers") > 1)
     return lookup(named, materialize(shared, "shared-ids"), "vertex_id", "inner")
+
+
+def feed_impact(links: DataFrame) -> DataFrame:
+    """Per source_name: the pairs and identifiers that it brings, and how many of them no other source does."""
+    claims = oriented(keyed_links(links)).select("src", "dst", "source_name").distinct()
+    claims = materialize(claims, "claims")
+    pairs = _sole_shares(without_loops(claims), ["src", "dst"], "pairs")
+    identifiers = _sole_shares(ends(claims).select("node", "source_name").distinct(), ["node"], "identifiers")
+    counts = ["pairs", "sole_pairs", "identifiers", "sole_identifiers"]
+    both = pairs.unionByName(identifiers, allowMissingColumns=True).fillna(0, counts)
+    return both.groupBy("source_name").agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _sole_shares(claims: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """From distinct (keys, source_name): per source a row with its count, and one with its count as sole claimant."""
+    claimants = claims.groupBy(keys).agg(F.count("*").alias("sources"), F.first("source_name").alias("source_name"))
+    sole = claimants.where("sources = 1").groupBy("source_name").agg(F.count("*").alias(f"sole_{name}"))
+    return claims.groupBy("source_name").agg(F.count("*").alias(name)).unionByName(sole, allowMissingColumns=True)
+
+
+def handovers(links: DataFrame, quiet_days: int, owner_type: str = ACCOUNT) -> DataFrame:
+    """The identifiers whose newest owner first claimed them ``quiet_days`` or more after all others last did.
+
+    A claim's day is its ``link_date``, or the day of its arrival if that date is unusable or later.
+    Each owner is compared with the newest one only, so a much shared identifier yields no pairs of owners.
+    """
+    day = F.least(parse_day("link_date"), utc_day("arrived_at")).alias("day")
+    tenures = (
+        both_ways(keyed_links(links).select("src", "dst", day))
+        .where((key_type("src") != owner_type) & (key_type("dst") == owner_type))
+        .groupBy(F.col("src").alias("node"), key_value("dst").alias("owner"))
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    )
+    tenures = materialize(tenures, "tenures")
+    newest = tenures.groupBy("node").agg(
+        F.max(F.struct("first_day", "owner")).alias("newest"), F.count("*").alias("owners")
+    )
+    return (
+        lookup(tenures, newest.where("owners > 1"), "node", "inner")
+        .where(F.col("owner") != F.col("newest.owner"))
+        .groupBy("node", "newest", "owners")
+        .agg(F.max(F.struct("last_day", "owner")).alias("previous"))
+        .where(F.datediff("newest.first_day", "previous.last_day") >= quiet_days)
+        .select(
+            *key_parts("node"),
+            F.col("previous.owner").alias("previous_owner"),
+            F.col("previous.last_day").alias("released_on"),
+            F.col("newest.owner").alias("new_owner"),
+            F.col("newest.first_day").alias("taken_on"),
+            "owners",
+        )
+    )

@@ -6,19 +6,14 @@ named ``*_changes`` return what :meth:`~idweave.sources.keyed_table.KeyedTable.a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions.dates import utc_midnight
-from idweave.functions.identifiers import identifier_key, key_parts
-from idweave.operators.components import label_components
-from idweave.operators.edges import oriented, scoped
+from idweave.algorithms.components import label_components
+from idweave.functions.identifiers import KEY_SEPARATOR, identifier_key, key_parts
 from idweave.operators.identities import name_identities, resolve_links, stamp_links
-from idweave.operators.links import DEFAULT_WEIGHT, keyed_links, weigh_nodes
-from idweave.operators.skew import lookup
+from idweave.operators.links import keyed_links, weigh_nodes
+from idweave.skew.joins import lookup
 from idweave.sources.keyed_table import DELETED, KeyedTable
 from idweave.sources.link_files import END_FIELDS
 from idweave.sources.scratch import materialize, scratch_scope
@@ -39,18 +34,18 @@ def link_changes(stored: DataFrame | None, links: DataFrame) -> DataFrame:
     """The member rows that new links insert or update, as a full rebuild would give them.
 
     Each stored identity that the links touch enters the graph as a single node, so the old links
-    are not needed and the iterative work depends on the size of the batch alone.
+    are not needed and the iterative work depends on the size of the batch alone. The stored table
+    is only ever filtered by the batch, so a batch that is small enough to broadcast never shuffles it.
     """
     if stored is None:
         return resolve_links(links).select(STORED_FIELDS)
-    keyed = keyed_links(links)
-    members = _keyed_members(stored)
-    named = weigh_nodes(keyed).join(members.select("node", "identity_id"), "node", "left")
-    named = materialize(named, "named")
+    keyed, members = keyed_links(links), _keyed_members(stored)
+    named = materialize(weigh_nodes(keyed), "named")
     # An identity id holds no separator, so it can stand beside identifier keys as a node.
-    anchors = named.dropna().select(F.col("node").alias("src"), F.col("identity_id").alias("dst"))
+    anchors = members.join(named, "node", "left_semi").select("node", "identity_id")
     components = label_components(keyed.select("src", "dst").union(anchors))
-    touched = lookup(members, components.withColumnRenamed("node", "identity_id"), "identity_id", "inner")
+    identities = components.where(~F.col("node").contains(KEY_SEPARATOR)).withColumnRenamed("node", "identity_id")
+    touched = lookup(members, identities, "identity_id", "inner")
     merged = (
         touched.withColumn("before", F.struct("weight", "identity_id"))
         .unionByName(named.join(components, "node"), allowMissingColumns=True)
@@ -105,34 +100,10 @@ def crosswalk(old: DataFrame, changes: DataFrame) -> DataFrame:
     members = old.select(*MEMBER_KEY, F.col("identity_id").alias("old_id")).join(changes, MEMBER_KEY, "full")
     moves = members.groupBy("old_id", F.coalesce("identity_id", "old_id").alias("new_id")).count()
     moves = materialize(moves.withColumnRenamed("count", "old_members"), "moves")
-    successors = moves.groupBy("new_id").agg(F.sum("old_members").alias("new_members"), F.count("old_id").alias("parts"))
+    successors = moves.groupBy("new_id").agg(
+        F.sum("old_members").alias("new_members"), F.count("old_id").alias("parts")
+    )
     fate = F.when(F.col("parts") > 1, "merged").when(F.col("old_id") != F.col("new_id"), "renamed").otherwise("kept")
     return lookup(moves.dropna(), successors, "new_id", "inner").select(
         "old_id", "new_id", "old_members", "new_members", fate.alias("fate")
     )
-
-
-def history(links: DataFrame, days: Sequence[date]) -> DataFrame:
-    """(id_type, id_value, valid_from, valid_to, identity_id): memberships over a series of snapshots.
-
-    A snapshot sees the rows that arrived before its UTC day. All are resolved side by side in one run.
-    """
-    days = sorted(set(days))
-    weights = [
-        F.struct(
-            F.lit(day).alias("day"),
-            (F.count_if(F.col("arrived_at") < utc_midnight(day)) * DEFAULT_WEIGHT).alias("weight"),
-        )
-        for day in days
-    ]
-    pairs = oriented(keyed_links(links)).groupBy("src", "dst").agg(F.array(*weights).alias("snapshots"))
-    pairs = pairs.select("src", "dst", F.inline("snapshots")).where(F.col("weight") > 0)
-    labelled = label_components(scoped(pairs, "day", "src", "dst"), weight=F.col("weight"))
-    members = name_identities(labelled.select("*", F.col("node.scope").alias("day"), *key_parts("node.key")))
-    in_time = Window.partitionBy(*MEMBER_KEY).orderBy("day")
-    return (
-        members.withColumn("earlier_id", F.lag("identity_id").over(in_time))
-        .where(~F.col("identity_id").eqNullSafe(F.col("earlier_id")))
-        .withColumns({"valid_from": F.col("day"), "valid_to": F.lead("day").over(in_time)})
-        .select(*MEMBER_KEY, "valid_from", "valid_to", "identity_id")
-    )

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.components import label_components
+from idweave.algorithms.edges import both_ways, without_loops
 from idweave.functions.identifiers import ACCOUNT
-from idweave.operators.components import least_node_components
-from idweave.operators.edges import both_ways, ends, oriented, without_loops
 from idweave.operators.identities import label_identifiers, name_identities
 from idweave.operators.links import keyed_links, node_degrees, weigh_pairs
 from idweave.operators.policies import HUB_DEGREE
-from idweave.operators.skew import lookup, lookup_ends
-from idweave.sources.scratch import materialize
+from idweave.skew.joins import lookup, lookup_ends
+from idweave.sources.scratch import materialize, supersede
 
 # Ties are whole numbers, so that their sums do not depend on the order of adding.
 _TIE_UNIT = 1_000_000
@@ -36,14 +36,15 @@ def split_identities(links: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFram
     labelled = label_identifiers(node_degrees(pairs), pairs).withColumns(
         {"has_account": is_account, "is_shared": ~is_account & (F.col("degree") >= hub_degree)}
     )
-    is_overmerged = (F.count_if("has_account") > 1) | F.bool_or("is_shared")
-    overmerged = labelled.groupBy("component").agg(is_overmerged.alias("split")).where("split")
-    nodes = lookup(labelled.where(~F.col("is_shared")), overmerged, "component", "left_semi")
-    groups = _cluster(pairs, materialize(nodes.select("node", "degree", "has_account"), "to-split"))
-    members = name_identities(labelled).drop("representative").withColumnRenamed("identity_id", "whole_id")
-    alone = F.when(F.col("is_shared"), F.col("node"))
-    regrouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("group", alone, "whole_id"))
-    return name_identities(materialize(regrouped.drop("node", "group"), "communities")).select(
+    groups = _cluster(_first_ties(pairs, _nodes_to_split(labelled)))
+    community = F.coalesce(F.col("group").cast("string"), F.when(F.col("is_shared"), F.col("node")), "identity_id")
+    regrouped = (
+        name_identities(labelled)
+        .join(groups, "node", "left")
+        .select("id_type", "id_value", "weight", "is_shared", community.alias("component"), "identity_id")
+        .withColumnRenamed("identity_id", "whole_id")
+    )
+    return name_identities(materialize(regrouped, "communities")).select(
         "id_type",
         "id_value",
         F.col("whole_id").alias("identity_id"),
@@ -52,41 +53,59 @@ def split_identities(links: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFram
     )
 
 
-def _cluster(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, group) for nodes (node, degree, has_account); a group is named by one of its nodes."""
+def _nodes_to_split(labelled: DataFrame) -> DataFrame:
+    """(node, degree, has_account) for the members of over-merged identities, other than the shared ones."""
+    is_overmerged = (F.count_if("has_account") > 1) | F.bool_or("is_shared")
+    overmerged = labelled.groupBy("component").agg(is_overmerged.alias("is_overmerged")).where("is_overmerged")
+    nodes = lookup(labelled.where(~F.col("is_shared")), overmerged, "component", "left_semi")
+    return materialize(nodes.select("node", "degree", "has_account"), "to-split")
+
+
+def _first_ties(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(src, dst, tie, draw, has_account): the graph of groups while each is a single node.
+
+    Every tie is listed in both directions, with a ``draw`` that decides between equal ones. A
+    group's row with itself says whether it has an account, and later sums the ties within it.
+    """
     # Repeats strengthen a tie, but ever less, and a busy end weakens it.
     strength = F.log2(F.col("link_rows") + 1) / F.sqrt(F.col("src_degree") * F.col("dst_degree").cast("double"))
-    ties = lookup_ends(without_loops(pairs), nodes.select("node", "degree"), "inner")
-    ties = materialize(ties.select("src", "dst", F.ceil(strength * _TIE_UNIT).alias("tie")), "ties")
-    volumes = ends(ties).groupBy("node").agg(F.sum("tie").alias("volume"))
-    groups, renamings = nodes.select("node", "has_account").join(volumes, "node"), []
-    while not (joins := materialize(_joins(ties, groups), "joins")).isEmpty():
-        renaming = least_node_components(joins).select("node", F.col("least_node").alias("group"))
-        renamings.append(renaming := materialize(renaming, "renaming"))
-        ties, groups = _contract(ties, groups, renaming)
-    # Later levels are the smallest, so the renamings are composed from the last to the first.
-    resolved, *earlier = reversed([nodes.select("node", F.col("node").alias("group")), *renamings])
-    for renaming in earlier:
-        onward = lookup(renaming, resolved.toDF("group", "final"), "group")
-        onward = onward.select("node", F.coalesce("final", "group").alias("group"))
-        resolved = materialize(onward.union(resolved.join(renaming, "node", "left_anti")), "renaming")
-    return resolved
-
-
-def _joins(ties: DataFrame, groups: DataFrame) -> DataFrame:
-    """(src, dst): each group that wants to join another, and the one that it picks."""
-    best = both_ways(ties).groupBy(F.col("src").alias("node")).agg(F.max(F.struct("tie", "dst")).alias("best"))
-    willing = best.join(groups, "node").where(~F.col("has_account") | (2 * F.col("best.tie") > F.col("volume")))
-    return willing.select(F.col("node").alias("src"), "best.dst")
-
-
-def _contract(ties: DataFrame, groups: DataFrame, renaming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ties between, and the sums within, the renamed groups."""
-    renamed = lookup_ends(ties, renaming).withColumns({end: F.coalesce(f"{end}_group", end) for end in ("src", "dst")})
-    ties = oriented(without_loops(renamed)).groupBy("src", "dst").agg(F.sum("tie").alias("tie"))
-    groups = (
-        groups.join(renaming, "node", "left")
-        .groupBy(F.coalesce("group", "node").alias("node"))
-        .agg(F.bool_or("has_account").alias("has_account"), F.sum("volume").alias("volume"))
+    between = lookup_ends(without_loops(pairs), nodes.select("node", "degree"), "inner").select(
+        "src", "dst", F.ceil(strength * _TIE_UNIT).alias("tie"), F.xxhash64("src", "dst").alias("draw")
+    )
+    within = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), "has_account")
+    return materialize(both_ways(between).unionByName(within, allowMissingColumns=True), "ties")
+
+
+def _cluster(ties: DataFrame) -> DataFrame:
+    """(node, group): the group in which each node ends up when no group wants to join another any more."""
+    levels, picks = [], _picks(ties)
+    while True:
+        levels.append(label_components(picks))
+        ties = supersede(ties, _contract(ties, levels[-1]), "ties")
+        picks = _picks(ties)
+        if without_loops(picks).isEmpty():
+            break
+    # Later levels are the smallest, so they are composed from the last to the first.
+    groups = levels.pop().toDF("node", "group")
+    for level in reversed(levels):
+        groups = lookup(level, groups.toDF("component", "group"), "component", "inner").select("node", "group")
+    return groups
+
+
+def _picks(ties: DataFrame) -> DataFrame:
+    """(src, dst): each group and the one that it joins, which is itself if it stays."""
+    strongest = F.max(F.when(F.col("src") != F.col("dst"), F.struct("tie", "draw", "dst")))
+    groups = ties.groupBy("src").agg(
+        strongest.alias("best"), F.sum("tie").alias("volume"), F.bool_or("has_account").alias("has_account")
+    )
+    is_willing = ~F.col("has_account") | (2 * F.col("best.tie") > F.col("volume"))
+    return groups.select("src", F.coalesce(F.when(is_willing, F.col("best.dst")), "src").alias("dst"))
+
+
+def _contract(ties: DataFrame, joined: DataFrame) -> DataFrame:
+    """The ties of the next level, whose groups are the components of ``joined``."""
+    return (
+        lookup_ends(ties, joined, "inner")
+        .groupBy(F.col("src_component").alias("src"), F.col("dst_component").alias("dst"))
+        .agg(F.sum("tie").alias("tie"), F.max("draw").alias("draw"), F.bool_or("has_account").alias("has_account"))
     )
-    return materialize(ties, "ties"), materialize(groups, "groups")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from idweave.algorithms.edges import ends
 from idweave.functions.identifiers import key_type
 from idweave.functions.type_codes import MAX_CODE, pack_code, unpack_code
-from idweave.operators.edges import ends
 from idweave.operators.links import keyed_links
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
 

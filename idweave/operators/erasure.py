@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.edges import edges_avoiding
 from idweave.errors import ErasureIncomplete
 from idweave.functions.identifiers import usable_key
-from idweave.operators.edges import edges_avoiding
 from idweave.operators.policies import label_unblocked
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 from idweave.sources.folders import write_table
 from idweave.sources.scratch import materialize
 
@@ -29,7 +29,8 @@ def identifiers_to_erase(links: DataFrame, requests: DataFrame, block_list: Data
 def rows_naming(links: DataFrame, erased: DataFrame) -> DataFrame:
     """(node, link_rows): how many rows, usable or not, name each erased identifier."""
     named = _with_end_keys(links).select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("node"))
-    return lookup(named, erased.select("node"), "node", "left_semi").groupBy("node").agg(F.count("*").alias("link_rows"))
+    hits = lookup(named, erased.select("node"), "node", "left_semi")
+    return hits.groupBy("node").agg(F.count("*").alias("link_rows"))
 
 
 def write_links_without(links: DataFrame, erased: DataFrame, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.edges import ends
 from idweave.functions.identifiers import key_parts, key_type
-from idweave.operators.edges import ends
 from idweave.operators.links import keyed_links, weigh_pairs
 
 # 2^14 registers: a standard error of 0.8%, in at most 16 kB per sketch.

@@ -9,11 +9,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.contraction import contract
+from idweave.algorithms.edges import ends
 from idweave.functions.identifiers import is_complete, key_parts
-from idweave.operators.contraction import contract
-from idweave.operators.edges import ends
 from idweave.operators.links import DEFAULT_WEIGHT, is_plain, keyed_links, strong_pairs, weigh_nodes
-from idweave.operators.skew import lookup_ends
+from idweave.skew.joins import lookup_ends
 from idweave.sources.scratch import materialize
 from idweave.sources.tables import require_columns
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.components import label_components
 from idweave.functions.identifiers import identifier_key, key_digest, key_parts
-from idweave.operators.components import label_components
 from idweave.operators.graph import Graph, link_edges
 from idweave.operators.links import DEFAULT_WEIGHT, is_plain, keyed_links, weigh_nodes
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 
 MEMBER_FIELDS = ("id_type", "id_value", "identity_id")
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.edges import ends, oriented
 from idweave.functions.identifiers import identifier_key, is_usable, node_id
-from idweave.operators.edges import ends, oriented
 from idweave.sources.link_files import END_FIELDS
 from idweave.sources.tables import require_columns
 

@@ -10,14 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.components import label_components
+from idweave.algorithms.edges import edges_among, edges_avoiding, scoped
 from idweave.functions.dates import UNDATED, parse_day
-from idweave.functions.identifiers import identifier_key, key_parts, normal_text, normal_value, usable_key
-from idweave.operators.components import label_components
-from idweave.operators.edges import edges_among, edges_avoiding, scoped
+from idweave.functions.identifiers import identifier_key, key_parts, usable_key
+from idweave.functions.spellings import normal_text, normal_value
 from idweave.operators.identities import label_identifiers, label_links, name_identities, resolve_links
 from idweave.operators.links import DEFAULT_WEIGHT, keyed_links, node_degrees, weigh_nodes, weigh_pairs
 from idweave.operators.reviews import latest_verdicts
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
 HUB_DEGREE = 10

@@ -1,7 +1,7 @@
 """Profiles: an identity's identifiers, listed by type in ``id_map``.
 
 A profile is one row. Only an identity too large for any row, which takes tens of millions of
-members, is spread over several; see :mod:`~idweave.operators.paging`.
+members, is spread over several; see :mod:`~idweave.skew.paging`.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from idweave.operators.identities import (
     resolve_graph,
     standing,
 )
-from idweave.operators.paging import page_counts, with_pages
+from idweave.skew.paging import page_counts, with_pages
 
 
 def _id_map() -> Column:

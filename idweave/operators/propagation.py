@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.components import label_components
-from idweave.operators.edges import distinct_pairs, ends
-from idweave.operators.flooding import least_labels, offers
-from idweave.operators.graph import Graph, completed_vertices
+from idweave.algorithms.edges import distinct_pairs, ends
+from idweave.algorithms.flooding import least_labels, offers
+from idweave.operators.graph import Graph
 from idweave.operators.identities import standing
 from idweave.sources.scratch import materialize
 
@@ -27,10 +26,8 @@ def propagate_once(graph: Graph) -> DataFrame:
 
 def propagate(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     """(node, label, settled): the least label within ``max_hops``, and whether one more hop would leave it."""
-    nodes = label_components(graph.edges, completed_vertices(graph))
-    own = nodes.where(~F.col("is_default")).select("node", standing().alias("label"))
-    labels = least_labels(distinct_pairs(graph.edges), own, max_hops, nodes)
-    stepped = _one_more_hop(graph.edges, labels)
+    own = graph.vertices.select("node", standing().alias("label"))
+    stepped = _one_more_hop(graph.edges, least_labels(distinct_pairs(graph.edges), own, max_hops))
     return stepped.select("node", F.col("before").alias("label"), (~_moved()).alias("settled"))
 
 

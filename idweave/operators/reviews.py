@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.edges import oriented, without_loops
+from idweave.algorithms.edges import oriented, without_loops
 from idweave.operators.links import keyed_links
 
 

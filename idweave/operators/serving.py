@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.edges import both_ways
 from idweave.functions.identifiers import ACCOUNT, EMAIL, NAME, PHONE, key_type
 from idweave.functions.link_details import label_tags, string_entries
-from idweave.operators.edges import both_ways
 from idweave.operators.identities import identity_id_of, label_links, stamp_links, standing
 from idweave.operators.links import keyed_links
 from idweave.operators.profiles import profile_lists
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
 GOLDEN_FIELDS = {"account_no": ACCOUNT, "phone": PHONE, "email": EMAIL, "full_name": NAME}
@@ -67,9 +67,10 @@ def flat_records(links: DataFrame, fields: Mapping[str, str] = GOLDEN_FIELDS) ->
     """One row per identity: for each field, its most recently seen value of that field's identifier type."""
     labelled = label_links(links, F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
     freshness = F.struct((-F.unix_micros("last_seen")).alias("age"), "id_value")
-    freshest = (
-        F.min(F.when(F.col("id_type") == id_type, freshness))["id_value"].alias(name) for name, id_type in fields.items()
-    )
+    freshest = [
+        F.min(F.when(F.col("id_type") == id_type, freshness))["id_value"].alias(name)
+        for name, id_type in fields.items()
+    ]
     return (
         labelled.groupBy("component")
         .agg(
@@ -91,10 +92,16 @@ def gather_tags(links: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def current_attributes(links: DataFrame, members: DataFrame) -> DataFrame:
-    """(identity_id, attribute_name, attribute_value, distinct_values): the latest value of each JSON entry."""
-    described = stamp_links(links.where(F.col("extra_json") != ""), members, "identity_id")
+    """(identity_id, attribute_name, attribute_value, distinct_values): the latest value of each JSON entry.
+
+    Feeds fill their JSON from templates, and parsing a text costs more than joining it, so each is parsed once.
+    """
+    described = links.where(F.col("extra_json") != "")
+    parsed = described.select("extra_json").distinct().withColumn("entries", string_entries("extra_json"))
+    stamped = stamp_links(described, members, "identity_id").select("identity_id", "arrived_at", "extra_json")
     return (
-        described.select("identity_id", "arrived_at", F.inline(string_entries("extra_json")))
+        lookup(stamped, materialize(parsed, "parsed-json"), "extra_json", "inner", keyed_like=described)
+        .select("identity_id", "arrived_at", F.inline("entries"))
         .groupBy("identity_id", F.col("name").alias("attribute_name"), "value")
         .agg((-F.unix_micros(F.max("arrived_at"))).alias("age"))
         .groupBy("identity_id", "attribute_name")

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.components import label_components
+from idweave.algorithms.cores import core_pairs
+from idweave.algorithms.edges import degrees, distinct_pairs, without_loops
+from idweave.algorithms.flooding import nearest_labels
+from idweave.algorithms.trees import separating_bridges, shortest_path_trees
 from idweave.functions.identifiers import ACCOUNT, key_digest, key_order, key_parts, pair_parts
-from idweave.operators.components import label_components
-from idweave.operators.cores import core_pairs
-from idweave.operators.edges import degrees, distinct_pairs, without_loops
-from idweave.operators.flooding import nearest_labels
 from idweave.operators.graph import link_edges
 from idweave.operators.identities import label_links, standing
 from idweave.operators.links import keyed_links, weigh_pairs
-from idweave.operators.skew import lookup
-from idweave.operators.trees import separating_bridges, shortest_path_trees
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
 
@@ -23,7 +23,8 @@ def chains_to_representatives(links: DataFrame) -> DataFrame:
     labelled = label_links(links)
     pairs = materialize(distinct_pairs(link_edges(links)), "pairs")
     representatives = labelled.groupBy("component").agg(F.min_by("node", standing()).alias("node"))
-    trees = shortest_path_trees(pairs, representatives.withColumn("label", key_digest("node")), labelled)
+    roots = materialize(representatives, "representatives").withColumn("label", key_digest("node"))
+    trees = shortest_path_trees(pairs, roots, labelled)
     return trees.select(*key_parts("node"), F.col("label").alias("identity_id"), "hops", *key_parts("parent", "via"))
 
 
@@ -32,7 +33,7 @@ def nearest_anchors(links: DataFrame, anchor_type: str = ACCOUNT) -> DataFrame:
     edges = link_edges(links)
     labelled = label_components(edges).select("*", *key_parts("node"))
     anchors = labelled.where(F.col("id_type") == anchor_type).withColumn("label", F.col("id_value"))
-    nearest = nearest_labels(distinct_pairs(edges), anchors, labelled)
+    nearest = nearest_labels(materialize(distinct_pairs(edges), "pairs"), anchors, labelled)
     return labelled.join(nearest, "node", "left").select("id_type", "id_value", F.col("label").alias("anchor"), "hops")
 
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.components import label_components
-from idweave.operators.edges import ends, scoped, without_loops
+from idweave.algorithms.components import label_components
+from idweave.algorithms.edges import ends, scoped, without_loops
 from idweave.operators.links import keyed_links, weigh_pairs
 from idweave.operators.reviews import latest_verdicts
-from idweave.operators.skew import lookup_ends
+from idweave.skew.joins import lookup_ends
 from idweave.sources.scratch import materialize
 
 

@@ -5,5 +5,17 @@ module has functions of ``(spark, data_dir)`` that read the standard tables of a
 the operators with the usual settings, and return the result. Tables that such a job writes go to
 its ``output`` folder if one is given, and to scratch space otherwise.
 
+Unless a job says otherwise, these rules hold:
+
+* A link row is *usable* if both types and values are neither null nor empty and no type holds a
+  colon. Other rows are ignored. Text is compared byte by byte and is never trimmed.
+* Links have no direction. Each row adds 10 to the weight of its pair and of either end, so
+  repeated rows count.
+* An *identity* is a connected component of the links. Its *representative* is its least member by
+  (weight, value, type), and its ``identity_id`` is the MD5 hex of that member's ``type::value``.
+* *Members* are rows (id_type, id_value, identity_id), one per identifier. *Profiles* are rows
+  (identity_id, id_map, generate_date), where ``id_map`` lists the identity's sorted values by type.
+* In a pair (a_type, a_value, b_type, b_value), ``a`` is the lesser end by (type, value).
+
 Beside each module, ``*_sql`` states the same results in DuckDB SQL; the tests compare the two.
 """

@@ -1,39 +1,76 @@
-"""The events of ``id_activity``, seen per person rather than per identifier."""
+"""The events of ``id_activity``, seen per person rather than per identifier.
+
+Identities come from ``id_links``; an identifier that no link names is an identity alone. Rows with
+the same activity_id are one event. Except in :func:`stamp_activity`, events without a usable
+identifier or a time are left out.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from idweave.algorithms.components import find_components
 from idweave.operators import activity
-from idweave.operators.components import find_components
 from idweave.operators.graph import link_edges
+from idweave.operators.history import membership_periods, snapshot_members
 from idweave.operators.identities import resolve_links
+from idweave.plans.default_dates import MONTH_STARTS
 from idweave.sources.folders import child, write_table
 from idweave.sources.scratch import scratch_path
 from idweave.sources.tables import read_table
 
 
 def stamp_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every event with the identity behind it, so that channels can be joined; returns the stamps."""
+    """Write every event with the identity behind it, so that channels can be joined; returns the stamps.
+
+    The table ``activity`` has each event once, with all its columns. Returns activity_id, identity_id
+    (null for an unusable identifier) and is_linked, which is false if no link names the identifier.
+    """
     members = resolve_links(read_table(spark, data_dir, "id_links"))
     stamped = activity.stamp_events(read_table(spark, data_dir, "id_activity"), members)
     written = write_table(stamped, child(output or scratch_path(spark, "stamped"), "activity"))
     return written.select("activity_id", "identity_id", "is_linked")
 
 
+def stamp_activity_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = MONTH_STARTS) -> DataFrame:
+    """Each event with the identity that was known at its time, so that a backtest does not use later links.
+
+    An event takes its identity from the latest of the snapshots on ``days`` that is not after it; an
+    identifier that this snapshot lacks is an identity alone. Returns activity_id, identity_id,
+    is_linked, and the latest_id of the last snapshot.
+    """
+    periods = membership_periods(snapshot_members(read_table(spark, data_dir, "id_links"), days))
+    return activity.stamp_events_as_of(read_table(spark, data_dir, "id_activity"), periods)
+
+
 def daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People, rather than identifiers, per day and channel."""
+    """People, rather than identifiers, per day and channel.
+
+    Returns activity_day (UTC), channel, event_count, identifiers, identities, and the new_identities
+    that had no event on an earlier day.
+    """
     components = find_components(link_edges(read_table(spark, data_dir, "id_links")))
     return activity.reach_by_day(read_table(spark, data_dir, "id_activity"), components)
 
 
 def identity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions across all of a person's devices and logins."""
+    """Sessions across all of a person's devices and logins.
+
+    A pause of more than 30 minutes starts a new session. Returns identity_id, started_at, ended_at,
+    event_count, identifiers and amount_cents.
+    """
     members = resolve_links(read_table(spark, data_dir, "id_links"))
     return activity.sessions(read_table(spark, data_dir, "id_activity"), members)
 
 
 def approx_identity_reach(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
-    """An estimate of how many people were active in the days up to each day."""
+    """An estimate of how many people were active in the days up to each day.
+
+    Returns, per activity_day (UTC) with events, the exact event_count of the window and its identities,
+    with a standard error under one percent.
+    """
     components = find_components(link_edges(read_table(spark, data_dir, "id_links")))
     return activity.rolling_reach(read_table(spark, data_dir, "id_activity"), components, days)

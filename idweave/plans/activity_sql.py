@@ -1,6 +1,6 @@
 """DuckDB statements for the results of :mod:`idweave.plans.activity`."""
 
-from idweave.plans.common_sql import EVENTS, KEY, USABLE_IDENTIFIER, query, resolution
+from idweave.plans.common_sql import EVENTS, KEY, MONTHLY_SNAPSHOTS, USABLE_IDENTIFIER, query, resolution, utc_day
 
 STAMPED_EVENTS = query(
     resolution(),
@@ -10,6 +10,17 @@ STAMPED_EVENTS = query(
     FROM id_activity LEFT JOIN members USING (id_type, id_value)""",
 )
 
+EVENTS_STAMPED_AS_OF = query(
+    MONTHLY_SNAPSHOTS,
+    f"""timed AS (
+    SELECT DISTINCT activity_id, {KEY} AS node, {utc_day("occurred_at")} AS day
+    FROM id_activity WHERE {USABLE_IDENTIFIER} AND occurred_at IS NOT NULL)""",
+    "latest AS (SELECT node, arg_max(identity_id, day) AS last_id FROM snapshots GROUP BY node)",
+    """SELECT activity_id, coalesce(snapshots.identity_id, md5(node)) AS identity_id,
+           snapshots.identity_id IS NOT NULL AS is_linked, coalesce(last_id, md5(node)) AS latest_id
+    FROM timed ASOF LEFT JOIN snapshots USING (node, day) LEFT JOIN latest USING (node)""",
+)
+
 DAILY_REACH = query(
     EVENTS,
     """timed AS (

@@ -11,48 +11,104 @@ from idweave.sources.tables import read_table
 
 
 def source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each source's links are invalid, repeated, undated or late."""
+    """How many of each source's links are invalid, repeated, undated or late.
+
+    Returns, per source_name of ``id_links``: link_rows, invalid_rows, repeated_rows (further deliveries
+    of the same nine fields), undated_rows, bad_date_rows, and late_rows that arrived over seven days
+    after their date.
+    """
     return audits.feed_quality(read_table(spark, data_dir, "id_links"))
 
 
 def top_hubs(spark: SparkSession, data_dir: str, per_type: int = 20) -> DataFrame:
-    """The identifiers of each type that link to the most others: candidates for the block list."""
+    """The identifiers of each type that link to the most others: candidates for the block list.
+
+    Ranks by distinct partners, then weight, then value. Returns id_type, id_value, hub_rank, degree,
+    weight, and is_blocked if ``blocked_ids`` already lists it.
+    """
     links, block_list = read_table(spark, data_dir, "id_links"), read_table(spark, data_dir, "blocked_ids")
     return audits.busiest_identifiers(links, block_list, per_type)
 
 
 def identity_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How identities are distributed over sizes, to spot runaway merges."""
+    """How identities are distributed over sizes, to spot runaway merges.
+
+    Returns, for each number of members that occurs, the identities of that size and their link_rows.
+    """
     return audits.size_histogram(read_table(spark, data_dir, "id_links"))
 
 
 def overmerged_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The identities that hold several accounts, each with the identifier that likely caused it."""
+    """The identities that hold several accounts, each with the identifier that likely caused it.
+
+    The suspect is the member of another type with the most partners. Returns identity_id, accounts,
+    members, suspect_type, suspect_value and suspect_degree.
+    """
     return audits.overmerged(read_table(spark, data_dir, "id_links"))
 
 
 def type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match rates: the share of each type's identifiers that can be translated into each other type."""
+    """Match rates: the share of each type's identifiers that can be translated into each other type.
+
+    Returns, per from_type and to_type that meet in an identity: the identifiers of the first, those
+    that are translatable, the unambiguous ones with exactly one candidate, and the match_rate.
+    """
     return audits.match_rates(read_table(spark, data_dir, "id_links"))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the sources know the same people."""
+    """How far the sources know the same people.
+
+    A source knows an identity if it brought one of its rows. Returns, per source_a and source_b with
+    one in common: identities_a, identities_b, identities_both and their jaccard index.
+    """
     return audits.feed_overlap(read_table(spark, data_dir, "id_links"))
 
 
+def source_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would be lost without each source, for deciding whether a feed is worth keeping.
+
+    Returns, per source_name, null included: its distinct pairs of different identifiers, the sole_pairs
+    that no other source claims, its identifiers, and the sole_identifiers that no other source names.
+    """
+    return audits.feed_impact(read_table(spark, data_dir, "id_links"))
+
+
+def reassigned_identifiers(spark: SparkSession, data_dir: str, quiet_days: int = 30) -> DataFrame:
+    """Phones and other identifiers that seem to have changed hands, and so join their old and new owner.
+
+    Listed are those whose newest account first claimed them at least ``quiet_days`` after any other
+    account last did. Returns id_type, id_value, previous_owner, released_on, new_owner, taken_on and
+    the number of owners.
+    """
+    return audits.handovers(read_table(spark, data_dir, "id_links"), quiet_days)
+
+
 def approx_distinct_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many distinct identifiers of each type every source brings."""
+    """An estimate of how many distinct identifiers of each type every source brings.
+
+    Returns source_name, id_type, the exact mentions, and identifiers with a standard error under one
+    percent.
+    """
     return estimates.distinct_identifiers(read_table(spark, data_dir, "id_links"))
 
 
 def approx_weight_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 50, 90, 99)
 ) -> DataFrame:
-    """The spread of edge weights for each pair of types, for choosing a threshold."""
+    """The spread of edge weights for each pair of types, for choosing a threshold.
+
+    An edge weighs the summed link_weight of its rows in ``weighted_links``. Returns a_type, b_type,
+    pct, the exact number of edges, and the weight at that percentile, with a rank error of at most
+    0.1%.
+    """
     return estimates.weight_quantiles(read_table(spark, data_dir, "weighted_links"), percents)
 
 
 def approx_heavy_identifiers(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """The few identifiers that take a large share of all mentions and will skew a run."""
+    """The few identifiers that take a large share of all mentions and will skew a run.
+
+    Every identifier with ``share`` of all row ends is listed, and none with under half of that. Returns
+    id_type, id_value and the estimated mentions.
+    """
     return estimates.heavy_identifiers(read_table(spark, data_dir, "id_links"), share)

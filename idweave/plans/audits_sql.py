@@ -2,12 +2,12 @@
 
 from idweave.plans.common_sql import DEGREES, USABLE_LINK, arcs, links, nodes, query, resolution, utc_day
 
+_LINK_DAY = """CASE WHEN regexp_full_match(link_date, '[0-9]{8}') AND link_date >= '0001'
+    THEN try_strptime(link_date, '%Y%m%d')::DATE END"""
+
 SOURCE_QUALITY = query(
-    """dated AS (
-    SELECT *, coalesce(link_date, '00000000') = '00000000' AS is_undated,
-           CASE WHEN regexp_full_match(link_date, '[0-9]{8}') AND link_date >= '0001'
-                THEN try_strptime(link_date, '%Y%m%d')::DATE END AS day
-    FROM id_links)""",
+    f"""dated AS (
+    SELECT *, coalesce(link_date, '00000000') = '00000000' AS is_undated, {_LINK_DAY} AS day FROM id_links)""",
     f"""SELECT source_name, count(*) AS link_rows, count(*) FILTER (({USABLE_LINK}) IS NOT TRUE) AS invalid_rows,
            count(*) - count(DISTINCT [left_type, left_value, right_type, right_value,
                                       link_label, extra_json, link_date, link_group]) AS repeated_rows,
@@ -89,3 +89,35 @@ WEIGHTS_PER_TYPE_PAIR = query(
     FROM (SELECT a_type, b_type, a, b, sum(coalesce(link_weight, 10))::BIGINT AS weight FROM links GROUP BY ALL)
     GROUP BY ALL""",
 )
+
+SOURCE_IMPACT = query(
+    links(),
+    """claims AS (
+    SELECT *, count(*) OVER (PARTITION BY kind, item) = 1 AS is_sole
+    FROM (SELECT 'pair' AS kind, [a, b] AS item, source_name FROM links WHERE a <> b
+          UNION SELECT 'identifier', [unnest([a, b])], source_name FROM links))""",
+    """SELECT source_name, count(*) FILTER (kind = 'pair') AS pairs,
+           count(*) FILTER (kind = 'pair' AND is_sole) AS sole_pairs,
+           count(*) FILTER (kind = 'identifier') AS identifiers,
+           count(*) FILTER (kind = 'identifier' AND is_sole) AS sole_identifiers
+    FROM claims GROUP BY source_name""",
+)
+
+HANDOVERS = query(
+    links(),
+    f"""claims AS (
+    SELECT if(a_type = 'account', b_type, a_type) AS id_type, if(a_type = 'account', b_value, a_value) AS id_value,
+           if(a_type = 'account', a_value, b_value) AS owner, least({_LINK_DAY}, {utc_day("arrived_at")}) AS day
+    FROM links WHERE (a_type = 'account') <> (b_type = 'account'))""",
+    """tenures AS (
+    SELECT id_type, id_value, owner, min(day) AS first_day, max(day) AS last_day,
+           count(*) OVER (PARTITION BY id_type, id_value) AS owners,
+           row_number() OVER (PARTITION BY id_type, id_value ORDER BY first_day DESC, owner DESC) = 1 AS is_newest
+    FROM claims GROUP BY id_type, id_value, owner)""",
+    """SELECT id_type, id_value, earlier.owner AS previous_owner, earlier.last_day AS released_on,
+           newest.owner AS new_owner, newest.first_day AS taken_on, newest.owners
+    FROM tenures newest JOIN tenures earlier USING (id_type, id_value)
+    WHERE newest.is_newest AND NOT earlier.is_newest
+    QUALIFY row_number() OVER (PARTITION BY id_type, id_value ORDER BY released_on DESC, previous_owner DESC) = 1
+        AND taken_on - released_on >= 30""",
+)

@@ -67,8 +67,9 @@ def members(edges: str = "links", vertices: str = "nodes", name: str = "members"
     """The vertices with their component and the identity_id that its least member gives it."""
     return f"""{components(edges, vertices, f"{name}_components")},
 {name} AS (
-    SELECT *, md5(first_value({KEY}) OVER (PARTITION BY component ORDER BY {priority}, id_value, id_type)) AS identity_id
-    FROM {vertices} JOIN {name}_components USING (node))"""
+    SELECT *, md5(first_value({KEY}) OVER by_standing) AS identity_id
+    FROM {vertices} JOIN {name}_components USING (node)
+    WINDOW by_standing AS (PARTITION BY component ORDER BY {priority}, id_value, id_type))"""
 
 
 def resolution(source: str = "id_links", prefix: str = "") -> str:
@@ -113,3 +114,9 @@ PARSED_LINES = r"""parsed AS (
     FROM (SELECT [nullif(regexp_replace(field, '^"([^"]*)"$', '\1'), '')
                   FOR field IN regexp_extract_all(line_text || ';', '("[^"]*"|[^;]*);', 1)] AS f
           FROM link_lines WHERE NOT regexp_full_match(line_text, '[[:space:]]*')))"""
+
+_MONTHS = {f"month_{month}_": f"2024-{month:02d}-01" for month in range(2, 8)}
+_EACH_MONTH = (f"SELECT *, DATE '{day}' AS day FROM {prefix}members" for prefix, day in _MONTHS.items())
+
+MONTHLY_SNAPSHOTS = f"""{", ".join(resolution(arrived_before(day), prefix) for prefix, day in _MONTHS.items())},
+snapshots AS ({" UNION ALL ".join(_EACH_MONTH)})"""

@@ -22,12 +22,22 @@ from idweave.sources.tables import read_table
 
 
 def parse_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine fields of every non-blank line of the link files."""
+    """The nine fields of every non-blank line of the link files.
+
+    Restores the archive ``link_lines`` as text files and reads them. A field that is enclosed in double
+    quotes may hold semicolons. Empty and missing fields are null, further ones are dropped, and nothing
+    is trimmed or converted.
+    """
     return read_link_files(spark, restore_link_files(read_table(spark, data_dir, "link_lines")))
 
 
 def quarantine_bad_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split ``id_links`` into the tables ``accepted`` and ``quarantine``; returns why each row was refused."""
+    """Split ``id_links`` into the tables ``accepted`` and ``quarantine``; returns why each row was refused.
+
+    Both tables have all columns, and together they are exactly the input. The result has the four end
+    fields, source_name, arrived_at and the first reason that applies: missing_type, missing_value or
+    colon_in_type.
+    """
     links, output = read_table(spark, data_dir, "id_links"), output or scratch_path(spark, "screened")
     write_table(accepted_links(links), child(output, "accepted"))
     quarantine = write_table(refused_links(links), child(output, "quarantine"))
@@ -35,27 +45,45 @@ def quarantine_bad_links(spark: SparkSession, data_dir: str, output: str | None
 
 
 def prepare_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable links with weights and numeric node ids, as graph tools take them."""
+    """The usable links with weights and numeric node ids, as graph tools take them.
+
+    One row per usable row of ``id_links``: its ends, link_date, source_name, the three weights, and
+    left_id and right_id. These are 53-bit hashes of ``type::value`` and so the same in every run.
+    """
     return prepared_links(read_table(spark, data_dir, "id_links"))
 
 
 def edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One weighted, undirected edge per linked pair of identifiers."""
+    """One weighted, undirected edge per linked pair of identifiers.
+
+    Reads ``id_links``. Returns the pair and its weight; a self-link is a pair with equal ends.
+    """
     return weigh_pairs(keyed_links(read_table(spark, data_dir, "id_links"))).select(*pair_parts(), "weight")
 
 
 def strong_edges(spark: SparkSession, data_dir: str, threshold: float = 20) -> DataFrame:
-    """The pairs of ``weighted_links`` whose evidence, for and against, sums to the threshold or more."""
+    """The pairs of ``weighted_links`` whose evidence, for and against, sums to the threshold or more.
+
+    The threshold applies to the sum of link_weight over both directions, never to single rows; a null
+    counts as 10. Returns the pair, link_rows and weight.
+    """
     keyed = keyed_links(read_table(spark, data_dir, "weighted_links"))
     return strong_pairs(keyed, threshold).select(*pair_parts(), "link_rows", "weight")
 
 
 def vertex_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every identifier that the links name, with the summed weight of its mentions."""
+    """Every identifier that the links name, with the summed weight of its mentions.
+
+    Reads ``id_links``. Returns id_type, id_value, weight; a self-link mentions its identifier twice.
+    """
     return link_vertices(read_table(spark, data_dir, "id_links")).drop("node")
 
 
 def extend_type_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write ``id_types`` with codes for the newly seen types; no existing code changes."""
+    """Write ``id_types`` with codes for the newly seen types; no existing code changes.
+
+    The unlisted types of ``id_links`` take the free codes from 1 to 1023 in ascending order, and null
+    once none is left. Returns id_type, type_code, is_new and the type's number of identifiers.
+    """
     extended = extend_dictionary(read_table(spark, data_dir, "id_types"), read_table(spark, data_dir, "id_links"))
     return write_table(extended, child(output or scratch_path(spark, "dictionary"), "id_types")).drop("type_rank")

@@ -11,7 +11,9 @@ SELECT left_type, left_value, right_type, right_value, source_name, arrived_at,
             WHEN contains(left_type || right_type, ':') THEN 'colon_in_type' END AS reason
 FROM id_links WHERE reason IS NOT NULL"""
 
-EDGE_WEIGHTS = query(links(), "SELECT a_type, a_value, b_type, b_value, 10 * count(*) AS weight FROM links GROUP BY ALL")
+EDGE_WEIGHTS = query(
+    links(), "SELECT a_type, a_value, b_type, b_value, 10 * count(*) AS weight FROM links GROUP BY ALL"
+)
 
 STRONG_EDGES = query(
     links("weighted_links"),

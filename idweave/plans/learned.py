@@ -15,15 +15,13 @@ from idweave.learning.junk import rank_junk
 from idweave.learning.suggestions import suggest_merges
 from idweave.operators.identities import MEMBER_FIELDS, label_identifiers, name_identities, resolve_links
 from idweave.operators.links import keyed_links, weigh_nodes
+from idweave.plans.default_dates import TRAINING_CUTOFF
 from idweave.sources.folders import child, write_table
 from idweave.sources.scratch import materialize, scratch_path
 from idweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Reviews before this UTC day train the trust model; later ones only measure it.
-TRAINING_CUTOFF = date(2024, 5, 1)
-
 
 def _trust_scores(spark: SparkSession, data_dir: str, output: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """Train and save the model; returns what the saved model scores, and the held-out verdicts."""
@@ -40,7 +38,11 @@ def _report(quality: DataFrame, output: str) -> None:
 def learn_link_trust(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The chance that each linked pair is one person. Writes the ``model`` and its held-out ``quality``."""
+    """The chance that each linked pair is one person. Writes the ``model`` and its held-out ``quality``.
+
+    The model learns from the verdicts before ``cutoff`` and is measured on pairs first reviewed later.
+    Returns every pair of different identifiers in ``id_links`` with its trust from 0 to 1.
+    """
     output = output or scratch_path(spark, "trust")
     scores, held_out = _trust_scores(spark, data_dir, output, cutoff)
     scores = materialize(scores, "scores")
@@ -55,11 +57,15 @@ def resolve_with_learned_trust(
     cutoff: date = TRAINING_CUTOFF,
     min_trust: float = 0.5,
 ) -> DataFrame:
-    """Members over the links that the model trusts. Writes ``model``, ``accepted_links`` and ``quality``."""
+    """Members over the links that the model trusts. Writes ``model``, ``accepted_links`` and ``quality``.
+
+    A pair joins its ends if :func:`learn_link_trust` gives it ``min_trust`` or more. Refused links
+    still add weight, and every identifier stays a member, alone if need be.
+    """
     output = output or scratch_path(spark, "trust")
     scores, held_out = _trust_scores(spark, data_dir, output, cutoff)
-    trusted = scores.where(F.col("trust") >= min_trust).select(*key_parts("src", "left"), *key_parts("dst", "right"), "trust")
-    accepted = write_table(trusted, child(output, "accepted_links"))
+    as_links = scores.select(*key_parts("src", "left"), *key_parts("dst", "right"), "trust")
+    accepted = write_table(as_links.where(F.col("trust") >= min_trust), child(output, "accepted_links"))
     nodes = weigh_nodes(keyed_links(read_table(spark, data_dir, "id_links")))
     labelled = label_identifiers(nodes, keyed_links(accepted))
     _report(trust.grouping_quality(labelled, held_out), output)
@@ -67,13 +73,23 @@ def resolve_with_learned_trust(
 
 
 def suggest_missing_links(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
-    """Pairs of identities that are probably one person, from near-equal identifiers and account details."""
+    """Pairs of identities that are probably one person, from near-equal identifiers and account details.
+
+    Returns identity_a, identity_b, a score from ``min_score`` to 1, the number of shared_clues, their
+    kinds as evidence, and is_confirmed if reviews already agree. See
+    :mod:`idweave.learning.suggestions` for the method.
+    """
     members = resolve_links(read_table(spark, data_dir, "id_links"))
     records, reviews = read_table(spark, data_dir, "account_records"), read_table(spark, data_dir, "link_reviews")
     return suggest_merges(members, records, reviews, min_score)
 
 
 def flag_junk_identifiers(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
-    """All identifiers ranked by how much they behave like blocked ones; ``is_flagged`` from ``min_score`` on."""
-    links, events, block_list = (read_table(spark, data_dir, name) for name in ("id_links", "id_activity", "blocked_ids"))
-    return rank_junk(links, events, block_list).withColumn("is_flagged", F.col("junk_score") >= min_score)
+    """All identifiers ranked by how much they behave like blocked ones; ``is_flagged`` from ``min_score`` on.
+
+    Returns id_type, id_value, junk_score, junk_rank, is_blocked, the counts from ``id_links`` and
+    ``id_activity`` behind the score, and is_flagged. See :mod:`idweave.learning.junk` for the method.
+    """
+    links, events = read_table(spark, data_dir, "id_links"), read_table(spark, data_dir, "id_activity")
+    ranked = rank_junk(links, events, read_table(spark, data_dir, "blocked_ids"))
+    return ranked.withColumn("is_flagged", F.col("junk_score") >= min_score)

@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.dates import utc_midnight
+from idweave.functions.identifiers import key_parts
 from idweave.operators import changes, erasure
 from idweave.operators.changes import MEMBER_KEY, PROFILE_KEY
+from idweave.operators.history import churn, membership_periods, snapshot_members
 from idweave.operators.identities import label_links
 from idweave.operators.profiles import component_profiles
 from idweave.operators.registry import register_identifiers
+from idweave.plans.default_dates import LAST_RUN, MONTH_STARTS
 from idweave.sources.folders import child
 from idweave.sources.keyed_table import KeyedTable
 from idweave.sources.scratch import materialize, scratch_path
 from idweave.sources.tables import read_table
 
-# The stored run has the links that arrived before this UTC day; the later ones are new.
-LAST_RUN = date(2024, 6, 1)
-MONTH_STARTS = tuple(date(2024, month, 1) for month in range(2, 8))
-
 
 def _old_and_new(links: DataFrame, last_run: date) -> tuple[DataFrame, DataFrame]:
     is_old = F.col("arrived_at") < utc_midnight(last_run)
@@ -40,7 +39,12 @@ def _ids(members: DataFrame, name: str) -> DataFrame:
 def merge_new_links(
     spark: SparkSession, data_dir: str, output: str | None = None, last_run: date = LAST_RUN
 ) -> DataFrame:
-    """Store the old run's members, merge the new links into them, and show what became of each."""
+    """Store the old run's members, merge the new links into them, and show what became of each.
+
+    The rows of ``id_links`` that arrived before ``last_run`` make the keyed table ``members``. The
+    later ones are merged in without the old links, with the result of a full rebuild; a rerun writes
+    nothing. Returns the members with their previous_id and a change_kind of insert, update or keep.
+    """
     members = _table(spark, output, "members", MEMBER_KEY)
     for batch, links in enumerate(_old_and_new(read_table(spark, data_dir, "id_links"), last_run)):
         changes.merge_batch(members, batch, links)
@@ -53,7 +57,12 @@ def merge_new_links(
 def merge_profile_changes(
     spark: SparkSession, data_dir: str, output: str | None = None, last_run: date = LAST_RUN
 ) -> DataFrame:
-    """Bring the stored profiles up to date; returns the inserts, updates and deletes for other systems."""
+    """Bring the stored profiles up to date; returns the inserts, updates and deletes for other systems.
+
+    The keyed table ``profiles`` is made from the links that arrived before ``last_run`` and then
+    changed to match all links. Returns identity_id, change_kind and the new id_map, which is null for a
+    delete.
+    """
     links = read_table(spark, data_dir, "id_links")
     profiles = _table(spark, output, "profiles", PROFILE_KEY)
     profiles.apply(0, component_profiles(label_links(_old_and_new(links, last_run)[0])))
@@ -64,7 +73,11 @@ def merge_profile_changes(
 
 
 def identity_crosswalk(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
-    """The successor of every old identity id, for re-keying data that was stored under it."""
+    """The successor of every old identity id, for re-keying data that was stored under it.
+
+    The old identities are those of the links that arrived before ``last_run``. Returns old_id, new_id,
+    old_members, new_members and a fate of merged, renamed or kept.
+    """
     old_links, new_links = _old_and_new(read_table(spark, data_dir, "id_links"), last_run)
     old = materialize(changes.link_changes(None, old_links), "old-members")
     return changes.crosswalk(old, changes.link_changes(old, new_links))
@@ -73,7 +86,12 @@ def identity_crosswalk(spark: SparkSession, data_dir: str, last_run: date = LAST
 def retract_source(
     spark: SparkSession, data_dir: str, output: str | None = None, source_name: str = "ext.partner_feed"
 ) -> DataFrame:
-    """Withdraw a faulty source from the stored members; returns those that moved or are gone."""
+    """Withdraw a faulty source from the stored members; returns those that moved or are gone.
+
+    The keyed table ``members`` is made from all of ``id_links``. Then the identities that hold a row of
+    the source are resolved again without it. Returns id_type, id_value, old_id and new_id, which is
+    null if no other row names the identifier.
+    """
     links, members = read_table(spark, data_dir, "id_links"), _table(spark, output, "members", MEMBER_KEY)
     changes.merge_batch(members, 0, links)
     old = members.read(as_of=0)
@@ -83,7 +101,12 @@ def retract_source(
 
 
 def erase_identities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a verified copy of ``id_links`` without the people who asked to be erased; returns what went."""
+    """Write a verified copy of ``id_links`` without the people who asked to be erased; returns what went.
+
+    An erase request in ``id_requests`` covers the whole identity of its identifier. The placeholders in
+    ``blocked_ids`` connect nothing and are never erased. Returns id_type, id_value, the least
+    request_id that covers it, and the link_rows, usable or not, that named it.
+    """
     links = read_table(spark, data_dir, "id_links")
     requests = read_table(spark, data_dir, "id_requests").where(F.col("request_kind") == "erase")
     erased = erasure.identifiers_to_erase(links, requests, read_table(spark, data_dir, "blocked_ids"))
@@ -92,14 +115,33 @@ def erase_identities(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def membership_history(spark: SparkSession, data_dir: str, days: Sequence[date] = MONTH_STARTS) -> DataFrame:
-    """Which identity each identifier belonged to, and when, so that past reports can be reproduced."""
-    return changes.history(read_table(spark, data_dir, "id_links"), days)
+    """Which identity each identifier belonged to, and when, so that past reports can be reproduced.
+
+    A snapshot on each of the ``days`` resolves the links that had arrived before it. Returns id_type,
+    id_value, valid_from, valid_to (null while it lasts) and identity_id, one row per unbroken stay.
+    """
+    periods = membership_periods(snapshot_members(read_table(spark, data_dir, "id_links"), days))
+    return periods.select(*key_parts("node"), "valid_from", "valid_to", "identity_id")
+
+
+def identity_churn(spark: SparkSession, data_dir: str, days: Sequence[date] = MONTH_STARTS) -> DataFrame:
+    """How stable identity ids are from one snapshot to the next, which decides how often others must re-key.
+
+    Returns, per snapshot_day, the identities; how many of them are created from unseen identifiers,
+    merged from several earlier identities, or one earlier identity that was renamed or kept its id; and
+    the moved_identifiers whose identity_id changed.
+    """
+    return churn(snapshot_members(read_table(spark, data_dir, "id_links"), days))
 
 
 def register_node_ids(
     spark: SparkSession, data_dir: str, output: str | None = None, last_run: date = LAST_RUN
 ) -> DataFrame:
-    """A registry of collision-free node numbers, made from the old links and extended with the new."""
+    """A registry of collision-free node numbers, made from the old links and extended with the new.
+
+    Writes the keyed table ``node_ids``. Numbers run from 1 without gaps and never change, and a rerun
+    adds nothing. Returns id_type, id_value, node_id, first_seen.
+    """
     registry = _table(spark, output, "node_ids", MEMBER_KEY)
     for batch, links in enumerate(_old_and_new(read_table(spark, data_dir, "id_links"), last_run)):
         register_identifiers(registry, batch, links)

@@ -1,9 +1,8 @@
 """DuckDB statements for the results of :mod:`idweave.plans.maintenance`, by full rebuilds."""
 
-from idweave.plans.common_sql import UNBLOCKED_MEMBERS, arrived_before, profiles, query, resolution
+from idweave.plans.common_sql import MONTHLY_SNAPSHOTS, UNBLOCKED_MEMBERS, arrived_before, profiles, query, resolution
 
 _BOTH_RUNS = f"{resolution(arrived_before('2024-06-01'), 'old_')}, {resolution()}"
-_MONTHS = range(2, 8)
 
 MERGED_MEMBERS = query(
     _BOTH_RUNS,
@@ -58,13 +57,7 @@ ERASED_IDENTIFIERS = query(
 )
 
 MEMBERSHIP_PERIODS = query(
-    *(resolution(arrived_before(f"2024-{month:02d}-01"), f"month_{month}_") for month in _MONTHS),
-    "snapshots AS ({})".format(
-        " UNION ALL ".join(
-            f"SELECT id_type, id_value, identity_id, DATE '2024-{month:02d}-01' AS day FROM month_{month}_members"
-            for month in _MONTHS
-        )
-    ),
+    MONTHLY_SNAPSHOTS,
     """turns AS (
     SELECT * FROM snapshots
     QUALIFY identity_id IS DISTINCT FROM lag(identity_id) OVER (PARTITION BY id_type, id_value ORDER BY day))""",
@@ -72,3 +65,17 @@ MEMBERSHIP_PERIODS = query(
            lead(day) OVER (PARTITION BY id_type, id_value ORDER BY day) AS valid_to, identity_id
     FROM turns""",
 )
+
+MONTHLY_CHURN = query(
+    MONTHLY_SNAPSHOTS,
+    """fates AS (
+    SELECT later.day, later.identity_id, count(DISTINCT earlier.identity_id) AS parts,
+           count(*) FILTER (earlier.identity_id <> later.identity_id) AS moved
+    FROM snapshots later
+    LEFT JOIN snapshots earlier ON earlier.node = later.node AND earlier.day + INTERVAL 1 MONTH = later.day
+    GROUP BY ALL)""",
+    """SELECT day AS snapshot_day, count(*) AS identities, count(*) FILTER (parts = 0) AS created,
+           count(*) FILTER (parts > 1) AS merged, count(*) FILTER (parts = 1 AND moved > 0) AS renamed,
+           count(*) FILTER (parts = 1 AND moved = 0) AS kept, sum(moved)::BIGINT AS moved_identifiers
+    FROM fates GROUP BY day""",
+)

@@ -15,43 +15,71 @@ from idweave.sources.tables import read_table
 
 
 def resolve_without_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members, without letting the placeholders in ``blocked_ids`` join strangers."""
+    """Members, without letting the placeholders in ``blocked_ids`` join strangers.
+
+    Blocked identifiers are nobody's members. Rows with a blocked end still add weight to the other end.
+    """
     links, block_list = read_table(spark, data_dir, "id_links"), read_table(spark, data_dir, "blocked_ids")
     return policies.resolve_unblocked(links, block_list).select(*MEMBER_FIELDS)
 
 
 def resolve_without_hubs(spark: SparkSession, data_dir: str, hub_degree: int = policies.HUB_DEGREE) -> DataFrame:
-    """Members, without letting widely shared identifiers such as public terminals join strangers."""
+    """Members, without letting widely shared identifiers such as public terminals join strangers.
+
+    A hub has ``hub_degree`` distinct partners or more. Its links join nobody but still add weight, so
+    it stands alone. Returns id_type, id_value, is_hub, identity_id.
+    """
     members = policies.resolve_around_hubs(read_table(spark, data_dir, "id_links"), hub_degree)
     return members.select("id_type", "id_value", "is_hub", "identity_id")
 
 
 def resolve_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members, after unifying spellings that differ only in case, padding or phone punctuation."""
+    """Members, after unifying spellings that differ only in case, padding or phone punctuation.
+
+    Types and values lose their outer spaces and the case of A-Z, and phones keep only their digits,
+    before rows are checked. Returns the members in that spelling, each with its number of raw
+    spellings.
+    """
     return policies.resolve_spellings(read_table(spark, data_dir, "id_links")).select(*MEMBER_FIELDS, "spellings")
 
 
 def resolve_date_range(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 4, 1), last_day: date = date(2024, 6, 30)
 ) -> DataFrame:
-    """Members from the links of one period, so that stale claims such as reassigned phones expire."""
+    """Members from the links of one period, so that stale claims such as reassigned phones expire.
+
+    A row counts, for weights too, if its link_date is a real day of the period, both ends included, or
+    is 00000000, which marks a claim that never expires.
+    """
     return policies.resolve_period(read_table(spark, data_dir, "id_links"), first_day, last_day).select(*MEMBER_FIELDS)
 
 
 def resolve_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members within each business line, where links may not be shared between lines."""
+    """Members within each business line, where links may not be shared between lines.
+
+    Each link_group, null included, has its own connections and weights. Returns link_group and the
+    members; the same identity_id may occur in several groups.
+    """
     members = policies.resolve_groups(read_table(spark, data_dir, "id_links"), "link_group")
     return members.select("link_group", *MEMBER_FIELDS)
 
 
 def resolve_by_type_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members, with each identity named after its most trusted type, so that repeats never rename it."""
+    """Members, with each identity named after its most trusted type, so that repeats never rename it.
+
+    The representative is the least member by (type_rank in ``id_types``, value, type); unlisted types
+    come last. Returns the members with their representative_type.
+    """
     members = policies.resolve_by_rank(read_table(spark, data_dir, "id_links"), read_table(spark, data_dir, "id_types"))
     return members.select(*MEMBER_FIELDS, F.col("representative.id_type").alias("representative_type"))
 
 
 def stable_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that survive later links: when two identities merge, the older key stays."""
+    """Keys that survive later links: when two identities merge, the older key stays.
+
+    An identity is named after its founder, the least member by (first arrival, value, type). Returns
+    id_type, id_value, stable_id and founded_at.
+    """
     return policies.resolve_by_age(read_table(spark, data_dir, "id_links")).select(
         "id_type",
         "id_value",
@@ -61,17 +89,29 @@ def stable_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members, with the manual corrections in ``link_reviews`` applied."""
+    """Members, with the manual corrections in ``link_reviews`` applied.
+
+    A pair's latest decided verdict counts. True joins two known identifiers; false cuts their direct
+    link, though another path may still join them. Weights come from the links alone.
+    """
     links, reviews = read_table(spark, data_dir, "id_links"), read_table(spark, data_dir, "link_reviews")
     return policies.resolve_reviewed(links, reviews).select(*MEMBER_FIELDS)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (0, 20, 30, 50)) -> DataFrame:
-    """How many identities each threshold gives, and how large they get."""
+    """How many identities each threshold gives, and how large they get.
+
+    Returns, per threshold, the pairs that reach it, the identities, the singletons among these, and the
+    size of the largest.
+    """
     return sweep(read_table(spark, data_dir, "id_links"), thresholds)
 
 
 def evaluate_against_reviews(spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (0, 20, 30)) -> DataFrame:
-    """Precision and recall of each threshold on the pairs in ``link_reviews``."""
+    """Precision and recall of each threshold on the pairs in ``link_reviews``.
+
+    Each pair counts once, by its latest decided verdict. Returns, per threshold, true_joins,
+    false_joins, missed_joins, true_splits, pair_precision and pair_recall.
+    """
     links, reviews = read_table(spark, data_dir, "id_links"), read_table(spark, data_dir, "link_reviews")
     return score_thresholds(links, reviews, thresholds)

@@ -24,7 +24,8 @@ verdicts AS (
 
 def _normal_end(side: str) -> str:
     id_type, id_value = (
-        f"translate(trim(raw.{side}_{part}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')" for part in ("type", "value")
+        f"translate(trim(raw.{side}_{part}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+        for part in ("type", "value")
     )
     digits = f"regexp_replace(raw.{side}_value, '[^0-9]', '', 'g')"
     return f"""{id_type} AS {side}_type, if({id_type} = 'phone', {digits}, {id_value}) AS {side}_value,

@@ -6,13 +6,14 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from idweave.algorithms.components import label_components
 from idweave.errors import RunStopped
-from idweave.operators.components import label_components
 from idweave.operators.graph import convert_source
 from idweave.operators.identities import MEMBER_FIELDS, member_table, resolve_links
 from idweave.operators.profiles import component_profiles, dated, link_profiles, member_profiles
 from idweave.operators.records import ACCOUNT_RECORDS, record_edges, record_vertices
 from idweave.operators.views import run_sql
+from idweave.plans.default_dates import RUN_DATE
 from idweave.plans.runs import run_link_files, run_link_table, run_resumably
 from idweave.sources.folders import child
 from idweave.sources.link_files import restore_link_files
@@ -20,9 +21,6 @@ from idweave.sources.profile_files import read_profiles, write_profiles
 from idweave.sources.scratch import scratch_path
 from idweave.sources.tables import read_table, table_path
 
-# The day after the half-year that the standard tables cover.
-RUN_DATE = "20240701"
-
 # Rows are counted per identifier and then per identity before each join, so neither has a hot key.
 LINK_KINDS_STATEMENT = """
 WITH by_identifier AS (
@@ -40,60 +38,109 @@ GROUP BY ALL
 """
 
 
-def resolve_link_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The main job: one profile per identity, from the link files."""
+def resolve_link_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = RUN_DATE
+) -> DataFrame:
+    """The main job: one profile per identity, from the link files.
+
+    Restores the archive ``link_lines`` as text files and hands them to
+    :func:`~idweave.plans.runs.run_link_files`, which writes ``profiles`` and ``quarantine``. Returns
+    the profiles.
+    """
     files = restore_link_files(read_table(spark, data_dir, "link_lines"))
-    return run_link_files(spark, files, output or scratch_path(spark, "run"), contraction=False, run_date=RUN_DATE)
+    return run_link_files(spark, files, output or scratch_path(spark, "run"), contraction=False, run_date=run_date)
+
 
+def resolve_link_files_contracted(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = RUN_DATE
+) -> DataFrame:
+    """The main job with the edge list contracted first. The profiles are the same.
 
-def resolve_link_files_contracted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The main job with the edge list contracted first. The profiles are the same."""
+    Contraction replaces the edges by stars and spreads the hubs before components are found. It keeps
+    what is connected and changes no weight.
+    """
     files = restore_link_files(read_table(spark, data_dir, "link_lines"))
-    return run_link_files(spark, files, output or scratch_path(spark, "run"), contraction=True, run_date=RUN_DATE)
+    return run_link_files(spark, files, output or scratch_path(spark, "run"), contraction=True, run_date=run_date)
 
 
-def resolve_link_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The daily run: resolve ``id_links`` and publish the profiles as a dated snapshot."""
-    return run_link_table(read_table(spark, data_dir, "id_links"), output or scratch_path(spark, "run"), RUN_DATE)
+def resolve_link_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = RUN_DATE
+) -> DataFrame:
+    """The daily run: resolve ``id_links`` and publish the profiles as a dated snapshot.
 
+    Writes ``profiles`` and ``quarantine``, both partitioned by generate_date; a rerun replaces its own
+    date only. Returns that date's profiles.
+    """
+    return run_link_table(read_table(spark, data_dir, "id_links"), output or scratch_path(spark, "run"), run_date)
 
-def resolve_account_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles from customer records, which are not shaped as links, through a pair of conversions."""
+
+def resolve_account_records(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Profiles from customer records, which are not shaped as links, through a pair of conversions.
+
+    Each phone, email and device in a row of ``account_records`` is one link to the row's account, in
+    every version of the record. An account without any is in no profile.
+    """
     records = read_table(spark, data_dir, "account_records")
     graph = convert_source(records, ACCOUNT_RECORDS, record_edges, record_vertices)
-    return dated(component_profiles(label_components(graph.edges, graph.vertices)), RUN_DATE)
+    return dated(component_profiles(label_components(graph.edges, graph.vertices)), run_date)
 
 
 def resolve_with_threshold(spark: SparkSession, data_dir: str, threshold: float = 20) -> DataFrame:
-    """Members over pairs with enough evidence only, so that one stray claim merges nobody."""
+    """Members over pairs with enough evidence only, so that one stray claim merges nobody.
+
+    A pair of ``id_links`` joins its ends only if its weight reaches ``threshold``. Weaker pairs still
+    add to the weights of their ends, and an identifier left without a pair is an identity of its own.
+    """
     return resolve_links(read_table(spark, data_dir, "id_links"), threshold).select(*MEMBER_FIELDS)
 
 
 def resolve_weighted_links(spark: SparkSession, data_dir: str, threshold: float = 0) -> DataFrame:
-    """Members from links with their own weights, where negative evidence can outweigh a pair."""
+    """Members from links with their own weights, where negative evidence can outweigh a pair.
+
+    In ``weighted_links`` a pair joins its ends if its link_weight sums to ``threshold`` or more, and an
+    identifier weighs the sum of its left_weight and right_weight; a null counts as 10. Returns id_type,
+    id_value, weight, identity_id.
+    """
     members = resolve_links(read_table(spark, data_dir, "weighted_links"), threshold)
     return members.select("id_type", "id_value", "weight", "identity_id")
 
 
 def identity_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long mapping from every identifier to its identity, with each representative marked."""
+    """The long mapping from every identifier to its identity, with each representative marked.
+
+    Resolves ``id_links``. Returns id_type, id_value, weight, identity_id, is_representative.
+    """
     return member_table(resolve_links(read_table(spark, data_dir, "id_links")))
 
 
 def profile_pages(spark: SparkSession, data_dir: str, max_bytes: int = 16_384) -> DataFrame:
-    """All profiles in rows of bounded size, for key-value stores that cannot take a large identity whole."""
+    """All profiles in rows of bounded size, for key-value stores that cannot take a large identity whole.
+
+    Returns identity_id, page, id_map. An identity whose values take more than ``max_bytes`` is spread
+    over several pages, which together hold each of its identifiers once; any other is page 0.
+    """
     return member_profiles(resolve_links(read_table(spark, data_dir, "id_links")), max_bytes)
 
 
-def export_profiles_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Deliver the profiles as a folder of CSV files; returns what reads back from it."""
+def export_profiles_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = RUN_DATE
+) -> DataFrame:
+    """Deliver the profiles as a folder of CSV files; returns what reads back from it.
+
+    Resolves ``id_links`` and replaces the folder ``profiles``. The files are UTF-8 with a header, and
+    hold id_map as a JSON object, so commas, quotes and line breaks in values survive.
+    """
     folder = child(output or scratch_path(spark, "export"), "profiles")
-    write_profiles(link_profiles(read_table(spark, data_dir, "id_links"), run_date=RUN_DATE), folder, "csv")
+    write_profiles(link_profiles(read_table(spark, data_dir, "id_links"), run_date=run_date), folder, "csv")
     return read_profiles(spark, folder, "csv")
 
 
 def resolve_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A recovery drill: stop a resolution after its first saved step, start it again, and return its members."""
+    """A recovery drill: stop a resolution after its first saved step, start it again, and return its members.
+
+    Runs :func:`~idweave.plans.runs.run_resumably` on ``id_links`` twice. The second run uses the saved
+    step, and only it publishes ``members``, which equal those of an unbroken run.
+    """
     arguments = spark, table_path(data_dir, "id_links"), output or scratch_path(spark, "run")
     with suppress(RunStopped):
         run_resumably(*arguments, should_stop=lambda step: True)
@@ -101,5 +148,10 @@ def resolve_after_stop(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def sql_over_identity_views(spark: SparkSession, data_dir: str, statement: str = LINK_KINDS_STATEMENT) -> DataFrame:
-    """An analyst's SQL over the resolved links; by default, which kinds of link hold identities together."""
+    """An analyst's SQL over the resolved links; by default, which kinds of link hold identities together.
+
+    The statement may use the views of :mod:`idweave.operators.views`. The default one returns, per
+    left_type and right_type, the link_rows, the identities that they fall in, and the size of the
+    largest_identity among these.
+    """
     return run_sql(read_table(spark, data_dir, "id_links"), statement)

@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.algorithms.components import find_components, with_components
+from idweave.algorithms.contraction import contract
 from idweave.functions.dates import run_stamp
 from idweave.functions.identifiers import key_parts
-from idweave.operators.components import find_components, with_components
-from idweave.operators.contraction import contract
 from idweave.operators.graph import link_edges
 from idweave.operators.identities import label_identifiers, label_links, member_table, name_identities
 from idweave.operators.links import keyed_links, prepared_links, refusal_reason, refused_links, weigh_nodes
@@ -76,7 +76,9 @@ def run_link_files(
     return profiles
 
 
-def run_link_table(links: DataFrame, output_folder: str, run_date: str | None = None, threshold: float = 0) -> DataFrame:
+def run_link_table(
+    links: DataFrame, output_folder: str, run_date: str | None = None, threshold: float = 0
+) -> DataFrame:
     """Resolve a link table and publish the day's snapshot, which is returned.
 
     ``profiles`` and ``quarantine`` within ``output_folder`` are partitioned by ``generate_date``,

@@ -16,7 +16,11 @@ from idweave.sources.tables import read_table
 
 
 def lookup_identities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the profile table, and answer the lookup requests from that table alone."""
+    """Publish the profile table, and answer the lookup requests from that table alone.
+
+    One row per lookup in ``id_requests``: request_id, identity_id, the identity's number of members and
+    its sorted id_type_list. An unknown identifier gets null, 0 and an empty list.
+    """
     profiles = component_profiles(label_links(read_table(spark, data_dir, "id_links")))
     published = write_table(profiles, child(output or scratch_path(spark, "published"), "profiles"))
     requests = read_table(spark, data_dir, "id_requests").where(F.col("request_kind") == "lookup")
@@ -26,28 +30,49 @@ def lookup_identities(spark: SparkSession, data_dir: str, output: str | None = N
 def translate_identifiers(
     spark: SparkSession, data_dir: str, from_type: str = DEVICE, to_type: str = PHONE
 ) -> DataFrame:
-    """Each identifier of one type with the best one of another type in its identity."""
+    """Each identifier of one type with the best one of another type in its identity.
+
+    The best has the most rows linking the two directly, then the most mentions, then the least value.
+    Returns from_value, to_value (null if there is none) and the number of candidates.
+    """
     return serving.translate(read_table(spark, data_dir, "id_links"), from_type, to_type)
 
 
 def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat record per identity, with its most recently seen account, phone, email and name."""
+    """One flat record per identity, with its most recently seen account, phone, email and name.
+
+    Ties in arrival go to the least value. Returns identity_id, account_no, phone, email, full_name,
+    first_seen, last_seen and the number of members.
+    """
     return serving.flat_records(read_table(spark, data_dir, "id_links"))
 
 
 def identity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that sources attach to links, gathered per identity."""
+    """The tags that sources attach to links, gathered per identity.
+
+    Tags are the trimmed pieces of link_label between commas. Returns identity_id, tag and the link_rows
+    that carry it.
+    """
     links = read_table(spark, data_dir, "id_links")
     return serving.gather_tags(links, resolve_links(links))
 
 
 def identity_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON extras of each identity's links, merged into its current attributes."""
+    """The JSON extras of each identity's links, merged into its current attributes.
+
+    Attributes are the top-level string entries of extra_json; malformed text has none. Returns
+    identity_id, attribute_name, the attribute_value that arrived last, and the number of
+    distinct_values.
+    """
     links = read_table(spark, data_dir, "id_links")
     return serving.current_attributes(links, resolve_links(links))
 
 
 def sample_identities(spark: SparkSession, data_dir: str, id_prefix: str = "0") -> DataFrame:
-    """A repeatable sample of whole identities with all their links; each digit of the prefix keeps a sixteenth."""
+    """A repeatable sample of whole identities with all their links; each digit of the prefix keeps a sixteenth.
+
+    Returns identity_id and the four end fields of every link row of a sampled identity. Resolving the
+    sample alone gives the same identities, so it suits reviews and trial runs.
+    """
     links = read_table(spark, data_dir, "id_links")
     return serving.sample_links(links, resolve_links(links), id_prefix).select("identity_id", *END_FIELDS)

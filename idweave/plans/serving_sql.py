@@ -5,7 +5,8 @@ from idweave.plans.common_sql import links, members, nodes, query, resolution
 LOOKUP_ANSWERS = query(
     resolution(),
     """summaries AS (
-    SELECT identity_id, count(*) AS size, list(DISTINCT id_type ORDER BY id_type) AS types FROM members GROUP BY ALL)""",
+    SELECT identity_id, count(*) AS size, list(DISTINCT id_type ORDER BY id_type) AS types
+    FROM members GROUP BY ALL)""",
     """SELECT request_id, identity_id, coalesce(size, 0) AS members, coalesce(types, []) AS id_type_list
     FROM id_requests LEFT JOIN members USING (id_type, id_value) LEFT JOIN summaries USING (identity_id)
     WHERE request_kind = 'lookup'""",
@@ -39,7 +40,8 @@ GOLDEN_RECORDS = query(
 TAG_COUNTS = query(
     resolution(),
     """tags AS (
-    SELECT a, unnest(list_distinct([trim(piece, ' ') FOR piece IN string_split(link_label, ',')])) AS tag FROM links)""",
+    SELECT a, unnest(list_distinct([trim(piece, ' ') FOR piece IN string_split(link_label, ',')])) AS tag
+    FROM links)""",
     "SELECT identity_id, tag, count(*) AS link_rows FROM tags JOIN members ON node = a WHERE tag <> '' GROUP BY ALL",
 )
 

@@ -23,7 +23,11 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_link_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link table after each valid line of the arriving link files was appended exactly once."""
+    """The link table after each valid line of the arriving link files was appended exactly once.
+
+    The archive ``link_lines`` arrives as text files. Usable rows go to the link table with all nine
+    fields, the others to a quarantine. Returns the four end fields, link_date and source_name.
+    """
     table, quarantine = scratch_path(spark, "links"), scratch_path(spark, "quarantine")
     lines = read_table(spark, data_dir, "link_lines")
     replay_lines(lines, lambda stream, checkpoint: links.ingest(stream, table, quarantine, checkpoint))
@@ -31,28 +35,44 @@ def stream_ingest_link_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim once, however often and late it was delivered, so that retries inflate no weight."""
+    """Each claim once, however often and late it was delivered, so that retries inflate no weight.
+
+    Rows of ``id_links``, usable or not, are one claim if their nine link fields are equal. Returns
+    these fields, and the arrived_at of one delivery.
+    """
     rows, table = read_table(spark, data_dir, "id_links"), scratch_path(spark, "claims")
     replay_table(rows, "arrived_at", lambda stream, checkpoint: [links.keep_claims(stream, table, checkpoint)])
     return spark.read.schema(rows.schema).parquet(table)
 
 
 def stream_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted edge table, kept current while the links stream in."""
+    """The weighted edge table, kept current while the links stream in.
+
+    Each batch of ``id_links`` upserts the pairs that it names. Returns the pair, weight, first_seen and
+    last_seen.
+    """
     rows, edges = _arrivals(spark, data_dir), KeyedTable(spark, scratch_path(spark, "edges"), links.EDGE_KEY)
     replay_table(rows, "arrived_at", lambda stream, checkpoint: [links.keep_edge_weights(stream, edges, checkpoint)])
     return edges.read()
 
 
 def stream_identity_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member table, kept current while streaming links create, merge and rename identities."""
+    """The member table, kept current while streaming links create, merge and rename identities.
+
+    After each batch of ``id_links`` the table equals a full resolution of all rows so far. Returns
+    id_type, id_value, weight, identity_id.
+    """
     rows, members = _arrivals(spark, data_dir), KeyedTable(spark, scratch_path(spark, "members"), MEMBER_KEY)
     replay_table(rows, "arrived_at", lambda stream, checkpoint: [links.keep_members(stream, members, checkpoint)])
     return members.read()
 
 
 def stream_hub_alerts(spark: SparkSession, data_dir: str, min_degree: int = 5) -> DataFrame:
-    """Alerts for identifiers that got linked to many others within one day."""
+    """Alerts for identifiers that got linked to many others within one day.
+
+    Returns id_type, id_value, the alert_day (UTC) of arrival, and as degree that whole day's distinct
+    partners, where these are ``min_degree`` or more.
+    """
     rows, alerts = _arrivals(spark, data_dir), KeyedTable(spark, scratch_path(spark, "alerts"), links.ALERT_KEY)
     replay_table(
         rows, "arrived_at", lambda stream, checkpoint: [links.keep_hub_alerts(stream, alerts, checkpoint, min_degree)]
@@ -61,7 +81,11 @@ def stream_hub_alerts(spark: SparkSession, data_dir: str, min_degree: int = 5) -
 
 
 def stream_identity_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals of the streaming events per resolved identity."""
+    """Running totals of the streaming events per resolved identity.
+
+    ``id_activity`` streams in against the static identities of ``id_links``, and an event that returns
+    counts once. Returns identity_id, event_count, amount_cents and last_seen.
+    """
     members = resolve_links(read_table(spark, data_dir, "id_links")).select("node", "identity_id")
     members = materialize(members, "members")
     totals = KeyedTable(spark, scratch_path(spark, "totals"), ["identity_id"])

@@ -5,25 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.algorithms.distances import hops_between, surroundings
+from idweave.algorithms.edges import oriented
 from idweave.functions.identifiers import key_parts, usable_key
 from idweave.operators import structure
 from idweave.operators.communities import split_identities
-from idweave.operators.distances import hops_between, surroundings
-from idweave.operators.edges import oriented
 from idweave.operators.graph import link_edges
 from idweave.operators.links import keyed_links
 from idweave.operators.policies import HUB_DEGREE
-from idweave.operators.skew import lookup
+from idweave.skew.joins import lookup
 from idweave.sources.tables import read_table
 
 
 def explain_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each identifier is in its identity: a shortest chain of links to the representative."""
+    """Why each identifier is in its identity: a shortest chain of links to the representative.
+
+    Returns the members with their hops to the representative, and as via_type and via_value the least
+    neighbour that is one hop nearer. The representative has 0 hops and no such neighbour.
+    """
     return structure.chains_to_representatives(read_table(spark, data_dir, "id_links"))
 
 
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each review that found two different people: how few links join them all the same, if any."""
+    """For each review that found two different people: how few links join them all the same, if any.
+
+    Returns the review_id of each false verdict in ``link_reviews``, and the hops of a shortest path
+    between its two identifiers: null if either is unknown or no path exists.
+    """
     refuted = read_table(spark, data_dir, "link_reviews").where(~F.col("same_person"))
     asked = oriented(keyed_links(refuted)).select("review_id", "src", "dst")
     measured = lookup(asked, hops_between(link_edges(read_table(spark, data_dir, "id_links")), asked), ["src", "dst"])
@@ -31,7 +39,12 @@ def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_requests(spark: SparkSession, data_dir: str, max_hops: int = 3, hub_degree: int = HUB_DEGREE) -> DataFrame:
-    """The identifiers within a few links of each looked-up one, without spreading through hubs."""
+    """The identifiers within a few links of each looked-up one, without spreading through hubs.
+
+    A path may end at an identifier with ``hub_degree`` partners or more but never leaves one. Returns
+    request_id, id_type, id_value and hops, for each lookup in ``id_requests`` whose identifier is
+    known.
+    """
     requests = read_table(spark, data_dir, "id_requests").where(F.col("request_kind") == "lookup")
     origins = requests.select("request_id", usable_key().alias("origin"))
     reached = surroundings(link_edges(read_table(spark, data_dir, "id_links")), origins, max_hops, hub_degree)
@@ -39,20 +52,38 @@ def expand_requests(spark: SparkSession, data_dir: str, max_hops: int = 3, hub_d
 
 
 def bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single links that alone hold two groups of accounts together: first suspects for a false merge."""
+    """The single links that alone hold two groups of accounts together: first suspects for a false merge.
+
+    Returns each pair whose removal leaves two parts with an account in each, its weight, and the
+    a_members and b_members on either side.
+    """
     return structure.bridges_between(read_table(spark, data_dir, "id_links"))
 
 
 def dense_rings(spark: SparkSession, data_dir: str, min_degree: int = 3) -> DataFrame:
-    """Tightly interlinked groups, such as many accounts that share the same few devices."""
+    """Tightly interlinked groups, such as many accounts that share the same few devices.
+
+    A ring is a connected part of the largest set in which every identifier has ``min_degree`` partners
+    or more. Returns id_type, id_value, ring_id (the digest of the ring's least member), core_degree and
+    ring_size.
+    """
     return structure.rings(read_table(spark, data_dir, "id_links"), min_degree)
 
 
 def split_by_nearest_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most one account per identity: every identifier goes to the account nearest to it."""
+    """At most one account per identity: every identifier goes to the account nearest to it.
+
+    Ties go to the least account. Returns id_type, id_value, account_no and hops; both are null if no
+    account is connected.
+    """
     return structure.nearest_anchors(read_table(spark, data_dir, "id_links")).withColumnRenamed("anchor", "account_no")
 
 
 def split_into_communities(spark: SparkSession, data_dir: str, hub_degree: int = HUB_DEGREE) -> DataFrame:
-    """Over-merged identities broken into closely linked groups that are each likely one person."""
+    """Over-merged identities broken into closely linked groups that are each likely one person.
+
+    Returns every identifier with its identity_id, its community_id, and is_shared for one that has
+    ``hub_degree`` partners or more and so belongs to nobody. See :mod:`idweave.operators.communities`
+    for the method.
+    """
     return split_identities(read_table(spark, data_dir, "id_links"), hub_degree)

@@ -1,20 +1,24 @@
-"""Jobs on a numbered graph that was built elsewhere: ``graph_vertices`` and ``graph_edges``."""
+"""Jobs on a numbered graph that was built elsewhere: ``graph_vertices`` and ``graph_edges``.
+
+Edges are undirected. Vertex rows without a type or value are ignored, and of several rows for one
+id the least by (weight, value, type) counts. The same order says which vertex is the best.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.algorithms.components import least_node_components
+from idweave.algorithms.contraction import contract, split_stars
+from idweave.algorithms.edges import adjacency
 from idweave.functions.identifiers import identifier_key, key_digest, number_digest
 from idweave.operators.audits import colliding_ids
-from idweave.operators.components import least_node_components
-from idweave.operators.contraction import contract, split_stars
 from idweave.operators.dictionary import decode_types, encode_types
-from idweave.operators.edges import adjacency
 from idweave.operators.graph import Graph, completed_vertices, numbered_edges, numbered_graph, triplets
 from idweave.operators.profiles import graph_profiles
 from idweave.operators.propagation import MAX_HOPS, propagate, propagate_once
-from idweave.plans.resolution import RUN_DATE
+from idweave.plans.default_dates import RUN_DATE
 from idweave.sources.tables import read_table
 
 
@@ -35,61 +39,105 @@ def _label_columns() -> list[Column]:
     ]
 
 
-def resolve_supplied_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per identity. Components that are named after the same identifier form one."""
-    return graph_profiles(_graph(spark, data_dir), RUN_DATE)
+def resolve_supplied_graph(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """One profile per identity. Components that are named after the same identifier form one.
+
+    An id without a vertex connects others but is not a member, and a vertex without edges stands alone.
+    """
+    return graph_profiles(_graph(spark, data_dir), run_date)
 
 
 def complete_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vertex table, with an empty default row for each edge end that has none."""
+    """The vertex table, with an empty default row for each edge end that has none.
+
+    Returns vertex_id, id_type, id_value, weight, is_default. Other defaults than null can be given to
+    :func:`~idweave.operators.graph.completed_vertices`.
+    """
     return completed_vertices(_graph(spark, data_dir)).withColumnRenamed("node", "vertex_id")
 
 
 def edge_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edge with the identifiers and weights at both its ends."""
+    """Every edge with the identifiers and weights at both its ends.
+
+    One row per row of ``graph_edges``, in its direction: src_id, dst_id, and the type, value and weight
+    of each end, which are null for an id without a vertex.
+    """
     details = [f"{end}_{field}" for end in ("src", "dst") for field in ("type", "value", "weight")]
-    return triplets(_graph(spark, data_dir)).select(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"), *details)
+    described = triplets(_graph(spark, data_dir))
+    return described.select(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"), *details)
 
 
 def propagate_labels_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matching by direct links only: each vertex gets the best identifier among itself and its neighbours."""
+    """Matching by direct links only: each vertex gets the best identifier among itself and its neighbours.
+
+    Returns, per vertex or edge end, vertex_id, label_type, label_value, label_weight, and whether the
+    label has changed from the vertex's own.
+    """
     return propagate_once(_graph(spark, data_dir)).select(*_label_columns(), "changed")
 
 
 def propagate_labels_capped(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
-    """The best identifier within a hop limit, and where that limit leaves an identity unmerged."""
+    """The best identifier within a hop limit, and where that limit leaves an identity unmerged.
+
+    Returns, per vertex or edge end, vertex_id, the label_type, label_value and label_weight of the
+    least vertex at most ``max_hops`` edges away, and settled, which is false if one more hop would
+    change that label.
+    """
     return propagate(_graph(spark, data_dir), max_hops).select(*_label_columns(), "settled")
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The component of every edge end, named by its least id, and that component's size."""
+    """The component of every edge end, named by its least id, and that component's size.
+
+    Needs ``graph_edges`` only. Returns vertex_id, component_id, component_size.
+    """
     return least_node_components(_edges(spark, data_dir)).toDF("vertex_id", "component_id", "component_size")
 
 
 def contract_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A simpler edge list with the same components and with hubs spread out."""
+    """A simpler edge list with the same components and with hubs spread out.
+
+    Returns distinct rows with src_id > dst_id, no more than the input has pairs. Which edges these are
+    depends on the partitioning; what they connect does not.
+    """
     return contract(_edges(spark, data_dir)).toDF("src_id", "dst_id")
 
 
 def split_hub_stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hub's star broken into at most 1,024 smaller ones that connect the same ids."""
+    """Each hub's star broken into at most 1,024 smaller ones that connect the same ids.
+
+    One row per pair: the greater id is the child_id of the lesser, its root_id, and salt is the child
+    modulo 1,024. The least child of each root and salt keeps the root as parent_id and becomes the
+    parent of the others.
+    """
     return split_stars(_edges(spark, data_dir)).toDF("child_id", "root_id", "salt", "parent_id")
 
 
 def neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted, distinct neighbours of every edge end."""
+    """The sorted, distinct neighbours of every edge end.
+
+    Returns vertex_id, neighbours and their number as degree. Self-loops add no neighbour.
+    """
     return adjacency(_edges(spark, data_dir)).withColumnRenamed("node", "vertex_id")
 
 
 def encode_id_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vertices with their type packed as a dictionary code, and decoded again."""
+    """The vertices with their type packed as a dictionary code, and decoded again.
+
+    One row per row of ``graph_vertices``: vertex_id, id_value, packed, which has the code from
+    ``id_types`` in bits 1 to 10, and decoded_type. An unlisted type packs as 0 and decodes as null.
+    """
     dictionary = read_table(spark, data_dir, "id_types")
     decoded = decode_types(encode_types(read_table(spark, data_dir, "graph_vertices"), dictionary), dictionary)
     return decoded.select("vertex_id", "id_value", "packed", F.col("id_type").alias("decoded_type"))
 
 
 def vertex_id_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixed-width digests of each vertex's id and identifier, for matching with other systems."""
+    """Fixed-width digests of each vertex's id and identifier, for matching with other systems.
+
+    One row per row of ``graph_vertices``: vertex_id, the MD5 of its eight bytes as id_digest, and the
+    MD5 of ``type::value`` as key_digest.
+    """
     return read_table(spark, data_dir, "graph_vertices").select(
         "vertex_id",
         number_digest("vertex_id").alias("id_digest"),
@@ -98,5 +146,9 @@ def vertex_id_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vertex_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that stand for more than one identifier and would silently merge strangers."""
+    """The ids that stand for more than one identifier and would silently merge strangers.
+
+    One row per such vertex_id and identifier, with the summed weight of its rows and the id's number of
+    identifiers.
+    """
     return colliding_ids(read_table(spark, data_dir, "graph_vertices"))

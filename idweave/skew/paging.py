@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.skew import input_bytes, lookup
 from idweave.settings import max_row_bytes
+from idweave.skew.joins import input_bytes, lookup
 from idweave.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

@@ -16,13 +16,15 @@ from idweave.streaming.sinks import upsert_into
 def keep_totals(events: DataFrame, members: DataFrame, totals: KeyedTable, checkpoint: str) -> DataStreamWriter:
     """Keep event_count, amount_cents and last_seen in a table keyed by identity_id, counting each event once.
 
-    A batch is summed per identifier before it meets the static ``members``, so the join has no hot key.
+    A batch is summed per identifier before it meets the static ``members``, so the join has no hot
+    key. Members and totals are narrowed to the batch first, so a small batch shuffles neither table.
     """
 
     def new_totals(batch: DataFrame) -> DataFrame:
         counted = batch.withColumns({"event_count": F.lit(1), "last_seen": F.col("occurred_at")})
         by_node = materialize(_sum_by(counted, "node"), "batch-totals")
-        added, stored = _sum_by(attribute(by_node, members), "identity_id"), totals.read()
+        active_members = members.join(by_node, "node", "left_semi")
+        added, stored = _sum_by(attribute(by_node, active_members), "identity_id"), totals.read()
         if stored is None:
             return added
         added = materialize(added, "added-totals")

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from idweave.operators import kernels
+from idweave.kernels.copies import drop_local_copies
 from idweave.settings import slice_rows
 
 
@@ -17,5 +17,5 @@ def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Unlike a batch ``distinct``, streaming ``dropDuplicates`` has no map-side step and would send a
     flood of copies to one task. So each task first drops the copies among its own rows.
     """
-    thinning = partial(kernels.drop_local_copies, list(keys), slice_rows(rows.sparkSession))
+    thinning = partial(drop_local_copies, list(keys), slice_rows(rows.sparkSession))
     return rows.mapInArrow(thinning, rows.schema).dropDuplicates(list(keys))

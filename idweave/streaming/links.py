@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from idweave.algorithms.edges import ends, oriented, without_loops
 from idweave.functions.dates import utc_day
 from idweave.functions.identifiers import key_parts, pair_parts
 from idweave.operators.changes import link_changes
-from idweave.operators.edges import ends, oriented, without_loops
 from idweave.operators.links import accepted_links, keyed_links, refused_links, weigh_pairs
 from idweave.sources.folders import child
 from idweave.sources.keyed_table import KeyedTable
@@ -53,7 +53,8 @@ def keep_hub_alerts(links: DataFrame, alerts: KeyedTable, checkpoint: str, min_d
 
     The state is one entry per pair and day plus a counter, never a hub's set of partners in one value.
     """
-    sightings = oriented(without_loops(keyed_links(links))).select("src", "dst", utc_day("arrived_at").alias("alert_day"))
+    pairs = oriented(without_loops(keyed_links(links)))
+    sightings = pairs.select("src", "dst", utc_day("arrived_at").alias("alert_day"))
     new_partners = ends(first_deliveries(sightings, sightings.columns))
     counts = new_partners.groupBy("node", "alert_day").agg(F.count("*").alias("degree"))
     raised = counts.where(F.col("degree") >= min_degree).select(*key_parts("node"), "alert_day", "degree")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,19 +19,25 @@ DELIVERIES = 3
 StreamJob = Callable[[DataFrame, str], Sequence[DataStreamWriter]]
 
 
-def deliveries(rows: DataFrame, order: Column, count: int = DELIVERIES) -> list[DataFrame]:
-    """All rows, cut into ``count`` equally long ranges of a number. Rows without one come first."""
-    least, greatest = rows.agg(F.min(order), F.max(order)).first()
-    cuts = [] if least is None else [least + (greatest - least) * step // count for step in range(1, count)]
-    position = F.coalesce(sum(((order > cut).cast("int") for cut in cuts), F.lit(0)), F.lit(0))
-    return [rows.where(position == index) for index in range(len(cuts) + 1)]
+def deliveries(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """All rows, cut into ``count`` equally long ranges of a number or time column. Rows without one come first.
+
+    The ranges are pushed down to the scan, so a table that lies in this order is read about once in all.
+    """
+    column, column_type = F.col(order), rows.schema[order].dataType
+    least, greatest = rows.agg(F.min(column).cast("bigint"), F.max(column).cast("bigint")).first()
+    if least is None or count < 2:
+        return [rows]
+    cuts = [F.lit(least + (greatest - least) * step // count).cast(column_type) for step in range(1, count)]
+    between = [(column > low) & (column <= high) for low, high in pairwise(cuts)]
+    return [rows.where(part) for part in [column.isNull() | (column <= cuts[0]), *between, column > cuts[-1]]]
 
 
 def replay_table(rows: DataFrame, time_column: str, job: StreamJob) -> None:
     """Deliver a table to a watched folder in parts, starting the job from its checkpoint after each."""
     spark = rows.sparkSession
     inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
-    for delivery in deliveries(rows, F.unix_micros(time_column)):
+    for delivery in deliveries(rows, time_column):
         delivery.write.mode("append").parquet(inbox)
         drain(spark, *job(spark.readStream.schema(rows.schema).parquet(inbox), checkpoint))
 
@@ -39,6 +46,6 @@ def replay_lines(lines: DataFrame, job: StreamJob) -> None:
     """Like :func:`replay_table`, for an archive of raw lines (line_id, line_text) delivered as link files."""
     spark = lines.sparkSession
     inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
-    for delivery in deliveries(lines, F.col("line_id")):
+    for delivery in deliveries(lines, "line_id"):
         write_lines(delivery, inbox)
         drain(spark, *job(watch_link_files(spark, inbox), checkpoint))

@@ -5,9 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from idweave.algorithms.components import find_components
+from idweave.algorithms.contraction import STAR_SALTS, contract
 from idweave.errors import NotConverged
-from idweave.operators.components import find_components
-from idweave.operators.contraction import STAR_SALTS, contract
 from idweave.plans.supplied_graph import contract_edges
 from idweave.sources.scratch import materialize
 from tests import brute_force

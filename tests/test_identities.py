@@ -74,5 +74,6 @@ def test_links_must_have_their_ends_as_strings(spark):
 
 
 def test_all_five_views_answer_sql(spark):
-    counts = ", ".join(f"(SELECT count(*) FROM {view})" for view in ("links", "edges", "vertices", "members", "profiles"))
+    views = ("links", "edges", "vertices", "members", "profiles")
+    counts = ", ".join(f"(SELECT count(*) FROM {view})" for view in views)
     assert tuple(run_sql(link_frame(spark, HOUSEHOLD), f"SELECT {counts}").first()) == (4, 3, 5, 5, 2)

@@ -71,6 +71,7 @@ STATEMENTS = {
     maintenance.retract_source: maintenance_sql.MOVED_BY_RETRACTION,
     maintenance.erase_identities: maintenance_sql.ERASED_IDENTIFIERS,
     maintenance.membership_history: maintenance_sql.MEMBERSHIP_PERIODS,
+    maintenance.identity_churn: maintenance_sql.MONTHLY_CHURN,
     serving.lookup_identities: serving_sql.LOOKUP_ANSWERS,
     serving.translate_identifiers: serving_sql.PHONES_OF_DEVICES,
     serving.golden_records: serving_sql.GOLDEN_RECORDS,
@@ -78,6 +79,7 @@ STATEMENTS = {
     serving.identity_attributes: serving_sql.CURRENT_ATTRIBUTES,
     serving.sample_identities: serving_sql.SAMPLED_LINKS,
     activity.stamp_activity: activity_sql.STAMPED_EVENTS,
+    activity.stamp_activity_as_of: activity_sql.EVENTS_STAMPED_AS_OF,
     activity.daily_reach: activity_sql.DAILY_REACH,
     activity.identity_sessions: activity_sql.SESSIONS,
     audits.source_quality: audits_sql.SOURCE_QUALITY,
@@ -86,6 +88,8 @@ STATEMENTS = {
     audits.overmerged_identities: audits_sql.OVERMERGED_IDENTITIES,
     audits.type_coverage: audits_sql.MATCH_RATES,
     audits.source_overlap: audits_sql.SOURCE_OVERLAP,
+    audits.source_impact: audits_sql.SOURCE_IMPACT,
+    audits.reassigned_identifiers: audits_sql.HANDOVERS,
     structure.explain_membership: structure_sql.CHAINS_TO_REPRESENTATIVES,
     structure.pair_distances: structure_sql.REFUTED_PAIR_DISTANCES,
     structure.expand_requests: structure_sql.REQUEST_SURROUNDINGS,

@@ -7,7 +7,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from idweave.operators import kernels
+from idweave.kernels.arrays import chunks, least_connected, number_values
+from idweave.kernels.copies import drop_local_copies
+from idweave.kernels.groups import local_stars
+from idweave.kernels.traversal import flood_pieces, measure_pieces, peel_pieces
 from tests import brute_force
 
 NODES = st.integers(0, 15)
@@ -27,16 +30,16 @@ def output(produced):
 
 @examples
 @given(EDGES)
-def test_roots_are_the_least_connected_nodes(edges):
+def test_each_node_gets_the_least_one_connected_to_it(edges):
     graph = brute_force.neighbours(edges)
     expected = [min(brute_force.distances(graph, node)) for node in range(16)]
-    assert kernels.roots(*np.array(edges).T, 16).tolist() == expected
+    assert least_connected(*np.array(edges).T, 16).tolist() == expected
 
 
 @examples
 @given(EDGES, st.integers(1, 12))
 def test_chunks_are_bounded_and_complete(edges, limit):
-    tables = list(kernels.chunks(batches(edges, "src", "dst"), limit))
+    tables = list(chunks(batches(edges, "src", "dst"), limit))
     assert all(0 < table.num_rows <= limit for table in tables)
     assert output(tables) == edges
 
@@ -44,7 +47,7 @@ def test_chunks_are_bounded_and_complete(edges, limit):
 @examples
 @given(EDGES, st.integers(1, 12))
 def test_local_stars_keep_components(edges, limit):
-    stars = output(kernels.local_stars(limit, batches(edges, "src", "dst")))
+    stars = output(local_stars(limit, batches(edges, "src", "dst")))
     assert all(leaf > centre for leaf, centre in stars)
     assert brute_force.components(stars) == brute_force.components(brute_force.simple(edges))
 
@@ -54,7 +57,7 @@ def test_local_stars_keep_components(edges, limit):
 def test_flooding_finds_the_nearest_or_least_label(edges, seeds, max_hops):
     rows = [(*edge, None) for edge in edges] + [(node, None, label) for node, label in seeds]
     steps = sys.maxsize if max_hops is None else max_hops
-    flooded = output(kernels.flood_pieces(steps, max_hops is None, batches(rows, "src", "dst", "label")))
+    flooded = output(flood_pieces(steps, max_hops is None, batches(rows, "src", "dst", "label")))
     assert sorted(flooded) == sorted(brute_force.labels(edges, seeds, max_hops))
 
 
@@ -64,25 +67,30 @@ def test_measuring_finds_shortest_paths(edges, asked):
     graph, unlinked = brute_force.neighbours(edges), brute_force.simple(asked) - brute_force.simple(edges)
     rows = [(*edge, None) for edge in edges] + [(start, None, goal) for start, goal in unlinked]
     expected = {(start, goal, brute_force.distances(graph, start).get(goal)) for start, goal in unlinked}
-    measured = output(kernels.measure_pieces(batches(rows, "src", "dst", "target")))
+    measured = output(measure_pieces(batches(rows, "src", "dst", "target")))
     assert set(measured) == {row for row in expected if row[2] is not None}
 
 
 @examples
 @given(EDGES, st.integers(1, 4))
 def test_peeling_leaves_the_core(edges, min_degree):
-    peeled = output(kernels.peel_pieces(min_degree, batches(brute_force.simple(edges), "src", "dst")))
+    peeled = output(peel_pieces(min_degree, batches(brute_force.simple(edges), "src", "dst")))
     assert set(peeled) == brute_force.core(edges, min_degree)
 
 
+def test_long_values_close_a_chunk_early():
+    long_values = pa.table({"value": ["x" * 1000] * 100}).to_batches(10)
+    assert [table.num_rows for table in chunks(long_values, max_rows=100, max_bytes=30_000)] == [30, 30, 30, 10]
+
+
 def test_structs_are_numbered_by_all_fields_with_null_apart_from_empty():
     values = [{"scope": scope, "key": key} for scope, key in [(None, "a"), ("", "a"), (None, "b"), (None, "a")]]
-    distinct, (codes,) = kernels.number(pa.chunked_array([values]))
+    distinct, (codes,) = number_values(pa.chunked_array([values]))
     assert codes.tolist() == [0, 1, 2, 0]
     assert distinct.to_pylist() == values[:3]
 
 
 def test_local_copies_leave_their_first_row():
     rows = [(1, None, 10), (1, 2, 11), (1, None, 12), (None, 1, 13)]
-    kept = output(kernels.drop_local_copies(["a", "b"], 100, batches(rows, "a", "b", "c")))
+    kept = output(drop_local_copies(["a", "b"], 100, batches(rows, "a", "b", "c")))
     assert kept == [(1, None, 10), (1, 2, 11), (None, 1, 13)]

@@ -1,6 +1,7 @@
 """The jobs without one right result: on held-out labels, and on planted cases with made-up people."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -60,11 +61,12 @@ def test_trust_ranks_held_out_reviews(spark, larger, tmp_path):
 
 
 def test_later_reviews_do_not_influence_trust(spark, data_dir, tmp_path):
-    write_folder(tmp_path, type(tmp_path)(data_dir), {}, keep_rows=True)
+    write_folder(tmp_path, Path(data_dir), {}, keep_rows=True)
     reviews = pq.read_table(tmp_path / "link_reviews.parquet")
     pq.write_table(reviews.filter(pc.field("reviewed_at") < CUTOFF), tmp_path / "link_reviews.parquet")
     with_later, without = (
-        {row[:4]: row[4] for row in rows(learned.learn_link_trust(spark, folder))} for folder in (data_dir, str(tmp_path))
+        {row[:4]: row[4] for row in rows(learned.learn_link_trust(spark, folder))}
+        for folder in (data_dir, str(tmp_path))
     )
     assert with_later == pytest.approx(without, abs=1e-8)
     assert set(with_later) == rows(run_duckdb(LINKED_PAIRS, data_dir))
@@ -87,14 +89,16 @@ def test_communities_agree_with_reviews_that_they_never_saw(spark, larger):
     identities, communities = ({row[:2]: row[column] for row in found} for column in (2, 3))
     assert_named_after_least_members(communities, larger)
     assert len({row[2:4] for row in found}) == len(set(communities.values()))
-    assert balanced_accuracy(identities, verdicts(larger)) < 0.6 < 0.78 < balanced_accuracy(communities, verdicts(larger))
+    assert balanced_accuracy(identities, verdicts(larger)) < 0.6
+    assert balanced_accuracy(communities, verdicts(larger)) > 0.78
 
 
 def test_communities_cut_a_stray_link_and_a_terminal(spark, make_folder):
     people = [[f"{id_type}={name}" for id_type in ("account", "phone", "email")] for name in ("ada", "bo")]
     tied = [link(person[one], person[other]) for person in people for one, other in [(0, 1), (0, 1), (0, 2), (1, 2)]]
     guests = [link(f"account=guest-{n}", "device=kiosk") for n in range(10)]
-    odd = [link("phone=ada", "account=bo"), link("cookie=1", "cookie=2"), link("card=1", "card=1"), link("card=", "a=1")]
+    odd = [link("phone=ada", "account=bo"), link("cookie=1", "cookie=2")]
+    odd += [link("card=1", "card=1"), link("card=", "a=1")]
     found = rows(split_into_communities(spark, make_folder(id_links=tied + guests + odd)))
     expected = [*people, ["cookie=1", "cookie=2"], ["card=1"], ["device=kiosk"], *([f"account={g[1]}"] for g in guests)]
     assert grouped((f"{row[0]}={row[1]}", row[3]) for row in found) == set(map(frozenset, expected))
@@ -124,11 +128,14 @@ def test_suggestions_follow_spellings_and_records_but_not_namesakes_placeholders
         "cy2": "cookie=c1",
         "dee": "name=Dee Lo",
         "dee2": "name=lo, dee",
+        "fay": "login=F\u00c4y",
+        "fay2": "login=fa\u0308y",
         "eve": "card=7",
         "eve2": "card=07",
         **{f"guest{n}": f"cookie=guest{n}" for n in range(6)},
     }
-    records = [(1, "cy2", None, None, [None, ""], [{"device_id": "D1"}], CUTOFF), (2, None, "", ["7"], [], None, CUTOFF)]
+    records = [(1, "cy2", None, None, [None, ""], [{"device_id": "D1"}], CUTOFF)]
+    records += [(2, None, "", ["7"], [], None, CUTOFF)]
     records += [(10 + n, f"guest{n}", None, ["+1 000"], None, None, CUTOFF) for n in range(6)]
     folder = make_folder(
         id_links=[link(f"account={account}", other) for account, other in owned.items()],
@@ -141,4 +148,5 @@ def test_suggestions_follow_spellings_and_records_but_not_namesakes_placeholders
         ("ada", "ada2", ("phone: spelling",)),
         ("bo", "bo2", ("email: spelling",)),
         ("cy", "cy2", ("device: record",)),
+        ("fay", "fay2", ("login: spelling",)),
     }

@@ -48,7 +48,8 @@ def test_profile_changes_bring_the_table_to_the_new_run(spark, data_dir, tmp_pat
 def test_retraction_leaves_the_table_of_a_run_without_the_source(spark, data_dir, tmp_path):
     maintenance.retract_source(spark, data_dir, str(tmp_path), "ods.app_login")
     without = resolution("(FROM id_links WHERE source_name IS DISTINCT FROM 'ods.app_login')")
-    assert_matches_sql(KeyedTable(spark, tmp_path / "members", MEMBER_KEY).read(), query(without, SELECT_STORED), data_dir)
+    table = KeyedTable(spark, tmp_path / "members", MEMBER_KEY)
+    assert_matches_sql(table.read(), query(without, SELECT_STORED), data_dir)
 
 
 def test_erasure_removes_exactly_the_rows_that_name_an_erased_identifier(spark, data_dir, tmp_path):
@@ -61,7 +62,9 @@ def test_erasure_removes_exactly_the_rows_that_name_an_erased_identifier(spark,
 
 def test_node_ids_are_consecutive_and_survive_the_extension(spark, data_dir, tmp_path):
     registered = maintenance.register_node_ids(spark, data_dir, str(tmp_path))
-    first_seen = query(links(), nodes(extra="min(arrived_at) AS first_seen"), "SELECT id_type, id_value, first_seen FROM nodes")
+    first_seen = query(
+        links(), nodes(extra="min(arrived_at) AS first_seen"), "SELECT id_type, id_value, first_seen FROM nodes"
+    )
     assert_matches_sql(registered.drop("node_id"), first_seen, data_dir)
     numbers, times = zip(*sorted(rows(registered.select("node_id", "first_seen"))))
     assert numbers == tuple(range(1, len(numbers) + 1))

@@ -3,7 +3,7 @@
 from collections import Counter
 
 from idweave import link_profiles
-from idweave.operators.edges import adjacency
+from idweave.algorithms.edges import adjacency
 from idweave.operators.serving import answer_lookups
 from idweave.plans.resolution import profile_pages
 from idweave.plans.resolution_sql import PLAIN_MEMBERS

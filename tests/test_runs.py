@@ -86,6 +86,26 @@ def test_resolve_command(spark, inbox, tmp_path):
     assert rows(read_profiles(spark, tmp_path / "profiles", "json")) == {(*PROFILE, "20240701")}
 
 
+def test_daily_and_members_commands(spark, tmp_path):
+    table, output = str(tmp_path / "links"), tmp_path / "out"
+    link_frame(spark, [link("a=1", "a=2"), link("a=2", "a=1"), link("a=2", "a=3")]).write.parquet(table)
+    main(["daily", table, str(output), "--run-date", "20240105"])
+    assert rows(read_profiles(spark, output / "profiles")) == {(digest("a::3"), (("a", ("1", "2", "3")),), "20240105")}
+    main(["members", table, str(output), "--threshold", "20"])
+    members = spark.read.parquet(str(output / "members")).select("id_value", "identity_id")
+    assert rows(members) == {("1", digest("a::1")), ("2", digest("a::1")), ("3", digest("a::3"))}
+
+
+def test_a_job_takes_its_settings_as_options(spark, make_folder, tmp_path):
+    arrivals = [("a=1", "a=2", "2023-01-01"), ("a=3", "a=4", "2023-01-01"), ("a=2", "a=3", "2023-01-02")]
+    folder = make_folder(id_links=[link(*arrival) for arrival in arrivals])
+    main(["job", "identity_churn", folder, "--days", "2023-01-02", "2023-01-03", "--output", str(tmp_path)])
+    assert rows(spark.read.parquet(str(tmp_path / "result"))) == {
+        (date(2023, 1, 2), 2, 2, 0, 0, 0, 0),
+        (date(2023, 1, 3), 1, 0, 1, 0, 0, 2),
+    }
+
+
 def test_update_command_takes_in_each_file_once(spark, inbox, tmp_path):
     main(["update", str(inbox), str(tmp_path)])
     (inbox / "more.txt").write_text("phone;1;device;d\n")

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from idweave.operators.skew import fits_broadcast, lookup
 from idweave.plans.audits import top_hubs
 from idweave.plans.ingestion import edge_weights
+from idweave.skew.joins import fits_broadcast, lookup
 from idweave.sources.scratch import materialize
 from tests.support import bag, frame, physical_plan, session_settings
 

@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from idweave.operators.components import label_components
-from idweave.operators.cores import core_pairs
-from idweave.operators.distances import hops_between
-from idweave.operators.flooding import least_labels, nearest_labels
-from idweave.operators.pieces import Pieces
-from idweave.operators.trees import subtree_totals
+from idweave.algorithms.components import label_components
+from idweave.algorithms.cores import core_pairs
+from idweave.algorithms.distances import hops_between
+from idweave.algorithms.flooding import least_labels, nearest_labels
+from idweave.algorithms.pieces import divide, place
+from idweave.algorithms.trees import subtree_totals
 from idweave.settings import TASK_ROWS_KEY
 from tests import brute_force
 from tests.brute_force import clique, path, random_graph, simple, star
@@ -26,9 +26,9 @@ def pieces_of_twenty_edges(spark):
 
 def test_only_components_beyond_the_limit_are_oversized(spark):
     pairs = frame(spark, path(0, 20) + path(100, 21), "src", "dst")
-    pieces = Pieces(pairs, label_components(pairs))
-    assert pieces.has_oversized
-    assert rows(pieces.oversized().select("src", "dst")) == set(path(100, 21))
+    pieces = divide(place(pairs, label_components(pairs)))
+    assert rows(pieces.small) == set(path(0, 20))
+    assert rows(pieces.oversized.select("src", "dst")) == set(path(100, 21))
 
 
 def test_nearest_labels(spark):
@@ -37,6 +37,12 @@ def test_nearest_labels(spark):
     assert rows(found) == brute_force.labels(COMET, seeds)
 
 
+def test_an_oversized_component_without_a_seed_stays_unlabelled(spark):
+    seeds = [(100, "a"), (999, "alone")]
+    found = nearest_labels(frame(spark, COMET, "src", "dst"), frame(spark, seeds, "node", "label"))
+    assert rows(found) == brute_force.labels(COMET, seeds)
+
+
 @pytest.mark.parametrize("max_hops", [0, 9])
 def test_least_labels_within_a_limit(spark, max_hops):
     seeds = [(node, (node * 37) % 61) for node in brute_force.neighbours(COMET) if node % 3]
