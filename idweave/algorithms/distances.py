@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from idweave.algorithms.components import label_components
 from idweave.algorithms.edges import both_ways, degrees, distinct_pairs, edges_avoiding, ends, oriented, union_all
-from idweave.algorithms.flooding import nearest_labels
-from idweave.algorithms.pieces import divide, divide_remainder, place
+from idweave.algorithms.flooding import hops_from_roots
+from idweave.algorithms.pieces import divide, divide_remainder, main_hubs, place, placed_degrees
 from idweave.kernels.traversal import measure_pieces
-from idweave.settings import slice_rows
 from idweave.skew.joins import lookup, lookup_ends
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
@@ -48,15 +47,15 @@ def _path_lengths(pairs: DataFrame, asked: DataFrame, components: DataFrame) ->
         if pieces.oversized is None:
             break
         pairs = pieces.oversized.where(F.col("dst").isNotNull()).drop("target")
-        nodes = materialize(ends(pairs).groupBy("node", "component").agg(F.count("*").alias("degree")), "nodes")
+        nodes = placed_degrees(pairs)
         asked = materialize(_still_connected(pieces.oversized, nodes), "asked")
         if asked.isEmpty():
             break
-        hubs = materialize(_top_hubs(nodes, asked), "hubs")
+        hubs = materialize(main_hubs(nodes).join(asked.select("component").distinct(), "component"), "hubs")
         if cuts == MAX_HUB_CUTS or hubs.isEmpty():
             lengths.append(_search_from_both_ends(pairs.select(_PAIR), asked.select(_PAIR)))
             break
-        from_hub = nearest_labels(pairs, hubs, nodes).select("node", "hops")
+        from_hub = hops_from_roots(pairs, hubs, nodes).select("node", "hops")
         via_hub = lookup_ends(asked, from_hub).select(*_PAIR, (F.col("src_hops") + F.col("dst_hops")).alias("hops"))
         via_hub = materialize(via_hub, "via-hub")
         lengths.append(via_hub.dropna())
@@ -76,18 +75,6 @@ def _still_connected(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return place(asked, nodes, "dst", "other").where(F.col("component") == F.col("other")).drop("other")
 
 
-def _top_hubs(nodes: DataFrame, asked: DataFrame) -> DataFrame:
-    """(node, label): the busiest node of each asked-about component, where it is too busy to search through."""
-    hub_degree = max(4, slice_rows(nodes.sparkSession) // 100)
-    return (
-        nodes.where(F.col("degree") >= hub_degree)
-        .groupBy("component")
-        .agg(F.max(F.struct("degree", "node")).alias("top"))
-        .join(asked.select("component").distinct(), "component", "left_semi")
-        .select("top.node", F.col("component").alias("label"))
-    )
-
-
 def _search_from_both_ends(pairs: DataFrame, asked: DataFrame) -> DataFrame:
     """(src, dst, hops) by a breadth-first search from both ends of all asked pairs, which must be connected.
 

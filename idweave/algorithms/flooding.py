@@ -13,57 +13,71 @@ from __future__ import annotations
 import sys
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.algorithms.edges import both_ways, edges_avoiding, union_all
-from idweave.algorithms.pieces import Pieces, divide, divide_anew, divide_remainder, place
+from idweave.algorithms.pieces import Pieces, divide, divide_anew, divide_remainder, main_hubs, place, placed_degrees
 from idweave.kernels.traversal import flood_pieces
 from idweave.settings import slice_rows
 from idweave.skew.joins import lookup, lookup_ends
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
+NO_LIMIT = sys.maxsize
+
 # The most hops taken with joins before oversized components are divided again. It doubles each time.
 _FIRST_STRIDE = 16
 # The wave has passed the hubs when a hop moves this many times fewer labels than the busiest one did.
 _EBB = 4
 
 
-def nearest_labels(pairs: DataFrame, seeds: DataFrame, components: DataFrame | None = None) -> DataFrame:
-    """(node, label, hops) for every node that a seed (node, label) reaches over the pairs, however far.
+def nearest_labels(
+    pairs: DataFrame, seeds: DataFrame, components: DataFrame | None = None, max_hops: int = NO_LIMIT
+) -> DataFrame:
+    """(node, label, hops) for every node that a seed (node, label) reaches over the pairs.
 
     ``components`` (node, component) saves finding them again if the caller has them; it must list all seeds.
     """
     with scratch_scope(pairs.sparkSession) as keep:
         pieces = _first_division(pairs, seeds, components)
-        found, hop, stride = [_flood_in_tasks(pieces.small, 0, sys.maxsize, keep_first=True)], 0, _FIRST_STRIDE
+        found, hop, stride = [_flood_in_tasks(pieces.small, 0, max_hops, keep_first=True)], 0, _FIRST_STRIDE
         while pieces.oversized is not None:
             edges, seeds = _edges_and_seeds(pieces.oversized.drop("component"), hop)
-            *passed, frontier = _layers_by_joins(edges, seeds, range(hop, hop + stride))
+            *passed, frontier = _layers_by_joins(edges, seeds, range(hop, min(hop + stride, max_hops)))
             found.extend(passed)
-            if frontier.isEmpty():
+            hop, stride = hop + len(passed), 2 * stride
+            if hop == max_hops or frontier.isEmpty():
+                found.append(frontier)
                 break
             pieces = divide_remainder(_flood_rows(edges_avoiding(edges, union_all(passed)), frontier))
-            hop, stride = hop + len(passed), 2 * stride
-            found.append(_flood_in_tasks(pieces.small, hop, sys.maxsize, keep_first=True))
+            found.append(_flood_in_tasks(pieces.small, hop, max_hops, keep_first=True))
         return keep(union_all(found), "labels")
 
 
-def least_labels(pairs: DataFrame, seeds: DataFrame, max_hops: int, components: DataFrame | None = None) -> DataFrame:
-    """Like :func:`nearest_labels`, but with the least label among the seeds at most ``max_hops`` away."""
+def hops_from_roots(pairs: DataFrame, roots: DataFrame, components: DataFrame, max_hops: int = NO_LIMIT) -> DataFrame:
+    """(node, component, hops): how far each node is from the one root (node, component) of its component."""
+    seeds = roots.select("node", F.col("component").alias("label"))
+    return nearest_labels(pairs, seeds, components, max_hops).withColumnRenamed("label", "component")
+
+
+def least_labels(pairs: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
+    """Like :func:`nearest_labels`, but with the least label among the seeds at most ``max_hops`` away.
+
+    Every better label that trickles in to a hub would send another wave through its whole component.
+    So all paths through an oversized component's main hub are settled first, and the hub is cut out.
+    """
     with scratch_scope(pairs.sparkSession) as keep:
-        pieces = _first_division(pairs, seeds, components)
-        settled = _flood_in_tasks(pieces.small, 0, max_hops, keep_first=False)
-        candidates, hop, stride = [], 0, _FIRST_STRIDE
-        while pieces.oversized is not None:
-            edges, seeds = _edges_and_seeds(pieces.oversized, hop)
-            state, hop = _least_by_joins(edges, seeds.drop("component"), range(hop, min(hop + stride, max_hops)))
-            candidates.append(state)
-            if hop in (None, max_hops):
-                break
-            pieces, stride = divide_remainder(_flood_rows(_open_edges(edges, seeds, state), state)), 2 * stride
-            candidates.append(_flood_in_tasks(pieces.small, hop, max_hops, keep_first=False))
-        return keep(settled.unionByName(_best(candidates, "label", "hops")) if candidates else settled, "labels")
+        pieces = _first_division(pairs, seeds, None)
+        labels = _flood_in_tasks(pieces.small, 0, max_hops, keep_first=False)
+        if pieces.oversized is not None:
+            edges, seeds = _edges_and_seeds(pieces.oversized, 0)
+            nodes = placed_degrees(edges)
+            hubs = materialize(main_hubs(nodes), "hubs")
+            candidates = _least_in_strides(_flood_rows(edges_avoiding(edges, hubs), seeds), max_hops)
+            if not hubs.isEmpty():
+                candidates.append(_least_via_hubs(hops_from_roots(edges, hubs, nodes, max_hops), seeds, max_hops))
+            labels = labels.unionByName(_best(candidates, "label", "hops"))
+        return keep(labels, "labels")
 
 
 def offers(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -116,6 +130,44 @@ def _layers_by_joins(edges: DataFrame, seeds: DataFrame, hops: range) -> list[Da
     return layers
 
 
+def _least_via_hubs(from_hub: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
+    """(node, label, hops): the least label that reaches each node within ``max_hops`` by way of its hub.
+
+    A node that is h hops from the hub gets the least seed within ``max_hops`` - h hops of the hub.
+    That takes one row per component and distance, so the window has at most ``max_hops`` + 1 rows.
+    """
+    by_distance = Window.partitionBy("component").orderBy("hops")
+    reach = (
+        from_hub.join(seeds.select("node", "label"), "node", "left")
+        .groupBy("component", "hops")
+        .agg(F.min("label").alias("label"))
+        .withColumn("best", F.min(F.when(F.col("label").isNotNull(), F.struct("label", "hops"))).over(by_distance))
+    )
+    reach = materialize(reach.select("component", F.col("hops").alias("radius"), "best"), "hub-reach")
+    depths = reach.groupBy("component").agg(F.max("radius").alias("depth"))
+    radius = F.least(max_hops - F.col("hops"), F.col("depth")).cast("int")
+    served = lookup(from_hub, depths, "component", "inner").withColumn("radius", radius)
+    return lookup(served, reach.dropna(), ["component", "radius"], "inner").select(
+        "node", "best.label", (F.col("best.hops") + F.col("hops")).alias("hops")
+    )
+
+
+def _least_in_strides(rows: DataFrame, max_hops: int) -> list[DataFrame]:
+    """Frames of candidates (node, label, hops), among which is each node's least label within ``max_hops``."""
+    candidates, hop, stride = [], 0, _FIRST_STRIDE
+    while True:
+        pieces = divide_remainder(rows)
+        candidates.append(_flood_in_tasks(pieces.small, hop, max_hops, keep_first=False))
+        if pieces.oversized is None:
+            return candidates
+        edges, seeds = _edges_and_seeds(pieces.oversized, hop)
+        state, hop = _least_by_joins(edges, seeds.drop("component"), range(hop, min(hop + stride, max_hops)))
+        candidates.append(state)
+        if hop in (None, max_hops):
+            return candidates
+        rows, stride = _flood_rows(_open_edges(edges, seeds, state), state), 2 * stride
+
+
 def _least_by_joins(edges: DataFrame, seeds: DataFrame, hops: range) -> tuple[DataFrame, int | None]:
     """The labels at the end of ``hops`` or when the wave ebbs, and the hop reached; ``None`` if no label moves."""
     state, peak = materialize(seeds, "flood"), 0

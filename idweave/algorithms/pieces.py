@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.algorithms.components import find_components
+from idweave.algorithms.edges import ends
 from idweave.settings import piece_rows, task_count
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
+_PIECE_ROWS_PER_HUB_EDGE = 1000
+
 
 class Pieces(NamedTuple):
     """A graph's rows in two parts.
@@ -64,3 +67,15 @@ def divide_remainder(rows: DataFrame) -> Pieces:
     if rows.count() <= piece_rows(rows.sparkSession):
         return Pieces(rows.coalesce(1), None)
     return divide_anew(rows)
+
+
+def placed_degrees(pairs: DataFrame) -> DataFrame:
+    """(node, component, degree) of placed pairs, as a written table."""
+    return materialize(ends(pairs).groupBy("node", "component").agg(F.count("*").alias("degree")), "degrees")
+
+
+def main_hubs(degrees: DataFrame) -> DataFrame:
+    """(node, component): the busiest node of each component, where it is busy enough to be worth cutting out."""
+    hub_degree = max(4, piece_rows(degrees.sparkSession) // _PIECE_ROWS_PER_HUB_EDGE)
+    busiest = F.max_by("node", F.struct("degree", "node")).alias("node")
+    return degrees.where(F.col("degree") >= hub_degree).groupBy("component").agg(busiest)

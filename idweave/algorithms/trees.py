@@ -66,7 +66,7 @@ def separating_bridges(pairs: DataFrame, labelled: DataFrame, is_marked: Column)
     """The pairs whose removal would split their component with a marked node on each side.
 
     ``pairs`` are distinct, with ``src < dst``; they come back with ``src_side`` and ``dst_side``,
-    the numbers of nodes on each side. ``labelled`` has (node, component) and what ``is_marked`` reads.
+    the numbers of nodes on each side. ``labelled`` has (node, component, weight) and what ``is_marked`` reads.
 
     Every edge gets a random signature. Edges within a subtree cancel out of the XOR over its nodes,
     so a tree edge is a bridge if that XOR is its own signature (Pritchard and Thurimella, "Fast
@@ -74,7 +74,7 @@ def separating_bridges(pairs: DataFrame, labelled: DataFrame, is_marked: Column)
     edge passes with a chance of 2^-120.
     """
     with scratch_scope(pairs.sparkSession) as keep:
-        nodes = labelled.select("node", "component", is_marked.cast("bigint").alias("marks"))
+        nodes = labelled.select("node", "component", "weight", is_marked.cast("bigint").alias("marks"))
         tree = materialize(shortest_path_trees(pairs, _marked_roots(nodes), labelled), "tree")
         signed_ends = ends(pairs.select("src", "dst", *_signature()))
         touching = signed_ends.groupBy("node").agg(F.bit_xor("high").alias("high"), F.bit_xor("low").alias("low"))
@@ -87,9 +87,12 @@ def separating_bridges(pairs: DataFrame, labelled: DataFrame, is_marked: Column)
 
 
 def _marked_roots(nodes: DataFrame) -> DataFrame:
-    """(node, label): a root for each component with two marks or more, labelled with its size and its marks."""
+    """(node, label): a root for each component with two marks or more, labelled with its size and its marks.
+
+    Any root would do. The heaviest node gives a shallow tree, and so the fewest steps.
+    """
     wholes = nodes.groupBy("component").agg(
-        F.min_by("node", F.struct(-F.col("marks"), "node")).alias("node"),
+        F.max_by("node", F.struct("weight", "node")).alias("node"),
         F.struct(F.count("*").alias("size"), F.sum("marks").alias("marks")).alias("label"),
     )
     return materialize(wholes.where("label.marks > 1"), "roots")

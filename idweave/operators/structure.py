@@ -40,7 +40,7 @@ def nearest_anchors(links: DataFrame, anchor_type: str = ACCOUNT) -> DataFrame:
 def bridges_between(links: DataFrame, anchor_type: str = ACCOUNT) -> DataFrame:
     """The linked pairs that alone connect identifiers of ``anchor_type``, with the members on each side."""
     pairs = materialize(without_loops(weigh_pairs(keyed_links(links))), "pairs")
-    labelled = label_components(pairs).select("*", *key_parts("node"))
+    labelled = label_components(pairs, weight=F.lit(1)).select("*", *key_parts("node"))
     in_order = key_order("src") < key_order("dst")
     return separating_bridges(pairs, labelled, F.col("id_type") == anchor_type).select(
         *pair_parts(),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import SparkSession
@@ -10,6 +12,7 @@ TASK_ROWS_KEY = "spark.idweave.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
 MAX_ROW_BYTES_KEY = "spark.idweave.maxRowBytes"
 DEFAULT_MAX_ROW_BYTES = 1 << 30
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 
 
 def max_row_bytes(spark: SparkSession) -> int:
@@ -40,3 +43,24 @@ def task_count(spark: SparkSession, rows: int) -> int:
     to_fit_memory = ceil(rows / task_rows(spark))
     to_use_cores = min(spark.sparkContext.defaultParallelism, ceil(rows / slice_rows(spark)))
     return max(2, to_fit_memory, to_use_cores)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of partitions for joins and aggregations."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_KEY))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A stream that starts within it keeps them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.settings import slice_rows
+from idweave.settings import shuffle_partitions, slice_rows
 
 # Any key after the hottest thousand holds under 0.1% of the rows; it is joined unsliced.
 MAX_HOT_KEYS = 1000
@@ -74,7 +74,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """
     spark = rows.sparkSession
     per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows(spark))
-    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_slices = 4 * shuffle_partitions(spark)
     hottest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(per_slice / slice_rows(spark), seed=0)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from idweave.settings import shuffle_partitions, task_count
 from idweave.sources.link_files import watch_link_files, write_lines
 from idweave.sources.scratch import scratch_path
 from idweave.streaming.sinks import drain
@@ -34,12 +35,17 @@ def deliveries(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[Dat
 
 
 def replay_table(rows: DataFrame, time_column: str, job: StreamJob) -> None:
-    """Deliver a table to a watched folder in parts, starting the job from its checkpoint after each."""
+    """Deliver a table to a watched folder in parts, starting the job from its checkpoint after each.
+
+    Spark cannot merge state partitions at run time, so a small table gets no more of them than it fills.
+    """
     spark = rows.sparkSession
     inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
+    partitions = min(shuffle_partitions(spark), task_count(spark, rows.count()))
     for delivery in deliveries(rows, time_column):
         delivery.write.mode("append").parquet(inbox)
-        drain(spark, *job(spark.readStream.schema(rows.schema).parquet(inbox), checkpoint))
+        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+        drain(spark, *job(stream, checkpoint), partitions=partitions)
 
 
 def replay_lines(lines: DataFrame, job: StreamJob) -> None:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from idweave.settings import SHUFFLE_PARTITIONS_KEY, session_settings
 from idweave.sources.keyed_table import KeyedTable
 from idweave.sources.scratch import scratch_scope
 
@@ -16,6 +16,8 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs one more read per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -48,24 +50,18 @@ def upsert_into(
     return rows.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint)).foreachBatch(apply)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started within the block keep their state in RocksDB, unless the session chose otherwise."""
-    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def drain(spark: SparkSession, *writers: DataStreamWriter, partitions: int | None = None) -> None:
+    """Start the streams, let them work off all input that is there, and stop them.
 
-
-def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Start the streams, let them work off all input that is there, and stop them."""
+    State is kept in RocksDB unless the session chose otherwise. A checkpoint keeps the number of
+    state ``partitions`` of its first start, which by default is the session's number of shuffle partitions.
+    """
+    settings = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    if partitions:
+        settings[SHUFFLE_PARTITIONS_KEY] = str(partitions)
     queries = []
     try:
-        with state_on_disk(spark):
+        with session_settings(spark, settings):
             queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
         for query in queries:
             query.awaitTermination()

@@ -4,17 +4,18 @@ from pathlib import Path
 import pytest
 
 from idweave.session import start_session
-from idweave.settings import TASK_ROWS_KEY
+from idweave.settings import TASK_ROWS_KEY, session_settings
 from idweave.sources.scratch import scratch_scope
 from tests.odd_rows import ODD_ROWS
-from tests.support import session_settings, write_folder
+from tests.support import write_folder
 
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory):
     spark = start_session(
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,7 +1,6 @@
 """Building small inputs, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -105,15 +104,3 @@ def assert_matches_sql(result, statement, data_dir):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_settings(spark, settings):
-    """Settings that the session does not otherwise have, for the length of a block."""
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)

@@ -1,0 +1,58 @@
+"""Handovers, source impact and point-in-time stamps, on cases worked out by hand. All identifiers are made up."""
+
+from datetime import date
+
+from idweave.operators.audits import feed_impact, handovers
+from idweave.plans.activity import stamp_activity_as_of
+from tests.brute_force import digest
+from tests.support import at, link, link_frame, rows
+
+
+def claim(account, identifier, day):
+    return link(f"account={account}", identifier, "2024-06-30", day=day)
+
+
+def test_a_handover_needs_a_quiet_time_after_all_earlier_owners(spark):
+    claims = [
+        claim("ada", "phone=moved", "20240101"),
+        claim("bo", "phone=moved", "20240201"),
+        claim("cy", "phone=moved", "20240302"),
+        claim("ada", "phone=too-soon", "20240201"),
+        claim("cy", "phone=too-soon", "20240301"),
+        claim("ada", "device=shared", "20240101"),
+        claim("bo", "device=shared", "20240401"),
+        claim("ada", "device=shared", "00000000"),
+        claim("ada", "account=ada2", "20240101"),
+    ]
+    assert rows(handovers(link_frame(spark, claims), quiet_days=30)) == {
+        ("phone", "moved", "bo", date(2024, 2, 1), "cy", date(2024, 3, 2), 3)
+    }
+
+
+def test_a_source_is_credited_with_what_no_other_brings(spark):
+    claims = [
+        link("a=1", "b=1", source="shop"),
+        link("b=1", "a=1", source="app"),
+        link("b=1", "c=1", source="app"),
+        link("b=1", "c=1", source="app"),
+        link("d=1", "d=1", source=None),
+    ]
+    assert rows(feed_impact(link_frame(spark, claims))) == {
+        ("shop", 1, 0, 2, 0),
+        ("app", 2, 1, 3, 1),
+        (None, 0, 0, 1, 1),
+    }
+
+
+def test_an_event_does_not_see_links_that_arrived_after_its_snapshot(spark, make_folder):
+    times = ["2024-01-31T23:59:59", "2024-02-01", "2024-02-29", "2024-03-01"]
+    folder = make_folder(
+        id_links=[link("n=x", "n=b", "2024-01-05"), link("n=x", "n=a", "2024-02-05")],
+        id_activity=[(number, "n", "x", "web", at(time), None) for number, time in enumerate(times)],
+    )
+    assert rows(stamp_activity_as_of(spark, folder)) == {
+        (0, digest("n::x"), False, digest("n::a")),
+        (1, digest("n::b"), True, digest("n::a")),
+        (2, digest("n::b"), True, digest("n::a")),
+        (3, digest("n::a"), True, digest("n::a")),
+    }

@@ -7,10 +7,10 @@ from idweave.algorithms.edges import adjacency
 from idweave.operators.serving import answer_lookups
 from idweave.plans.resolution import profile_pages
 from idweave.plans.resolution_sql import PLAIN_MEMBERS
-from idweave.settings import MAX_ROW_BYTES_KEY
+from idweave.settings import MAX_ROW_BYTES_KEY, session_settings
 from tests.brute_force import digest, star
 from tests.odd_rows import ODD_ROWS
-from tests.support import frame, link, link_frame, rows, run_duckdb, session_settings
+from tests.support import frame, link, link_frame, rows, run_duckdb
 
 
 def test_pages_hold_every_member_once_in_bounded_rows(spark, make_folder):

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from idweave.plans.audits import top_hubs
 from idweave.plans.ingestion import edge_weights
+from idweave.settings import session_settings
 from idweave.skew.joins import fits_broadcast, lookup
 from idweave.sources.scratch import materialize
-from tests.support import bag, frame, physical_plan, session_settings
+from tests.support import bag, frame, physical_plan
 
 # Half of the rows are identical copies, and many others have no key.
 FACTS = [(1, "copy")] * 400 + [(None, str(n)) for n in range(100)] + [(n, str(n)) for n in range(300)]

@@ -1,14 +1,18 @@
 """Streams that are stopped, crash, or get rows again."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from idweave import MEMBER_KEY, KeyedTable
 from idweave.plans.streams import stream_drop_redeliveries
+from idweave.settings import shuffle_partitions
 from idweave.sources.link_files import LINK_FIELDS
 from idweave.sources.tables import read_table
 from idweave.streaming.activity import keep_totals
 from idweave.streaming.links import EDGE_KEY, keep_edge_weights, keep_members
+from idweave.streaming.replay import deliveries
 from idweave.streaming.sinks import STATE_ON_DISK, drain
 from tests.support import at, bag, frame, link, link_frame, rows
 
@@ -37,6 +41,7 @@ def test_each_claim_is_kept_once_with_one_of_its_arrivals(spark, data_dir):
     assert rows(kept.select(*LINK_FIELDS)) == {row[:-1] for row in delivered}
     assert rows(kept) < set(delivered)
     assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
+    assert shuffle_partitions(spark) == 8
 
 
 @pytest.mark.parametrize(("job", "keys"), [(keep_edge_weights, EDGE_KEY), (keep_members, MEMBER_KEY)])
@@ -65,3 +70,9 @@ def test_an_event_that_returns_in_a_later_batch_counts_once(spark, deliver, tmp_
         stream = deliver(frame(spark, batch, "activity_id", "id_type", "id_value", "occurred_at", "amount_cents"))
         drain(spark, keep_totals(stream, members, totals, tmp_path / "checkpoint"))
     assert rows(totals.read()) == {("ada", 2, 105, at("2024-05-01"))}
+
+
+@pytest.mark.parametrize("times", [[None, None], [7, 7], [None, -(2**62), 0, 1, 2**62], list(range(10))])
+def test_deliveries_hold_every_row_once(spark, times):
+    table = spark.createDataFrame(list(enumerate(times)), "number int, time bigint")
+    assert sum(map(bag, deliveries(table, "time")), Counter()) == bag(table)

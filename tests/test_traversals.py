@@ -9,10 +9,10 @@ from idweave.algorithms.distances import hops_between
 from idweave.algorithms.flooding import least_labels, nearest_labels
 from idweave.algorithms.pieces import divide, place
 from idweave.algorithms.trees import subtree_totals
-from idweave.settings import TASK_ROWS_KEY
+from idweave.settings import TASK_ROWS_KEY, session_settings
 from tests import brute_force
 from tests.brute_force import clique, path, random_graph, simple, star
-from tests.support import frame, rows, session_settings
+from tests.support import frame, rows
 
 # A hub with a long tail, which is oversized until the hub is dealt with, and two small components.
 COMET = simple(star(0, 40) + path(40, 18) + path(100, 12) + clique(200, 4))
@@ -50,6 +50,13 @@ def test_least_labels_within_a_limit(spark, max_hops):
     assert rows(found) == brute_force.labels(COMET, seeds, max_hops)
 
 
+def test_least_labels_in_a_component_that_stays_oversized_without_its_hub(spark):
+    edges = simple(star(0, 6) + clique(6, 8) + path(13, 7))
+    seeds = [(node, node) for node in brute_force.neighbours(edges) if node > 6]
+    found = least_labels(frame(spark, edges, "src", "dst"), frame(spark, seeds, "node", "label"), 6)
+    assert rows(found) == brute_force.labels(edges, seeds, 6)
+
+
 def test_distances_through_a_hub_beside_it_and_in_a_graph_without_hubs(spark):
     wheel = star(0, 30) + path(1, 8) + path(30, 6)
     ladder = path(100, 12) + path(200, 12) + [(100 + step, 200 + step) for step in range(0, 13, 3)]
