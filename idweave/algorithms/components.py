@@ -4,14 +4,14 @@ The graph is held as overlapping *groups*: rows (member, group) that say "these
 
 1. Without a shuffle, each task turns its edges into groups, one bounded chunk at a time. This is
    the map-side combine of the algorithm: a hub is left with one row per chunk, not one per edge.
-2. A pass shuffles the rows by member. Each task joins the groups that share a member and names
-   the union after its first group in a random order. Every member leaves a pointer to one of its
-   groups and drops out. The joined groups become the members of the next pass. A group that met
-   no other is a finished component and drops out too.
+2. A pass shuffles the rows into buckets by member. Within a bucket, groups that share a member are
+   joined, and the union is named after its first group in a random order. Every member leaves a
+   pointer to one of its groups and drops out. The joined groups become the members of the next
+   pass. A group that met no other is a finished component and drops out too.
 3. When a counted, small remainder is left, one task closes it and the pointers are followed back.
 
-A member has at most one row per task of the pass before, so no pass has a hot key. The rows never
-grow, and tasks that pick the same name merge without meeting, so the expected number of passes is
+A member has at most one row per bucket of the pass before, so no pass has a hot key. The rows never
+grow, and buckets that pick the same name merge without meeting, so the expected number of passes is
 logarithmic however long the paths are; compare Bögeholz, Brand and Todor, "In-database connected
 component analysis" (2020). Only the first pass moves node values; later ones move two bigints.
 
@@ -29,7 +29,8 @@ from pyspark.sql.types import StructType
 
 from idweave.errors import NotConverged
 from idweave.kernels.groups import finish_groups, group_edges, merge_groups
-from idweave.settings import piece_rows, task_count, task_rows
+from idweave.settings import piece_rows, task_rows
+from idweave.skew.buckets import into_buckets, into_one_bucket, per_bucket
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import Store, materialize, scratch_scope
 
@@ -81,15 +82,15 @@ def _ranked(memberships: DataFrame, seed: int) -> DataFrame:
 
 def _merge_pass(memberships: DataFrame, rows: int, number: int) -> DataFrame:
     """One pass: the members' pointers (member, group) and the next memberships (merged, group), in one frame."""
-    by_member = memberships.repartition(task_count(memberships.sparkSession, rows), "member")
+    by_member = into_buckets(memberships, "member", rows)
     schema = StructType([*memberships.schema]).add("merged", "long")
-    return _ranked(by_member, number).mapInArrow(merge_groups, schema)
+    return per_bucket(_ranked(by_member, number), merge_groups, schema)
 
 
 def _close(pointers: DataFrame, remainder: DataFrame) -> DataFrame:
     """The last pass's pointers, made final. The remainder has been counted, which bounds the task and the broadcast."""
-    finals = _ranked(remainder.coalesce(1), 0).mapInArrow(finish_groups, remainder.schema)
-    return _moved(pointers.join(F.broadcast(finals.toDF("group", "final")), "group", "left"), pointers.columns)
+    finals = per_bucket(_ranked(into_one_bucket(remainder), 0), finish_groups, "group bigint, final bigint")
+    return _moved(pointers.join(F.broadcast(finals), "group", "left"), pointers.columns)
 
 
 def _follow(pointers: list[DataFrame]) -> DataFrame:

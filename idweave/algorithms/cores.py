@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from idweave.algorithms.edges import degrees, distinct_pairs, edges_among, union_all
 from idweave.algorithms.pieces import divide_remainder
 from idweave.kernels.traversal import peel_pieces
+from idweave.skew.buckets import per_bucket
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
 
@@ -29,7 +30,7 @@ def core_pairs(edges: DataFrame, min_degree: int) -> DataFrame:
                 cores.append(pairs)
                 break
             pieces = divide_remainder(pairs)
-            cores.append(pieces.small.mapInArrow(partial(peel_pieces, min_degree), pairs.schema))
+            cores.append(per_bucket(pieces.small, partial(peel_pieces, min_degree), pairs.schema))
             if pieces.oversized is None:
                 break
             pairs, stride = pieces.oversized.select("src", "dst"), 2 * stride

@@ -10,6 +10,7 @@ from idweave.algorithms.edges import both_ways, degrees, distinct_pairs, edges_a
 from idweave.algorithms.flooding import hops_from_roots
 from idweave.algorithms.pieces import divide, divide_remainder, main_hubs, place, placed_degrees
 from idweave.kernels.traversal import measure_pieces
+from idweave.skew.buckets import per_bucket
 from idweave.skew.joins import lookup, lookup_ends
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
@@ -43,7 +44,7 @@ def _path_lengths(pairs: DataFrame, asked: DataFrame, components: DataFrame) ->
     node_type = dict(pairs.dtypes)["src"]
     pieces, lengths = divide(place(_search_rows(pairs, asked), components)), []
     for cuts in range(MAX_HUB_CUTS + 1):
-        lengths.append(pieces.small.mapInArrow(measure_pieces, f"src {node_type}, dst {node_type}, hops int"))
+        lengths.append(per_bucket(pieces.small, measure_pieces, f"src {node_type}, dst {node_type}, hops int"))
         if pieces.oversized is None:
             break
         pairs = pieces.oversized.where(F.col("dst").isNotNull()).drop("target")

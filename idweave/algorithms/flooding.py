@@ -20,6 +20,7 @@ from idweave.algorithms.edges import both_ways, edges_avoiding, union_all
 from idweave.algorithms.pieces import Pieces, divide, divide_anew, divide_remainder, main_hubs, place, placed_degrees
 from idweave.kernels.traversal import flood_pieces
 from idweave.settings import slice_rows
+from idweave.skew.buckets import per_bucket
 from idweave.skew.joins import lookup, lookup_ends
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
@@ -108,7 +109,7 @@ def _first_division(pairs: DataFrame, seeds: DataFrame, components: DataFrame |
 def _flood_in_tasks(small: DataFrame, hop: int, max_hops: int, keep_first: bool) -> DataFrame:
     types = dict(small.dtypes)
     schema = f"node {types['src']}, label {types['label']}, hops int"
-    flooded = small.mapInArrow(partial(flood_pieces, max_hops - hop, keep_first), schema)
+    flooded = per_bucket(small, partial(flood_pieces, max_hops - hop, keep_first), schema)
     return flooded.withColumn("hops", F.col("hops") + hop)
 
 

@@ -2,7 +2,7 @@
 
 Done with joins, every hop shuffles the whole graph again, although nearly all components are
 tiny. So components are counted first. Those within :func:`~idweave.settings.piece_rows` rows are
-shuffled once, many to a task, and finished there. Only the oversized ones go on with joins, and
+shuffled once, many to a bucket, and finished there. Only the oversized ones go on with joins, and
 are divided again when the work done on them has made them fall apart.
 
 The rows to divide are edges (src, dst) and, with a null ``dst``, whatever else the computation
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from idweave.algorithms.components import find_components
 from idweave.algorithms.edges import ends
-from idweave.settings import piece_rows, task_count
+from idweave.settings import piece_rows
+from idweave.skew.buckets import into_buckets, into_one_bucket
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
@@ -28,8 +29,8 @@ _PIECE_ROWS_PER_HUB_EDGE = 1000
 class Pieces(NamedTuple):
     """A graph's rows in two parts.
 
-    ``small`` is partitioned for ``mapInArrow``: each partition holds whole components and fits a
-    task. ``oversized`` is a written table of the other rows with their ``component``, if there are any.
+    ``small`` is ready for :func:`~idweave.skew.buckets.per_bucket`, with whole components in each
+    bucket. ``oversized`` is a written table of the other rows with their ``component``, if there are any.
     """
 
     small: DataFrame
@@ -43,16 +44,15 @@ def place(rows: DataFrame, components: DataFrame, node: str = "src", name: str =
 
 def divide(placed: DataFrame) -> Pieces:
     """Divide rows that :func:`place` has given their component."""
-    spark = placed.sparkSession
     small, oversized = materialize(placed, "placed-rows"), None
-    total, limit = small.count(), piece_rows(spark)
+    total, limit = small.count(), piece_rows(placed.sparkSession)
     if total > limit:
         sizes = small.groupBy("component").count()
         beyond = materialize(sizes.where(F.col("count") > limit).select("component"), "oversized-components")
         if not beyond.isEmpty():
             oversized = materialize(lookup(small, beyond, "component", "left_semi"), "oversized-rows")
             small, total = lookup(small, beyond, "component", "left_anti"), total - oversized.count()
-    return Pieces(small.repartition(task_count(spark, total), "component").drop("component"), oversized)
+    return Pieces(into_buckets(small, "component", total).drop("component"), oversized)
 
 
 def divide_anew(rows: DataFrame) -> Pieces:
@@ -65,7 +65,7 @@ def divide_remainder(rows: DataFrame) -> Pieces:
     """Divide what joins have left of the oversized components. If it is no more than one piece, it stays one."""
     rows = materialize(rows, "remainder")
     if rows.count() <= piece_rows(rows.sparkSession):
-        return Pieces(rows.coalesce(1), None)
+        return Pieces(into_one_bucket(rows), None)
     return divide_anew(rows)
 
 

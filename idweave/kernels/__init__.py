@@ -1,6 +1,6 @@
-"""The only Python that runs on executors: array helpers for ``mapInArrow``.
+"""The only Python that runs on executors: array helpers for ``mapInArrow`` and ``applyInArrow``.
 
-Spark partitions, sizes and shuffles the rows; a kernel sees one task's share as Arrow batches.
+Spark partitions, sizes and shuffles the rows; a kernel sees one bounded chunk or bucket at a time.
 The package is pickled by value, so executors need NumPy and PyArrow but not this library.
 """
 

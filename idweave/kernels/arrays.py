@@ -30,12 +30,6 @@ def chunks(batches: Batches, max_rows: int, max_bytes: int = MAX_CHUNK_BYTES) ->
         yield pa.Table.from_batches(held)
 
 
-def whole_partition(batches: Batches) -> pa.Table | None:
-    """All rows of a partition whose size the caller has bounded; ``None`` if it has none."""
-    filled = [batch for batch in batches if batch.num_rows]
-    return pa.Table.from_batches(filled) if filled else None
-
-
 def to_batches(**columns) -> list[pa.RecordBatch]:
     """Equally long columns as output batches."""
     return pa.table(columns).to_batches(OUTPUT_BATCH_ROWS)

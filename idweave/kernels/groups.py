@@ -9,16 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 
-from idweave.kernels.arrays import (
-    OUTPUT_BATCH_ROWS,
-    Batches,
-    chunks,
-    least_connected,
-    number_values,
-    places,
-    to_batches,
-    whole_partition,
-)
+from idweave.kernels.arrays import Batches, chunks, least_connected, number_values, places, to_batches
 
 # A group's number has the task's partition in its high bits and a counter in this many low bits.
 _GROUP_BITS_PER_TASK = 36
@@ -34,26 +25,22 @@ def group_edges(max_rows: int, batches: Batches) -> Batches:
         first_number += len(nodes)
 
 
-def merge_groups(batches: Batches) -> Batches:
+def merge_groups(memberships: pa.Table) -> pa.Table:
     """(member, group, rank) -> a row (member, group) per member, and a row (merged, group) per joined group."""
-    if (memberships := whole_partition(batches)) is None:
-        return
     members, (member,) = number_values(memberships["member"])
     groups, home, leader = _overlaps(memberships, member)
     joined = np.flatnonzero(np.bincount(leader)[leader] > 1)
     weight = _summed_weight(memberships, len(members), member)
     pointers = pa.table({"member": members, "group": groups[home], **weight})
     merges = pa.table({"merged": groups[joined], "group": groups[leader[joined]]})
-    yield from pa.concat_tables([pointers, merges], promote_options="default").to_batches(OUTPUT_BATCH_ROWS)
+    return pa.concat_tables([pointers, merges], promote_options="default")
 
 
-def finish_groups(batches: Batches) -> Batches:
-    """(member, group, rank) -> (member, group), for memberships that overlap none in other tasks."""
-    if (memberships := whole_partition(batches)) is None:
-        return
+def finish_groups(memberships: pa.Table) -> pa.Table:
+    """(member, group, rank) -> (group, final): the final group of each member, when no other bucket is left."""
     members, (member,) = number_values(memberships["member"])
     groups, home, leader = _overlaps(memberships, member)
-    yield from to_batches(member=members, group=groups[leader[home]])
+    return pa.table({"group": members, "final": groups[leader[home]]})
 
 
 def local_stars(max_rows: int, batches: Batches) -> Batches:

@@ -1,6 +1,6 @@
-"""Hop-by-hop computations on the many small components that :mod:`idweave.algorithms.pieces` hands to a task.
+"""Hop-by-hop computations on the many small components that :mod:`idweave.algorithms.pieces` puts in a bucket.
 
-A task's rows are edges (src, dst) and, with a null ``dst``, the questions asked about the node ``src``.
+A bucket's rows are edges (src, dst) and, with a null ``dst``, the questions asked about the node ``src``.
 """
 
 from __future__ import annotations
@@ -9,18 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from idweave.kernels.arrays import Batches, least_connected, number_values, to_batches, whole_partition
+from idweave.kernels.arrays import least_connected, number_values
 
 _UNREACHED = np.iinfo(np.int64).max
 
 
-def flood_pieces(max_hops: int, keep_first: bool, batches: Batches) -> Batches:
+def flood_pieces(max_hops: int, keep_first: bool, rows: pa.Table) -> pa.Table:
     """Edges and seeds (src, label) -> (node, label, hops) for each node that a label reaches.
 
     With ``keep_first`` a node keeps the least of the labels that reach it first, otherwise the least of all.
     """
-    if (rows := whole_partition(batches)) is None:
-        return
     edges, seeds = _rows_with(rows, "dst"), _by_label(_rows_with(rows, "label"))
     nodes, (src, dst, seeded) = number_values(edges["src"], edges["dst"], seeds["src"])
     labels, (rank,) = number_values(seeds["label"])
@@ -28,17 +26,15 @@ def flood_pieces(max_hops: int, keep_first: bool, batches: Batches) -> Batches:
     np.minimum.at(label, seeded, rank)
     hops = _spread(src, dst, label, max_hops, keep_first)
     reached = np.flatnonzero(label != _UNREACHED)
-    yield from to_batches(node=nodes.take(reached), label=labels.take(label[reached]), hops=hops[reached])
+    return pa.table({"node": nodes.take(reached), "label": labels.take(label[reached]), "hops": hops[reached]})
 
 
-def measure_pieces(batches: Batches) -> Batches:
+def measure_pieces(rows: pa.Table) -> pa.Table:
     """Edges and pairs (src, target) that are not neighbours -> (src, dst, hops) for each connected pair.
 
     A shortest path either passes the busiest node of its component or survives that node's removal.
     So one search from each such pivot serves all pairs, and the pivots are removed until no pair is left.
     """
-    if (rows := whole_partition(batches)) is None:
-        return
     edges, asked = _rows_with(rows, "dst"), _rows_with(rows, "target")
     nodes, (src, dst, start, goal) = number_values(edges["src"], edges["dst"], asked["src"], asked["target"])
     best = np.full(len(start), _UNREACHED)
@@ -57,13 +53,12 @@ def measure_pieces(batches: Batches) -> Batches:
         avoids_pivots = ~(is_pivot[src] | is_pivot[dst])
         src, dst = src[avoids_pivots], dst[avoids_pivots]
     found = np.flatnonzero(best != _UNREACHED)
-    yield from to_batches(src=nodes.take(start[found]), dst=nodes.take(goal[found]), hops=best[found].astype(np.int32))
+    hops = best[found].astype(np.int32)
+    return pa.table({"src": nodes.take(start[found]), "dst": nodes.take(goal[found]), "hops": hops})
 
 
-def peel_pieces(min_degree: int, batches: Batches) -> Batches:
+def peel_pieces(min_degree: int, pairs: pa.Table) -> pa.Table:
     """Pairs (src, dst) -> those that remain when nodes with fewer than ``min_degree`` neighbours are peeled off."""
-    if (pairs := whole_partition(batches)) is None:
-        return
     nodes, (src, dst) = number_values(pairs["src"], pairs["dst"])
     while True:
         is_strong = np.bincount(np.concatenate([src, dst]), minlength=len(nodes)) >= min_degree
@@ -71,7 +66,7 @@ def peel_pieces(min_degree: int, batches: Batches) -> Batches:
         if is_kept.all():
             break
         src, dst = src[is_kept], dst[is_kept]
-    yield from to_batches(src=nodes.take(src), dst=nodes.take(dst))
+    return pa.table({"src": nodes.take(src), "dst": nodes.take(dst)})
 
 
 def _rows_with(table: pa.Table, column: str) -> pa.Table:

@@ -38,13 +38,18 @@ def slice_rows(spark: SparkSession) -> int:
     return max(1, task_rows(spark) // 40)
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """How many tasks share ``rows`` rows: enough to fit memory, and to use the cores if there is work."""
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Into how many parts ``rows`` rows are cut: enough for each to fit memory, and to use the cores."""
     to_fit_memory = ceil(rows / task_rows(spark))
     to_use_cores = min(spark.sparkContext.defaultParallelism, ceil(rows / slice_rows(spark)))
     return max(2, to_fit_memory, to_use_cores)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks share ``rows`` rows: one per bucket, up to the width of the session's other shuffles."""
+    return min(bucket_count(spark, rows), max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of partitions for joins and aggregations."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS_KEY))

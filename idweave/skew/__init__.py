@@ -1 +1 @@
-"""Protection against hot keys: joins that split them, and a bound on results that list a group in one row."""
+"""Keeping tasks bounded: joins that split hot keys, buckets of counted size, and a limit on list-valued rows."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from idweave.settings import shuffle_partitions, task_count
+from idweave.settings import task_count
 from idweave.sources.link_files import watch_link_files, write_lines
 from idweave.sources.scratch import scratch_path
 from idweave.streaming.sinks import drain
@@ -41,7 +41,7 @@ def replay_table(rows: DataFrame, time_column: str, job: StreamJob) -> None:
     """
     spark = rows.sparkSession
     inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
-    partitions = min(shuffle_partitions(spark), task_count(spark, rows.count()))
+    partitions = task_count(spark, rows.count())
     for delivery in deliveries(rows, time_column):
         delivery.write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(rows.schema).parquet(inbox)

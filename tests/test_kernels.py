@@ -15,6 +15,7 @@ from tests import brute_force
 
 NODES = st.integers(0, 15)
 EDGES = st.lists(st.tuples(NODES, NODES), min_size=1, max_size=30)
+PAIRS = pa.schema({"src": pa.int64(), "dst": pa.int64()})
 
 examples = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
@@ -24,6 +25,10 @@ def batches(rows, *names):
     return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(names, columns)}).to_batches(7)
 
 
+def bucket(rows, *names):
+    return pa.Table.from_batches(batches(rows, *names))
+
+
 def output(produced):
     return [tuple(row.values()) for batch in produced for row in batch.to_pylist()]
 
@@ -57,7 +62,7 @@ def test_local_stars_keep_components(edges, limit):
 def test_flooding_finds_the_nearest_or_least_label(edges, seeds, max_hops):
     rows = [(*edge, None) for edge in edges] + [(node, None, label) for node, label in seeds]
     steps = sys.maxsize if max_hops is None else max_hops
-    flooded = output(flood_pieces(steps, max_hops is None, batches(rows, "src", "dst", "label")))
+    flooded = output([flood_pieces(steps, max_hops is None, bucket(rows, "src", "dst", "label"))])
     assert sorted(flooded) == sorted(brute_force.labels(edges, seeds, max_hops))
 
 
@@ -67,14 +72,15 @@ def test_measuring_finds_shortest_paths(edges, asked):
     graph, unlinked = brute_force.neighbours(edges), brute_force.simple(asked) - brute_force.simple(edges)
     rows = [(*edge, None) for edge in edges] + [(start, None, goal) for start, goal in unlinked]
     expected = {(start, goal, brute_force.distances(graph, start).get(goal)) for start, goal in unlinked}
-    measured = output(measure_pieces(batches(rows, "src", "dst", "target")))
+    measured = output([measure_pieces(bucket(rows, "src", "dst", "target"))])
     assert set(measured) == {row for row in expected if row[2] is not None}
 
 
 @examples
 @given(EDGES, st.integers(1, 4))
 def test_peeling_leaves_the_core(edges, min_degree):
-    peeled = output(peel_pieces(min_degree, batches(brute_force.simple(edges), "src", "dst")))
+    pairs = pa.Table.from_batches(batches(brute_force.simple(edges), "src", "dst"), PAIRS)
+    peeled = output([peel_pieces(min_degree, pairs)])
     assert set(peeled) == brute_force.core(edges, min_degree)
 
 

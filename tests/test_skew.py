@@ -1,11 +1,13 @@
 """Hot keys: joins stay whole and balanced, and plans keep the shape that scale depends on."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from idweave.plans.audits import top_hubs
 from idweave.plans.ingestion import edge_weights
-from idweave.settings import session_settings
+from idweave.settings import session_settings, task_count
+from idweave.skew.buckets import into_buckets, per_bucket
 from idweave.skew.joins import fits_broadcast, lookup
 from idweave.sources.scratch import materialize
 from tests.support import bag, frame, physical_plan
@@ -51,3 +53,12 @@ def test_link_scans_are_pruned_filtered_and_combined_before_their_one_shuffle(sp
 
 def test_top_hubs_are_cut_to_their_limit_before_the_shuffle(spark, data_dir):
     assert "row_number(), 20, Partial" in physical_plan(top_hubs(spark, data_dir))
+
+
+def test_buckets_stay_bounded_without_more_tasks_or_a_second_shuffle(small_tasks):
+    bucketed = into_buckets(small_tasks.range(8000), "id", 8000)
+    sizes = per_bucket(bucketed, lambda bucket: pa.table({"size": [bucket.num_rows]}), "size bigint")
+    assert physical_plan(sizes).count("Exchange") == 1
+    found = bag(sizes.select("size", F.spark_partition_id()))
+    assert found.total() == 100 and max(size for size, _ in found) < 120
+    assert len({task for _, task in found}) == task_count(small_tasks, 8000) < 100

@@ -27,7 +27,7 @@ def pieces_of_twenty_edges(spark):
 def test_only_components_beyond_the_limit_are_oversized(spark):
     pairs = frame(spark, path(0, 20) + path(100, 21), "src", "dst")
     pieces = divide(place(pairs, label_components(pairs)))
-    assert rows(pieces.small) == set(path(0, 20))
+    assert rows(pieces.small.select("src", "dst")) == set(path(0, 20))
     assert rows(pieces.oversized.select("src", "dst")) == set(path(100, 21))
 
 
