@@ -6,7 +6,7 @@ The list is short and misses cases, so unlisted identifiers are only weak counte
 surprise may lower a score.
 
 Identifiers with the same type and coarse counts form one *cell*. Learning and ranking work on the
-cells, whose number does not grow with the data.
+cells, of which a type has a bounded number however many identifiers it has.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ _LEVELS = [f"{name}_level" for name in BEHAVIOUR]
 _CELL = ["id_type", *_LEVELS]
 # The surprises believed of junk without any block list: it is shared as widely as one identifier in 20,000.
 _TYPICAL_JUNK = {"partners": 10.0, "accounts": 10.0, "partner_days": 10.0}
+_SCORE_DIGITS = 5
 
 
 def behaviour(links: DataFrame, events: DataFrame) -> DataFrame:
@@ -67,34 +68,44 @@ def rank_junk(links: DataFrame, events: DataFrame, block_list: DataFrame) -> Dat
     nodes = materialize(nodes, "behaviour").select("*", *key_parts("node"))
     nodes = nodes.withColumns({level: magnitude(name) for level, name in zip(_LEVELS, BEHAVIOUR)})
     cells = nodes.groupBy(_CELL).agg(F.count("*").alias("size"), F.count_if("is_blocked").alias("blocked"))
-    ranked = materialize(_score_cells(materialize(_with_surprises(cells), "cells")), "ranked-cells")
+    ranked = _with_ranks(_score_cells(materialize(_with_surprises(cells), "cells")))
     return lookup(nodes, ranked, _CELL, "inner").select(
         "id_type", "id_value", "junk_score", "junk_rank", "is_blocked", *BEHAVIOUR
     )
 
 
 def _with_surprises(cells: DataFrame) -> DataFrame:
+    """Add ``surprises``: for each count, minus the logarithm of the share of the type that reaches its level."""
     of_type = Window.partitionBy("id_type")
     at_least = (F.sum("size").over(of_type.orderBy(F.desc(level))) for level in _LEVELS)
     return cells.withColumn("surprises", F.array(*(F.log(F.sum("size").over(of_type) / count) for count in at_least)))
 
 
-def _score_cells(cells: DataFrame) -> DataFrame:
+def _examples(cells: DataFrame) -> DataFrame:
+    """(surprises, label, share). Each class weighs one in total, and the prior counts as one blocked identifier."""
     blocked, size = (total or 0 for total in cells.agg(F.sum("blocked"), F.sum("size")).first())
     typical = F.lit([_TYPICAL_JUNK.get(name, 0.0) for name in BEHAVIOUR])
-    # Each class weighs one in total, however unequal their sizes are.
-    junk = cells.where("blocked > 0").select("surprises", "blocked")
-    junk = junk.union(cells.sparkSession.range(1, numPartitions=1).select(typical, F.lit(1)))
-    examples = junk.select("surprises", F.lit(1.0).alias("label"), (F.col("blocked") / (blocked + 1)).alias("share"))
-    examples = examples.union(cells.select("surprises", F.lit(0.0), (F.col("size") - F.col("blocked")) / max(size, 1)))
+    prior = cells.sparkSession.range(1, numPartitions=1).select(typical, F.lit(1))
+    junk = cells.where("blocked > 0").select("surprises", "blocked").union(prior)
+    junk = junk.select("surprises", F.lit(1.0).alias("label"), (F.col("blocked") / (blocked + 1)).alias("share"))
+    return junk.union(cells.select("surprises", F.lit(0.0), (F.col("size") - F.col("blocked")) / max(size, 1)))
+
+
+def _score_cells(cells: DataFrame) -> DataFrame:
+    """Fit the model, and give each cell its junk_score."""
     never_negative = Matrices.dense(1, len(BEHAVIOUR), [0.0] * len(BEHAVIOUR))
     regression = LogisticRegression(
         weightCol="share", regParam=0.02, maxIter=30, tol=1e-4, lowerBoundsOnCoefficients=never_negative
     )
     features = array_to_vector(F.col("surprises"))
-    model = regression.fit(examples.withColumn("features", features))
+    model = regression.fit(_examples(cells).withColumn("features", features))
     scored = model.transform(cells.withColumn("features", features))
-    scored = scored.withColumn("junk_score", vector_to_array(F.col("probability"))[1])
-    at_least, equal = Window.orderBy(F.desc("junk_score")), Window.partitionBy("junk_score")
-    rank = F.sum("size").over(at_least) - F.sum("size").over(equal) + 1
-    return scored.select(*_CELL, "junk_score", rank.alias("junk_rank"))
+    junk_score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
+    return materialize(scored.select(*_CELL, "size", junk_score.alias("junk_score")), "scored-cells")
+
+
+def _with_ranks(scored: DataFrame) -> DataFrame:
+    """Add junk_rank: one more than the identifiers that score higher. At most 100,001 scores are put in order."""
+    levels = scored.groupBy("junk_score").agg(F.sum("size").alias("size"))
+    rank = F.sum("size").over(Window.orderBy(F.desc("junk_score"))) - F.col("size") + 1
+    return scored.drop("size").join(levels.select("junk_score", rank.alias("junk_rank")), "junk_score")

@@ -1,4 +1,4 @@
-"""Reports on the quality of the link feeds and of the identities that come out of them."""
+"""Reports on identifiers and identities, for spotting false merges and their causes."""
 
 from __future__ import annotations
 
@@ -6,38 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.algorithms.components import find_components
-from idweave.algorithms.edges import both_ways, ends, oriented, without_loops
-from idweave.functions.dates import UNDATED, parse_day, utc_day
+from idweave.algorithms.edges import both_ways
+from idweave.functions.dates import parse_day, utc_day
 from idweave.functions.identifiers import ACCOUNT, is_complete, key_parts, key_type, key_value
 from idweave.operators.graph import link_edges
-from idweave.operators.identities import identity_id_of, label_identifiers, stamp_links, standing
-from idweave.operators.links import keyed_links, node_degrees, refusal_reason, weigh_pairs
+from idweave.operators.identities import identity_id_of, label_identifiers, standing
+from idweave.operators.links import keyed_links, node_degrees, weigh_pairs
 from idweave.operators.policies import blocked_nodes
 from idweave.skew.joins import lookup
-from idweave.sources.link_files import LINK_FIELDS
 from idweave.sources.scratch import materialize
 
-LATE_AFTER_DAYS = 7
-
-
-def feed_quality(links: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Per source_name: its rows, and how many are invalid, repeated, undated, badly dated or late."""
-    is_late = F.datediff(utc_day("arrived_at"), parse_day("link_date")) > late_after_days
-    claims = links.groupBy(*LINK_FIELDS).agg(F.count("*").alias("rows"), F.count_if(is_late).alias("late"))
-    is_undated = F.coalesce("link_date", F.lit(UNDATED)) == UNDATED
-
-    def rows_where(condition, name):
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0)).alias(name)
-
-    return claims.groupBy("source_name").agg(
-        F.sum("rows").alias("link_rows"),
-        rows_where(refusal_reason().isNotNull(), "invalid_rows"),
-        F.sum(F.col("rows") - 1).alias("repeated_rows"),
-        rows_where(is_undated, "undated_rows"),
-        rows_where(~is_undated & parse_day("link_date").isNull(), "bad_date_rows"),
-        F.sum("late").alias("late_rows"),
-    )
-
 
 def busiest_identifiers(links: DataFrame, block_list: DataFrame, per_type: int) -> DataFrame:
     """The ``per_type`` identifiers of each type with the most partners, and whether each is already blocked.
@@ -118,33 +96,6 @@ def match_rates(links: DataFrame) -> DataFrame:
     )
 
 
-def feed_overlap(links: DataFrame) -> DataFrame:
-    """For each pair of sources: the identities that each and that both know, and their Jaccard index.
-
-    As in :func:`match_rates`, pairs are spelled out per distinct set of sources, not per identity.
-    """
-    components = find_components(link_edges(links))
-    sourced = stamp_links(links.where(F.col("source_name").isNotNull()), components, "component")
-    knowers = sourced.groupBy("component").agg(F.sort_array(F.collect_set("source_name")).alias("sources"))
-    shared = (
-        knowers.groupBy("sources")
-        .count()
-        .withColumn("source_a", F.explode("sources"))
-        .withColumn("source_b", F.explode("sources"))
-        .groupBy("source_a", "source_b")
-        .agg(F.sum("count").alias("identities_both"))
-    )
-    # A source shares all its identities with itself, so that pair holds the source's total.
-    both = F.col("identities_both")
-    totals = {f"identities_{end}": F.max(both).over(Window.partitionBy(f"source_{end}")) for end in "ab"}
-    return (
-        shared.withColumns(totals)
-        .where(F.col("source_a") < F.col("source_b"))
-        .select("source_a", "source_b", *totals, both)
-        .withColumn("jaccard", both / (F.col("identities_a") + F.col("identities_b") - both))
-    )
-
-
 def colliding_ids(vertices: DataFrame) -> DataFrame:
     """The identifiers of every ``vertex_id`` that stands for more than one, with their summed weights."""
     named = vertices.where(is_complete("id_type", "id_value")).groupBy("vertex_id", "id_type", "id_value")
@@ -153,24 +104,6 @@ def colliding_ids(vertices: DataFrame) -> DataFrame:
     return lookup(named, materialize(shared, "shared-ids"), "vertex_id", "inner")
 
 
-def feed_impact(links: DataFrame) -> DataFrame:
-    """Per source_name: the pairs and identifiers that it brings, and how many of them no other source does."""
-    claims = oriented(keyed_links(links)).select("src", "dst", "source_name").distinct()
-    claims = materialize(claims, "claims")
-    pairs = _sole_shares(without_loops(claims), ["src", "dst"], "pairs")
-    identifiers = _sole_shares(ends(claims).select("node", "source_name").distinct(), ["node"], "identifiers")
-    counts = ["pairs", "sole_pairs", "identifiers", "sole_identifiers"]
-    both = pairs.unionByName(identifiers, allowMissingColumns=True).fillna(0, counts)
-    return both.groupBy("source_name").agg(*(F.sum(name).alias(name) for name in counts))
-
-
-def _sole_shares(claims: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """From distinct (keys, source_name): per source a row with its count, and one with its count as sole claimant."""
-    claimants = claims.groupBy(keys).agg(F.count("*").alias("sources"), F.first("source_name").alias("source_name"))
-    sole = claimants.where("sources = 1").groupBy("source_name").agg(F.count("*").alias(f"sole_{name}"))
-    return claims.groupBy("source_name").agg(F.count("*").alias(name)).unionByName(sole, allowMissingColumns=True)
-
-
 def handovers(links: DataFrame, quiet_days: int, owner_type: str = ACCOUNT) -> DataFrame:
     """The identifiers whose newest owner first claimed them ``quiet_days`` or more after all others last did.
 

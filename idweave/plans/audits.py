@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idweave.operators import audits, estimates
+from idweave.operators import audits, estimates, feeds
 from idweave.sources.tables import read_table
 
 
@@ -17,7 +17,7 @@ def source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     of the same nine fields), undated_rows, bad_date_rows, and late_rows that arrived over seven days
     after their date.
     """
-    return audits.feed_quality(read_table(spark, data_dir, "id_links"))
+    return feeds.feed_quality(read_table(spark, data_dir, "id_links"))
 
 
 def top_hubs(spark: SparkSession, data_dir: str, per_type: int = 20) -> DataFrame:
@@ -62,7 +62,7 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     A source knows an identity if it brought one of its rows. Returns, per source_a and source_b with
     one in common: identities_a, identities_b, identities_both and their jaccard index.
     """
-    return audits.feed_overlap(read_table(spark, data_dir, "id_links"))
+    return feeds.feed_overlap(read_table(spark, data_dir, "id_links"))
 
 
 def source_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def source_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns, per source_name, null included: its distinct pairs of different identifiers, the sole_pairs
     that no other source claims, its identifiers, and the sole_identifiers that no other source names.
     """
-    return audits.feed_impact(read_table(spark, data_dir, "id_links"))
+    return feeds.feed_impact(read_table(spark, data_dir, "id_links"))
 
 
 def reassigned_identifiers(spark: SparkSession, data_dir: str, quiet_days: int = 30) -> DataFrame:

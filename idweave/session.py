@@ -10,6 +10,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops repeat their stages, and a job has more of them than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # These give way to the cluster's own settings.

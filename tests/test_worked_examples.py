@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from idweave.operators.audits import feed_impact, handovers
+from idweave.operators.audits import handovers
+from idweave.operators.feeds import feed_impact
 from idweave.plans.activity import stamp_activity_as_of
 from tests.brute_force import digest
 from tests.support import at, link, link_frame, rows
