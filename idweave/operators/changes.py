@@ -6,12 +6,12 @@ named ``*_changes`` return what :meth:`~idweave.sources.keyed_table.KeyedTable.a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.algorithms.components import label_components
 from idweave.functions.identifiers import KEY_SEPARATOR, identifier_key, key_parts
-from idweave.operators.identities import name_identities, resolve_links, stamp_links
+from idweave.operators.identities import identity_id_of, resolve_links, stamp_links, standing
 from idweave.operators.links import keyed_links, weigh_nodes
 from idweave.skew.joins import lookup
 from idweave.sources.keyed_table import DELETED, KeyedTable
@@ -24,7 +24,11 @@ STORED_FIELDS = [*MEMBER_KEY, "weight", "identity_id"]
 
 
 def merge_batch(table: KeyedTable, batch: int, links: DataFrame) -> None:
-    """Fold a numbered batch of links into a stored member table. A number seen before changes nothing."""
+    """Fold a numbered batch of links into a stored member table. A number seen before changes nothing.
+
+    The table keeps no pairs, so a batch can join identities but never split one. Thresholds, and
+    links with a ``link_weight`` of their own, need a full resolution.
+    """
     if not table.has_batch(batch):
         with scratch_scope(table.spark):
             table.apply(batch, link_changes(table.read(), links))
@@ -34,26 +38,35 @@ def link_changes(stored: DataFrame | None, links: DataFrame) -> DataFrame:
     """The member rows that new links insert or update, as a full rebuild would give them.
 
     Each stored identity that the links touch enters the graph as a single node, so the old links
-    are not needed and the iterative work depends on the size of the batch alone. The stored table
-    is only ever filtered by the batch, so a batch that is small enough to broadcast never shuffles it.
+    are not needed and the iterative work depends on the size of the batch alone.
+
+    Nearly every batch touches the largest identity. Its *bystanders*, the members that the batch
+    does not name, compete for representative where they lie and are rewritten only on a rename. So
+    a batch that is small enough to broadcast scans the stored table but does not shuffle it.
     """
+    if "link_weight" in links.columns:
+        raise ValueError("a member table keeps no pairs, so it cannot sum link_weight over batches; resolve in full")
     if stored is None:
         return resolve_links(links).select(STORED_FIELDS)
-    keyed, members = keyed_links(links), _keyed_members(stored)
-    named = materialize(weigh_nodes(keyed), "named")
+    keyed, members = keyed_links(links), _keyed_members(stored).withColumnRenamed("identity_id", "old_id")
+    added = materialize(weigh_nodes(keyed).withColumnRenamed("weight", "added"), "added-weights")
+    known = materialize(members.join(added, "node", "left_semi"), "known-members")
     # An identity id holds no separator, so it can stand beside identifier keys as a node.
-    anchors = members.join(named, "node", "left_semi").select("node", "identity_id")
-    components = label_components(keyed.select("src", "dst").union(anchors))
-    identities = components.where(~F.col("node").contains(KEY_SEPARATOR)).withColumnRenamed("node", "identity_id")
-    touched = lookup(members, identities, "identity_id", "inner")
-    merged = (
-        touched.withColumn("before", F.struct("weight", "identity_id"))
-        .unionByName(named.join(components, "node"), allowMissingColumns=True)
-        .groupBy("node", "component")
-        .agg(F.sum("weight").alias("weight"), F.max("before").alias("before"))
-    )
-    renamed = name_identities(materialize(merged, "merged").select("*", *key_parts("node")))
-    return renamed.where(~F.struct("weight", "identity_id").eqNullSafe(F.col("before"))).select(STORED_FIELDS)
+    components = label_components(keyed.select("src", "dst").union(known.select("node", "old_id")))
+    touched = components.where(~F.col("node").contains(KEY_SEPARATOR)).withColumnRenamed("node", "old_id")
+    named = added.join(components, "node").join(known, "node", "left")
+    named = named.withColumn("weight", F.coalesce("weight", F.lit(0)) + F.col("added"))
+
+    def bystanders(identities: DataFrame) -> DataFrame:
+        return lookup(members, identities, "old_id", "inner").join(known, "node", "left_anti")
+
+    rivals = named.unionByName(bystanders(touched), allowMissingColumns=True).select("*", *key_parts("node"))
+    winners = materialize(rivals.groupBy("component").agg(identity_id_of(F.min(standing()))), "winners")
+    is_renamed = ~F.col("identity_id").eqNullSafe(F.col("old_id"))
+    renames = lookup(touched, winners, "component", "inner").where(is_renamed)
+    updates = lookup(named, winners, "component", "inner", keyed_like=components)
+    updates = updates.where(is_renamed | (F.col("added") != 0))
+    return updates.select(_stored_columns()).union(bystanders(renames).select(_stored_columns()))
 
 
 def retraction_changes(stored: DataFrame, links: DataFrame, source_name: str) -> DataFrame:
@@ -72,7 +85,7 @@ def retraction_changes(stored: DataFrame, links: DataFrame, source_name: str) ->
         before.select("node", F.struct("weight", "identity_id").alias("before"))
         .join(after, "node", "left")
         .where(F.struct("weight", "identity_id") != F.col("before"))
-        .select(*key_parts("node"), "weight", "identity_id", F.col("identity_id").isNull().alias(DELETED))
+        .select(*_stored_columns(), F.col("identity_id").isNull().alias(DELETED))
     )
 
 
@@ -80,6 +93,11 @@ def _keyed_members(stored: DataFrame) -> DataFrame:
     return stored.select(identifier_key("id_type", "id_value").alias("node"), "weight", "identity_id")
 
 
+def _stored_columns() -> list[Column]:
+    """The reverse of :func:`_keyed_members`."""
+    return [*key_parts("node"), F.col("weight"), F.col("identity_id")]
+
+
 def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """(identity_id, page, change_kind, id_map, is_deleted) for the profile rows that differ between two runs."""
     before = old.select(*PROFILE_KEY, F.sort_array(F.map_entries("id_map")).alias("before"))

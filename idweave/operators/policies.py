@@ -1,6 +1,7 @@
 """Resolution under a policy: which links count, and which member names the identity.
 
-Each function returns members like :func:`~idweave.operators.identities.resolve_links`.
+Each function takes link rows without weights of their own, and returns members like
+:func:`~idweave.operators.identities.resolve_links`.
 """
 
 from __future__ import annotations

@@ -17,9 +17,12 @@ def register_identifiers(registry: KeyedTable, batch: int, links: DataFrame) ->
         return
     named = weigh_nodes(keyed_links(links), F.min("arrived_at").alias("first_seen"))
     unseen, taken = named.select(*key_parts("node"), "first_seen"), 0
-    if (known := registry.read()) is not None:
-        unseen, taken = unseen.join(known, registry.keys, "left_anti"), known.agg(F.max("node_id")).first()[0] or 0
     with scratch_scope(registry.spark):
+        if (known := registry.read()) is not None:
+            # Narrowed to the batch first, the registry is not shuffled for a small one.
+            unseen = materialize(unseen, "named")
+            unseen = unseen.join(known.join(unseen, registry.keys, "left_semi"), registry.keys, "left_anti")
+            taken = known.agg(F.max("node_id")).first()[0] or 0
         numbered = number_rows(unseen, "node_id", taken + 1)
         registry.apply(batch, numbered.select("id_type", "id_value", "node_id", "first_seen"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.settings import shuffle_partitions, slice_rows
+from idweave.sources.sizes import fits_broadcast
 
 # Any key after the hottest thousand holds under 0.1% of the rows; it is joined unsliced.
 MAX_HOT_KEYS = 1000
@@ -56,17 +57,6 @@ def lookup_ends(edges: DataFrame, nodes: DataFrame, how: str = "left") -> DataFr
     return joined
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of all files that a frame reads, with no guessed discount for filters or aggregations."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether everything that ``table`` reads is within the session's broadcast threshold."""
-    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """Slices per key hash, for keys that fill two slices or more.
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.settings import max_row_bytes
-from idweave.skew.joins import input_bytes, lookup
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
+from idweave.sources.sizes import input_bytes
 
 log = logging.getLogger(__name__)
 

@@ -1,9 +1,10 @@
 """A Parquet table that takes upserts and deletes as numbered batches.
 
 A batch writes only the rows that it changes, into a folder of its own, so its cost follows the
-size of the change. Readers lay the changes over the last full snapshot. A batch counts once its
-folder is marked complete, and a number is applied only once: that makes a crashed or repeated
-batch harmless. Superseded folders are left for the table's owner to expire.
+size of the change. Readers lay the changes over the last full snapshot, and a new snapshot is
+written when they have grown too many or too large. A batch counts once its folder is marked
+complete, and a number is applied only once: that makes a crashed or repeated batch harmless.
+Superseded folders are left for the table's owner to expire.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.sources.folders import child, is_written, list_names, write_table
+from idweave.sources.sizes import fits_broadcast, input_bytes
 
 DELETED = "is_deleted"
 
@@ -67,9 +69,17 @@ class KeyedTable:
             write_table(changes.where(~F.col(DELETED)).drop(DELETED), self._path(batch, "snapshot"))
             return
         write_table(changes, self._path(batch, "changes"))
-        if len(layers) >= self.snapshot_every:
+        if self._is_snapshot_due():
             write_table(self.read(), self._path(batch, "snapshot"))
 
+    def _is_snapshot_due(self) -> bool:
+        """Whether the changes have become so many, or so large, that folding them in is cheaper than overlaying."""
+        snapshot, *changes = (path for _, path in self._layers())
+        if len(changes) >= self.snapshot_every:
+            return True
+        overlay = self.spark.read.parquet(*changes)
+        return not fits_broadcast(overlay) and input_bytes(overlay) >= input_bytes(self.spark.read.parquet(snapshot))
+
     def _path(self, batch: int, kind: str) -> str:
         name = f"{batch:012d}-{kind}"
         if not _FOLDER_NAME.fullmatch(name):

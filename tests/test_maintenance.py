@@ -1,14 +1,16 @@
 """The tables that the maintenance jobs leave behind."""
 
-from idweave import MEMBER_KEY, KeyedTable, merge_batch
-from idweave.operators.changes import PROFILE_KEY
+import pytest
+
+from idweave import MEMBER_KEY, KeyedTable, merge_batch, resolve_links
+from idweave.operators.changes import PROFILE_KEY, STORED_FIELDS
 from idweave.operators.registry import number_rows, register_identifiers
 from idweave.plans import maintenance
 from idweave.plans.common_sql import links, nodes, profiles, query, resolution
 from idweave.plans.streams_sql import STORED_MEMBERS
 from idweave.sources.tables import read_table
 from tests.brute_force import digest
-from tests.support import assert_matches_sql, at, bag, link, link_frame, rows
+from tests.support import assert_matches_sql, at, bag, frame, link, link_frame, rows
 
 SELECT_STORED = "SELECT id_type, id_value, weight, identity_id FROM members"
 
@@ -36,6 +38,23 @@ def test_a_repeated_link_renames_members_that_it_does_not_name_and_writes_no_oth
     }
 
 
+def test_weighted_batches_equal_a_rebuild_when_a_heavy_member_becomes_the_lightest(spark, tmp_path):
+    columns = "left_type", "left_value", "left_weight", "right_type", "right_value", "right_weight"
+    old = [("n", "a", 1, "n", "b", 50), ("n", "b", 5, "n", "c", 7), ("n", "x", 1, "n", "y", 2)]
+    new = [("n", "b", -60, "n", "d", 3), ("n", "x", 0, "n", "y", 0), ("n", "z", 0, "n", "z", 0)]
+    table = KeyedTable(spark, tmp_path, MEMBER_KEY)
+    for batch, claims in enumerate([old, new]):
+        merge_batch(table, batch, frame(spark, claims, *columns))
+    assert rows(table.read()) == rows(resolve_links(frame(spark, old + new, *columns)).select(STORED_FIELDS))
+    assert {value for (value,) in rows(table.changes(1).select("id_value"))} == set("abcdz")
+
+
+def test_evidence_per_pair_is_refused_because_the_table_keeps_no_pairs(spark, tmp_path):
+    against = link_frame(spark, [link("n=a", "n=b")]).selectExpr("*", "-10 AS link_weight")
+    with pytest.raises(ValueError, match="link_weight"):
+        merge_batch(KeyedTable(spark, tmp_path, MEMBER_KEY), 0, against)
+
+
 def test_profile_changes_bring_the_table_to_the_new_run(spark, data_dir, tmp_path):
     maintenance.merge_profile_changes(spark, data_dir, str(tmp_path))
     table = KeyedTable(spark, tmp_path / "profiles", PROFILE_KEY)

@@ -8,8 +8,9 @@ from idweave.plans.audits import top_hubs
 from idweave.plans.ingestion import edge_weights
 from idweave.settings import session_settings, task_count
 from idweave.skew.buckets import into_buckets, per_bucket
-from idweave.skew.joins import fits_broadcast, lookup
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
+from idweave.sources.sizes import fits_broadcast
 from tests.support import bag, frame, physical_plan
 
 # Half of the rows are identical copies, and many others have no key.

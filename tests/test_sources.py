@@ -49,6 +49,16 @@ def test_keyed_table_applies_each_batch_once_and_keeps_the_past(spark, tmp_path)
     }
 
 
+def test_changes_that_outgrow_the_snapshot_are_folded_into_a_new_one(small_tasks, tmp_path):
+    table = KeyedTable(small_tasks, tmp_path, ["id"])
+    layers = []
+    for number, size in enumerate([5000, 10, 20_000]):
+        table.apply(number, small_tasks.range(size, numPartitions=1))
+        layers.append(len(table.read().inputFiles()))
+    assert layers[:2] == [1, 2] and folder_of(table.read()).name == "000000000002-snapshot"
+    assert rows(table.read()) == {(key,) for key in range(20_000)}
+
+
 def test_half_written_batches_and_steps_are_done_again(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"])
     table.apply(0, frame(spark, [(1, "a")], "key", "value"))
