@@ -20,13 +20,17 @@ _FORMAT = {
     "encoding": "UTF-8",
     "header": False,
     "mode": "PERMISSIVE",
+    "maxColumns": 1_000_000,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
 def read_link_files(spark: SparkSession, path: str) -> DataFrame:
-    """The nine string fields of every non-blank line; empty and missing fields are null."""
+    """The nine string fields of every non-blank line; empty and missing fields are null.
+
+    A line is blank if it holds nothing but spaces and ASCII control characters.
+    """
     return spark.read.schema(LINK_SCHEMA).options(**_FORMAT).csv(str(path))
 
 

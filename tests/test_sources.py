@@ -26,6 +26,12 @@ def test_link_files_are_split_but_never_cleaned(spark, tmp_path):
     }
 
 
+def test_a_line_of_endless_fields_does_not_fail_the_run(spark, tmp_path):
+    # A made-up, damaged line, with more fields than the CSV reader accepts by default.
+    (tmp_path / "links.txt").write_text("a;1;b;2" + ";x" * 30_000)
+    assert rows(read_link_files(spark, tmp_path)) == {("a", "1", "b", "2", *"xxxxx")}
+
+
 def test_keyed_table_applies_each_batch_once_and_keeps_the_past(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], snapshot_every=3)
     assert table.read() is None
