@@ -55,7 +55,7 @@ def link_changes(stored: DataFrame | None, links: DataFrame) -> DataFrame:
     components = label_components(keyed.select("src", "dst").union(known.select("node", "old_id")))
     touched = components.where(~F.col("node").contains(KEY_SEPARATOR)).withColumnRenamed("node", "old_id")
     named = added.join(components, "node").join(known, "node", "left")
-    named = named.withColumn("weight", F.coalesce("weight", F.lit(0)) + F.col("added"))
+    named = materialize(named.withColumn("weight", F.coalesce("weight", F.lit(0)) + F.col("added")), "named")
 
     def bystanders(identities: DataFrame) -> DataFrame:
         return lookup(members, identities, "old_id", "inner").join(known, "node", "left_anti")
@@ -64,8 +64,7 @@ def link_changes(stored: DataFrame | None, links: DataFrame) -> DataFrame:
     winners = materialize(rivals.groupBy("component").agg(identity_id_of(F.min(standing()))), "winners")
     is_renamed = ~F.col("identity_id").eqNullSafe(F.col("old_id"))
     renames = lookup(touched, winners, "component", "inner").where(is_renamed)
-    updates = lookup(named, winners, "component", "inner", keyed_like=components)
-    updates = updates.where(is_renamed | (F.col("added") != 0))
+    updates = lookup(named, winners, "component", "inner").where(is_renamed | (F.col("added") != 0))
     return updates.select(_stored_columns()).union(bystanders(renames).select(_stored_columns()))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from idweave.algorithms.components import label_components
 from idweave.algorithms.edges import both_ways, without_loops
-from idweave.functions.identifiers import ACCOUNT
+from idweave.functions.identifiers import ACCOUNT, NAME
 from idweave.operators.identities import label_identifiers, name_identities
 from idweave.operators.links import keyed_links, node_degrees, weigh_pairs
 from idweave.operators.policies import HUB_DEGREE
@@ -28,13 +28,15 @@ def split_identities(links: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFram
     """(id_type, id_value, identity_id, community_id, is_shared) for every identifier.
 
     An identity with several accounts or a shared identifier is split; any other stays whole.
-    Shared identifiers, those other than accounts with ``hub_degree`` partners or more, belong to
-    nobody and stand alone. Communities are named by the same rule as identities.
+    Shared identifiers belong to nobody and stand alone: those other than accounts with ``hub_degree``
+    partners or more, and names with more than one, since these mostly join namesakes. Communities
+    are named by the same rule as identities.
     """
     pairs = materialize(weigh_pairs(keyed_links(links)), "pairs")
     is_account = F.col("id_type") == ACCOUNT
+    shared_from = F.when(F.col("id_type") == NAME, 2).otherwise(hub_degree)
     labelled = label_identifiers(node_degrees(pairs), pairs).withColumns(
-        {"has_account": is_account, "is_shared": ~is_account & (F.col("degree") >= hub_degree)}
+        {"has_account": is_account, "is_shared": ~is_account & (F.col("degree") >= shared_from)}
     )
     groups = _cluster(_first_ties(pairs, _nodes_to_split(labelled)))
     community = F.coalesce(F.col("group").cast("string"), F.when(F.col("is_shared"), F.col("node")), "identity_id")

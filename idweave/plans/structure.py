@@ -82,8 +82,8 @@ def split_by_nearest_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_into_communities(spark: SparkSession, data_dir: str, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Over-merged identities broken into closely linked groups that are each likely one person.
 
-    Returns every identifier with its identity_id, its community_id, and is_shared for one that has
-    ``hub_degree`` partners or more and so belongs to nobody. See :mod:`idweave.operators.communities`
-    for the method.
+    Returns every identifier with its identity_id, its community_id, and is_shared if it belongs to nobody:
+    a hub with ``hub_degree`` partners or more, or a name with several. See
+    :mod:`idweave.operators.communities` for the method.
     """
     return split_identities(read_table(spark, data_dir, "id_links"), hub_degree)

@@ -105,6 +105,13 @@ def test_communities_cut_a_stray_link_and_a_terminal(spark, make_folder):
     assert [row[1] for row in found if row[4]] == ["kiosk"]
 
 
+def test_communities_keep_namesakes_apart(spark, make_folder):
+    claims = [link("email=lee1", "name=Kim Lee"), link("email=lee2", "name=Kim Lee"), link("email=lee2", "name=K. Lee")]
+    found = rows(split_into_communities(spark, make_folder(id_links=claims)))
+    expected = [["lee1"], ["Kim Lee"], ["lee2", "K. Lee"]]
+    assert grouped((row[1], row[3]) for row in found) == set(map(frozenset, expected))
+
+
 def test_placeholders_left_off_the_block_list_are_found_again(spark, larger, make_folder):
     tables = {name: [tuple(row.values()) for row in table_rows(larger, name)] for name in ("id_links", "id_activity")}
     folder = make_folder(**tables, blocked_ids=[("device", "0000000000000000", None), ("phone", None, None)])
