@@ -90,10 +90,15 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return _current_folder(frame.sparkSession).store(frame, name)
 
 
+def discard(table: DataFrame) -> None:
+    """Free a table if the current scope wrote it. Any other frame is left alone."""
+    _current_folder(table.sparkSession).discard(table)
+
+
 def supersede(earlier: DataFrame, frame: DataFrame, name: str) -> DataFrame:
-    """Materialize the next state of a loop, and free the earlier one if the current scope wrote it."""
+    """Materialize the next state of a loop, and :func:`discard` the earlier one."""
     table = materialize(frame, name)
-    _current_folder(frame.sparkSession).discard(earlier)
+    discard(earlier)
     return table
 
 
