@@ -23,6 +23,8 @@ from idweave.llm.frames import texts_by_id, valid_text
 _SHARED_WORDS_BYTES = 16 << 20
 _WORDS_AT_ONCE = 20_000
 _CLOSING_MARKS = ".,;:!?"
+# Beyond Latin-1, a letter may be normalised into one with a combining mark, which then joins the punctuation.
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PROBE = " The  cat's naïve,\tself-made ÉTUDE...\n\nNo. 1984: it's (quite) good!? Straße; 'tis 数字, antidisestablishment "
 
@@ -64,14 +66,14 @@ def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
 def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
     """Encode each distinct word once and look the others up, which is several times faster.
 
-    A word of letters counts without its case and its closing punctuation, which is encoded apart.
+    A word of Latin letters counts without its case and its closing punctuation, which is encoded apart.
     """
     split = pc.ascii_split_whitespace(texts)
     text_bounds, words = numbers(split.offsets), pc.dictionary_encode(split.flatten())
     del split
     trimmed = pc.ascii_rtrim(words.dictionary, _CLOSING_MARKS)
-    is_letters = pc.utf8_is_alpha(trimmed)
-    stems = pc.if_else(is_letters, pc.ascii_lower(trimmed), words.dictionary)
+    is_letters = pc.match_substring_regex(trimmed, _LATIN_WORD)
+    stems = pc.if_else(is_letters, pc.utf8_lower(trimmed), words.dictionary)
     marks = pc.if_else(is_letters, pc.replace_substring_regex(words.dictionary, f"^[^{_CLOSING_MARKS}]+", ""), "")
     parts = pc.dictionary_encode(pa.concat_arrays([stems, marks]))
     word_parts = np.ascontiguousarray(numbers(parts.indices).reshape(2, -1).T)
