@@ -1,10 +1,10 @@
 """Identity resolution on Spark: from linked identifiers to one identity per person."""
 
-from idweave.errors import ErasureIncomplete, NotConverged, RunStopped
+from idweave.errors import BatchConflict, ErasureIncomplete, NotConverged, RowTooLarge, RunStopped
 from idweave.operators.changes import MEMBER_KEY, merge_batch
 from idweave.operators.graph import Graph, convert_source, link_graph, numbered_graph
 from idweave.operators.identities import member_table, resolve_graph, resolve_links
-from idweave.operators.profiles import graph_profiles, link_profiles, member_profiles
+from idweave.operators.profiles import graph_profiles, link_profiles, member_profiles, paged_profiles
 from idweave.operators.views import register_views, run_sql
 from idweave.plans.runs import run_link_files, run_link_table, run_resumably
 from idweave.sources.keyed_table import KeyedTable
@@ -14,10 +14,12 @@ from idweave.sources.scratch import scratch_scope
 
 __all__ = [
     "MEMBER_KEY",
+    "BatchConflict",
     "ErasureIncomplete",
     "Graph",
     "KeyedTable",
     "NotConverged",
+    "RowTooLarge",
     "RunStopped",
     "convert_source",
     "graph_profiles",
@@ -27,6 +29,7 @@ __all__ = [
     "member_table",
     "merge_batch",
     "numbered_graph",
+    "paged_profiles",
     "read_link_files",
     "read_profiles",
     "register_views",

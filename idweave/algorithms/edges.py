@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.skew.joins import lookup_ends
-from idweave.skew.paging import page_counts, with_pages
+from idweave.skew.paging import require_rows_fit
+from idweave.sources.scratch import materialize
+
+_BYTES_PER_NEIGHBOUR = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -66,16 +69,13 @@ def scoped(frame: DataFrame, scope: str, *nodes: str) -> DataFrame:
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
-    """(node, neighbours, degree): the distinct other nodes in ascending order, and that list's length.
+    """(node, neighbours, degree) of numbered edges: the distinct other nodes in ascending order, and how many.
 
     Repeats are removed by a shuffle on the pair, so the task that builds a hub's row receives that
-    row's content and no more. A hub too large for any row gets several.
+    row's content and no more. A hub too large for any row raises :class:`~idweave.errors.RowTooLarge`.
     """
-    arcs = both_ways(oriented(edges.select("src", "dst")).distinct())
+    arcs = both_ways(materialize(oriented(edges.select("src", "dst")).distinct(), "pairs"))
+    require_rows_fit(arcs, "src", F.lit(_BYTES_PER_NEIGHBOUR), "keep this graph as an edge list, or split its hubs")
     other = F.nullif("dst", "src")
-    return (
-        with_pages(arcs, "src", "dst", page_counts(arcs, "src", "dst"))
-        .groupBy(F.col("src").alias("node"), "page")
-        .agg(F.sort_array(F.collect_list(other)).alias("neighbours"), F.count(other).alias("degree"))
-        .drop("page")
-    )
+    neighbours = F.sort_array(F.collect_list(other)).alias("neighbours")
+    return arcs.groupBy(F.col("src").alias("node")).agg(neighbours, F.count(other).alias("degree"))

@@ -11,3 +11,11 @@ class RunStopped(RuntimeError):
 
 class ErasureIncomplete(RuntimeError):
     """The cleaned link table still names an identifier that had to be erased."""
+
+
+class RowTooLarge(RuntimeError):
+    """A group that must be one row is larger than Spark can hold."""
+
+
+class BatchConflict(ValueError):
+    """A batch cannot be applied under its number: another has it, or the table is past it."""

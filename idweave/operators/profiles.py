@@ -1,7 +1,7 @@
 """Profiles: an identity's identifiers, listed by type in ``id_map``.
 
-A profile is one row. Only an identity too large for any row, which takes tens of millions of
-members, is spread over several; see :mod:`~idweave.skew.paging`.
+A profile is always one row. An identity too large for any row, which takes tens of millions of
+members, raises :class:`~idweave.errors.RowTooLarge` before anything is collected.
 """
 
 from __future__ import annotations
@@ -11,56 +11,62 @@ from pyspark.sql import functions as F
 
 from idweave.functions.dates import run_stamp
 from idweave.operators.graph import Graph
-from idweave.operators.identities import (
-    MEMBER_FIELDS,
-    identity_id_of,
-    label_links,
-    name_identities,
-    resolve_graph,
-    standing,
-)
-from idweave.skew.paging import page_counts, with_pages
+from idweave.operators.identities import MEMBER_FIELDS, identity_id_of, label_links, resolve_graph, standing
+from idweave.skew.paging import require_rows_fit, with_pages
+from idweave.sources.scratch import materialize
+
+# What Spark stores for a string in a list besides its text.
+_BYTES_PER_VALUE = 16
+_ADVICE = "use profile_pages or identity_members, which have no such limit"
+
+
+def _member_bytes() -> Column:
+    return F.octet_length("id_type") + F.octet_length("id_value") + _BYTES_PER_VALUE
 
 
 def _id_map() -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct("id_type", "id_values")))).alias("id_map")
 
 
+def _collected(members: DataFrame, *keys: str) -> DataFrame:
+    lists = members.groupBy(*keys, "id_type").agg(F.sort_array(F.collect_set("id_value")).alias("id_values"))
+    return lists.groupBy(*keys).agg(_id_map())
+
+
 def component_profiles(labelled: DataFrame) -> DataFrame:
-    """(identity_id, page, id_map) from distinct identifiers with their weights and components.
+    """(identity_id, id_map) from distinct identifiers with their weights and components.
 
     The representative is picked within the same two aggregations, so no join is needed.
     """
-    if page_counts(labelled, "component", "id_value") is not None:
-        return member_profiles(name_identities(labelled))
+    require_rows_fit(labelled, "component", _member_bytes(), _ADVICE, identity_id_of(F.min(standing())))
     return (
         labelled.groupBy("component", "id_type")
         .agg(F.sort_array(F.collect_list("id_value")).alias("id_values"), F.min(standing()).alias("best"))
         .groupBy("component")
-        .agg(identity_id_of(F.min("best")), F.lit(0).alias("page"), _id_map())
+        .agg(identity_id_of(F.min("best")), _id_map())
         .drop("component")
     )
 
 
-def member_profiles(members: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """(identity_id, page, id_map) from member rows, in which an identifier may be repeated.
+def member_profiles(members: DataFrame) -> DataFrame:
+    """(identity_id, id_map) from member rows, in which an identifier may be repeated."""
+    require_rows_fit(members, "identity_id", _member_bytes(), _ADVICE)
+    return _collected(members, "identity_id")
 
-    ``max_bytes`` lowers the size from which an identity is paged, for stores with small rows.
+
+def paged_profiles(members: DataFrame, max_bytes: int) -> DataFrame:
+    """(identity_id, page, id_map) from distinct member rows, for stores with small rows.
+
+    A page with several members has at most ``max_bytes``, counting each one's type, its value and 16 bytes.
     """
-    members = members.select(*MEMBER_FIELDS)
-    counts = page_counts(members, "identity_id", "id_value", max_bytes)
-    return (
-        with_pages(members, "identity_id", "id_value", counts)
-        .groupBy("identity_id", "page", "id_type")
-        .agg(F.sort_array(F.collect_set("id_value")).alias("id_values"))
-        .groupBy("identity_id", "page")
-        .agg(_id_map())
-    )
+    members = materialize(members.select(*MEMBER_FIELDS), "members")
+    paged = with_pages(members, "identity_id", ["id_type", "id_value"], _member_bytes(), max_bytes)
+    return _collected(paged, "identity_id", "page")
 
 
 def dated(profiles: DataFrame, run_date: str | None = None) -> DataFrame:
     """Profiles as published: identity_id, id_map and generate_date (yyyyMMdd; today unless given)."""
-    return profiles.select("identity_id", "id_map", F.lit(run_stamp(run_date)).alias("generate_date"))
+    return profiles.withColumn("generate_date", F.lit(run_stamp(run_date)))
 
 
 def link_profiles(links: DataFrame, threshold: float = 0, run_date: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from idweave.algorithms.components import label_components
 from idweave.errors import RunStopped
 from idweave.operators.graph import convert_source
 from idweave.operators.identities import MEMBER_FIELDS, member_table, resolve_links
-from idweave.operators.profiles import component_profiles, dated, link_profiles, member_profiles
+from idweave.operators.profiles import component_profiles, dated, link_profiles, paged_profiles
 from idweave.operators.records import ACCOUNT_RECORDS, record_edges, record_vertices
 from idweave.operators.views import run_sql
 from idweave.plans.default_dates import RUN_DATE
@@ -116,10 +116,11 @@ def identity_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_pages(spark: SparkSession, data_dir: str, max_bytes: int = 16_384) -> DataFrame:
     """All profiles in rows of bounded size, for key-value stores that cannot take a large identity whole.
 
-    Returns identity_id, page, id_map. An identity whose values take more than ``max_bytes`` is spread
-    over several pages, which together hold each of its identifiers once; any other is page 0.
+    Returns identity_id, page, id_map. An identity whose types and values take more than ``max_bytes``
+    is spread over pages that do not, and that together hold each of its identifiers once; any other
+    is page 0. Only a single identifier beyond the limit makes a larger page, of its own.
     """
-    return member_profiles(resolve_links(read_table(spark, data_dir, "id_links")), max_bytes)
+    return paged_profiles(resolve_links(read_table(spark, data_dir, "id_links")), max_bytes)
 
 
 def export_profiles_csv(

@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 TASK_ROWS_KEY = "spark.idweave.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
 MAX_ROW_BYTES_KEY = "spark.idweave.maxRowBytes"
-DEFAULT_MAX_ROW_BYTES = 1 << 30
+DEFAULT_MAX_ROW_BYTES = 2_000_000_000
 SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 
 
 def max_row_bytes(spark: SparkSession) -> int:
-    """The most bytes of values that are collected into one result row."""
+    """The most bytes of values that one result row may hold; by default about all that Spark can."""
     return int(spark.conf.get(MAX_ROW_BYTES_KEY, str(DEFAULT_MAX_ROW_BYTES)))
 
 

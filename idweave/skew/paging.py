@@ -1,49 +1,52 @@
-"""A bound on the results that list a whole group in one row.
+"""The size of results that list a whole group in one row.
 
-Spark cannot hold a row of more than 2 GB. So before values are collected, their bytes are summed
-per group. A group beyond :func:`~idweave.settings.max_row_bytes` is delivered as several rows,
-its *pages*, which different tasks build and which together hold each of its values once.
+Spark cannot hold a row of more than 2 GB. So before values are collected, their bytes are summed,
+and a group beyond :func:`~idweave.settings.max_row_bytes` fails the job. A group is cut into
+*pages* only on request, and then every row says which page it is.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idweave.settings import max_row_bytes
+from idweave.errors import RowTooLarge
+from idweave.settings import MAX_ROW_BYTES_KEY, max_row_bytes, slice_rows
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
-from idweave.sources.sizes import input_bytes
-
-log = logging.getLogger(__name__)
-
-# Pages are planned this many times smaller than the limit, which leaves room for uneven hashing.
-_PAGES_PER_LIMIT = 8
-_BYTES_PER_ELEMENT = 16
-# Distinct values do not compress this well, so smaller files cannot hold a group beyond the limit.
-_BEST_COMPRESSION = 64
-
-
-def page_counts(rows: DataFrame, key: str, value: str, max_bytes: int | None = None) -> DataFrame | None:
-    """(key, pages) for the groups whose values do not fit one row; ``None`` if all do."""
-    limit = max_bytes or max_row_bytes(rows.sparkSession)
-    if input_bytes(rows) * _BEST_COMPRESSION <= limit:
-        return None
-    size = F.sum(F.octet_length(value) if dict(rows.dtypes)[value] == "string" else F.lit(0))
-    sizes = rows.groupBy(key).agg((size + F.count("*") * _BYTES_PER_ELEMENT).alias("bytes"))
-    pages = F.ceil(F.col("bytes") / limit * _PAGES_PER_LIMIT).alias("pages")
-    counts = materialize(sizes.where(F.col("bytes") > limit).select(key, pages), "page-counts")
-    if not (oversized := counts.count()):
-        return None
-    log.info("%d groups hold more than %d bytes and are delivered in several rows each", oversized, limit)
-    return counts
-
-
-def with_pages(rows: DataFrame, key: str, value: str, counts: DataFrame | None) -> DataFrame:
-    """Add the ``page`` on which each value lies, given :func:`page_counts`; 0 in a group that fits one row."""
-    if counts is None:
-        return rows.withColumn("page", F.lit(0))
-    page = F.coalesce(F.pmod(F.xxhash64(value), "pages").cast("int"), F.lit(0))
-    return lookup(rows, counts, key).withColumn("page", page).drop("pages")
+
+
+def require_rows_fit(elements: DataFrame, key: str, size: Column, advice: str, name: Column | None = None) -> None:
+    """Raise :class:`RowTooLarge` if the ``size`` of the elements of any one key adds up to more than a row holds.
+
+    The error calls the group by the aggregate ``name``, or else by its key. If all elements together
+    fit one row, which one scan tells, then so does every group and nothing is shuffled.
+    """
+    limit = max_row_bytes(elements.sparkSession)
+    if (elements.agg(F.sum(size)).first()[0] or 0) <= limit:
+        return
+    oversized = elements.groupBy(key).agg(F.sum(size).alias("bytes")).where(F.col("bytes") > limit)
+    if largest := oversized.orderBy(F.desc("bytes")).first():
+        called = largest[key] if name is None else elements.where(F.col(key) == largest[key]).agg(name).first()[0]
+        raise RowTooLarge(f"{called} needs a row of {largest.bytes} bytes, and {MAX_ROW_BYTES_KEY} is {limit}; {advice}")
+
+
+def with_pages(elements: DataFrame, key: str, values: Sequence[str], size: Column, max_bytes: int) -> DataFrame:
+    """Add to distinct elements a ``page``, so that no page of several has a ``size`` beyond ``max_bytes``.
+
+    A group that fits is page 0. Any other is hashed into slices of bounded size, and each slice is cut
+    wherever the running size passes a multiple of half the limit. Larger elements come first and count
+    as exactly a half, which gives each a page of its own. Page numbers may have gaps.
+    """
+    half = max(max_bytes // 2, 1)
+    slices = F.ceil(F.count("*") / slice_rows(elements.sparkSession)).alias("slices")
+    sizes = elements.groupBy(key).agg(F.sum(size).alias("bytes"), slices)
+    oversized = materialize(sizes.where(F.col("bytes") > max_bytes).drop("bytes"), "oversized-groups")
+    sliced = lookup(elements, oversized, key, "inner").withColumn("slice", F.pmod(F.xxhash64(*values), "slices"))
+    counted = F.least(size, F.lit(half))
+    before = F.sum(counted).over(Window.partitionBy(key, "slice").orderBy(size.desc(), *values)) - counted
+    page = (F.floor(before / half) * F.col("slices") + F.col("slice")).cast("int")
+    whole = lookup(elements, oversized, key, "left_anti").withColumn("page", F.lit(0))
+    return whole.unionByName(sliced.withColumn("page", page).drop("slice", "slices"))

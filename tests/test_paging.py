@@ -1,40 +1,53 @@
-"""Groups that are too large for one row come in several, and nothing is lost."""
+"""A group is one row or an error; it comes in pages only on request."""
 
-from collections import Counter
+import pytest
 
-from idweave import link_profiles
+from idweave import RowTooLarge, run_link_table
 from idweave.algorithms.edges import adjacency
-from idweave.operators.serving import answer_lookups
+from idweave.plans.maintenance import merge_profile_changes
 from idweave.plans.resolution import profile_pages
 from idweave.plans.resolution_sql import PLAIN_MEMBERS
 from idweave.settings import MAX_ROW_BYTES_KEY, session_settings
+from idweave.sources.profile_files import read_snapshot
 from tests.brute_force import digest, star
 from tests.odd_rows import ODD_ROWS
 from tests.support import frame, link, link_frame, rows, run_duckdb
 
+KIOSK = [link("device=0", f"cookie={n:03d}") for n in range(200)]
+
 
 def test_pages_hold_every_member_once_in_bounded_rows(spark, make_folder):
-    data_dir = make_folder(id_links=ODD_ROWS["id_links"] + [link("device=kiosk", f"cookie={n}") for n in range(600)])
+    long_values = [link("device=0", f"type{n}={'v' * length}") for n in range(10) for length in (1400, 2000)]
+    data_dir = make_folder(id_links=[*ODD_ROWS["id_links"], *KIOSK, *long_values, link("device=0", "t" * 4000 + "=v")])
     pages = rows(profile_pages(spark, data_dir, max_bytes=3000))
     members = [(id_type, value, page[0]) for page in pages for id_type, values in page[2] for value in values]
     assert sorted(members) == sorted(rows(run_duckdb(PLAIN_MEMBERS, data_dir)))
-    assert all(sum(len(value.encode()) + 16 for _, values in page[2] for value in values) <= 3000 for page in pages)
+    for _, _, id_map in pages:
+        sizes = [len((id_type + value).encode()) + 16 for id_type, values in id_map for value in values]
+        assert len(sizes) == 1 or sum(sizes) <= 3000
     assert len({page[:2] for page in pages}) == len(pages) > len({page[0] for page in pages})
 
 
-def test_only_a_giant_identity_is_paged_and_lookups_still_see_it_whole(spark):
-    links = [link("device=0", f"cookie={n:03d}") for n in range(200)] + [link("a=1", "b=1")]
+def test_an_identity_beyond_any_row_is_named_and_nothing_is_published(spark, tmp_path):
+    small = [link("a=1", "b=1")]
+    published = rows(run_link_table(link_frame(spark, small), str(tmp_path), "20240701"))
     with session_settings(spark, {MAX_ROW_BYTES_KEY: "2000"}):
-        profiles = link_profiles(link_frame(spark, links))
-    pages = Counter(row[0] for row in rows(profiles))
-    assert len(pages) == 2 and pages[digest("a::1")] == 1 < pages[digest("cookie::000")]
-    answers = answer_lookups(frame(spark, [("cookie", "150")], "id_type", "id_value"), profiles)
-    assert rows(answers) == {("cookie", "150", digest("cookie::000"), 201, ("cookie", "device"))}
+        with pytest.raises(RowTooLarge, match=f"{digest('cookie::000')}.*profile_pages"):
+            run_link_table(link_frame(spark, KIOSK + small), str(tmp_path), "20240701")
+    assert rows(read_snapshot(spark, tmp_path / "profiles", "20240701")) == published
+
+
+def test_a_grown_identity_is_one_update_even_if_all_together_pass_the_limit(spark, make_folder):
+    others = [link(f"a={n}", f"b={n}") for n in range(100)]
+    folder = make_folder(id_links=[*KIOSK, *others, link("device=0", "cookie=new", "2024-06-15")])
+    with session_settings(spark, {MAX_ROW_BYTES_KEY: "6000"}):
+        (change,) = merge_profile_changes(spark, folder).collect()
+    assert (change.identity_id, change.change_kind, len(change.id_map["cookie"])) == (digest("cookie::000"), "update", 201)
 
 
-def test_a_giant_hub_lists_all_its_neighbours_in_several_rows(spark):
+def test_a_hub_has_one_row_with_its_whole_degree_or_fails(spark):
+    edges = frame(spark, star(7, 200) * 2, "src", "dst")
     with session_settings(spark, {MAX_ROW_BYTES_KEY: "2000"}):
-        lists = rows(adjacency(frame(spark, star(0, 200) * 2, "src", "dst")))
-    of_hub = [neighbours for node, neighbours, _ in lists if node == 0]
-    assert len(of_hub) > 1 and sorted(sum(of_hub, ())) == list(range(1, 201))
-    assert len(lists) == 200 + len(of_hub)
+        assert rows(adjacency(edges).where("node = 7")) == {(7, tuple(range(8, 208)), 200)}
+    with session_settings(spark, {MAX_ROW_BYTES_KEY: "1000"}), pytest.raises(RowTooLarge, match="^7 needs"):
+        adjacency(edges)
