@@ -32,11 +32,16 @@ def split_stars(edges: DataFrame, salts: int = STAR_SALTS) -> DataFrame:
 
 def contract(edges: DataFrame, salts: int = STAR_SALTS) -> DataFrame:
     """Distinct edges (src > dst) that connect the same nodes, no more of them, and with hubs spread out."""
-    pairs = distinct_pairs(edges)
+    return spread_stars(distinct_pairs(edges), salts).distinct()
+
+
+def spread_stars(edges: DataFrame, salts: int = STAR_SALTS) -> DataFrame:
+    """Like :func:`contract`, without its two shuffles that remove repeats. Each task contracts its edges where they lie."""
+    pairs = edges.select("src", "dst")
     stars = pairs.mapInArrow(partial(local_stars, task_rows(edges.sparkSession)), pairs.schema)
     # Which stars come out depends on the order in which a task receives its rows, so they are written once.
     split = _reparent(materialize(stars.toDF("child", "root"), "stars"), salts)
-    return split.select(F.col("child").alias("src"), F.col("parent").alias("dst")).distinct()
+    return split.select(F.col("child").alias("src"), F.col("parent").alias("dst"))
 
 
 def _reparent(stars: DataFrame, salts: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.algorithms.components import find_components, with_components
-from idweave.algorithms.contraction import contract
+from idweave.algorithms.contraction import spread_stars
 from idweave.functions.dates import run_stamp
 from idweave.functions.identifiers import key_parts
 from idweave.operators.graph import link_edges
@@ -57,13 +57,13 @@ def run_link_files(
         # The text is parsed once. Only refused rows need more than their two ends afterwards.
         is_refused = refusal_reason().isNotNull()
         links = materialize(raw.withColumns({name: F.when(is_refused, raw[name]) for name in DETAIL_FIELDS}), "links")
-        write_table(refused_links(links), child(output_folder, "quarantine"))
         prepared = time.monotonic()
         if contraction:
-            labelled = label_identifiers(weigh_nodes(keyed_links(links)), contract(link_edges(links, threshold)))
+            labelled = label_identifiers(weigh_nodes(keyed_links(links)), spread_stars(link_edges(links, threshold)))
         else:
             labelled = label_links(links, threshold=threshold)
         write_profiles(dated(component_profiles(labelled), run_date), child(output_folder, "profiles"), file_format)
+        write_table(refused_links(links), child(output_folder, "quarantine"))
     log.info(
         "contraction %s; preparation took %.2f s, resolution %.2f s",
         "on" if contraction else "off",
@@ -85,9 +85,9 @@ def run_link_table(
     and a rerun replaces its own date only.
     """
     spark, run_date = links.sparkSession, run_stamp(run_date)
-    write_table(refused_links(links), child(output_folder, "quarantine", f"generate_date={run_date}"))
     with scratch_scope(spark):
         write_snapshot(link_profiles(links, threshold, run_date), child(output_folder, "profiles"), run_date)
+    write_table(refused_links(links), child(output_folder, "quarantine", f"generate_date={run_date}"))
     return read_snapshot(spark, child(output_folder, "profiles"), run_date)
 
 

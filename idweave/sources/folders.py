@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -33,7 +37,29 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     return system.exists(marker)
 
 
-def write_table(frame: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
-    """Write a Parquet table, mark it as complete and return it as read from the folder."""
-    frame.write.mode(mode).option(MARKER_OPTION, True).parquet(str(folder))
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a hidden folder, and put that in the place of ``folder`` only when it is complete.
+
+    If the write fails, the earlier content stays where it is. Otherwise it is kept beside the
+    folder as ``.<name>.replaced-<time>-<id>``, which Spark's readers ignore, for its owner to expire.
+    """
+    system, target = hadoop_path(spark, folder)
+    parent, run = system.makeQualified(target).getParent().toString(), f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid4().hex}"
+    staging, replaced = (
+        hadoop_path(spark, child(parent, f".{target.getName()}.{state}-{run}"))[1] for state in ("staging", "replaced")
+    )
+    try:
+        write(staging.toString())
+    except Exception:
+        system.delete(staging, True)
+        raise
+    if system.exists(target) and not system.rename(target, replaced):
+        raise OSError(f"cannot set {folder} aside; the new content is in {staging}")
+    if not system.rename(staging, target):
+        raise OSError(f"cannot publish {staging} as {folder}; any earlier content is in {replaced}")
+
+
+def write_table(frame: DataFrame, folder: str) -> DataFrame:
+    """:func:`publish` a Parquet table that is marked as complete, and return it as read from the folder."""
+    publish(frame.sparkSession, folder, frame.write.option(MARKER_OPTION, True).parquet)
     return frame.sparkSession.read.schema(frame.schema).parquet(str(folder))

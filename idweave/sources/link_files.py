@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from idweave.sources.scratch import scratch_path
@@ -12,34 +13,34 @@ DETAIL_FIELDS = ("link_label", "extra_json", "link_date", "link_group", "source_
 LINK_FIELDS = END_FIELDS + DETAIL_FIELDS
 LINK_SCHEMA = StructType([StructField(name, StringType()) for name in LINK_FIELDS])
 
-# Short lines are padded with nulls and long ones cut, so a bad line reaches the quarantine
-# instead of failing the run. Nothing is trimmed or converted.
-_FORMAT = {
-    "sep": ";",
-    "quote": '"',
-    "encoding": "UTF-8",
-    "header": False,
-    "mode": "PERMISSIVE",
-    "maxColumns": 1_000_000,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# One field with the semicolon after it. Quotes count only if they enclose the whole field, and are left out.
+_FIELD = r'"?((?<=")[^"]*(?=";)|(?<!")[^;]*)"?;'
 
 
-def read_link_files(spark: SparkSession, path: str) -> DataFrame:
-    """The nine string fields of every non-blank line; empty and missing fields are null.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The nine string fields of every ``value`` that is not just ASCII white space.
 
-    A line is blank if it holds nothing but spaces and ASCII control characters.
+    Empty and missing fields are null and further ones are dropped, so a bad line reaches the quarantine
+    instead of failing the run. Nothing is trimmed or converted. Spark's CSV reader is not used, because
+    it skips lines of control characters and fails on a line with too many fields.
     """
-    return spark.read.schema(LINK_SCHEMA).options(**_FORMAT).csv(str(path))
+    line = F.col("value")
+    has_quotes = line.startswith('"') | line.contains(';"')
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD))
+    fields = F.when(has_quotes, unquoted).otherwise(F.split(line, ";", len(LINK_FIELDS) + 1)).alias("fields")
+    named = (F.nullif(F.get("fields", place), F.lit("")).alias(name) for place, name in enumerate(LINK_FIELDS))
+    return lines.where(line.rlike(r"\S")).select(fields).select(*named)
+
+
+def read_link_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the link files at a path, with the columns of ``LINK_SCHEMA``."""
+    return parse_lines(spark.read.text(str(path)))
 
 
 def watch_link_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_link_files`, as a stream of the files that appear in a folder."""
-    reader = spark.readStream.schema(LINK_SCHEMA).options(**_FORMAT)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(str(folder))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    return parse_lines(reader.text(str(folder)))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

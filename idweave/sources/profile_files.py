@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.dates import run_stamp
-from idweave.sources.folders import child, write_table
+from idweave.sources.folders import child, publish, write_table
 
 FORMATS = ("parquet", "json", "csv")
 ID_MAP_TYPE = "map<string,array<string>>"
@@ -31,13 +31,13 @@ def require_format(file_format: str) -> None:
 
 
 def write_profiles(profiles: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Write profiles to a folder, in place of those of an earlier run."""
+    """Write profiles to a folder, in place of those of an earlier run once they are complete."""
     require_format(file_format)
     if file_format == "csv":
         writer = profiles.withColumn("id_map", F.to_json("id_map")).write.options(**_CSV_FORMAT)
     else:
         writer = profiles.write
-    writer.mode("overwrite").format(file_format).save(str(folder))
+    publish(profiles.sparkSession, folder, writer.format(file_format).save)
 
 
 def read_profiles(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:

@@ -10,6 +10,7 @@ its :func:`scratch_scope` ends, or else when the process exits. Nothing else is
 from __future__ import annotations
 
 import atexit
+import logging
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idweave.sources.folders import MARKER_OPTION, child, hadoop_path
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Writes a frame as a named step and returns it as read back.
@@ -75,6 +78,8 @@ def _current_folder(spark: SparkSession) -> _OwnFolder:
         return scoped
     shared = shared_folder(spark)
     if shared not in _process_folders:
+        if hadoop_path(spark, shared)[0].getScheme() == "file" and not spark.sparkContext.master.startswith("local"):
+            log.warning("%s is on a local file system; every executor must have it mounted at that path", shared)
         _process_folders[shared] = _OwnFolder(spark, shared)
         atexit.register(_process_folders[shared].remove)
     return _process_folders[shared]
