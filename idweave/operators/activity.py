@@ -38,25 +38,28 @@ def stamp_events(events: DataFrame, members: DataFrame) -> DataFrame:
     return attribute(events.withColumn("node", usable_key()), members).drop("node").distinct()
 
 
-def stamp_events_as_of(events: DataFrame, periods: DataFrame) -> DataFrame:
-    """(activity_id, identity_id, is_linked, latest_id) per timed event, by the memberships valid on its UTC day.
+def stamp_events_as_of(events: DataFrame, turns: DataFrame) -> DataFrame:
+    """(activity_id, snapshot_day, identity_id, is_linked, latest_id) for every event, by the snapshot of its UTC day.
 
-    ``periods`` (node, valid_from, identity_id) has at most one row per identifier and snapshot. They
-    are gathered into one short list, which turns the as-of join into a plain lookup.
+    ``turns`` (node, day, identity_id) has at most one row per identifier and day. They are gathered
+    into one short list, which turns the as-of join into a plain lookup.
     """
-    stays = periods.groupBy("node").agg(F.collect_list(F.struct("valid_from", "identity_id")).alias("stays"))
-    dated = _timed_events(events).select("activity_id", "node", utc_day("occurred_at").alias("day"))
-    current = F.array_max(F.filter("stays", lambda stay: stay["valid_from"] <= F.col("day")))
+    stays = turns.groupBy("node").agg(F.collect_list(F.struct("day", "identity_id")).alias("stays"))
+    dated = events.select("activity_id", usable_key().alias("node"), utc_day("occurred_at").alias("snapshot_day"))
+    day, alone = F.col("snapshot_day"), key_digest("node")
+    current = F.array_max(F.filter("stays", lambda stay: stay["day"] <= day))
     stamped = lookup(dated, stays, "node").select(
         "activity_id",
-        F.coalesce(current["identity_id"], key_digest("node")).alias("identity_id"),
+        day,
+        F.when(day.isNotNull(), F.coalesce(current["identity_id"], alone)).alias("identity_id"),
         current.isNotNull().alias("is_linked"),
-        F.coalesce(F.array_max("stays")["identity_id"], key_digest("node")).alias("latest_id"),
+        F.coalesce(F.array_max("stays")["identity_id"], alone).alias("latest_id"),
     )
     return stamped.distinct()
 
 
-def _timed_events(events: DataFrame) -> DataFrame:
+def timed_events(events: DataFrame) -> DataFrame:
+    """The :func:`usable_events` that have a time."""
     return usable_events(events).where(F.col("occurred_at").isNotNull())
 
 
@@ -66,7 +69,7 @@ def _daily_presence(events: DataFrame, labelled: DataFrame, *columns: str) -> Da
     Counting before the join leaves even the busiest identifier only a few rows per day.
     """
     counts = (
-        _timed_events(events)
+        timed_events(events)
         .select("activity_id", "node", utc_day("occurred_at").alias("activity_day"), *columns)
         .distinct()
         .groupBy("node", "activity_day", *columns)
@@ -130,7 +133,7 @@ def sessions(events: DataFrame, members: DataFrame, gap: timedelta = SESSION_GAP
     """
     gap_micros = gap // timedelta(microseconds=1)
     bursts = (
-        attribute(_timed_events(events).select("activity_id", "node", "occurred_at", "amount_cents"), members)
+        attribute(timed_events(events).select("activity_id", "node", "occurred_at", "amount_cents"), members)
         .distinct()
         .groupBy("identity_id", time_slot("occurred_at", gap_micros).alias("slot"), "node")
         .agg(

@@ -12,26 +12,35 @@ from pyspark.sql import functions as F
 from idweave.algorithms.components import label_components
 from idweave.functions.identifiers import KEY_SEPARATOR, identifier_key, key_parts
 from idweave.operators.identities import identity_id_of, resolve_links, stamp_links, standing
-from idweave.operators.links import keyed_links, weigh_nodes
+from idweave.operators.links import WEIGHT_FIELDS, accepted_links, keyed_links, weigh_nodes
 from idweave.skew.joins import lookup
 from idweave.sources.keyed_table import DELETED, KeyedTable
 from idweave.sources.link_files import END_FIELDS
+from idweave.sources.progress import rows_fingerprint
 from idweave.sources.scratch import materialize, scratch_scope
 
 MEMBER_KEY = ["id_type", "id_value"]
-PROFILE_KEY = ["identity_id", "page"]
+PROFILE_KEY = ["identity_id"]
 STORED_FIELDS = [*MEMBER_KEY, "weight", "identity_id"]
 
 
+def links_fingerprint(links: DataFrame, *columns: str) -> str:
+    """A fingerprint of all that resolution reads of the links, and of further ``columns``."""
+    weights = [name for name in WEIGHT_FIELDS if name in links.columns]
+    return rows_fingerprint(accepted_links(links).select(*END_FIELDS, *weights, *columns))
+
+
 def merge_batch(table: KeyedTable, batch: int, links: DataFrame) -> None:
-    """Fold a numbered batch of links into a stored member table. A number seen before changes nothing.
+    """Fold a numbered batch of links into a stored member table. The same batch again changes nothing.
 
-    The table keeps no pairs, so a batch can join identities but never split one. Thresholds, and
-    links with a ``link_weight`` of their own, need a full resolution.
+    Other links under a used number, or a number below the latest that the table never had, raise
+    :class:`~idweave.errors.BatchConflict`. The table keeps no pairs, so a batch can join identities but
+    never split one. Thresholds, and links with a ``link_weight`` of their own, need a full resolution.
     """
-    if not table.has_batch(batch):
+    fingerprint = links_fingerprint(links)
+    if not table.has_batch(batch, fingerprint):
         with scratch_scope(table.spark):
-            table.apply(batch, link_changes(table.read(), links))
+            table.apply(batch, link_changes(table.read(), links), fingerprint)
 
 
 def link_changes(stored: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -98,7 +107,7 @@ def _stored_columns() -> list[Column]:
 
 
 def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """(identity_id, page, change_kind, id_map, is_deleted) for the profile rows that differ between two runs."""
+    """(identity_id, change_kind, id_map, is_deleted) for the profiles that differ between two runs."""
     before = old.select(*PROFILE_KEY, F.sort_array(F.map_entries("id_map")).alias("before"))
     kind = (
         F.when(F.col("before").isNull(), "insert")

@@ -1,66 +1,105 @@
-"""Identities over time: a series of snapshots, each of which sees the rows that arrived before its UTC day."""
+"""Identities over time: a series of snapshots, each of which sees the rows that arrived before its UTC day.
+
+History is kept as *turns*: the rows (node, day, identity_id, earlier_id) at which an identifier first
+appears or changes its identity. Each link is handled once, in the period in which it arrives, so the
+work follows the links and the changes and not the number of snapshots.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from idweave.algorithms.components import label_components
-from idweave.algorithms.edges import oriented, scoped
-from idweave.functions.dates import utc_midnight
-from idweave.functions.identifiers import key_parts
-from idweave.operators.identities import name_identities
+from idweave.algorithms.edges import oriented, union_all
+from idweave.algorithms.pieces import divide_anew
+from idweave.functions.dates import utc_day, utc_midnight
+from idweave.functions.identifiers import identifier_key, key_digest, key_parts
+from idweave.kernels.replay import replay_pieces
+from idweave.operators.changes import MEMBER_KEY, link_changes
 from idweave.operators.links import DEFAULT_WEIGHT, keyed_links
+from idweave.skew.buckets import per_bucket
+from idweave.sources.keyed_table import KeyedTable
+from idweave.sources.scratch import materialize, scratch_path, scratch_scope
+
+_PERIODS_PER_SNAPSHOT = 4
 
 
-def snapshot_members(links: DataFrame, days: Sequence[date]) -> DataFrame:
-    """(node, day, identity_id, earlier_id): each identifier's identity in each snapshot and in the one before.
+def identity_turns(links: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """The turns over the snapshots on ``days``, by default on every day.
 
-    The links are read once, and all snapshots are resolved side by side in one run.
+    Components that stay small have their whole history replayed within a task, after one shuffle.
+    The oversized ones are folded into a stored member table, period by period.
     """
-    weights = [
-        F.struct(
-            F.lit(day).alias("day"),
-            (F.count_if(F.col("arrived_at") < utc_midnight(day)) * DEFAULT_WEIGHT).alias("weight"),
+    periods = oriented(keyed_links(links)).withColumn("day", _first_snapshot(days)).where("day IS NOT NULL")
+    pairs = periods.groupBy("src", "dst", "day").agg((F.count("*") * DEFAULT_WEIGHT).alias("weight"))
+    with scratch_scope(links.sparkSession) as keep:
+        pieces = divide_anew(materialize(pairs, "dated-pairs"))
+        turns = per_bucket(pieces.small, replay_pieces, "node string, day date, leader string, earlier string").select(
+            "node", "day", key_digest("leader").alias("identity_id"), key_digest("earlier").alias("earlier_id")
         )
-        for day in sorted(set(days))
-    ]
-    pairs = oriented(keyed_links(links)).groupBy("src", "dst").agg(F.array(*weights).alias("snapshots"))
-    pairs = pairs.select("src", "dst", F.inline("snapshots")).where(F.col("weight") > 0)
-    labelled = label_components(scoped(pairs, "day", "src", "dst"), weight=F.col("weight"))
-    labelled = labelled.withColumns({"day": F.col("node.scope"), "node": F.col("node.key")})
-    members = name_identities(labelled.select("*", *key_parts("node")))
-    return members.select("node", "day", "identity_id", F.lag("identity_id").over(_in_time()).alias("earlier_id"))
+        return keep(turns if pieces.oversized is None else turns.unionByName(_folded_in(pieces.oversized)), "turns")
+
+
+def _first_snapshot(days: Sequence[date] | None) -> Column:
+    """The day of the first snapshot that sees a row; null if none does."""
+    if days is None:
+        return F.date_add(utc_day("arrived_at"), 1)
+    seeing = (F.when(F.col("arrived_at") < utc_midnight(day), F.lit(day)) for day in sorted(days))
+    return F.coalesce(*seeing, F.lit(None).cast("date"))
+
 
+def _folded_in(pairs: DataFrame) -> DataFrame:
+    """The turns of dated pairs. Each period reads its own pairs only, and writes only the members that it changes."""
+    spark, folder = pairs.sparkSession, scratch_path(pairs.sparkSession, "periods")
+    weights = (F.col("weight").alias(name) for name in ("left_weight", "right_weight"))
+    as_links = pairs.select(*key_parts("src", "left"), *key_parts("dst", "right"), *weights, "day")
+    as_links.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    periods = spark.read.schema(as_links.schema).parquet(folder)
+    members, changes = KeyedTable(spark, scratch_path(spark, "members"), MEMBER_KEY, _PERIODS_PER_SNAPSHOT), []
+    for batch, (day,) in enumerate(sorted(periods.select("day").distinct().collect())):
+        with scratch_scope(spark):
+            members.apply(batch, link_changes(members.read(), periods.where(F.col("day") == day)), f"{day:%Y%m%d}")
+        changes.append(members.changes(batch).withColumn("day", F.lit(day)))
+    changed = union_all(changes).select(identifier_key(*MEMBER_KEY).alias("node"), "day", "identity_id")
+    return changed.withColumn("earlier_id", F.lag("identity_id").over(_in_time())).where("NOT identity_id <=> earlier_id")
 
-def membership_periods(snapshots: DataFrame) -> DataFrame:
+
+def membership_periods(turns: DataFrame) -> DataFrame:
     """(node, valid_from, valid_to, identity_id): one row per unbroken stay of an identifier in an identity."""
-    turns = snapshots.where(~F.col("identity_id").eqNullSafe(F.col("earlier_id")))
     next_turn = F.lead("day").over(_in_time())
     return turns.select("node", F.col("day").alias("valid_from"), next_turn.alias("valid_to"), "identity_id")
 
 
-def churn(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot_day: its identities, and how many of them are created, merged, renamed or kept."""
-    origins = snapshots.groupBy("day", "identity_id", "earlier_id").agg(F.count("*").alias("members"))
-    is_moved = F.col("earlier_id") != F.col("identity_id")
-    identities = origins.groupBy("day", "identity_id").agg(
-        F.count("earlier_id").alias("parts"), F.sum(F.when(is_moved, F.col("members")).otherwise(0)).alias("moved")
+def churn(turns: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per snapshot_day: its identities, and how many of them are created, merged, renamed or kept.
+
+    An identity's parts are the earlier ids of its turns, and itself if its representative has no turn.
+    """
+    has_new_name = F.bool_or(key_digest("node") == F.col("identity_id"))
+    changed = turns.groupBy("day", "identity_id").agg(
+        (F.count_distinct("earlier_id") + (~has_new_name).cast("int")).alias("parts"), F.count("earlier_id").alias("moved")
     )
-    parts, moved = F.col("parts"), F.col("moved")
-    return identities.groupBy(F.col("day").alias("snapshot_day")).agg(
-        F.count("*").alias("identities"),
-        F.count_if(parts == 0).alias("created"),
-        F.count_if(parts > 1).alias("merged"),
-        F.count_if((parts == 1) & (moved > 0)).alias("renamed"),
-        F.count_if((parts == 1) & (moved == 0)).alias("kept"),
-        F.sum(moved).alias("moved_identifiers"),
+    calendar = turns.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(days))).alias("day"))
+    parts = F.col("parts")
+    daily = (
+        changed.unionByName(calendar, allowMissingColumns=True)
+        .groupBy(F.col("day").alias("snapshot_day"))
+        .agg(
+            F.sum(1 - parts).alias("growth"),
+            F.count_if(parts == 0).alias("created"),
+            F.count_if(parts > 1).alias("merged"),
+            F.count_if(parts == 1).alias("renamed"),
+            F.zeroifnull(F.sum("moved")).alias("moved_identifiers"),
+        )
     )
+    counted = daily.withColumn("identities", F.sum("growth").over(Window.orderBy("snapshot_day"))).where("identities > 0")
+    kept = F.expr("identities - created - merged - renamed AS kept")
+    return counted.select("snapshot_day", "identities", "created", "merged", "renamed", kept, "moved_identifiers")
 
 
 def _in_time() -> WindowSpec:
-    """An identifier's snapshots in order. It has at most one row in each, so the window is small."""
+    """An identifier's rows in order. It has at most one per snapshot, so the window is small."""
     return Window.partitionBy("node").orderBy("day")

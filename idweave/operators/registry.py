@@ -6,25 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.identifiers import key_parts
+from idweave.operators.changes import MEMBER_KEY, links_fingerprint
 from idweave.operators.links import keyed_links, weigh_nodes
 from idweave.sources.keyed_table import KeyedTable
-from idweave.sources.scratch import materialize, scratch_scope
+from idweave.sources.scratch import materialize
 
 
-def register_identifiers(registry: KeyedTable, batch: int, links: DataFrame) -> None:
-    """Append (id_type, id_value, node_id, first_seen) for the identifiers that the registry lacks."""
-    if registry.has_batch(batch):
-        return
+def register_identifiers(registry: KeyedTable, links: DataFrame) -> None:
+    """Append (id_type, id_value, node_id, first_seen) for the identifiers that the registry lacks, as its next batch.
+
+    Links that it has been given before write nothing.
+    """
+    registry.derive(links_fingerprint(links), registry.last_batch(), lambda known: _numbered_anew(known, links))
+
+
+def _numbered_anew(known: DataFrame | None, links: DataFrame) -> DataFrame:
     named = weigh_nodes(keyed_links(links), F.min("arrived_at").alias("first_seen"))
     unseen, taken = named.select(*key_parts("node"), "first_seen"), 0
-    with scratch_scope(registry.spark):
-        if (known := registry.read()) is not None:
-            # Narrowed to the batch first, the registry is not shuffled for a small one.
-            unseen = materialize(unseen, "named")
-            unseen = unseen.join(known.join(unseen, registry.keys, "left_semi"), registry.keys, "left_anti")
-            taken = known.agg(F.max("node_id")).first()[0] or 0
-        numbered = number_rows(unseen, "node_id", taken + 1)
-        registry.apply(batch, numbered.select("id_type", "id_value", "node_id", "first_seen"))
+    if known is not None:
+        # Narrowed to the batch first, the registry is not shuffled for a small one.
+        unseen = materialize(unseen, "named")
+        unseen = unseen.join(known.join(unseen, MEMBER_KEY, "left_semi"), MEMBER_KEY, "left_anti")
+        taken = known.agg(F.max("node_id")).first()[0] or 0
+    return number_rows(unseen, "node_id", taken + 1).select(*MEMBER_KEY, "node_id", "first_seen")
 
 
 def number_rows(rows: DataFrame, name: str, first: int = 1) -> DataFrame:

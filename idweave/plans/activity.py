@@ -1,23 +1,19 @@
 """The events of ``id_activity``, seen per person rather than per identifier.
 
 Identities come from ``id_links``; an identifier that no link names is an identity alone. Rows with
-the same activity_id are one event. Except in :func:`stamp_activity`, events without a usable
+the same activity_id are one event. Except in the two stamping jobs, events without a usable
 identifier or a time are left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from idweave.algorithms.components import find_components
 from idweave.operators import activity
 from idweave.operators.graph import link_edges
-from idweave.operators.history import membership_periods, snapshot_members
+from idweave.operators.history import identity_turns
 from idweave.operators.identities import resolve_links
-from idweave.plans.default_dates import MONTH_STARTS
 from idweave.sources.folders import child, write_table
 from idweave.sources.scratch import scratch_path
 from idweave.sources.tables import read_table
@@ -35,15 +31,15 @@ def stamp_activity(spark: SparkSession, data_dir: str, output: str | None = None
     return written.select("activity_id", "identity_id", "is_linked")
 
 
-def stamp_activity_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = MONTH_STARTS) -> DataFrame:
-    """Each event with the identity that was known at its time, so that a backtest does not use later links.
+def stamp_activity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with the identity that was known on its day, so that a backtest does not use later links.
 
-    An event takes its identity from the latest of the snapshots on ``days`` that is not after it; an
-    identifier that this snapshot lacks is an identity alone. Returns activity_id, identity_id,
-    is_linked, and the latest_id of the last snapshot.
+    The snapshot of a UTC day has the links that arrived before it; an identifier that it lacks is an
+    identity alone. Returns activity_id, snapshot_day, identity_id, is_linked, and the latest_id by all
+    links. Without a time there is no snapshot_day and no identity_id, and without a usable identifier no id.
     """
-    periods = membership_periods(snapshot_members(read_table(spark, data_dir, "id_links"), days))
-    return activity.stamp_events_as_of(read_table(spark, data_dir, "id_activity"), periods)
+    turns = identity_turns(read_table(spark, data_dir, "id_links"))
+    return activity.stamp_events_as_of(read_table(spark, data_dir, "id_activity"), turns)
 
 
 def daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:

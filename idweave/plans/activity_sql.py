@@ -1,6 +1,6 @@
 """DuckDB statements for the results of :mod:`idweave.plans.activity`."""
 
-from idweave.plans.common_sql import EVENTS, KEY, MONTHLY_SNAPSHOTS, USABLE_IDENTIFIER, query, resolution, utc_day
+from idweave.plans.common_sql import EVENTS, KEY, USABLE_IDENTIFIER, links, members, nodes, query, resolution, utc_day
 
 STAMPED_EVENTS = query(
     resolution(),
@@ -10,15 +10,22 @@ STAMPED_EVENTS = query(
     FROM id_activity LEFT JOIN members USING (id_type, id_value)""",
 )
 
+# Every day's graph is resolved by itself, with the day in front of each key. The last day stands for all links.
 EVENTS_STAMPED_AS_OF = query(
-    MONTHLY_SNAPSHOTS,
-    f"""timed AS (
-    SELECT DISTINCT activity_id, {KEY} AS node, {utc_day("occurred_at")} AS day
-    FROM id_activity WHERE {USABLE_IDENTIFIER} AND occurred_at IS NOT NULL)""",
-    "latest AS (SELECT node, arg_max(identity_id, day) AS last_id FROM snapshots GROUP BY node)",
-    """SELECT activity_id, coalesce(snapshots.identity_id, md5(node)) AS identity_id,
-           snapshots.identity_id IS NOT NULL AS is_linked, coalesce(last_id, md5(node)) AS latest_id
-    FROM timed ASOF LEFT JOIN snapshots USING (node, day) LEFT JOIN latest USING (node)""",
+    links(name="all_links"),
+    f"""dated AS (
+    SELECT DISTINCT activity_id, CASE WHEN {USABLE_IDENTIFIER} THEN {KEY} END AS own, {utc_day("occurred_at")} AS day
+    FROM id_activity)""",
+    f"""links AS (
+    SELECT * REPLACE (day || a AS a, day || b AS b)
+    FROM all_links JOIN (SELECT day FROM dated UNION SELECT DATE '9999-12-31') ON {utc_day("arrived_at")} < day)""",
+    nodes(),
+    members(),
+    """SELECT activity_id, day AS snapshot_day,
+           CASE WHEN day IS NOT NULL THEN coalesce(past.identity_id, md5(own)) END AS identity_id,
+           past.node IS NOT NULL AS is_linked, coalesce(latest.identity_id, md5(own)) AS latest_id
+    FROM dated LEFT JOIN members past ON past.node = day || own
+    LEFT JOIN members latest ON latest.node = '9999-12-31' || own""",
 )
 
 DAILY_REACH = query(

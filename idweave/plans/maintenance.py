@@ -1,9 +1,14 @@
-"""Keeping stored identities up to date: new links, withdrawn sources, erasure and history."""
+"""Keeping stored identities up to date: new links, withdrawn sources, erasure and history.
+
+A job that keeps a table in ``output`` may be run again and again. With the same input it writes
+nothing, and with any other it brings the table up to date by further batches.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +16,15 @@ from pyspark.sql import functions as F
 from idweave.functions.dates import utc_midnight
 from idweave.functions.identifiers import key_parts
 from idweave.operators import changes, erasure
-from idweave.operators.changes import MEMBER_KEY, PROFILE_KEY
-from idweave.operators.history import churn, membership_periods, snapshot_members
+from idweave.operators.changes import MEMBER_KEY, PROFILE_KEY, links_fingerprint
+from idweave.operators.history import churn, identity_turns, membership_periods
 from idweave.operators.identities import label_links
 from idweave.operators.profiles import component_profiles
 from idweave.operators.registry import register_identifiers
 from idweave.plans.default_dates import LAST_RUN, MONTH_STARTS
 from idweave.sources.folders import child
 from idweave.sources.keyed_table import KeyedTable
+from idweave.sources.progress import combined_fingerprint
 from idweave.sources.scratch import materialize, scratch_path
 from idweave.sources.tables import read_table
 
@@ -42,15 +48,18 @@ def merge_new_links(
     """Store the old run's members, merge the new links into them, and show what became of each.
 
     The rows of ``id_links`` that arrived before ``last_run`` make the keyed table ``members``. The
-    later ones are merged in without the old links, with the result of a full rebuild; a rerun writes
-    nothing. Returns the members with their previous_id and a change_kind of insert, update or keep.
+    later ones are merged in without the old links, with the result of a full rebuild. Returns the
+    members with their previous_id and a change_kind of insert, update or keep.
     """
     members = _table(spark, output, "members", MEMBER_KEY)
-    for batch, links in enumerate(_old_and_new(read_table(spark, data_dir, "id_links"), last_run)):
-        changes.merge_batch(members, batch, links)
+    old, new = _old_and_new(read_table(spark, data_dir, "id_links"), last_run)
+    old_print = links_fingerprint(old)
+    stored = members.derive(old_print, -1, partial(changes.link_changes, links=old))
+    new_print = combined_fingerprint(old_print, links_fingerprint(new))
+    members.restore(members.derive(new_print, stored, partial(changes.link_changes, links=new)))
     previous = F.col("previous_id")
     kind = F.when(previous.isNull(), "insert").when(previous != F.col("identity_id"), "update").otherwise("keep")
-    both = _ids(members.read(), "identity_id").join(_ids(members.read(as_of=0), "previous_id"), MEMBER_KEY, "left")
+    both = _ids(members.read(), "identity_id").join(_ids(members.read(stored), "previous_id"), MEMBER_KEY, "left")
     return both.withColumn("change_kind", kind)
 
 
@@ -65,10 +74,11 @@ def merge_profile_changes(
     """
     links = read_table(spark, data_dir, "id_links")
     profiles = _table(spark, output, "profiles", PROFILE_KEY)
-    profiles.apply(0, component_profiles(label_links(_old_and_new(links, last_run)[0])))
-    feed = changes.profile_changes(profiles.read(as_of=0), component_profiles(label_links(links)))
+    old, _ = _old_and_new(links, last_run)
+    stored = profiles.derive(links_fingerprint(old), -1, lambda _: component_profiles(label_links(old)))
+    feed = changes.profile_changes(profiles.read(stored), component_profiles(label_links(links)))
     feed = materialize(feed, "profile-changes")
-    profiles.apply(1, feed.drop("change_kind"))
+    profiles.restore(profiles.derive(links_fingerprint(links), stored, lambda _: feed.drop("change_kind")))
     return feed.select("identity_id", "change_kind", "id_map")
 
 
@@ -90,16 +100,34 @@ def retract_source(
 
     The keyed table ``members`` is made from all of ``id_links``. Then the identities that hold a row of
     the source are resolved again without it. Returns id_type, id_value, old_id and new_id, which is
-    null if no other row names the identifier.
+    null if no other row names the identifier. The table ``withdrawn_sources`` remembers the source, so
+    that it stays out when another is withdrawn later.
     """
     links, members = read_table(spark, data_dir, "id_links"), _table(spark, output, "members", MEMBER_KEY)
-    changes.merge_batch(members, 0, links)
-    old = members.read(as_of=0)
-    members.apply(1, changes.retraction_changes(old, links, source_name))
-    both = _ids(old, "old_id").join(_ids(members.changes(1), "new_id"), MEMBER_KEY)
+    sources = _withdraw(_table(spark, output, "withdrawn_sources", ["source_name"]), source_name)
+    done, links_print = sources.index(source_name), links_fingerprint(links, "source_name")
+
+    def without_first(count: int) -> DataFrame:
+        return links.where(~F.col("source_name").isin(sources[:count]).eqNullSafe(True))
+
+    resolve = partial(changes.link_changes, links=without_first(done))
+    batches = [members.derive(combined_fingerprint(links_print, sources[:done]), -1, resolve)]
+    for count in range(done, len(sources)):
+        retract = partial(changes.retraction_changes, links=without_first(count), source_name=sources[count])
+        batches.append(members.derive(combined_fingerprint(links_print, sources[: count + 1]), batches[-1], retract))
+    members.restore(batches[-1])
+    both = _ids(members.read(batches[0]), "old_id").join(_ids(members.read(batches[1]), "new_id"), MEMBER_KEY, "left")
     return both.where(~F.col("old_id").eqNullSafe(F.col("new_id")))
 
 
+def _withdraw(withdrawn: KeyedTable, source_name: str) -> list[str]:
+    """Note a source as withdrawn, and list all in order. There is at most one for each run so far."""
+    last = withdrawn.last_batch()
+    entry = withdrawn.spark.range(last + 1, last + 2, numPartitions=1).withColumn("source_name", F.lit(source_name))
+    withdrawn.derive(combined_fingerprint(source_name), last, lambda _: entry)
+    return [row.source_name for row in sorted(withdrawn.read().collect())]
+
+
 def erase_identities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a verified copy of ``id_links`` without the people who asked to be erased; returns what went.
 
@@ -120,7 +148,7 @@ def membership_history(spark: SparkSession, data_dir: str, days: Sequence[date]
     A snapshot on each of the ``days`` resolves the links that had arrived before it. Returns id_type,
     id_value, valid_from, valid_to (null while it lasts) and identity_id, one row per unbroken stay.
     """
-    periods = membership_periods(snapshot_members(read_table(spark, data_dir, "id_links"), days))
+    periods = membership_periods(identity_turns(read_table(spark, data_dir, "id_links"), days))
     return periods.select(*key_parts("node"), "valid_from", "valid_to", "identity_id")
 
 
@@ -131,7 +159,7 @@ def identity_churn(spark: SparkSession, data_dir: str, days: Sequence[date] = MO
     merged from several earlier identities, or one earlier identity that was renamed or kept its id; and
     the moved_identifiers whose identity_id changed.
     """
-    return churn(snapshot_members(read_table(spark, data_dir, "id_links"), days))
+    return churn(identity_turns(read_table(spark, data_dir, "id_links"), days), days)
 
 
 def register_node_ids(
@@ -143,6 +171,6 @@ def register_node_ids(
     adds nothing. Returns id_type, id_value, node_id, first_seen.
     """
     registry = _table(spark, output, "node_ids", MEMBER_KEY)
-    for batch, links in enumerate(_old_and_new(read_table(spark, data_dir, "id_links"), last_run)):
-        register_identifiers(registry, batch, links)
+    for links in _old_and_new(read_table(spark, data_dir, "id_links"), last_run):
+        register_identifiers(registry, links)
     return registry.read()

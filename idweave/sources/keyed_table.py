@@ -2,27 +2,39 @@
 
 A batch writes only the rows that it changes, into a folder of its own, so its cost follows the
 size of the change. Readers lay the changes over the last full snapshot, and a new snapshot is
-written when they have grown too many or too large. A batch counts once its folder is marked
-complete, and a number is applied only once: that makes a crashed or repeated batch harmless.
+written when they have grown too many or too large. A batch counts once its folder is complete.
+The folder is named by the batch's number and by a fingerprint of what it was made from, so a
+repeated batch is recognised and skipped, and any other is applied or refused but never dropped.
 Superseded folders are left for the table's owner to expire.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.errors import BatchConflict
 from idweave.sources.folders import child, is_written, list_names, write_table
+from idweave.sources.progress import row_text, rows_fingerprint
+from idweave.sources.scratch import scratch_scope
 from idweave.sources.sizes import fits_broadcast, input_bytes
 
 DELETED = "is_deleted"
 
 # Within one batch number the snapshot sorts after the changes that it contains.
-_FOLDER_NAME = re.compile(r"(\d{12})-(changes|snapshot)")
+_FOLDER_NAME = re.compile(r"(\d{12})-(changes|snapshot)-(\w+)")
+
+
+class _Folder(NamedTuple):
+    batch: int
+    kind: str
+    fingerprint: str
+    path: str
 
 
 class KeyedTable:
@@ -34,67 +46,110 @@ class KeyedTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether the table already reflects this batch number."""
-        layers = self._layers()
-        return bool(layers) and layers[-1][0] >= batch
+    def last_batch(self) -> int:
+        """The number of the latest batch; -1 before the first."""
+        return next((folder.batch for folder in self._folders()), -1)
+
+    def has_batch(self, batch: int, fingerprint: str) -> bool:
+        """Whether this very batch was applied. Raises :class:`BatchConflict` if it was not and no longer can be."""
+        if batch > self.last_batch():
+            return False
+        applied = next(self._folders(lambda folder: folder.batch == batch), None)
+        if applied is None:
+            raise BatchConflict(f"{self.folder} is past batch {batch} and never had it; give the work a new number")
+        if applied.fingerprint != fingerprint:
+            raise BatchConflict(f"{self.folder} has a batch {batch} with other content; give the work a new number")
+        return True
 
     def read(self, as_of: int | None = None) -> DataFrame | None:
         """The rows after batch ``as_of``, by default the latest; ``None`` before the first batch."""
         layers = self._layers(as_of)
         if not layers:
             return None
-        snapshot, *changes = (self.spark.read.parquet(path) for _, path in layers)
-        if not changes:
-            return snapshot
-        latest = self._latest(changes)
-        untouched = snapshot.join(latest.select(self.keys), self.keys, "left_anti")
-        return latest.where(~F.col(DELETED)).select(snapshot.columns).unionByName(untouched)
+        snapshot, *changes = map(self.spark.read.parquet, layers)
+        return self._overlaid(snapshot, self._latest(changes)) if changes else snapshot
 
     def changes(self, batch: int) -> DataFrame:
-        """What a batch after the first one changed, with ``is_deleted``: a feed for other systems."""
-        return self.spark.read.parquet(self._path(batch, "changes"))
+        """What a batch changed, with ``is_deleted``: a feed for other systems."""
+        *_, first = self._folders(lambda folder: folder.batch == batch)
+        return _flagged(self.spark.read.parquet(first.path))
 
-    def apply(self, batch: int, changes: DataFrame) -> None:
-        """Upsert ``changes``, one row per key, unless the table already has this batch.
+    def apply(self, batch: int, changes: DataFrame, fingerprint: str | None = None) -> None:
+        """Upsert ``changes``, one row per key, unless the table :meth:`has_batch`.
 
-        Rows with a true ``is_deleted`` column delete their key instead.
+        Rows with a true ``is_deleted`` column delete their key instead. The fingerprint defaults to that of the rows.
         """
-        layers = self._layers()
-        if layers and layers[-1][0] >= batch:
+        fingerprint = fingerprint or rows_fingerprint(changes)
+        if self.has_batch(batch, fingerprint):
             return
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if not layers:
-            write_table(changes.where(~F.col(DELETED)).drop(DELETED), self._path(batch, "snapshot"))
+        if self.last_batch() < 0:
+            write_table(self._overlaid(None, changes), self._path(batch, "snapshot", fingerprint))
             return
-        write_table(changes, self._path(batch, "changes"))
+        write_table(_flagged(changes), self._path(batch, "changes", fingerprint))
         if self._is_snapshot_due():
-            write_table(self.read(), self._path(batch, "snapshot"))
+            write_table(self.read(), self._path(batch, "snapshot", fingerprint))
+
+    def derive(self, fingerprint: str, base: int, to_changes: Callable[[DataFrame | None], DataFrame]) -> int:
+        """The batch after which the table is that of batch ``base`` (-1: empty) with ``to_changes`` of it applied.
+
+        ``fingerprint`` stands for all that this result depends on. Unless a batch has it, the next one is written.
+        """
+        for folder in self._folders(lambda folder: folder.fingerprint == fingerprint):
+            return folder.batch
+        last, rows = self.last_batch(), self.read(base)
+        with scratch_scope(self.spark):
+            changes = to_changes(rows)
+            self.apply(last + 1, changes if base == last else self._towards(self._overlaid(rows, changes)), fingerprint)
+        return last + 1
+
+    def restore(self, batch: int) -> None:
+        """Make the rows after ``batch`` the latest ones, by one more batch if they are not."""
+        if batch != (last := self.last_batch()):
+            fingerprint = next(self._folders(lambda folder: folder.batch == batch)).fingerprint
+            self.apply(last + 1, self._towards(self.read(batch)), fingerprint)
+
+    def _overlaid(self, rows: DataFrame | None, changes: DataFrame) -> DataFrame:
+        upserts = _flagged(changes).where(~F.col(DELETED)).drop(DELETED)
+        if rows is None:
+            return upserts
+        return upserts.select(rows.columns).unionByName(rows.join(changes.select(self.keys), self.keys, "left_anti"))
+
+    def _towards(self, wanted: DataFrame) -> DataFrame:
+        """The changes that turn the latest rows into ``wanted``."""
+        digest = F.sha2(row_text(wanted), 256)
+        held = self.read().select(*self.keys, digest.alias("held_digest"))
+        both = wanted.withColumn("wanted_digest", digest).join(held, self.keys, "full")
+        differing = both.where("wanted_digest IS DISTINCT FROM held_digest")
+        return differing.select(*wanted.columns, F.isnull("wanted_digest").alias(DELETED))
 
     def _is_snapshot_due(self) -> bool:
         """Whether the changes have become so many, or so large, that folding them in is cheaper than overlaying."""
-        snapshot, *changes = (path for _, path in self._layers())
+        snapshot, *changes = self._layers()
         if len(changes) >= self.snapshot_every:
             return True
         overlay = self.spark.read.parquet(*changes)
         return not fits_broadcast(overlay) and input_bytes(overlay) >= input_bytes(self.spark.read.parquet(snapshot))
 
-    def _path(self, batch: int, kind: str) -> str:
-        name = f"{batch:012d}-{kind}"
+    def _path(self, batch: int, kind: str, fingerprint: str) -> str:
+        name = f"{batch:012d}-{kind}-{fingerprint}"
         if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"batch number must be from 0 to 10^12 - 1, not {batch}")
+            raise ValueError(f"a batch needs a number from 0 to 10^12 - 1 and a one-word fingerprint, not {name}")
         return child(self.folder, name)
 
-    def _layers(self, as_of: int | None = None) -> list[tuple[int, str]]:
-        """(batch, path) of the last complete snapshot and of the complete changes after it."""
+    def _folders(self, is_wanted: Callable[[_Folder], bool] = bool) -> Iterator[_Folder]:
+        """The complete folders that are wanted, the latest first."""
+        for match in filter(None, map(_FOLDER_NAME.fullmatch, reversed(list_names(self.spark, self.folder)))):
+            folder = _Folder(int(match[1]), match[2], match[3], child(self.folder, match[0]))
+            if is_wanted(folder) and is_written(self.spark, folder.path):
+                yield folder
+
+    def _layers(self, as_of: int | None = None) -> list[str]:
+        """The paths of the last snapshot and of the changes after it."""
         layers = []
-        for name in reversed(list_names(self.spark, self.folder)):
-            match, path = _FOLDER_NAME.fullmatch(name), child(self.folder, name)
-            if match and (as_of is None or int(match[1]) <= as_of) and is_written(self.spark, path):
-                layers.append((int(match[1]), path))
-                if match[2] == "snapshot":
-                    return layers[::-1]
+        for folder in self._folders(lambda folder: as_of is None or folder.batch <= as_of):
+            layers.append(folder.path)
+            if folder.kind == "snapshot":
+                return layers[::-1]
         if layers:
             raise FileNotFoundError(f"{self.folder} has changes but no snapshot to apply them to")
         return []
@@ -111,3 +166,7 @@ class KeyedTable:
             .agg(F.max_by(F.struct(*fields), "layer").alias("row"))
             .select(*self.keys, "row.*")
         )
+
+
+def _flagged(changes: DataFrame) -> DataFrame:
+    return changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))

@@ -1,11 +1,12 @@
-"""Named steps of a long run, kept in a folder so that a later process can go on from them."""
+"""Named steps of a long run, kept in a folder for a later process to go on from, and fingerprints of inputs."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.errors import RunStopped
@@ -41,3 +42,18 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
     combined = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
     return combined or "empty"
+
+
+def rows_fingerprint(rows: DataFrame) -> str:
+    """A word that changes when a row is added, removed, repeated or changed, whatever their order."""
+    return combined_fingerprint(*rows.agg(F.count("*"), F.sum(F.xxhash64(row_text(rows)).cast("decimal(28)"))).first())
+
+
+def combined_fingerprint(*parts: object) -> str:
+    """One word for several fingerprints and settings."""
+    return sha256(repr(parts).encode()).hexdigest()[:20]
+
+
+def row_text(rows: DataFrame) -> Column:
+    """A whole row as JSON. Unlike the row itself, that can be hashed and compared whatever its columns are."""
+    return F.to_json(F.struct(*rows.columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"})

@@ -11,6 +11,9 @@ from idweave.settings import SHUFFLE_PARTITIONS_KEY, session_settings
 from idweave.sources.keyed_table import KeyedTable
 from idweave.sources.scratch import scratch_scope
 
+# The checkpoint sees to it that a number is replayed with the same rows, so they need no fingerprint of their own.
+_STREAMED = "streamed"
+
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,14 +41,14 @@ def upsert_into(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        if table.has_batch(number + 1):
+        if table.last_batch() > number:
             raise ValueError(f"{table.folder} is ahead of the checkpoint {checkpoint}; they do not belong together")
-        if table.has_batch(number):
+        if table.has_batch(number, _STREAMED):
             # The table has the batch, but stateful operators save their state only if it is read to the end.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(table.spark):
-            table.apply(number, to_changes(batch))
+            table.apply(number, to_changes(batch), _STREAMED)
 
     return rows.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint)).foreachBatch(apply)
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from idweave import MEMBER_KEY, KeyedTable, merge_batch, resolve_links
+from idweave import MEMBER_KEY, BatchConflict, KeyedTable, merge_batch, resolve_links
 from idweave.operators.changes import PROFILE_KEY, STORED_FIELDS
 from idweave.operators.registry import number_rows, register_identifiers
-from idweave.plans import maintenance
+from idweave.plans import maintenance, maintenance_sql
 from idweave.plans.common_sql import links, nodes, profiles, query, resolution
 from idweave.plans.streams_sql import STORED_MEMBERS
 from idweave.sources.tables import read_table
@@ -13,6 +13,9 @@ from tests.brute_force import digest
 from tests.support import assert_matches_sql, at, bag, frame, link, link_frame, rows
 
 SELECT_STORED = "SELECT id_type, id_value, weight, identity_id FROM members"
+FIRST = [link("n=a", "n=b", "2024-03-01"), link("n=b", "n=c", "2024-06-10"), link("n=x", "n=y", "2024-06-10")]
+GROWN = [*FIRST, link("n=d", "n=e", "2024-06-20"), link("n=a", "n=b", "2024-06-20")]
+CORRECTED = [*FIRST[:2], link("n=late", "n=a", "2024-02-01")]
 
 
 def files_in(folder):
@@ -27,6 +30,54 @@ def test_merging_equals_a_rebuild_and_a_rerun_writes_nothing(spark, data_dir, tm
     assert files_in(tmp_path) == written
 
 
+def test_every_further_run_with_other_links_equals_a_rebuild(spark, make_folder, tmp_path):
+    for claims in (FIRST, GROWN, CORRECTED, FIRST):
+        folder = make_folder(id_links=claims)
+        merged = maintenance.merge_new_links(spark, folder, str(tmp_path))
+        assert_matches_sql(merged, maintenance_sql.MERGED_MEMBERS, folder)
+
+
+def test_a_second_run_reaches_the_stored_profiles_and_the_registry(spark, make_folder, tmp_path):
+    numbered = set()
+    for claims in (FIRST, GROWN):
+        folder, earlier = make_folder(id_links=claims), numbered
+        maintenance.merge_profile_changes(spark, folder, str(tmp_path))
+        numbered = rows(maintenance.register_node_ids(spark, folder, str(tmp_path)).select("id_value", "node_id"))
+    stored = KeyedTable(spark, tmp_path / "profiles", PROFILE_KEY).read()
+    assert_matches_sql(stored, query(resolution(), profiles(), "FROM profiles"), folder)
+    assert earlier < numbered and sorted(number for _, number in numbered) == list(range(1, 8))
+    written = files_in(tmp_path)
+    maintenance.merge_profile_changes(spark, folder, str(tmp_path))
+    maintenance.register_node_ids(spark, folder, str(tmp_path))
+    assert files_in(tmp_path) == written
+
+
+def test_two_retractions_both_take_effect_and_neither_is_undone_by_a_rerun(spark, make_folder, tmp_path):
+    claims = [link("n=a", "n=b", source="s1"), link("n=b", "n=c", source="s2"), link("n=c", "n=d", source=None)]
+    folder, table = make_folder(id_links=claims), KeyedTable(spark, tmp_path / "members", MEMBER_KEY)
+    first = rows(maintenance.retract_source(spark, folder, str(tmp_path), "s1"))
+    assert rows(maintenance.retract_source(spark, folder, str(tmp_path), "s2")) == {
+        ("n", "b", digest("n::b"), None),
+        ("n", "c", digest("n::b"), digest("n::c")),
+        ("n", "d", digest("n::b"), digest("n::c")),
+    }
+    written = files_in(tmp_path)
+    assert rows(maintenance.retract_source(spark, folder, str(tmp_path), "s1")) == first
+    assert files_in(tmp_path) == written
+    assert rows(table.read()) == {("n", value, 10, digest("n::c")) for value in "cd"}
+
+
+def test_a_batch_is_applied_skipped_or_refused_but_never_dropped(spark, tmp_path):
+    table, (one, other) = KeyedTable(spark, tmp_path, MEMBER_KEY), (link_frame(spark, [row]) for row in FIRST[:2])
+    merge_batch(table, 5, one)
+    merge_batch(table, 5, one)
+    with pytest.raises(BatchConflict, match="never had"):
+        merge_batch(table, 3, other)
+    with pytest.raises(BatchConflict, match="other content"):
+        merge_batch(table, 5, other)
+    assert rows(table.read().select("id_value", "weight")) == {("a", 10), ("b", 10)}
+
+
 def test_a_repeated_link_renames_members_that_it_does_not_name_and_writes_no_others(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, MEMBER_KEY)
     merge_batch(table, 0, link_frame(spark, [link("n=a", "n=b"), link("n=b", "n=c"), link("n=x", "n=y")]))
@@ -59,7 +110,7 @@ def test_profile_changes_bring_the_table_to_the_new_run(spark, data_dir, tmp_pat
     maintenance.merge_profile_changes(spark, data_dir, str(tmp_path))
     table = KeyedTable(spark, tmp_path / "profiles", PROFILE_KEY)
     table.apply(2, table.changes(1))
-    rebuilt = query(resolution(), profiles(), "SELECT identity_id, 0 AS page, id_map FROM profiles")
+    rebuilt = query(resolution(), profiles(), "SELECT identity_id, id_map FROM profiles")
     for batch in (1, 2):
         assert_matches_sql(table.read(as_of=batch), rebuilt, data_dir)
 
@@ -91,7 +142,7 @@ def test_node_ids_are_consecutive_and_survive_the_extension(spark, data_dir, tmp
     assert is_new == sorted(is_new) and 0 < sum(is_new) < len(is_new)
 
     registry = KeyedTable(spark, tmp_path / "node_ids", MEMBER_KEY)
-    register_identifiers(registry, 2, read_table(spark, data_dir, "id_links"))
+    register_identifiers(registry, read_table(spark, data_dir, "id_links"))
     assert registry.changes(2).isEmpty()
 
 

@@ -1,4 +1,4 @@
-"""Link files, keyed tables and scratch space."""
+"""Link files, published folders, keyed tables and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,9 +6,13 @@ from urllib.parse import urlparse
 
 import pytest
 
-from idweave import KeyedTable, read_link_files, scratch_scope
+from idweave import BatchConflict, KeyedTable, read_link_files, read_profiles, scratch_scope, write_profiles
+from idweave.sources.link_files import watch_link_files
+from idweave.sources.profile_files import read_snapshot, write_snapshot
 from idweave.sources.progress import progress_store
 from idweave.sources.scratch import materialize, shared_folder, supersede
+from idweave.streaming.links import ingest
+from idweave.streaming.sinks import drain
 from tests.support import bag, frame, rows
 
 
@@ -27,11 +31,40 @@ def test_link_files_are_split_but_never_cleaned(spark, tmp_path):
 
 
 def test_a_line_of_endless_fields_does_not_fail_the_run(spark, tmp_path):
-    # A made-up, damaged line, with more fields than the CSV reader accepts by default.
-    (tmp_path / "links.txt").write_text("a;1;b;2" + ";x" * 30_000)
+    # A made-up, damaged line, with more fields than a CSV reader accepts.
+    (tmp_path / "links.txt").write_text("a;1;b;2" + ";x" * 1_100_000)
     assert rows(read_link_files(spark, tmp_path)) == {("a", "1", "b", "2", *"xxxxx")}
 
 
+def test_a_line_of_control_characters_gives_a_row_and_reaches_the_quarantine(spark, tmp_path):
+    inbox, links, quarantine, checkpoints = (tmp_path / name for name in ("inbox", "links", "quarantine", "checkpoints"))
+    inbox.mkdir()
+    # Made-up, damaged lines. Only the last is blank.
+    (inbox / "links.txt").write_text("\x01\n\x00;x\n \x1f \n\x0b\x0c")
+    drain(spark, *ingest(watch_link_files(spark, inbox), links, quarantine, checkpoints))
+    for found in (read_link_files(spark, inbox), spark.read.parquet(str(quarantine))):
+        assert rows(found.select("left_type")) == {("\x01",), ("\x00",), (" \x1f ",)}
+
+
+def test_a_failed_rerun_leaves_the_published_profiles_and_a_good_one_replaces_them(spark, tmp_path):
+    def profiles(identity_id):
+        return spark.sql(f"SELECT {identity_id} identity_id, map('a', array('1')) id_map, '20240701' generate_date")
+
+    table, export = tmp_path / "table", tmp_path / "export"
+    ways = [
+        (lambda result: write_snapshot(result, table, "20240701"), lambda: read_snapshot(spark, table, "20240701")),
+        (lambda result: write_profiles(result, export, "csv"), lambda: read_profiles(spark, export, "csv")),
+    ]
+    for write, read in ways:
+        write(profiles("'first'"))
+        with pytest.raises(Exception, match="a made-up failure"):
+            write(profiles("string(raise_error('a made-up failure'))"))
+        assert rows(read()) == rows(profiles("'first'"))
+        write(profiles("'second'"))
+        assert rows(read()) == rows(profiles("'second'"))
+    assert not list(tmp_path.rglob("*staging*"))
+
+
 def test_keyed_table_applies_each_batch_once_and_keeps_the_past(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], snapshot_every=3)
     assert table.read() is None
@@ -45,11 +78,13 @@ def test_keyed_table_applies_each_batch_once_and_keeps_the_past(spark, tmp_path)
     expected, states = {}, []
     for number, batch in enumerate(batches):
         table.apply(number, frame(spark, batch, "key", "value", "is_deleted"))
-        table.apply(number, frame(spark, [(7, "a replay with other rows")], "key", "value"))
+        table.apply(number, frame(spark, batch[::-1], "key", "value", "is_deleted"))
+        with pytest.raises(BatchConflict, match="other content"):
+            table.apply(number, frame(spark, [(7, "a replay with other rows")], "key", "value"))
         expected |= {key: None if is_deleted else value for key, value, is_deleted in batch}
         states.append({row for row in expected.items() if row[1] is not None})
     assert [rows(table.read(as_of=number)) for number in range(len(batches))] == states
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {
+    assert {Path(name).parent.name.rpartition("-")[0] for name in table.read().inputFiles()} == {
         "000000000003-snapshot",
         "000000000004-changes",
     }
@@ -61,19 +96,19 @@ def test_changes_that_outgrow_the_snapshot_are_folded_into_a_new_one(small_tasks
     for number, size in enumerate([5000, 10, 20_000]):
         table.apply(number, small_tasks.range(size, numPartitions=1))
         layers.append(len(table.read().inputFiles()))
-    assert layers[:2] == [1, 2] and folder_of(table.read()).name == "000000000002-snapshot"
+    assert layers[:2] == [1, 2] and folder_of(table.read()).name.startswith("000000000002-snapshot")
     assert rows(table.read()) == {(key,) for key in range(20_000)}
 
 
 def test_half_written_batches_and_steps_are_done_again(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"])
     table.apply(0, frame(spark, [(1, "a")], "key", "value"))
-    for name in ("000000000001-changes", "step"):
+    for name in ("000000000001-changes-second", "step"):
         (tmp_path / name).mkdir()
         # Made-up remains of a crashed write.
         (tmp_path / name / "part-0.parquet").write_text("cut off")
-    assert not table.has_batch(1) and rows(table.read()) == {(1, "a")}
-    table.apply(1, frame(spark, [(1, "b")], "key", "value"))
+    assert not table.has_batch(1, "second") and rows(table.read()) == {(1, "a")}
+    table.apply(1, frame(spark, [(1, "b")], "key", "value"), "second")
     assert rows(progress_store(tmp_path)(table.read(), "step")) == {(1, "b")}
 
 

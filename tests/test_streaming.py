@@ -20,8 +20,8 @@ from tests.support import at, bag, frame, link, link_frame, rows
 class CrashingTable(KeyedTable):
     """Fails after it has taken a batch, before the stream can note that in its checkpoint."""
 
-    def apply(self, batch, changes):
-        super().apply(batch, changes)
+    def apply(self, batch, changes, fingerprint=None):
+        super().apply(batch, changes, fingerprint)
         raise OSError("a made-up crash")
 
 
