@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.algorithms.edges import degrees, distinct_pairs, edges_among, union_all
+from idweave.algorithms.components import label_components
+from idweave.algorithms.edges import degrees, distinct_pairs, edges_among, edges_avoiding, union_all
 from idweave.algorithms.pieces import divide_remainder
 from idweave.kernels.traversal import peel_pieces
 from idweave.skew.buckets import per_bucket
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
 
@@ -19,7 +21,7 @@ def core_pairs(edges: DataFrame, min_degree: int) -> DataFrame:
 
     Weak nodes are peeled off with joins, the first of which removes most of an identity graph.
     Peeling can go on node by node for a long time, so what has become small is finished in tasks,
-    and the number of joins between two such divisions doubles.
+    and what is still oversized loses whole chains at once. The joins between two such steps double.
     """
     with scratch_scope(edges.sparkSession) as keep:
         pairs = materialize(distinct_pairs(edges), "pairs")
@@ -33,10 +35,22 @@ def core_pairs(edges: DataFrame, min_degree: int) -> DataFrame:
             cores.append(per_bucket(pieces.small, partial(peel_pieces, min_degree), pairs.schema))
             if pieces.oversized is None:
                 break
-            pairs, stride = pieces.oversized.select("src", "dst"), 2 * stride
+            pairs, stride = _after_avalanches(pieces.oversized.select("src", "dst"), min_degree), 2 * stride
         return keep(union_all(cores), "core")
 
 
+def _after_avalanches(pairs: DataFrame, min_degree: int) -> DataFrame:
+    """The pairs without every run of nodes that have no neighbour to spare, if one of the run is weak.
+
+    Each of them falls when the one before it does, so the run is found as a component and not hop by hop.
+    """
+    tight = materialize(degrees(pairs).where(F.col("degree") <= min_degree), "tight")
+    runs = label_components(edges_among(pairs, tight), tight)
+    falling = runs.where(F.col("degree") < min_degree).select("component").distinct()
+    fallen = materialize(lookup(runs, falling, "component", "left_semi"), "fallen")
+    return materialize(edges_avoiding(pairs, fallen), "pairs")
+
+
 def _peel_by_joins(pairs: DataFrame, min_degree: int, steps: int) -> tuple[DataFrame, bool]:
     """The pairs after at most ``steps`` peelings, and whether nothing was left to peel."""
     count = pairs.count()

@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.algorithms.components import label_components
-from idweave.algorithms.edges import both_ways, degrees, distinct_pairs, edges_avoiding, ends, oriented, union_all
-from idweave.algorithms.flooding import hops_from_roots
-from idweave.algorithms.pieces import divide, divide_remainder, main_hubs, place, placed_degrees
+from idweave.algorithms.edges import (
+    both_ways,
+    degrees,
+    distinct_pairs,
+    edges_avoiding,
+    ends,
+    oriented,
+    scoped,
+    union_all,
+    without_loops,
+)
+from idweave.algorithms.flooding import NO_LIMIT, nearest_labels
+from idweave.algorithms.folding import Contest, flood_folded
+from idweave.algorithms.pieces import all_hubs, divide, place
 from idweave.kernels.traversal import measure_pieces
 from idweave.skew.buckets import per_bucket
-from idweave.skew.joins import lookup, lookup_ends
+from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
-# After this many hubs per component, a two-sided search measures whatever is still oversized.
-MAX_HUB_CUTS = 8
-
 _PAIR = ["src", "dst"]
 
 
@@ -37,32 +45,67 @@ def hops_between(edges: DataFrame, asked: DataFrame) -> DataFrame:
 def _path_lengths(pairs: DataFrame, asked: DataFrame, components: DataFrame) -> list[DataFrame]:
     """Frames (src, dst, hops) of paths between the asked nodes, among which is a shortest one for each pair.
 
-    Searching from every pair would cross a hub's whole neighbourhood once per pair. So in an
-    oversized component one search from its hub measures all paths through it, the hub is taken
-    out, and the rest is divided again.
+    Searching from every pair would cross a hub's whole neighbourhood once per pair. So all hubs of
+    the oversized components are cut out at once. The paths through them are measured by one search
+    per hub, which all pairs share, and only the paths that avoid them are searched pair by pair.
     """
-    node_type = dict(pairs.dtypes)["src"]
-    pieces, lengths = divide(place(_search_rows(pairs, asked), components)), []
-    for cuts in range(MAX_HUB_CUTS + 1):
-        lengths.append(per_bucket(pieces.small, measure_pieces, f"src {node_type}, dst {node_type}, hops int"))
-        if pieces.oversized is None:
-            break
-        pairs = pieces.oversized.where(F.col("dst").isNotNull()).drop("target")
-        nodes = placed_degrees(pairs)
-        asked = materialize(_still_connected(pieces.oversized, nodes), "asked")
-        if asked.isEmpty():
-            break
-        hubs = materialize(main_hubs(nodes).join(asked.select("component").distinct(), "component"), "hubs")
-        if cuts == MAX_HUB_CUTS or hubs.isEmpty():
-            lengths.append(_search_from_both_ends(pairs.select(_PAIR), asked.select(_PAIR)))
-            break
-        from_hub = hops_from_roots(pairs, hubs, nodes).select("node", "hops")
-        via_hub = lookup_ends(asked, from_hub).select(*_PAIR, (F.col("src_hops") + F.col("dst_hops")).alias("hops"))
-        via_hub = materialize(via_hub, "via-hub")
-        lengths.append(via_hub.dropna())
-        improvable = via_hub.where(~F.col("hops").eqNullSafe(2))
-        pieces = divide_remainder(_search_rows(edges_avoiding(pairs, hubs), improvable))
-    return lengths
+    pieces = divide(place(_search_rows(pairs, asked), components))
+    lengths = [_measure_in_tasks(pieces.small)]
+    if pieces.oversized is None:
+        return lengths
+    pairs, asked = _pairs_and_asked(pieces.oversized, components)
+    if asked.isEmpty():
+        return lengths
+    hubs = materialize(all_hubs(degrees(pairs)).select("node"), "hubs")
+    if hubs.isEmpty():
+        return lengths + _search_from_both_ends(pairs, asked.withColumn("hops", F.lit(None).cast("int")))
+    rest = materialize(edges_avoiding(pairs, hubs), "hubless-pairs")
+    parts = label_components(rest)
+    via_hubs = _lengths_via_hubs(pairs, hubs, place(rest, parts), parts, asked)
+    pieces = divide(place(_search_rows(rest, asked), parts))
+    lengths += [via_hubs, _measure_in_tasks(pieces.small)]
+    if pieces.oversized is None:
+        return lengths
+    pairs, asked = _pairs_and_asked(pieces.oversized, parts)
+    return lengths + _search_from_both_ends(pairs, materialize(asked.join(via_hubs, _PAIR, "left"), "asked"))
+
+
+def _measure_in_tasks(small: DataFrame) -> DataFrame:
+    node_type = dict(small.dtypes)["src"]
+    return per_bucket(small, measure_pieces, f"src {node_type}, dst {node_type}, hops int")
+
+
+def _lengths_via_hubs(pairs: DataFrame, hubs: DataFrame, rest: DataFrame, parts: DataFrame, asked: DataFrame) -> DataFrame:
+    """(src, dst, hops) of the shortest path with a hub on it: to its first hub, on to its last one, and from there."""
+    spokes = materialize(lookup(both_ways(pairs).toDF("hub", "node"), hubs.toDF("hub"), "hub", "left_semi"), "spokes")
+    itself = hubs.selectExpr("node AS hub", "node", "0 AS hops")
+    reach = materialize(_hub_surroundings(spokes, rest, parts).union(itself), "hub-surroundings")
+    touching = lookup(spokes.toDF("dst", "node"), reach, "node", "inner").withColumnRenamed("hub", "src")
+    hub_edges = oriented(without_loops(touching)).groupBy(_PAIR).agg((F.min("hops") + 1).alias("length"))
+
+    to_first = materialize(lookup(asked, reach.toDF("first", "src", "lead"), "src", "inner"), "first-hubs")
+    routes = lookup(to_first, reach.toDF("last", "dst", "trail"), "dst", "inner")
+    between = _hub_distances(materialize(hub_edges, "hub-edges"), to_first)
+    hops = F.min(F.col("lead") + F.col("between") + F.col("trail")).alias("hops")
+    return materialize(lookup(routes, between, ["first", "last"], "inner").groupBy(_PAIR).agg(hops), "via-hubs")
+
+
+def _hub_surroundings(spokes: DataFrame, rest: DataFrame, parts: DataFrame) -> DataFrame:
+    """(hub, node, hops) by paths with no other hub on the way. Each hub searches its own copy of the parts it touches."""
+    touched = materialize(place(spokes, parts, "node").select("component", "hub").distinct(), "touched-parts")
+    copies = scoped(lookup(rest, touched, "component", "inner"), "hub", *_PAIR)
+    found = nearest_labels(copies, scoped(spokes, "hub", "node").withColumn("label", F.lit(0)))
+    return found.selectExpr("node.scope AS hub", "node.key AS node", "hops + 1 AS hops")
+
+
+def _hub_distances(hub_edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """(first, last, between): the distances from each ``first`` hub, found in its own copy of the graph of hubs."""
+    firsts, groups = starts.select("first").distinct(), label_components(hub_edges)
+    sources = materialize(place(firsts, groups, "first"), "source-hubs")
+    copies = scoped(lookup(place(hub_edges, groups), sources, "component", "inner"), "first", *_PAIR)
+    seeds = scoped(firsts.withColumn("node", F.col("first")), "first", "node").selectExpr("node", "0 label", "0 hops")
+    found = flood_folded(copies.select(*_PAIR, "length"), seeds, Contest(NO_LIMIT, keep_first=True))
+    return found.selectExpr("node.scope AS first", "node.key AS last", "hops AS between")
 
 
 def _search_rows(pairs: DataFrame, asked: DataFrame) -> DataFrame:
@@ -70,15 +113,17 @@ def _search_rows(pairs: DataFrame, asked: DataFrame) -> DataFrame:
     return pairs.select(_PAIR).unionByName(asked.select(_PAIR).toDF("src", "target"), allowMissingColumns=True)
 
 
-def _still_connected(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(src, dst, component): the asked pairs among placed rows whose other end is in the same component."""
-    asked = rows.where(F.col("target").isNotNull()).select("src", F.col("target").alias("dst"), "component")
-    return place(asked, nodes, "dst", "other").where(F.col("component") == F.col("other")).drop("other")
+def _pairs_and_asked(rows: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges among placed rows, and the asked pairs whose other end is in the same component."""
+    asked = rows.where("target IS NOT NULL").selectExpr("src", "target AS dst", "component")
+    connected = place(asked, components, "dst", "other").where("component = other").select(_PAIR)
+    return rows.where("dst IS NOT NULL").select(_PAIR), materialize(connected, "asked")
 
 
-def _search_from_both_ends(pairs: DataFrame, asked: DataFrame) -> DataFrame:
-    """(src, dst, hops) by a breadth-first search from both ends of all asked pairs, which must be connected.
+def _search_from_both_ends(pairs: DataFrame, asked: DataFrame) -> list[DataFrame]:
+    """Frames (src, dst, hops) from a breadth-first search from both ends of connected pairs, in a graph without hubs.
 
+    A pair that brings the ``hops`` of a known path is given up when it can no longer find a shorter one.
     The state has the rows (src, dst, side, node, age), where age 0 marks a side's frontier and 1
     the layer before it. Older layers have no neighbours in the frontier and are dropped.
     """
@@ -88,12 +133,13 @@ def _search_from_both_ends(pairs: DataFrame, asked: DataFrame) -> DataFrame:
     layers, found, hops = materialize(start, "layers"), [], 0
     while not layers.isEmpty():
         layers, hops = supersede(layers, _grow_cheaper_side(layers, arcs, degree), "layers"), hops + 1
-        on_both_frontiers = layers.where("age = 0").groupBy(*_PAIR, "node").count().where("count = 2")
-        met = materialize(on_both_frontiers.select(_PAIR).distinct(), "met")
-        if not met.isEmpty():
-            found.append(met.withColumn("hops", F.lit(hops)))
-            layers = supersede(layers, lookup(layers, met, _PAIR, "left_anti"), "layers")
-    return union_all(found)
+        met = layers.where("age = 0").groupBy(*_PAIR, "node").count().where("count = 2").select(_PAIR).distinct()
+        ended = met.withColumn("hops", F.lit(hops)).unionByName(asked.where(F.col("hops") == hops + 1))
+        ended = materialize(ended, "ended")
+        if not ended.isEmpty():
+            found.append(ended)
+            layers = supersede(layers, lookup(layers, ended.select(_PAIR), _PAIR, "left_anti"), "layers")
+    return found
 
 
 def _grow_cheaper_side(layers: DataFrame, arcs: DataFrame, degree: DataFrame) -> DataFrame:

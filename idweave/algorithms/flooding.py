@@ -1,11 +1,11 @@
-"""Spreading labels along edges, one hop per step.
+"""Spreading labels along edges.
 
 Two rules decide what a node keeps: the *nearest* label, ties going to the least, which is a
 breadth-first search from many sources; or the *least* label that reaches it within a hop limit.
 
-Small components are flooded within tasks. An oversized one is flooded with joins until the wave
-has passed its hubs. The edges behind the wave are then dropped, which breaks the rest into small
-pieces, so the long chains that hang on a giant component do not cost one Spark job per link.
+Small components are flooded within tasks. An oversized one is usually held together by hubs: once
+a few hops by joins have passed them, the rest falls into small pieces. What is oversized even then
+goes to :mod:`idweave.algorithms.folding`, so that no chain costs one Spark job per link.
 """
 
 from __future__ import annotations
@@ -16,18 +16,19 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from idweave.algorithms.edges import both_ways, edges_avoiding, union_all
+from idweave.algorithms.edges import both_ways, edges_avoiding, oriented, union_all
+from idweave.algorithms.folding import Contest, flood_folded
 from idweave.algorithms.pieces import Pieces, divide, divide_anew, divide_remainder, main_hubs, place, placed_degrees
 from idweave.kernels.traversal import flood_pieces
 from idweave.settings import slice_rows
 from idweave.skew.buckets import per_bucket
-from idweave.skew.joins import lookup, lookup_ends
-from idweave.sources.scratch import materialize, scratch_scope, supersede
+from idweave.skew.joins import lookup
+from idweave.sources.scratch import materialize, scratch_scope
 
 NO_LIMIT = sys.maxsize
 
-# The most hops taken with joins before oversized components are divided again. It doubles each time.
-_FIRST_STRIDE = 16
+# The most hops taken with joins before oversized components are divided again.
+_HOPS_BY_JOINS = 6
 # The wave has passed the hubs when a hop moves this many times fewer labels than the busiest one did.
 _EBB = 4
 
@@ -40,18 +41,15 @@ def nearest_labels(
     ``components`` (node, component) saves finding them again if the caller has them; it must list all seeds.
     """
     with scratch_scope(pairs.sparkSession) as keep:
-        pieces = _first_division(pairs, seeds, components)
-        found, hop, stride = [_flood_in_tasks(pieces.small, 0, max_hops, keep_first=True)], 0, _FIRST_STRIDE
-        while pieces.oversized is not None:
-            edges, seeds = _edges_and_seeds(pieces.oversized.drop("component"), hop)
-            *passed, frontier = _layers_by_joins(edges, seeds, range(hop, min(hop + stride, max_hops)))
+        contest, pieces = Contest(max_hops, keep_first=True), _first_division(pairs, seeds, components)
+        found = [_flood_in_tasks(pieces.small, 0, contest)]
+        if pieces.oversized is not None:
+            edges, seeds = _edges_and_seeds(pieces.oversized.drop("component"), 0)
+            *passed, frontier = _layers_by_joins(edges, seeds, min(_HOPS_BY_JOINS, max_hops))
             found.extend(passed)
-            hop, stride = hop + len(passed), 2 * stride
-            if hop == max_hops or frontier.isEmpty():
-                found.append(frontier)
-                break
-            pieces = divide_remainder(_flood_rows(edges_avoiding(edges, union_all(passed)), frontier))
-            found.append(_flood_in_tasks(pieces.small, hop, max_hops, keep_first=True))
+            if not frontier.isEmpty():
+                ahead = edges_avoiding(edges, union_all(passed)) if passed else edges
+                found.extend(_flood_remainder(_flood_rows(ahead, frontier), len(passed), contest))
         return keep(union_all(found), "labels")
 
 
@@ -68,13 +66,13 @@ def least_labels(pairs: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame
     So all paths through an oversized component's main hub are settled first, and the hub is cut out.
     """
     with scratch_scope(pairs.sparkSession) as keep:
-        pieces = _first_division(pairs, seeds, None)
-        labels = _flood_in_tasks(pieces.small, 0, max_hops, keep_first=False)
+        contest, pieces = Contest(max_hops, keep_first=False), _first_division(pairs, seeds, None)
+        labels = _flood_in_tasks(pieces.small, 0, contest)
         if pieces.oversized is not None:
             edges, seeds = _edges_and_seeds(pieces.oversized, 0)
             nodes = placed_degrees(edges)
             hubs = materialize(main_hubs(nodes), "hubs")
-            candidates = _least_in_strides(_flood_rows(edges_avoiding(edges, hubs), seeds), max_hops)
+            candidates = _flood_remainder(_flood_rows(edges_avoiding(edges, hubs), seeds), 0, contest)
             if not hubs.isEmpty():
                 candidates.append(_least_via_hubs(hops_from_roots(edges, hubs, nodes, max_hops), seeds, max_hops))
             labels = labels.unionByName(_best(candidates, "label", "hops"))
@@ -106,21 +104,31 @@ def _first_division(pairs: DataFrame, seeds: DataFrame, components: DataFrame |
     return divide_anew(materialize(rows, "flood-rows")) if components is None else divide(place(rows, components))
 
 
-def _flood_in_tasks(small: DataFrame, hop: int, max_hops: int, keep_first: bool) -> DataFrame:
+def _flood_in_tasks(small: DataFrame, hop: int, contest: Contest) -> DataFrame:
     types = dict(small.dtypes)
     schema = f"node {types['src']}, label {types['label']}, hops int"
-    flooded = per_bucket(small, partial(flood_pieces, max_hops - hop, keep_first), schema)
+    flooded = per_bucket(small, partial(flood_pieces, contest.max_hops - hop, contest.keep_first), schema)
     return flooded.withColumn("hops", F.col("hops") + hop)
 
 
-def _layers_by_joins(edges: DataFrame, seeds: DataFrame, hops: range) -> list[DataFrame]:
-    """The layers of a breadth-first search, from the seeds on, up to the end of ``hops`` or until the wave ebbs.
+def _flood_remainder(rows: DataFrame, hop: int, contest: Contest) -> list[DataFrame]:
+    """Frames of arrivals (node, label, hops) in what is left of the oversized components after ``hop`` hops."""
+    pieces = divide_remainder(rows)
+    found = [_flood_in_tasks(pieces.small, hop, contest)]
+    if pieces.oversized is not None:
+        edges, seeds = _edges_and_seeds(pieces.oversized.drop("component"), hop)
+        found.append(flood_folded(oriented(edges).withColumn("length", F.lit(1)), seeds, contest))
+    return found
+
+
+def _layers_by_joins(edges: DataFrame, seeds: DataFrame, hops: int) -> list[DataFrame]:
+    """The layers of a breadth-first search, from the seeds on, for so many ``hops`` or until the wave ebbs.
 
     In an undirected graph a layer has neighbours only in itself and the layers next to it. So a
     hop shuffles two layers and the offers, never all the nodes reached so far.
     """
     layers, peak = [materialize(_best([seeds], "hops", "label"), "layer")], 0
-    for hop in hops:
+    for hop in range(hops):
         moving = layers[-1].count()
         if not moving or _has_ebbed(edges, moving, peak):
             break
@@ -153,37 +161,6 @@ def _least_via_hubs(from_hub: DataFrame, seeds: DataFrame, max_hops: int) -> Dat
     )
 
 
-def _least_in_strides(rows: DataFrame, max_hops: int) -> list[DataFrame]:
-    """Frames of candidates (node, label, hops), among which is each node's least label within ``max_hops``."""
-    candidates, hop, stride = [], 0, _FIRST_STRIDE
-    while True:
-        pieces = divide_remainder(rows)
-        candidates.append(_flood_in_tasks(pieces.small, hop, max_hops, keep_first=False))
-        if pieces.oversized is None:
-            return candidates
-        edges, seeds = _edges_and_seeds(pieces.oversized, hop)
-        state, hop = _least_by_joins(edges, seeds.drop("component"), range(hop, min(hop + stride, max_hops)))
-        candidates.append(state)
-        if hop in (None, max_hops):
-            return candidates
-        rows, stride = _flood_rows(_open_edges(edges, seeds, state), state), 2 * stride
-
-
-def _least_by_joins(edges: DataFrame, seeds: DataFrame, hops: range) -> tuple[DataFrame, int | None]:
-    """The labels at the end of ``hops`` or when the wave ebbs, and the hop reached; ``None`` if no label moves."""
-    state, peak = materialize(seeds, "flood"), 0
-    for hop in hops:
-        frontier = materialize(state.where(F.col("hops") == hop), "frontier")
-        if not (moving := frontier.count()):
-            return state, None
-        if _has_ebbed(edges, moving, peak):
-            return state, hop
-        received = offers(edges, frontier).withColumn("hops", F.lit(hop + 1))
-        state = supersede(state, _best([state, received], "label", "hops"), "flood")
-        peak = max(peak, moving)
-    return state, hops.stop
-
-
 def _has_ebbed(edges: DataFrame, moving: int, peak: int) -> bool:
     return peak >= max(slice_rows(edges.sparkSession), _EBB * moving)
 
@@ -192,11 +169,3 @@ def _best(candidates: list[DataFrame], *order: str) -> DataFrame:
     """Each node's least candidate (node, label, hops), comparing the columns in the given order."""
     best = union_all(candidates).groupBy("node").agg(F.min(F.struct(*order)).alias("best"))
     return best.select("node", "best.label", "best.hops")
-
-
-def _open_edges(edges: DataFrame, seeds: DataFrame, state: DataFrame) -> DataFrame:
-    """The edges that can still change a label: those where an end lacks the least seed of the component."""
-    least = materialize(seeds.groupBy("component").agg(F.min("label").alias("least")), "least-labels")
-    labelled = lookup_ends(lookup(edges, least, "component", "inner"), state.select("node", "label"))
-    is_closed = F.col("src_label").eqNullSafe(F.col("least")) & F.col("dst_label").eqNullSafe(F.col("least"))
-    return labelled.where(~is_closed)

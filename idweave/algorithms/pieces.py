@@ -74,8 +74,12 @@ def placed_degrees(pairs: DataFrame) -> DataFrame:
     return materialize(ends(pairs).groupBy("node", "component").agg(F.count("*").alias("degree")), "degrees")
 
 
+def all_hubs(degrees: DataFrame) -> DataFrame:
+    """The rows of the nodes that are busy enough to be worth cutting out."""
+    return degrees.where(F.col("degree") >= max(4, piece_rows(degrees.sparkSession) // _PIECE_ROWS_PER_HUB_EDGE))
+
+
 def main_hubs(degrees: DataFrame) -> DataFrame:
-    """(node, component): the busiest node of each component, where it is busy enough to be worth cutting out."""
-    hub_degree = max(4, piece_rows(degrees.sparkSession) // _PIECE_ROWS_PER_HUB_EDGE)
+    """(node, component): the busiest hub of each component that has any."""
     busiest = F.max_by("node", F.struct("degree", "node")).alias("node")
-    return degrees.where(F.col("degree") >= hub_degree).groupBy("component").agg(busiest)
+    return all_hubs(degrees).groupBy("component").agg(busiest)

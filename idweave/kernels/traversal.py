@@ -5,6 +5,9 @@ A bucket's rows are edges (src, dst) and, with a null ``dst``, the questions ask
 
 from __future__ import annotations
 
+from collections import defaultdict
+from heapq import heappop, heappush
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +32,33 @@ def flood_pieces(max_hops: int, keep_first: bool, rows: pa.Table) -> pa.Table:
     return pa.table({"node": nodes.take(reached), "label": labels.take(label[reached]), "hops": hops[reached]})
 
 
+def settle_pieces(max_hops: int, keep_first: bool, rows: pa.Table) -> pa.Table:
+    """Edges with a ``length`` and seeds (src, label, hops) -> (node, label, hops) for each label that a node takes.
+
+    Arrivals are handled earliest first, as in Dijkstra's algorithm. With ``keep_first`` a node takes
+    only its first, and otherwise every one with a lesser label than it has.
+    """
+    edges, seeds = _rows_with(rows, "dst"), _by_label(_rows_with(rows, "label"))
+    nodes, (src, dst, seeded) = number_values(edges["src"], edges["dst"], seeds["src"])
+    labels, (rank,) = number_values(seeds["label"])
+    ways = defaultdict(list)
+    for one, other, length in zip(src.tolist(), dst.tolist(), edges["length"].to_pylist()):
+        ways[one].append((other, length))
+        ways[other].append((one, length))
+    waiting = sorted(zip(seeds["hops"].to_pylist(), rank.tolist(), seeded.tolist()))
+    to_beat, taken = [len(labels)] * len(nodes), []
+    while waiting:
+        hops, label, node = heappop(waiting)
+        if hops <= max_hops and label < to_beat[node]:
+            to_beat[node] = 0 if keep_first else label
+            taken.append((node, label, hops))
+            for other, length in ways[node]:
+                if label < to_beat[other]:
+                    heappush(waiting, (hops + length, label, other))
+    node, label, hops = np.array(taken, np.int32).reshape(-1, 3).T
+    return pa.table({"node": nodes.take(node), "label": labels.take(label), "hops": hops})
+
+
 def measure_pieces(rows: pa.Table) -> pa.Table:
     """Edges and pairs (src, target) that are not neighbours -> (src, dst, hops) for each connected pair.
 

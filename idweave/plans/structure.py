@@ -48,7 +48,8 @@ def expand_requests(spark: SparkSession, data_dir: str, max_hops: int = 3, hub_d
     requests = read_table(spark, data_dir, "id_requests").where(F.col("request_kind") == "lookup")
     origins = requests.select("request_id", usable_key().alias("origin"))
     reached = surroundings(link_edges(read_table(spark, data_dir, "id_links")), origins, max_hops, hub_degree)
-    return lookup(origins, reached, "origin", "inner").select("request_id", *key_parts("node"), "hops")
+    answers = lookup(origins, materialize(reached, "reached"), "origin", "inner")
+    return answers.select("request_id", *key_parts("node"), "hops")
 
 
 def bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
+from pyarrow.dataset import dataset
+from pyspark.sql import DataFrameWriter
 
 from idweave.session import start_session
 from idweave.settings import TASK_ROWS_KEY, session_settings
@@ -19,6 +21,9 @@ def session(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # The tests run many small jobs, for which compiling code well costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             # Far from UTC, so that a job which depends on the time zone fails its test.
@@ -42,8 +47,23 @@ def small_tasks(spark):
         yield spark
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The number of rows of each Parquet table that the test writes, in order."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path):
+        write(writer, path)
+        counts.append(dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -17,6 +17,10 @@ from tests.support import frame, rows
 # A hub with a long tail, which is oversized until the hub is dealt with, and two small components.
 COMET = simple(star(0, 40) + path(40, 18) + path(100, 12) + clique(200, 4))
 
+# A hub at the end of a chain that is oversized by itself, with a knot that cannot be folded half way along.
+LONG_TAIL = simple(star(0, 30) + path(30, 240) + clique(300, 8) + [(150, 300)])
+LADDER = simple(path(0, 80) + path(100, 80) + [(step, 100 + step) for step in range(81)])
+
 
 @pytest.fixture(autouse=True)
 def pieces_of_twenty_edges(spark):
@@ -57,6 +61,38 @@ def test_least_labels_in_a_component_that_stays_oversized_without_its_hub(spark)
     assert rows(found) == brute_force.labels(edges, seeds, 6)
 
 
+def test_a_long_chain_takes_far_fewer_steps_than_it_has_hops(spark, written):
+    seeds = [(270, "end"), (269, "near")]
+    found = nearest_labels(frame(spark, LONG_TAIL, "src", "dst"), frame(spark, seeds, "node", "label"))
+    assert rows(found) == brute_force.labels(LONG_TAIL, seeds)
+    assert len(written) < 90
+
+
+def test_least_labels_along_a_long_chain(spark, written):
+    seeds = [(node, (node * 37) % 311) for node in brute_force.neighbours(LONG_TAIL) if node % 3]
+    found = least_labels(frame(spark, LONG_TAIL, "src", "dst"), frame(spark, seeds, "node", "label"), 100)
+    assert rows(found) == brute_force.labels(LONG_TAIL, seeds, 100)
+    assert len(written) < 200
+
+
+@pytest.mark.parametrize("edges, min_degree", [(LONG_TAIL, 2), (LADDER | simple(clique(180, 5)), 3)])
+def test_a_chain_of_weak_nodes_falls_at_once(spark, written, edges, min_degree):
+    assert rows(core_pairs(frame(spark, edges, "src", "dst"), min_degree)) == brute_force.core(edges, min_degree)
+    assert len(written) < 40
+
+
+def test_distances_among_fifty_hubs_never_hold_a_hubs_neighbours_per_pair(spark, written):
+    hubs, degree = range(0, 5000, 100), 60
+    edges = [edge for hub in hubs for edge in [*star(hub, degree), (hub + 1, hub + 2), (hub + 3, (hub + 104) % 5000)]]
+    edges += [(0, 2500), (1205, 3700), (4, 5), (5, 6), (6, 4007)]
+    graph = brute_force.neighbours(edges)
+    asked = brute_force.shuffled(clique(0, 5) + list(zip(graph, brute_force.shuffled(list(graph)))))[:600] + [(5, 4007)]
+    with session_settings(spark, {TASK_ROWS_KEY: "12000"}):
+        found = hops_between(frame(spark, edges, "src", "dst"), frame(spark, asked, "src", "dst"))
+    assert rows(found) == {(*sorted((a, b)), brute_force.distances(graph, a)[b]) for a, b in asked}
+    assert max(written) < 2 * (len(edges) + len(asked)) < len(asked) * degree / 4
+
+
 def test_distances_through_a_hub_beside_it_and_in_a_graph_without_hubs(spark):
     wheel = star(0, 30) + path(1, 8) + path(30, 6)
     ladder = path(100, 12) + path(200, 12) + [(100 + step, 200 + step) for step in range(0, 13, 3)]
