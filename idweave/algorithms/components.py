@@ -38,9 +38,12 @@ log = logging.getLogger(__name__)
 
 MAX_PASSES = 100
 
+# What an edge adds to both of its ends, or to its src and to its dst.
+Weight = Column | tuple[Column, Column]
+
 
 def find_components(
-    edges: DataFrame, weight: Column | None = None, store: Store = materialize, max_passes: int = MAX_PASSES
+    edges: DataFrame, weight: Weight | None = None, store: Store = materialize, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """(node, component) for every end of the edges (src, dst), which must not be null.
 
@@ -65,12 +68,13 @@ def find_components(
     raise NotConverged(f"{rows} memberships were still open after {max_passes} passes")
 
 
-def _local_groups(edges: DataFrame, weight: Column | None) -> DataFrame:
+def _local_groups(edges: DataFrame, weight: Weight | None) -> DataFrame:
     """(member, group): the components within each chunk of the edges, found where the rows lie."""
     columns = [F.col("src"), F.col("dst")]
     schema = StructType().add("member", edges.schema["src"].dataType).add("group", "long")
     if weight is not None:
-        columns.append(weight.cast("bigint").alias("weight"))
+        named = zip(weight, ("weight", "dst_weight")) if isinstance(weight, tuple) else [(weight, "weight")]
+        columns.extend(column.cast("bigint").alias(name) for column, name in named)
         schema.add("weight", "long")
     return edges.select(columns).mapInArrow(partial(group_edges, task_rows(edges.sparkSession)), schema)
 
@@ -115,7 +119,7 @@ def with_components(vertices: DataFrame, components: DataFrame) -> DataFrame:
     return vertices.join(components, "node", "left").withColumn("component", F.coalesce("component", alone))
 
 
-def label_components(edges: DataFrame, vertices: DataFrame | None = None, weight: Column | None = None) -> DataFrame:
+def label_components(edges: DataFrame, vertices: DataFrame | None = None, weight: Weight | None = None) -> DataFrame:
     """:func:`find_components` as a written table: of ``vertices`` if they are given, else of the edge ends."""
     with scratch_scope(edges.sparkSession) as keep:
         components = find_components(edges, weight)

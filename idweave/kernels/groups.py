@@ -77,10 +77,13 @@ def _overlaps(memberships: pa.Table, member: np.ndarray) -> _Overlaps:
 
 
 def _summed_weight(table: pa.Table, size: int, *named: np.ndarray) -> dict[str, np.ndarray]:
-    """The ``weight`` column, if the table has one, summed up for the nodes that its rows name."""
+    """The ``weight`` column, if the table has one, summed up for the nodes that its rows name.
+
+    The second node of a row takes ``dst_weight`` instead, if there is such a column.
+    """
     if "weight" not in table.column_names:
         return {}
-    total, weight = np.zeros(size, np.int64), table["weight"].to_numpy()
-    for nodes in named:
-        np.add.at(total, nodes, weight)
+    total = np.zeros(size, np.int64)
+    for nodes, name in zip(named, ("weight", "dst_weight")):
+        np.add.at(total, nodes, table[name if name in table.column_names else "weight"].to_numpy())
     return {"weight": total}

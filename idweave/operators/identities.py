@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from idweave.algorithms.components import label_components
 from idweave.functions.identifiers import identifier_key, key_digest, key_parts
 from idweave.operators.graph import Graph, link_edges
-from idweave.operators.links import DEFAULT_WEIGHT, is_plain, keyed_links, weigh_nodes
+from idweave.operators.links import DEFAULT_WEIGHT, is_plain, keyed_links, weigh_nodes, weighted_edges
 from idweave.skew.joins import lookup
 
 MEMBER_FIELDS = ("id_type", "id_value", "identity_id")
@@ -43,9 +43,14 @@ def label_links(links: DataFrame, *aggregates: Column, threshold: float = 0) ->
 
     Jobs that only group by identity stop here and save the join that :func:`name_identities` needs.
     """
-    if is_plain(links, threshold) and not aggregates:
-        return label_components(keyed_links(links), weight=F.lit(DEFAULT_WEIGHT)).select("*", *key_parts("node"))
-    return label_identifiers(weigh_nodes(keyed_links(links), *aggregates), link_edges(links, threshold))
+    keyed = keyed_links(links)
+    if aggregates:
+        return label_identifiers(weigh_nodes(keyed, *aggregates), link_edges(links, threshold))
+    if is_plain(links, threshold):
+        labelled = label_components(keyed, weight=F.lit(DEFAULT_WEIGHT))
+    else:
+        labelled = label_components(weighted_edges(keyed, threshold), weight=(F.col("src_weight"), F.col("dst_weight")))
+    return labelled.select("*", *key_parts("node"))
 
 
 def name_identities(labelled: DataFrame, priority: str = "weight") -> DataFrame:

@@ -114,6 +114,26 @@ def strong_pairs(keyed: DataFrame, threshold: float) -> DataFrame:
     return weigh_pairs(keyed).where(F.col("weight") >= threshold)
 
 
+def weighted_edges(keyed: DataFrame, threshold: float) -> DataFrame:
+    """(src, dst, src_weight, dst_weight): the graph and all its weights from one pass over the links.
+
+    A pair that reaches the threshold is an edge. A weaker one only hands each end its weight, by a loop.
+    """
+    left, right = (weight_of(keyed, field) for field in ("left_weight", "right_weight"))
+    in_order = F.col("src") <= F.col("dst")
+    rows = keyed.withColumns({"src_weight": F.when(in_order, left).otherwise(right), "both_weights": left + right})
+    pairs = weigh_pairs(rows, F.sum("src_weight").alias("src_weight"), F.sum("both_weights").alias("both_weights"))
+    src, dst, nothing = F.col("src"), F.col("dst"), F.lit(0).cast("bigint")
+    src_weight, dst_weight = F.col("src_weight"), F.col("both_weights") - F.col("src_weight")
+
+    def edge(*fields: Column) -> Column:
+        return F.struct(*(field.alias(name) for field, name in zip(fields, ("src", "dst", "src_weight", "dst_weight"))))
+
+    joined = F.array(edge(src, dst, src_weight, dst_weight))
+    apart = F.array(edge(src, src, src_weight, nothing), edge(dst, dst, dst_weight, nothing))
+    return pairs.select(F.inline(F.when(F.col("weight") >= threshold, joined).otherwise(apart)))
+
+
 def node_degrees(pairs: DataFrame) -> DataFrame:
     """(node, weight, degree) from :func:`weigh_pairs` of unweighted links, without reading them again."""
     return (

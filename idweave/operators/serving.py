@@ -95,12 +95,14 @@ def current_attributes(links: DataFrame, members: DataFrame) -> DataFrame:
     """(identity_id, attribute_name, attribute_value, distinct_values): the latest value of each JSON entry.
 
     Feeds fill their JSON from templates, and parsing a text costs more than joining it, so each is parsed once.
+    The links carry only its digest through their joins.
     """
-    described = links.where(F.col("extra_json") != "")
-    parsed = described.select("extra_json").distinct().withColumn("entries", string_entries("extra_json"))
-    stamped = stamp_links(described, members, "identity_id").select("identity_id", "arrived_at", "extra_json")
+    digest = F.unhex(F.sha2("extra_json", 224)).alias("json_digest")
+    described = links.where(F.col("extra_json") != "").select("*", digest)
+    parsed = described.select("extra_json").distinct().select(digest, string_entries("extra_json").alias("entries"))
+    stamped = stamp_links(described, members, "identity_id").select("identity_id", "arrived_at", "json_digest")
     return (
-        lookup(stamped, materialize(parsed, "parsed-json"), "extra_json", "inner", keyed_like=described)
+        lookup(stamped, materialize(parsed, "parsed-json"), "json_digest", "inner", keyed_like=described)
         .select("identity_id", "arrived_at", F.inline("entries"))
         .groupBy("identity_id", F.col("name").alias("attribute_name"), "value")
         .agg((-F.unix_micros(F.max("arrived_at"))).alias("age"))
