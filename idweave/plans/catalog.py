@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from idweave.plans import (
     activity,
     audits,
+    campaigns,
     ingestion,
     learned,
     maintenance,
@@ -29,6 +30,7 @@ _MODULES = (
     maintenance,
     serving,
     activity,
+    campaigns,
     audits,
     structure,
     streams,

@@ -7,6 +7,8 @@ from idweave.plans import (
     activity_sql,
     audits,
     audits_sql,
+    campaigns,
+    campaigns_sql,
     ingestion,
     ingestion_sql,
     maintenance,
@@ -82,6 +84,8 @@ STATEMENTS = {
     activity.stamp_activity_as_of: activity_sql.EVENTS_STAMPED_AS_OF,
     activity.daily_reach: activity_sql.DAILY_REACH,
     activity.identity_sessions: activity_sql.SESSIONS,
+    campaigns.export_audience: campaigns_sql.BUYER_ADDRESSES,
+    campaigns.attribute_purchases: campaigns_sql.CREDITED_PURCHASES,
     audits.source_quality: audits_sql.SOURCE_QUALITY,
     audits.top_hubs: audits_sql.TOP_HUBS,
     audits.identity_size_histogram: audits_sql.SIZE_HISTOGRAM,

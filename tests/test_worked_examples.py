@@ -1,12 +1,12 @@
-"""Handovers, source impact and point-in-time stamps, on cases worked out by hand. All identifiers are made up."""
+"""Jobs on cases worked out by hand. All identifiers are made up."""
 
 from datetime import date
 
 from idweave.operators.audits import handovers
 from idweave.operators.feeds import feed_impact
-from idweave.plans.activity import stamp_activity_as_of
+from idweave.plans import activity, campaigns, serving, structure
 from tests.brute_force import digest
-from tests.support import at, link, link_frame, rows
+from tests.support import at, end, link, link_frame, rows
 
 
 def claim(account, identifier, day):
@@ -45,15 +45,99 @@ def test_a_source_is_credited_with_what_no_other_brings(spark):
     }
 
 
-def test_an_event_does_not_see_links_that_arrived_after_its_snapshot(spark, make_folder):
-    times = ["2024-01-31T23:59:59", "2024-02-01", "2024-02-29", "2024-03-01"]
+def event(number, identifier, time, amount=None, channel="web"):
+    return (number, *end(identifier), channel, time and at(time), amount)
+
+
+def test_an_event_sees_the_links_that_arrived_before_its_day_and_none_is_lost(spark, make_folder):
+    times = ["2024-01-05T23:59:59", "2024-01-06", "2024-01-31", "2024-02-06", "2024-02-08", None]
+    arrivals = [("n=b", "2024-01-05"), ("n=a", "2024-02-05"), ("n=a", "2024-02-07T23:59:59")]
+    folder = make_folder(
+        id_links=[link("n=x", other, day) for other, day in arrivals],
+        id_activity=[event(number, "n=x", time) for number, time in enumerate(times)] + [event(9, "n=", times[1])] * 2,
+    )
+    latest = digest("n::b")
+    assert rows(activity.stamp_activity_as_of(spark, folder)) == {
+        (0, date(2024, 1, 5), digest("n::x"), False, latest),
+        (1, date(2024, 1, 6), digest("n::b"), True, latest),
+        (2, date(2024, 1, 31), digest("n::b"), True, latest),
+        (3, date(2024, 2, 6), digest("n::a"), True, latest),
+        (4, date(2024, 2, 8), digest("n::b"), True, latest),
+        (5, None, None, False, latest),
+        (9, date(2024, 1, 6), None, False, None),
+    }
+
+
+def test_stamps_sessions_and_reach_follow_the_person(spark, make_folder, tmp_path):
+    events = [
+        event(1, "device=d", "2024-03-01T23:20", 100),
+        event(2, "login=l", "2024-03-01T23:50"),
+        event(3, "device=d", "2024-03-02T00:20:01", -30, "app"),
+        event(4, "cookie=alone", "2024-03-02T08:00", None, "app"),
+    ]
+    folder = make_folder(id_links=[link("device=d", "login=l")], id_activity=[*events, events[0]])
+    person, stranger = digest("device::d"), digest("cookie::alone")
+    activity.stamp_activity(spark, folder, str(tmp_path))
+    stamps = [(person, True)] * 3 + [(stranger, False)]
+    assert rows(spark.read.parquet(str(tmp_path / "activity"))) == {(*row, *stamp) for row, stamp in zip(events, stamps)}
+    assert rows(activity.identity_sessions(spark, folder)) == {
+        (person, events[0][4], events[1][4], 2, 2, 100),
+        (person, events[2][4], events[2][4], 1, 1, -30),
+        (stranger, events[3][4], events[3][4], 1, 1, 0),
+    }
+    assert rows(activity.daily_reach(spark, folder)) == {
+        (date(2024, 3, 1), "web", 2, 2, 1, 1),
+        (date(2024, 3, 2), "app", 2, 2, 2, 1),
+    }
+
+
+def test_a_purchase_goes_to_the_last_contact_strictly_before_it_and_within_reach(spark, make_folder):
+    events = [
+        event(1, "device=d", "2024-03-01T10:00", channel="app"),
+        event(2, "login=l", "2024-03-01T10:00", channel=None),
+        event(3, "device=d", "2024-03-01T10:00", 5),
+        event(4, "device=d", "2024-03-01T10:01", -5),
+        event(5, "device=d", "2024-03-01T10:02", 6),
+        event(6, "login=l", "2024-03-31T10:00", 7),
+        event(7, "login=l", "2024-03-31T10:00:00.000001", 8),
+        event(8, "cookie=alone", "2024-03-02", 9),
+        event(9, "login=l", None, 10),
+    ]
+    folder = make_folder(id_links=[link("device=d", "login=l", "2024-06-30")], id_activity=[*events, events[4]])
+    assert rows(campaigns.attribute_purchases(spark, folder)) == {
+        (3, 5, None, None, None),
+        (5, 6, 2, None, True),
+        (6, 7, 2, None, False),
+        (7, 8, None, None, None),
+        (8, 9, None, None, None),
+    }
+
+
+def test_an_audience_leaves_out_whoever_objected_under_any_identifier(spark, make_folder, tmp_path):
+    people = ["ada", "bo", "cy"]
+    claims = [link(f"account={name}", other) for name in people for other in (f"email={name}", "device=0")]
+    claims += [link("account=ada", "email=newer", "2024-04-01", "no_opt_out"), link("account=dee", "phone=1")]
+    claims += [link("email=ada", "device=0", "2024-05-01"), link("phone=", "email=bo", label="vip, opt_out ")]
+    buyers = ["account=ada", "email=ada", "account=bo", "account=cy", "account=dee", "device=0", "account=unknown"]
     folder = make_folder(
-        id_links=[link("n=x", "n=b", "2024-01-05"), link("n=x", "n=a", "2024-02-05")],
-        id_activity=[(number, "n", "x", "web", at(time), None) for number, time in enumerate(times)],
+        id_links=claims,
+        id_activity=[event(number, buyer, None, 5) for number, buyer in enumerate(buyers)] * 2,
+        id_requests=[(1, "erase", "email", "cy", at("2024-01-01")), (2, "lookup", "email", "ada", at("2024-01-01"))],
+        blocked_ids=[("device", "0", None)],
     )
-    assert rows(stamp_activity_as_of(spark, folder)) == {
-        (0, digest("n::x"), False, digest("n::a")),
-        (1, digest("n::b"), True, digest("n::a")),
-        (2, digest("n::b"), True, digest("n::a")),
-        (3, digest("n::a"), True, digest("n::a")),
+    assert rows(campaigns.export_audience(spark, folder, str(tmp_path))) == {("newer", 2)}
+    report = spark.read.parquet(str(tmp_path / "report")).first()
+    assert report.asDict() == {"delivered": 1, "suppressed": 2, "without_address": 1}
+
+
+def test_bridges_translations_and_records_of_two_households(spark, make_folder):
+    claims = [link("account=ada", "phone=1"), link("phone=1", "device=a"), link("device=a", "account=ada")]
+    claims += [link("device=a", "account=bo", "2024-04-01")] * 2
+    claims += [link("account=bo", "phone=2", "2024-02-01")] * 3 + [link("account=bo", "device=b")]
+    folder = make_folder(id_links=[*claims, link("device=c", "cookie=c")])
+    assert rows(structure.bridge_links(spark, folder)) == {("account", "bo", "device", "a", 20, 3, 3)}
+    assert rows(serving.translate_identifiers(spark, folder)) == {("a", "1", 2), ("b", "2", 2), ("c", None, 0)}
+    assert rows(serving.golden_records(spark, folder)) == {
+        (digest("device::b"), "bo", "1", None, None, at("2024-02-01"), at("2024-04-01"), 6),
+        (digest("cookie::c"), None, None, None, None, at("2024-03-01"), at("2024-03-01"), 2),
     }
