@@ -18,6 +18,7 @@ NODE_ID_BITS = 53
 ACCOUNT = "account"
 DEVICE = "device"
 EMAIL = "email"
+LOGIN = "login"
 NAME = "name"
 PHONE = "phone"
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from idweave.algorithms.edges import both_ways
 from idweave.functions.dates import utc_day
-from idweave.functions.identifiers import ACCOUNT, key_parts, key_type, key_value
+from idweave.functions.identifiers import ACCOUNT, identifier_key, key_parts, key_type, key_value
 from idweave.learning.features import magnitude
 from idweave.operators.activity import usable_events
 from idweave.operators.links import keyed_links, weigh_pairs
@@ -35,6 +35,12 @@ _CELL = ["id_type", *_LEVELS]
 # The surprises believed of junk without any block list: it is shared as widely as one identifier in 20,000.
 _TYPICAL_JUNK = {"partners": 10.0, "accounts": 10.0, "partner_days": 10.0}
 _SCORE_DIGITS = 5
+# An identifier joins no crowd, and so is never surprising, unless it has more partners than one person
+# explains, and its partners or accounts stand some levels (about threefold) above the mean of its type.
+_PERSONAL_PARTNERS = 4
+_LEVELS_ABOVE_MEAN = 3
+# Reviews expose an identifier as junk by refuting at least so many of its links, and such a share of them.
+_EXPOSING_VERDICTS, _EXPOSING_SHARE = 4, 0.8
 
 
 def behaviour(links: DataFrame, events: DataFrame) -> DataFrame:
@@ -74,11 +80,34 @@ def rank_junk(links: DataFrame, events: DataFrame, block_list: DataFrame) -> Dat
     )
 
 
+def junk_quality(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row (flagged, exposed, precision, recall) of ``is_flagged``, by verdicts (src, dst, same_person) on links.
+
+    Precision is the share of the reviewed links of flagged identifiers that were refuted, averaged over
+    these identifiers. Recall is the share that is flagged of those which the verdicts expose as junk.
+    """
+    refuted = (~F.col("same_person")).cast("int")
+    judged = both_ways(verdicts).groupBy("src").agg(F.sum(refuted).alias("refuted"), F.avg(refuted).alias("share"))
+    is_flagged = F.col("is_flagged")
+    is_exposed = (F.col("refuted") >= _EXPOSING_VERDICTS) & (F.col("share") >= _EXPOSING_SHARE)
+    return flagged.join(judged, identifier_key("id_type", "id_value") == F.col("src"), "left").agg(
+        F.count_if(is_flagged).alias("flagged"),
+        F.count_if(is_exposed).alias("exposed"),
+        F.avg(F.when(is_flagged, F.col("share"))).alias("precision"),
+        F.try_divide(F.count_if(is_flagged & is_exposed), F.count_if(is_exposed)).alias("recall"),
+    )
+
+
 def _with_surprises(cells: DataFrame) -> DataFrame:
     """Add ``surprises``: for each count, minus the logarithm of the share of the type that reaches its level."""
     of_type = Window.partitionBy("id_type")
     at_least = (F.sum("size").over(of_type.orderBy(F.desc(level))) for level in _LEVELS)
-    return cells.withColumn("surprises", F.array(*(F.log(F.sum("size").over(of_type) / count) for count in at_least)))
+    levels = F.col("partners_level"), F.col("accounts_level")
+    excess = (level - F.sum(level * F.col("size")).over(of_type) / F.sum("size").over(of_type) for level in levels)
+    is_personal = F.col("partners_level") <= magnitude(F.lit(_PERSONAL_PARTNERS))
+    is_shared = (~is_personal & (F.greatest(*excess) >= _LEVELS_ABOVE_MEAN)).cast("int")
+    surprises = (is_shared * F.log(F.sum("size").over(of_type) / count) for count in at_least)
+    return cells.withColumn("surprises", F.array(*surprises))
 
 
 def _examples(cells: DataFrame) -> DataFrame:

@@ -1,30 +1,37 @@
 """Proposing merges of separate identities that are probably one person.
 
 An identity *holds a clue* if a member has that loose spelling, or if the record of one of its
-accounts lists it. All holders of a clue are compared with its main holder only, so the candidates
-grow with the number of holders and not with its square. Reviews tell how reliable each kind of
-shared clue is.
+accounts lists it. Spellings one typo apart are a clue too. All holders of a clue are compared with its
+main holder only, so the candidates grow with the number of holders and not with its square. Reviews
+tell how reliable a clue is, by its kind, by how many hold it, and by whether both sides have an
+account and a name of their own, as the members of a household do.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.algorithms.edges import oriented, without_loops
-from idweave.functions.identifiers import ACCOUNT, EMAIL, NAME, PHONE, identifier_key, key_type
+from idweave.functions.identifiers import ACCOUNT, EMAIL, LOGIN, NAME, PHONE, identifier_key, key_type, key_value
 from idweave.functions.spellings import digits, loose_text, normal_text
 from idweave.operators.links import accepted_links
 from idweave.operators.records import ACCOUNT_RECORDS, record_links
-from idweave.operators.reviews import latest_verdicts
 from idweave.skew.joins import lookup, lookup_ends
 from idweave.sources.scratch import materialize
 
-# Until reviews say otherwise, a shared name means little and any other clue is right four times in five.
-_NAME_RELIABILITY = 0.3
+# Until reviews say otherwise, a name or a number with another digit means little, and other clues are mostly right.
+_WEAK_RELIABILITY = 0.3
 _OTHER_RELIABILITY = 0.8
+# The most holders in each band, and the share of that reliability which is left there. Beyond them lie placeholders.
+_BANDS = {2: 1.0, 4: 0.8, 8: 0.3}
+_PLACEHOLDER_SHARE = 0.02
+# What people type by hand, and the lengths at which a value can be a slip of another and not just chance.
+_TYPED_KINDS = (EMAIL, LOGIN, PHONE)
+_TYPED_LENGTHS = (8, 254)
+_CASE = ["evidence", "band", "two_accounts", "two_names"]
 _REVIEWS_TO_OUTWEIGH_PRIOR = 10
 # An identity with more accounts than this is itself likely to be several people.
 _ACCOUNTS_PER_PERSON = 2
@@ -50,40 +57,65 @@ def with_clue(rows: DataFrame, id_type: str, id_value: str) -> DataFrame:
     )
 
 
-def suggest_merges(members: DataFrame, records: DataFrame, reviews: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """(identity_a, identity_b, score, shared_clues, evidence, is_confirmed) for the likely merges.
+def score_merges(members: DataFrame, records: DataFrame, verdicts: DataFrame, min_score: float) -> DataFrame:
+    """(src, dst, score, shared_clues, evidence) for the likely merges of identities, ``src < dst``.
 
-    ``evidence`` names the kinds of shared clue. Pairs that the reviews mostly refute are left out.
+    ``members`` is a written table. ``verdicts`` (src, dst, same_person) on identifiers only teach how
+    reliable each case is. ``evidence`` names the kinds of shared clue.
     """
-    members = materialize(members.select("node", "id_type", "id_value", "weight", "identity_id"), "members")
-    shared = materialize(_shared_clues(_held_clues(members, records)), "shared-clues")
-    reviewed = materialize(_reviewed_identities(members, reviews), "reviewed-identities")
-    # A clue that many identities hold says little about any two of them.
-    miss = F.log1p(-F.col("reliability") / (F.col("holders") - 1))
+    held = _held_clues(members, records)
+    own = (F.count_if(key_type("clue") == kind).alias(f"{kind}s") for kind in (ACCOUNT, NAME))
+    identities = materialize(held.groupBy(F.col("identity_id").alias("node")).agg(*own), "identities")
+    shared = materialize(_shared_clues(held).unionByName(_typos(held)), "shared-clues")
+    bands = (F.when(F.col("holders") <= most, share) for most, share in _BANDS.items())
+    most_accounts = F.greatest("src_accounts", "dst_accounts", F.lit(_ACCOUNTS_PER_PERSON))
+    shared = lookup_ends(shared, identities, "inner").select(
+        "src",
+        "dst",
+        "evidence",
+        F.coalesce(*bands, F.lit(_PLACEHOLDER_SHARE)).alias("band"),
+        (F.least("src_accounts", "dst_accounts") > 0).alias("two_accounts"),
+        (F.least("src_names", "dst_names") > 0).alias("two_names"),
+        (most_accounts / _ACCOUNTS_PER_PERSON).alias("people"),
+    )
+    shared = materialize(shared, "cases")
+    reviewed = materialize(identity_verdicts(members, verdicts), "reviewed-identities")
+    is_weak = F.col("evidence").startswith(f"{NAME}:") | F.col("evidence").endswith(": digit")
+    clues = shared.withColumn("prior", F.when(is_weak, _WEAK_RELIABILITY).otherwise(_OTHER_RELIABILITY) * F.col("band"))
     candidates = (
-        lookup(shared, _reliability(shared, reviewed), "evidence", "inner")
-        .groupBy("src", "dst")
+        _with_reliability(clues, _CASE, reviewed)
+        .groupBy("src", "dst", "people")
         .agg(
-            (-F.expm1(F.sum(miss))).alias("match"),
+            (-F.expm1(F.sum(F.log1p(-F.col("reliability"))))).alias("prior"),
             F.count("*").alias("shared_clues"),
-            F.sort_array(F.collect_set("evidence")).alias("evidence"),
+            F.sort_array(F.collect_set(F.struct(*_CASE))).alias("cases"),
         )
-        .where(F.col("match") >= min_score)
     )
-    people = F.greatest(F.count_if(F.col("id_type") == ACCOUNT) / _ACCOUNTS_PER_PERSON, F.lit(1))
-    crowds = members.groupBy(F.col("identity_id").alias("node")).agg(people.alias("people"))
+    # Clues are not independent, so the reviews of pairs with the same combination correct their product.
+    scored = _with_reliability(materialize(candidates, "candidates"), ["cases"], reviewed)
+    score = F.round(F.col("reliability") / F.col("people"), 6).alias("score")
+    merges = scored.select("src", "dst", score, "shared_clues", F.array_distinct("cases.evidence").alias("evidence"))
+    return merges.where(F.col("score") >= min_score)
+
+
+def unrefuted(merges: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """(identity_a, identity_b, score, shared_clues, evidence, is_confirmed), given :func:`identity_verdicts`."""
+    judged = merges.join(reviewed, ["src", "dst"], "left").where(~F.col("agreed").eqNullSafe(False))
+    confirmed = judged.withColumn("is_confirmed", F.col("agreed").isNotNull()).drop("agreed")
+    return confirmed.withColumnsRenamed({"src": "identity_a", "dst": "identity_b"})
+
+
+def merge_quality(merges: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """One row (confirmed, refuted, precision, recall) over :func:`identity_verdicts` that were not learned from."""
+    same, proposed = F.col("agreed"), F.col("score").isNotNull()
     return (
-        lookup_ends(materialize(candidates, "candidates"), crowds, "inner")
-        .join(reviewed, ["src", "dst"], "left")
-        .withColumn("score", F.round(F.col("match") / F.greatest("src_people", "dst_people"), 6))
-        .where((F.col("score") >= min_score) & ~F.col("agreed").eqNullSafe(False))
-        .select(
-            F.col("src").alias("identity_a"),
-            F.col("dst").alias("identity_b"),
-            "score",
-            "shared_clues",
-            "evidence",
-            F.col("agreed").eqNullSafe(True).alias("is_confirmed"),
+        reviewed.dropna()
+        .join(merges, ["src", "dst"], "left")
+        .agg(
+            F.count_if(same).alias("confirmed"),
+            F.count_if(~same).alias("refuted"),
+            F.try_divide(F.count_if(same & proposed), F.count_if(proposed)).alias("precision"),
+            F.try_divide(F.count_if(same & proposed), F.count_if(same)).alias("recall"),
         )
     )
 
@@ -105,7 +137,33 @@ def _shared_clues(held: DataFrame) -> DataFrame:
     main_holder = F.max(F.struct("weight", "identity_id"))
     main = held.groupBy("clue").agg(main_holder.alias("main"), F.count("*").alias("holders"))
     route = F.when(F.col("weight") > 0, "spelling").when(F.col("main.weight") > 0, "record").otherwise("two records")
-    pairs = lookup(held, main.where("holders > 1"), "clue", "inner").select(
+    return _as_pairs(lookup(held, main.where("holders > 1"), "clue", "inner"), route)
+
+
+def _typos(held: DataFrame) -> DataFrame:
+    """Like :func:`_shared_clues`, for spellings with one character replaced, added or left out.
+
+    A spelling enters a block for each of its places, with that place left open: once with its
+    character taken out, and once with room for another. Two spellings one edit apart share such a block.
+    """
+    text = F.col("text")
+    typed = held.where(key_type("clue").isin(*_TYPED_KINDS)).withColumn("text", key_value("clue"))
+    typed = typed.where(F.length(text).between(*_TYPED_LENGTHS))
+    places = typed.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+    blocks = (F.xxhash64(key_type("clue"), F.left(text, "place"), F.substr(text, F.col("place") + skip)) for skip in (1, 2))
+    entries = places.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
+    is_mixed = F.min(F.xxhash64(text)) != F.max(F.xxhash64(text))
+    crowded = entries.groupBy("block").agg(F.count("*").alias("holders"), is_mixed.alias("is_mixed"))
+    crowded = materialize(crowded.where("is_mixed").select("block", "holders"), "typo-blocks")
+    entries = materialize(lookup(entries, crowded, "block", "inner"), "typo-entries")
+    main = entries.groupBy("block").agg(F.max(F.struct("weight", "identity_id", "text")).alias("main"))
+    slip = F.when(digits(text) == digits("main.text"), "typo").otherwise("digit")
+    pairs = lookup(entries, main, "block", "inner").where(F.levenshtein(text, "main.text", 1) == 1)
+    return _as_pairs(pairs, slip).groupBy("src", "dst", "evidence").agg(F.max("holders").alias("holders"))
+
+
+def _as_pairs(holders: DataFrame, route: Column) -> DataFrame:
+    pairs = holders.select(
         F.col("identity_id").alias("src"),
         F.col("main.identity_id").alias("dst"),
         F.concat_ws(": ", key_type("clue"), route).alias("evidence"),
@@ -114,18 +172,18 @@ def _shared_clues(held: DataFrame) -> DataFrame:
     return oriented(without_loops(pairs))
 
 
-def _reviewed_identities(members: DataFrame, reviews: DataFrame) -> DataFrame:
+def identity_verdicts(members: DataFrame, verdicts: DataFrame) -> DataFrame:
     """(src, dst, agreed): whether most verdicts between two identities found one person; null on a tie."""
-    placed = lookup_ends(latest_verdicts(reviews), members.select("node", "identity_id"), "inner")
+    placed = lookup_ends(verdicts, members.select("node", "identity_id"), "inner")
     between = placed.select("src_identity_id", "dst_identity_id", "same_person").toDF("src", "dst", "same_person")
     lead = F.count_if("same_person") - F.count_if(~F.col("same_person"))
     return oriented(without_loops(between)).groupBy("src", "dst").agg(F.when(lead != 0, lead > 0).alias("agreed"))
 
 
-def _reliability(shared: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """(evidence, reliability): how often the two sole holders of such a clue were found to be one person."""
-    outcome = F.when(F.col("holders") == 2, F.col("agreed"))
-    prior = F.when(F.col("evidence").startswith(f"{NAME}:"), _NAME_RELIABILITY).otherwise(_OTHER_RELIABILITY)
-    rate = (F.count_if(outcome) + prior * _REVIEWS_TO_OUTWEIGH_PRIOR) / (F.count(outcome) + _REVIEWS_TO_OUTWEIGH_PRIOR)
-    rates = shared.join(reviewed, ["src", "dst"], "left").groupBy("evidence").agg(rate.alias("reliability"))
-    return materialize(rates, "reliability")
+def _with_reliability(pairs: DataFrame, alike: list[str], reviewed: DataFrame) -> DataFrame:
+    """Add ``reliability``: the ``prior``, moved towards how often pairs that are ``alike`` were found to be one person."""
+    verdicts = pairs.join(reviewed, ["src", "dst"]).groupBy(alike)
+    counts = materialize(verdicts.agg(F.count_if("agreed").alias("confirmed"), F.count("agreed").alias("decided")), "rates")
+    believed = F.zeroifnull("confirmed") + F.col("prior") * _REVIEWS_TO_OUTWEIGH_PRIOR
+    reliability = believed / (F.zeroifnull("decided") + _REVIEWS_TO_OUTWEIGH_PRIOR)
+    return lookup(pairs, counts, alike).withColumn("reliability", reliability)

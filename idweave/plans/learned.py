@@ -1,4 +1,4 @@
-"""Jobs that learn from ``link_reviews`` or ``blocked_ids``."""
+"""Jobs that learn from ``link_reviews``, ``merge_reviews`` or ``blocked_ids``."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.identifiers import key_parts, pair_parts
-from idweave.learning import trust
-from idweave.learning.junk import rank_junk
-from idweave.learning.suggestions import suggest_merges
+from idweave.learning import suggestions, trust
+from idweave.learning.junk import junk_quality, rank_junk
 from idweave.operators.identities import MEMBER_FIELDS, label_identifiers, name_identities, resolve_links
 from idweave.operators.links import keyed_links, weigh_nodes
+from idweave.operators.reviews import latest_verdicts
 from idweave.plans.default_dates import TRAINING_CUTOFF
-from idweave.sources.folders import child, write_table
+from idweave.sources.folders import child, publish, write_table
 from idweave.sources.scratch import materialize, scratch_path
 from idweave.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def _trust_scores(spark: SparkSession, data_dir: str, output: str, cutoff: date)
     """Train and save the model; returns what the saved model scores, and the held-out verdicts."""
     features = trust.pair_features(read_table(spark, data_dir, "id_links"))
     earlier, later = trust.split_reviews(read_table(spark, data_dir, "link_reviews"), cutoff)
-    trust.train(features, earlier).write().overwrite().save(child(output, "model"))
+    publish(spark, child(output, "model"), trust.train(features, earlier).save)
     return trust.score(PipelineModel.load(child(output, "model")), features), later
 
 
@@ -72,24 +72,46 @@ def resolve_with_learned_trust(
     return name_identities(labelled).select(*MEMBER_FIELDS)
 
 
-def suggest_missing_links(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
+def suggest_missing_links(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    min_score: float = 0.5,
+) -> DataFrame:
     """Pairs of identities that are probably one person, from near-equal identifiers and account details.
 
-    Returns identity_a, identity_b, a score from ``min_score`` to 1, the number of shared_clues, their
-    kinds as evidence, and is_confirmed if reviews already agree. See
-    :mod:`idweave.learning.suggestions` for the method.
+    Scores are learned from the reviews before ``cutoff``, and their precision and recall on pairs first
+    reviewed later are written as ``quality``. Returns the pairs that reviews do not refute: identity_a,
+    identity_b, a score from ``min_score`` to 1, the number of shared_clues, their kinds as evidence, and
+    is_confirmed if reviews already agree. See :mod:`idweave.learning.suggestions` for the method.
     """
     members = resolve_links(read_table(spark, data_dir, "id_links"))
-    records, reviews = read_table(spark, data_dir, "account_records"), read_table(spark, data_dir, "link_reviews")
-    return suggest_merges(members, records, reviews, min_score)
-
-
-def flag_junk_identifiers(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
+    members = materialize(members.select("node", "weight", *MEMBER_FIELDS), "members")
+    reviews = read_table(spark, data_dir, "link_reviews").unionByName(read_table(spark, data_dir, "merge_reviews"))
+    earlier, later = trust.split_reviews(reviews, cutoff)
+    merges = suggestions.score_merges(members, read_table(spark, data_dir, "account_records"), earlier, min_score)
+    merges = materialize(merges, "merges")
+    taught, held_out, reviewed = (
+        suggestions.identity_verdicts(members, verdicts) for verdicts in (earlier, later, latest_verdicts(reviews))
+    )
+    quality = suggestions.merge_quality(merges, held_out.join(taught, ["src", "dst"], "left_anti"))
+    _report(quality, output or scratch_path(spark, "suggestions"))
+    return suggestions.unrefuted(merges, reviewed)
+
+
+def flag_junk_identifiers(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_score: float = 0.5
+) -> DataFrame:
     """All identifiers ranked by how much they behave like blocked ones; ``is_flagged`` from ``min_score`` on.
 
     Returns id_type, id_value, junk_score, junk_rank, is_blocked, the counts from ``id_links`` and
-    ``id_activity`` behind the score, and is_flagged. See :mod:`idweave.learning.junk` for the method.
+    ``id_activity`` behind the score, and is_flagged. Writes the ``quality`` of the flags by ``link_reviews``,
+    which the model never sees. See :mod:`idweave.learning.junk` for the method.
     """
     links, events = read_table(spark, data_dir, "id_links"), read_table(spark, data_dir, "id_activity")
     ranked = rank_junk(links, events, read_table(spark, data_dir, "blocked_ids"))
-    return ranked.withColumn("is_flagged", F.col("junk_score") >= min_score)
+    flagged = materialize(ranked.withColumn("is_flagged", F.col("junk_score") >= min_score), "ranked")
+    verdicts = latest_verdicts(read_table(spark, data_dir, "link_reviews"))
+    _report(junk_quality(flagged, verdicts), output or scratch_path(spark, "junk"))
+    return flagged

@@ -20,6 +20,7 @@ TABLES = (
     "id_activity",
     "id_requests",
     "link_reviews",
+    "merge_reviews",
     "id_types",
     "blocked_ids",
 )

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from idweave.plans.ingestion_sql import VERTEX_WEIGHTS
 from idweave.plans.resolution_sql import PLAIN_MEMBERS
 from idweave.plans.structure import split_into_communities
 from tests.brute_force import digest, grouped
-from tests.support import at, link, rows, run_duckdb, table_rows, write_folder
+from tests.support import at, end, link, rows, run_duckdb, table_rows, write_folder
 
 CUTOFF = at("2024-05-01")
 LINKED_PAIRS = query(links(), "SELECT DISTINCT a_type, a_value, b_type, b_value FROM links WHERE a <> b")
@@ -122,7 +123,28 @@ def test_placeholders_left_off_the_block_list_are_found_again(spark, larger, mak
     scores = sorted((row.junk_score for row in ranked.values()), reverse=True)
     first_places = {score: place for place, score in reversed(list(enumerate(scores, 1)))}
     assert all(row.junk_rank == first_places[row.junk_score] for row in ranked.values())
-    assert sum(row.is_flagged for row in ranked.values()) <= len(ranked) / 20
+    assert sum(row.is_flagged for row in ranked.values()) <= len(ranked) / 200
+    assert all(row.partners > 4 for row in ranked.values() if row.is_flagged)
+
+
+def test_planted_junk_is_flagged_and_ordinary_identifiers_are_not(spark, make_folder, tmp_path):
+    draw, junk = Random(0), {"device=0": 200, "phone=555": 60, "email=none": 30, "device=kiosk": 20, "cookie=null": 12}
+    claims = [
+        link(f"account={person}", f"{kind}={person}-{number}", f"2024-03-{draw.randint(10, 28)}")
+        for person in range(1000)
+        for kind in ("device", "phone", "email", "cookie")
+        for number in range(draw.choice([0, 1, 1, 1, 2]))
+    ]
+    shared = {**junk, **{f"device=home{number}": draw.randint(2, 4) for number in range(100)}}
+    stray = [(f"account={person}", name) for name, users in shared.items() for person in draw.sample(range(1000), users)]
+    folder = make_folder(
+        id_links=claims + [link(*pair, f"2024-03-{draw.randint(10, 28)}") for pair in stray],
+        link_reviews=[(number, *end(one), *end(other), other not in junk, CUTOFF) for number, (one, other) in enumerate(stray)],
+        blocked_ids=[("device", "0", None)],
+    )
+    found = learned.flag_junk_identifiers(spark, folder, str(tmp_path)).where("is_flagged").collect()
+    assert {f"{row.id_type}={row.id_value}" for row in found} == junk.keys()
+    assert tuple(spark.read.parquet(str(tmp_path / "quality")).first()) == (5, 5, 1.0, 1.0)
 
 
 def test_suggestions_follow_spellings_and_records_but_not_namesakes_placeholders_or_refuted_pairs(spark, make_folder):
@@ -139,13 +161,20 @@ def test_suggestions_follow_spellings_and_records_but_not_namesakes_placeholders
         "fay2": "login=fa\u0308y",
         "eve": "card=7",
         "eve2": "card=07",
+        **{f"gil{n}": f"phone={spelling}" for n, spelling in enumerate(["555 0177", "555-0177", "5550177"])},
+        "hal": "email=hal.jordan@x.test",
+        "hal2": "email=hal.jorden@x.test",
+        "ivy": "login=ivy_walker",
+        "ivy2": "login=ivy_waker",
+        "jo": "email=user2041@x.test",
+        "jo2": "email=user2042@x.test",
         **{f"guest{n}": f"cookie=guest{n}" for n in range(6)},
     }
     records = [(1, "cy2", None, None, [None, ""], [{"device_id": "D1"}], CUTOFF)]
     records += [(2, None, "", ["7"], [], None, CUTOFF)]
     records += [(10 + n, f"guest{n}", None, ["+1 000"], None, None, CUTOFF) for n in range(6)]
     folder = make_folder(
-        id_links=[link(f"account={account}", other) for account, other in owned.items()],
+        id_links=[link(f"account={account}", other) for account, other in [*owned.items(), ("gil0", owned["gil0"])]],
         account_records=records,
         link_reviews=[(1, "account", "eve", "account", "eve2", False, CUTOFF)],
     )
@@ -156,4 +185,15 @@ def test_suggestions_follow_spellings_and_records_but_not_namesakes_placeholders
         ("bo", "bo2", ("email: spelling",)),
         ("cy", "cy2", ("device: record",)),
         ("fay", "fay2", ("login: spelling",)),
+        ("gil0", "gil1", ("phone: spelling",)),
+        ("gil0", "gil2", ("phone: spelling",)),
+        ("hal", "hal2", ("email: typo",)),
+        ("ivy", "ivy2", ("login: typo",)),
     }
+
+
+def test_suggestions_agree_with_reviews_that_they_never_saw(spark, data_root, tmp_path):
+    learned.suggest_missing_links(spark, str(data_root / "sf0.1"), str(tmp_path))
+    quality = spark.read.parquet(str(tmp_path / "quality")).first()
+    assert min(quality.confirmed, quality.refuted) > 200
+    assert quality.precision >= 0.9 and quality.recall >= 0.8
