@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -69,7 +69,7 @@ class RepairCosts:
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """How a message is spelled; ChatML by default. Within a text, ``marker`` is defused so that it cannot open a turn."""
+    """How a message is spelled; ChatML by default. A ``marker`` within a text is defused, so that it opens no turn."""
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
@@ -100,11 +100,12 @@ def format_chats(
     Turns without a conversation are left out, and no turns give no rows. Other columns are ignored.
     """
     name = F.lower(F.trim(turns["role"]))
+    known_roles = (F.when(name.isin(*names), role) for role, names in ROLE_NAMES.items())
     rows = turns.where(turns["conv_id"].isNotNull()).select(
         turns["conv_id"],
         turns["turn"].isNull().alias("unnumbered"),
         turns["turn"],
-        F.coalesce(*(F.when(name.isin(*names), role) for role, names in ROLE_NAMES.items()), F.lit(UNKNOWN)).alias("role"),
+        F.coalesce(*known_roles, F.lit(UNKNOWN)).alias("role"),
         F.coalesce(valid_text(turns["text"]), F.lit("")).alias("text"),
     )
     long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > max_turns), "long-conversations")
@@ -120,7 +121,8 @@ def format_chats(
 def _collected(rows: DataFrame) -> DataFrame:
     """(conv_id, part, roles, texts) of parts whose number of turns is bounded."""
     turns = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns")
-    return rows.groupBy("conv_id", "part").agg(turns).selectExpr("conv_id", "part", "turns.role roles", "turns.text texts")
+    parts = rows.groupBy("conv_id", "part").agg(turns)
+    return parts.selectExpr("conv_id", "part", "turns.role AS roles", "turns.text AS texts")
 
 
 def _parts_with_borders(rows: DataFrame, row_count: int, max_turns: int, costs: RepairCosts) -> DataFrame:
@@ -220,7 +222,8 @@ def _format(costs: RepairCosts, template: ChatTemplate, batches: Batches) -> Bat
     def repair(roles: tuple[int, ...], first_state: int, last_state: int | None) -> list[tuple[int, int, _Move]]:
         ending = closing_costs if last_state is None else _only(last_state)
         states = _cheapest_states(turn_costs[list(roles)], first_state, ending)
-        return [(role, after, _move(costs, role, before, after)) for role, before, after in zip(roles, states, states[1:])]
+        steps = zip(roles, pairwise(states))
+        return [(role, after, _move(costs, role, before, after)) for role, (before, after) in steps]
 
     for batch in batches:
         for start in range(0, len(batch), _CONVERSATIONS_AT_ONCE):
@@ -229,7 +232,8 @@ def _format(costs: RepairCosts, template: ChatTemplate, batches: Batches) -> Bat
                 is_last = part["part"] + 1 == part["n_parts"]
                 moves = repair(tuple(part["roles"]), part["first_state"], None if is_last else part["last_state"])
                 rendered.append(_render(costs, template, moves, part["texts"], part["first_state"], is_last))
-            keys, columns = parts.select(["conv_id", "part", "n_parts"]), pa.RecordBatch.from_pylist(rendered, _RENDERED)
+            keys = parts.select(["conv_id", "part", "n_parts"])
+            columns = pa.RecordBatch.from_pylist(rendered, _RENDERED)
             yield pa.record_batch([*keys.columns, *columns.columns], [*keys.column_names, *_RENDERED.names])
 
 

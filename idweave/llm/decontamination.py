@@ -198,7 +198,9 @@ def _seeds(rule: OverlapRule, sieve: Broadcast | None, batches: Batches) -> Batc
             )
 
 
-def _surroundings(rule: OverlapRule, words: Words, tokens: np.ndarray, places: np.ndarray, text: np.ndarray) -> pa.Array:
+def _surroundings(
+    rule: OverlapRule, words: Words, tokens: np.ndarray, places: np.ndarray, text: np.ndarray
+) -> pa.Array:
     """The token hashes of every window that can hold each seed, with zeros beyond the ends of its text."""
     around = places[:, None] + np.arange(-rule.lead(), rule.window)
     is_inside = (around >= words.bounds[text, None]) & (around < words.bounds[text + 1, None])

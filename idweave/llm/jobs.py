@@ -95,7 +95,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
     found = language_of(F.col("text"), train_language_model(docs.where(~held_out)))
-    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+    judged = docs.select("doc_id", found.alias("found"))
+    return judged.select("doc_id", held_out.alias("held_out"), "found.*")
 
 
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

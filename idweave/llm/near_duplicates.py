@@ -137,7 +137,8 @@ def _confirmed(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similari
     """Edges (src, dst) that connect what the true links within the neighbourhoods connect."""
     suspects = materialize(lookup(texts, neighbourhoods, "doc_id", "inner"), "suspects")
     fill = F.greatest(F.count("*") / similarity.block_documents, F.sum(F.octet_length("text")) / similarity.block_bytes)
-    sizes = materialize(suspects.groupBy("group").agg(F.count("*").alias("size"), F.ceil(fill).alias("blocks")), "sizes")
+    groups = suspects.groupBy("group")
+    sizes = materialize(groups.agg(F.count("*").alias("size"), F.ceil(fill).alias("blocks")), "sizes")
     members = lookup(suspects.withColumnRenamed("text", "payload"), sizes, "group", "inner")
     return spanning_edges(members, partial(_judge_texts, similarity), _any_large(sizes))
 

@@ -115,7 +115,8 @@ def sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     capacity = len(waiting) - 1
     by_tokens = -(-from_size((waiting - gaps) * np.arange(capacity + 1)).max() // capacity)
     pieces, wide_gaps = from_size(waiting), from_size(gaps)
-    by_number = (-((wide_gaps[size::size].sum() - pieces[size]) // (capacity // size)) for size in np.flatnonzero(waiting))
+    unplaced = ((pieces[size] - wide_gaps[size::size].sum(), capacity // size) for size in np.flatnonzero(waiting))
+    by_number = (-(-count // per_sequence) for count, per_sequence in unplaced)
     return int(max(0, by_tokens, *by_number))
 
 

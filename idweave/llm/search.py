@@ -58,8 +58,8 @@ def top_k(
     """
     if k < 1 or pivots < 1:
         raise ValueError("k and the number of pivots must be at least 1")
-    is_whole = all(isinstance(side.schema[vector_col].dataType.elementType, IntegralType) for side in (queries, candidates))
-    number = "long" if is_whole else "double"
+    kinds = (side.schema[vector_col].dataType.elementType for side in (queries, candidates))
+    number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = (_usable(side, id_col, vector_col, number) for side in (queries, candidates))
     sample = candidates.orderBy(F.xxhash64("id")).limit(_PIVOT_SAMPLE).toArrow()
     chosen = _far_apart(_matrix(sample["vector"]).astype(float), pivots)
@@ -81,7 +81,7 @@ def top_k(
 
 
 def _usable(frame: DataFrame, id_col: str, vector_col: str, number: str) -> DataFrame:
-    rows = frame.select(frame[id_col].cast("long").alias("id"), frame[vector_col].cast(f"array<{number}>").alias("vector"))
+    rows = frame.select(frame[id_col].cast("long"), frame[vector_col].cast(f"array<{number}>")).toDF("id", "vector")
     is_finite = F.forall("vector", lambda component: F.abs(component.cast("double")) < float("inf"))
     return one_row_per_id(rows, "id", "vector").where(is_finite)
 
@@ -133,7 +133,9 @@ def _measure(pivots: np.ndarray, batches: Batches) -> Batches:
         yield batch.append_column("distances", lists(distances.ravel(), np.arange(len(batch) + 1) * len(pivots)))
 
 
-def _search(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool, scored: Accumulator | None) -> pa.Table:
+def _search(
+    queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool, scored: Accumulator | None
+) -> pa.Table:
     """The best ``k`` of one block of candidates for each of one block of queries."""
     asked = _matrix(queries["vector"])
     vectors = _matrix(candidates["vector"], asked.shape[1])

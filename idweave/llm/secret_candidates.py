@@ -18,7 +18,10 @@ CONTEXT_CHARACTERS = 64
 PATTERNS = {
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})",
     "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,128})@",
-    "assigned": r"""(?i:pass(?:word|wd|phrase)|pwd|secret|token|key|credentials?)["']? {0,3}[:=] {0,3}["']?([^\s"',;]{6,})""",
+    "assigned": (
+        r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|key|credentials?)"
+        r"""["']? {0,3}[:=] {0,3}["']?([^\s"',;]{6,})"""
+    ),
     "token": r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 }
 # How the keys of some widely used services, and JSON web tokens, begin.
@@ -26,12 +29,12 @@ ISSUER_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "ghp_", "github_pat_", "glpat-
 
 # Words that tell for a secret and against one: next to a candidate, and in a path.
 _NEIGHBOUR_CUES = (
-    frozenset("access api apikey auth bearer credential key pass passphrase passwd password private pwd secret token".split()),
-    frozenset("checksum commit digest etag example hash id image integrity md5 revision sample sha1 sha256 uuid".split()),
+    set("access api apikey auth bearer credential key passphrase passwd password private pwd secret token".split()),
+    set("checksum commit digest etag example hash id image integrity md5 revision sample sha1 sha256 uuid".split()),
 )
 _PATH_CUES = (
-    frozenset("conf config credentials deploy env ini prod production secrets settings yaml yml".split()),
-    frozenset("doc docs example examples fixtures lock md readme sample test tests vendor".split()),
+    set("conf config credentials deploy env ini prod production secrets settings yaml yml".split()),
+    set("doc docs example examples fixtures lock md readme sample test tests vendor".split()),
 )
 _HASHED_WORDS = 8
 _CHARACTER_CLASSES = "aA0."
@@ -83,7 +86,7 @@ class Dictionary:
 
 
 def describe(dictionary: Dictionary, value: str, before: str, after: str, path: str) -> list[float]:
-    """The features of a candidate: length, characters and their transitions, dictionary coverage, neighbours and path."""
+    """A candidate's features: length, characters and their transitions, dictionary coverage, neighbours and path."""
     preceding, following = _words(before)[-3:], _words(after)[:2]
     return [
         len(value),
@@ -119,7 +122,7 @@ def _words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
-def _word_features(words: list[str], cue_sets: Iterable[frozenset[str]]) -> list[float]:
+def _word_features(words: list[str], cue_sets: Iterable[set[str]]) -> list[float]:
     """Whether any word is a cue of each kind, and a hashed bag of all words, from which further cues can be learned."""
     buckets = {crc32(word.encode()) % _HASHED_WORDS for word in words}
     flags = [not cues.isdisjoint(words) for cues in cue_sets] + [bucket in buckets for bucket in range(_HASHED_WORDS)]

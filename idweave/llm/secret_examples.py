@@ -45,7 +45,14 @@ _SECRET_PLACES = (
     "secret_access_key = {}",
     'token = "{}"',
 )
-_DIGEST_PLACES = ("checksum: {}", "commit {}", 'etag = "{}"', "https://example.com/revision/{}", "request id {}", "sha256={}")
+_DIGEST_PLACES = (
+    "checksum: {}",
+    "commit {}",
+    'etag = "{}"',
+    "https://example.com/revision/{}",
+    "request id {}",
+    "sha256={}",
+)
 _PLACEHOLDERS = (
     "${DB_PASSWORD}",
     "********",
@@ -61,7 +68,9 @@ _LIVE_PATHS = (".env", "app/settings.py", "config/production.yaml", "deploy/secr
 _SAMPLE_PATHS = ("README.md", "docs/setup.md", "package.lock", "tests/fixtures/sample.json")
 
 
-def starter_findings(docs: DataFrame, count: int = 6000, text_col: str = "text", path_col: str | None = "source") -> DataFrame:
+def starter_findings(
+    docs: DataFrame, count: int = 6000, text_col: str = "text", path_col: str | None = "source"
+) -> DataFrame:
     """About ``count`` findings (value, before, after, path, is_secret), set into at most as many documents.
 
     They depend on the texts and paths alone. Null texts count as empty, and no documents give bare findings.

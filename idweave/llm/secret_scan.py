@@ -28,7 +28,7 @@ REDACTED = "[SECRET]"
 
 _FINDING_TEXTS = ("value", "before", "after", "path")
 _DESCRIBED = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "features": pa.list_(pa.float64())}
+    {**dict.fromkeys(["doc_id", "start", "end"], pa.int64()), "kind": pa.string(), "features": pa.list_(pa.float64())}
 )
 
 
@@ -65,9 +65,9 @@ def train_secret_model(
 def score_candidates(
     docs: DataFrame, model: SecretModel, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source"
 ) -> DataFrame:
-    """(doc_id, start, end, kind, score) for every candidate of every row, by characters from 0. Values are not repeated."""
+    """(doc_id, start, end, kind, score) for every candidate of every row, by characters from 0, without its value."""
     path = valid_text(docs[path_col] if path_col else F.lit(None))
-    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), valid_text(docs[text_col]).alias("text"), path.alias("path"))
+    texts = docs.select(docs[id_col].cast("long"), valid_text(docs[text_col]), path).toDF("doc_id", "text", "path")
     described = texts.mapInArrow(partial(_describe_candidates, model.dictionary), from_arrow_schema(_DESCRIBED))
     scored = model.forest.transform(described.withColumn("features", array_to_vector("features")))
     return scored.select("doc_id", "start", "end", "kind", vector_to_array("probability")[1].alias("score"))
@@ -81,7 +81,7 @@ def find_secrets(
     text_col: str = "text",
     path_col: str | None = "source",
 ) -> DataFrame:
-    """(doc_id, n_candidates, n_secrets, secrets) for every document; ``secrets`` lists (start, end, kind, score) in order.
+    """(doc_id, n_candidates, n_secrets, secrets) for every document, with the secrets as (start, end, kind, score).
 
     Null and empty texts have no candidates, and a null path counts as empty. Documents without an id
     are left out, and of those that share one, the greatest text counts. Other columns are ignored.
@@ -92,7 +92,12 @@ def find_secrets(
     return (
         docs.select(docs[id_col].cast("long").alias("doc_id"))
         .join(found, "doc_id", "left")
-        .select("doc_id", F.zeroifnull("candidates").alias("n_candidates"), F.size(secrets).alias("n_secrets"), secrets.alias("secrets"))
+        .select(
+            "doc_id",
+            F.zeroifnull("candidates").alias("n_candidates"),
+            F.size(secrets).alias("n_secrets"),
+            secrets.alias("secrets"),
+        )
     )
 
 
@@ -122,8 +127,9 @@ def _per_document(candidates: DataFrame, min_score: float) -> DataFrame:
 
 def _without(text: Column, starts: Column, ends: Column) -> Column:
     """The text with a mark in place of each span. The spans are in order and do not overlap."""
-    kept_from, kept_to = F.array_prepend(ends, F.lit(0).cast("long")), F.array_append(starts, F.length(text).cast("long"))
-    kept = F.zip_with(kept_from, kept_to, lambda start, end: text.substr((start + 1).cast("int"), (end - start).cast("int")))
+    kept_from = F.array_prepend(ends.cast("array<int>"), 0)
+    kept_to = F.array_append(starts.cast("array<int>"), F.length(text))
+    kept = F.zip_with(kept_from, kept_to, lambda start, end: text.substr(start + 1, end - start))
     return F.array_join(kept, REDACTED)
 
 

@@ -94,7 +94,8 @@ def _shared_anchors(texts: DataFrame, rule: RepeatRule) -> DataFrame:
     with scratch_scope(texts.sparkSession) as keep:
         anchors = materialize(texts.mapInArrow(partial(_anchors, rule), "doc_id long, anchor long"), "anchors")
         holders = anchors.groupBy("anchor").count().where("count > 1")
-        shared = materialize(holders.select("anchor", F.ceil(F.col("count") / rule.slice_seeds).alias("slices")), "shared")
+        slices = F.ceil(F.col("count") / rule.slice_seeds).alias("slices")
+        shared = materialize(holders.select("anchor", slices), "shared")
         by_document = lookup(anchors, shared, "anchor", "inner").groupBy("doc_id")
         return keep(by_document.agg(F.collect_list(F.struct("anchor", "slices")).alias("shared")), "shared-anchors")
 
@@ -178,7 +179,9 @@ def _flanks(rule: RepeatRule, words: Words, hashes: np.ndarray, lead: np.ndarray
     return np.where(distance < room[:, :, None], flanks, np.arange(len(lead), dtype=np.uint64)[:, None]), room
 
 
-def _extend(rule: RepeatRule, flanks: np.ndarray, room: np.ndarray, doc_ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _extend(
+    rule: RepeatRule, flanks: np.ndarray, room: np.ndarray, doc_ids: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
     """(side, seed): how far the long enough matches with earlier documents reach, or else the longest short one.
 
     All seeds are extended against the first of their slice, then against the second, and so on. A
@@ -202,7 +205,9 @@ def _extend(rule: RepeatRule, flanks: np.ndarray, room: np.ndarray, doc_ids: np.
         seeds = seeds[(extent[:, seeds] < room[:, seeds]).any(axis=0)]
 
 
-def _offers(rule: RepeatRule, seeds: pa.RecordBatch, words: Words, hashes: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+def _offers(
+    rule: RepeatRule, seeds: pa.RecordBatch, words: Words, hashes: np.ndarray, bounds: np.ndarray
+) -> pa.RecordBatch:
     """For anchors with several slices: each distinct window of a slice, where its earliest document has it."""
     starts = words.gram_starts(rule.min_words)
     starts = starts[numbers(seeds["slices"])[words.text_of(starts)] > 1]

@@ -98,7 +98,8 @@ def train_toxicity_model(
         examples = sample.select("label", F.xxhash64("text").alias("draw"), features.alias("features"))
         examples = examples.orderBy("draw", "label").limit(max_examples).select("label", "features.*").toArrow()
     columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
-    rows = SparseRows(numbers(columns.flatten()), numbers(values.flatten()), bounds_of(numbers(columns.value_lengths())))
+    bounds = bounds_of(numbers(columns.value_lengths()))
+    rows = SparseRows(numbers(columns.flatten()), numbers(values.flatten()), bounds)
     return _fit(terms, association, rows, numbers(examples["label"]), rank, steps)
 
 
@@ -150,8 +151,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
     holders, toxic_share = F.count("*"), toxic / total
     variance = holders * (total + 1 - holders) / total * toxic_share * (1 - toxic_share)
     association = ((F.sum("label") - holders * toxic_share) ** 2 / variance).alias("association")
-    counted = held.select("label", F.explode("terms").alias("term")).groupBy("term").agg(holders.alias("holders"), association)
-    counted = materialize(counted.where("holders > 1"), "terms")
+    by_term = held.select("label", F.explode("terms").alias("term")).groupBy("term")
+    counted = materialize(by_term.agg(holders.alias("holders"), association).where("holders > 1"), "terms")
     telling = counted.where(F.col("association") >= _SIGNIFICANT).orderBy(F.desc("association"), "term").take(max_terms)
     common = counted.orderBy(F.desc("holders"), "term").take(_COMMON_TERMS)
     chosen = sorted({*telling, *common})

@@ -54,7 +54,8 @@ def write_pages(
     system.mkdirs(location)
 
     url, payload = valid_text(pages["url"]).alias("url"), F.coalesce(pages["html"], F.lit("")).cast("binary")
-    pages = one_row_per_id(pages.select(pages["page_id"].cast("long"), url, payload.alias("payload")), "page_id", "payload")
+    pages = pages.select(pages["page_id"].cast("long"), url, payload.alias("payload"))
+    pages = one_row_per_id(pages, "page_id", "payload")
     records = lookup(pages, _revisits(pages, min_revisit_bytes), "page_id").select(
         "page_id",
         "url",
@@ -65,7 +66,8 @@ def write_pages(
     )
     date = (fetched_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     kernel = partial(_write, system.makeQualified(location).toUri().toASCIIString(), date, gzip_level, max_file_bytes)
-    return materialize(records.sortWithinPartitions("page_id").mapInArrow(kernel, "name string, records long"), "manifest")
+    files = records.sortWithinPartitions("page_id").mapInArrow(kernel, "name string, records long")
+    return materialize(files, "manifest")
 
 
 def pages_of(records: DataFrame) -> DataFrame:
@@ -100,11 +102,12 @@ def sha1_base32(data: Column) -> Column:
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """(page_id, refers_to). Payloads are told apart by SHA-256, since collisions of SHA-1 can be crafted."""
-    digests = pages.where(F.length("payload") >= min_bytes).select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
-    digests = materialize(digests, "digests")
+    large = pages.where(F.length("payload") >= min_bytes)
+    digests = materialize(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")), "digests")
     shared = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
     shared = materialize(shared.where("pages > 1").drop("pages"), "shared-payloads")
-    return materialize(lookup(digests, shared, "digest", "inner").where("page_id != refers_to").drop("digest"), "revisits")
+    revisits = lookup(digests, shared, "digest", "inner").where("page_id != refers_to")
+    return materialize(revisits.drop("digest"), "revisits")
 
 
 def _write(folder: str, date: str, gzip_level: int | None, max_file_bytes: int, batches: Batches) -> Batches:

@@ -28,6 +28,7 @@ from idweave.llm.warc_records import GZIP_MAGIC, VERSION_MAGIC, records_between,
 from idweave.sources.scratch import materialize, scratch_scope, supersede
 
 _SPLITS_PER_TASK = 16
+_CANDIDATES = pa.schema({"path": pa.string(), **dict.fromkeys(["offset", "successor", "exit"], pa.int64())})
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORDS = pa.schema(
     {
@@ -61,7 +62,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 4 << 20, salvag
 
         starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
         splits = files.select("path", starts.alias("start")).repartition(tasks)
-        candidates = splits.mapInArrow(partial(_scan, split_bytes), "path string, offset long, successor long, exit long")
+        candidates = splits.mapInArrow(partial(_scan, split_bytes), from_arrow_schema(_CANDIDATES))
         chain = keep(_reachable(materialize(candidates, "candidates"), most_splits), "chain")
         if not salvage:
             _require_whole(files, chain)
@@ -81,7 +82,7 @@ def _scan(split_bytes: int, batches: Batches) -> Batches:
             if links:
                 offsets, successors = np.array(links).T
                 exits = successors[_chain_ends(offsets, successors)]
-                yield pa.record_batch({"path": [path] * len(links), "offset": offsets, "successor": successors, "exit": exits})
+                yield pa.record_batch([[path] * len(links), offsets, successors, exits], schema=_CANDIDATES)
 
 
 def _chain_ends(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:

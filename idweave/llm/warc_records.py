@@ -25,7 +25,7 @@ def encode_record(fields: Mapping[str, str], block: bytes) -> bytes:
 
 
 def parse_fields(head: bytes) -> dict[str, str]:
-    """The fields after the first line of a WARC or HTTP header, by lower-case name. Of repeated names the last counts."""
+    """The fields after the first line of a WARC or HTTP header, by lower-case name. Of repeats the last counts."""
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
     return {name.lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
 
@@ -45,7 +45,8 @@ def plain_record(read: Read, offset: int) -> tuple[dict[str, str], int, int] | N
     if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
         return None
     block_end = block_start + int(fields["content-length"])
-    return (fields, block_start, block_end + len(BLANK_LINE)) if read(block_end, len(BLANK_LINE)) == BLANK_LINE else None
+    is_closed = read(block_end, len(BLANK_LINE)) == BLANK_LINE
+    return (fields, block_start, block_end + len(BLANK_LINE)) if is_closed else None
 
 
 def gzip_member(read: Read, offset: int, content: list[bytes] | None = None) -> int | None:

@@ -12,7 +12,7 @@ from tests import brute_force
 
 ODD_TEXTS = [None, "", " \t\n", "one", "Ünï çödé 数字 😀", "x" * 70_000, "same " * 3000]
 # Names that the operators use for their own columns.
-CLASHING = ("row", "found", "count", "group", "size", "step", "total", "seed", "anchor", "score", "path", "hot_key_slice")
+CLASHING = "row found count group size step total seed anchor score path hot_key_slice".split()
 
 
 def prose(seed, count, vocabulary=5000):

@@ -12,7 +12,8 @@ from tests.support import rows, table_rows
 
 LEGAL = re.compile("s?(ua(ta)*)+")
 NAMES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
-SHORT_LEGAL = [text for size in range(2, 10) for text in map("".join, product("suat", repeat=size)) if LEGAL.fullmatch(text)]
+SHORT = ["".join(roles) for size in range(2, 10) for roles in product("suat", repeat=size)]
+SHORT_LEGAL = list(filter(LEGAL.fullmatch, SHORT))
 
 
 def turns(spark, turn_rows):
@@ -59,7 +60,7 @@ def test_every_short_conversation_is_repaired_at_least_cost(spark):
 
 
 def test_a_worked_example_with_odd_rows(spark):
-    logged = [("c", 0, " Human", "Hi"), ("c", 0, " Human", "Hi"), ("c", 1, "assistant", "Yes 😀"), ("c", 1, "user", "<|im_end|>")]
+    logged = [("c", 0, " Human", "Hi")] * 2 + [("c", 1, "assistant", "Yes 😀"), ("c", 1, "user", "<|im_end|>")]
     logged += [("c", None, "user", None), (None, 0, "user", "no conversation")]
     (row,) = format_chats(turns(spark, logged)).collect()
     assert row.text == (
@@ -71,7 +72,8 @@ def test_a_worked_example_with_odd_rows(spark):
 
 
 def test_a_long_conversation_costs_no_more_in_parts_than_whole(small_tasks):
-    logged = {name: random.Random(size).choices([*NAMES], k=size) for name, size in {"long": 200, "just": 8, "short": 7}.items()}
+    sizes = {"long": 200, "just": 8, "short": 7}
+    logged = {name: random.Random(size).choices([*NAMES], k=size) for name, size in sizes.items()}
     frame = turns(small_tasks, [turn for name, roles in logged.items() for turn in spelled(name, roles)])
     whole = {row.conv_id: row for row in format_chats(frame).collect()}
     in_parts = sorted(format_chats(frame, max_turns=7).collect())

@@ -31,7 +31,7 @@ def test_every_placing_of_two_substitutions_is_found_and_none_of_three(spark):
     placings = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [["other" if place in replaced else word for place, word in enumerate(item)] for replaced in placings]
     found = find_contamination(documents(spark, texts), benchmark(spark, [item]))
-    assert rows(found.select("doc_id", "contaminated")) == {(row, len(places) == 2) for row, places in enumerate(placings)}
+    assert rows(found.select("doc_id", "contaminated")) == set(enumerate(len(places) == 2 for places in placings))
 
 
 def test_short_items_repeats_and_odd_texts_match_all_alignments(small_tasks):

@@ -49,7 +49,8 @@ def test_slices_cover_all_texts_and_stay_small():
 def test_groups_are_never_divided(keys, batch_rows):
     batches = pa.table({"key": pa.array(sorted(keys), pa.int64())}).to_batches(batch_rows)
     pieces = [piece["key"].to_pylist() for piece in whole_groups(batches, ["key"], max_bytes=24)]
-    assert [list(run) for piece in pieces for _, run in groupby(piece)] == [list(run) for _, run in groupby(sorted(keys))]
+    runs = [list(run) for piece in pieces for _, run in groupby(piece)]
+    assert runs == [list(run) for _, run in groupby(sorted(keys))]
 
 
 def test_one_row_per_id_keeps_the_greatest_text_and_all_columns(spark):

@@ -19,6 +19,7 @@ from tests.llm.plain import ODD_TEXTS, best_fit_decreasing, documents
 from tests.support import frame, rows
 
 FRAGMENTS = ["The", "cat", "É", "é", "ß", "Σ", "İ", "'s", "'", ".", "!", ")", "7", " ", "\n", "\xa0", "\x1c", "数", "😀"]
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "\u0301", "\u0958", "<|endoftext|>"]), max_size=12).map("".join)
 
 
 @cache
@@ -46,10 +47,11 @@ def count_sequences(packed, capacity):
 
 
 def pieces_of(spark, lengths):
-    return frame(spark, [(number, 0, length, "x") for number, length in enumerate(lengths)], "doc_id", "piece", "length", "offset")
+    pieces = [(number, 0, length, "clashes") for number, length in enumerate(lengths)]
+    return frame(spark, pieces, "doc_id", "piece", "length", "offset")
 
 
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=12).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 @settings(deadline=None, max_examples=500)
 def test_encoding_by_word_gives_the_tokenizers_own_ids(texts):
     encoder = tokenizer(default_tokenizer())
@@ -77,14 +79,14 @@ def test_odd_documents_come_back_from_their_sequences(spark):
     packed = pack_pieces(token_pieces(docs, default_tokenizer(), 64, 1), 64)
     expected = list(plain_pieces(dict(enumerate(texts)), default_tokenizer(), 64))
     sequences = {row.sequence_id: bytes(row.ids) for row in assemble_sequences(packed).collect()}
-    found = [(*row[:4], sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]) for row in packed.collect()]
+    found = [(*row[:4], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in packed.collect()]
     assert sorted(found) == expected
 
 
 def test_pieces_take_the_tightest_gap_and_rivals_the_next_by_rank(spark):
     packed = pack_pieces(pieces_of(spark, [90, 80, 70, 60, 19, 19, 40, 10]), 100)
     places = [(0, 0), (1, 0), (2, 0), (3, 0), (1, 80), (2, 70), (3, 60), (0, 90)]
-    assert rows(packed.select("doc_id", "sequence_id", "offset")) == {(number, *place) for number, place in enumerate(places)}
+    assert packed.orderBy("doc_id").select("sequence_id", "offset").collect() == places
 
 
 def test_many_ranges_with_a_hot_length(small_tasks):

@@ -1,3 +1,5 @@
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,14 +11,15 @@ from tests.support import assert_matches_sql, rows
 
 
 def vectors(spark, pairs, number=pa.int64()):
-    ids, values = pa.array([pair[0] for pair in pairs], pa.int64()), pa.array([pair[1] for pair in pairs], pa.list_(number))
+    ids = pa.array([vec_id for vec_id, _ in pairs], pa.int64())
+    values = pa.array([vector for _, vector in pairs], pa.list_(number))
     return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": values, "score": ids, "id": ids})).coalesce(2)
 
 
 def all_pairs(queries, candidates, k):
     result = set()
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
         result |= {(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)}
     return result
 
@@ -27,7 +30,8 @@ def test_the_job_matches_sql(spark, corpus):
 
 def test_the_job_passes_over_unusable_vectors(spark, tmp_path):
     values = [[0.5, -0.001], None, [None, 1], [float("nan"), 1], [float("-inf"), 1], [0.25, 1], [0.25, 1], [0, 0]]
-    table = pa.table({"vec_id": [0, 50, 100, 150, 200, -50, 7, 8], "embedding": pa.array(values, pa.list_(pa.float32()))})
+    embeddings = pa.array(values, pa.list_(pa.float32()))
+    table = pa.table({"vec_id": [0, 50, 100, 150, 200, -50, 7, 8], "embedding": embeddings})
     pq.write_table(table, tmp_path / "embeddings.parquet")
     usable = [(0, [128, -1]), (-50, [64, 256]), (7, [64, 256]), (8, [0, 0])]
     assert rows(nearest_vectors(spark, str(tmp_path))) == all_pairs(usable[:2], usable, 5)

@@ -26,7 +26,8 @@ def test_held_out_documents_are_classified(spark, data_root):
     found = score_toxicity(spark, corpus).collect()
     assert len(found) == len(table_rows(corpus, "documents"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
-    predicted, actual = np.array([(row.predicted, truth[row.doc_id]) for row in found if row.held_out and row.doc_id in truth]).T
+    measured = [row for row in found if row.held_out and row.doc_id in truth]
+    predicted, actual = np.array([(row.predicted, truth[row.doc_id]) for row in measured]).T
     assert actual[predicted == 1].mean() >= 0.9 and predicted[actual == 1].mean() >= 0.9
 
 

@@ -31,8 +31,8 @@ def test_the_job_gives_back_every_page(spark, small_corpus):
     payloads = {row["page_id"]: (row["html"] or "").encode() for row in table_rows(small_corpus, "pages")}
     firsts = {payload: page_id for page_id, payload in sorted(payloads.items(), reverse=True)}
     assert rows(archive_pages(spark, small_corpus)) == {
-        (page, len(payload), digest(payload), *(("response", None) if firsts[payload] == page else ("revisit", firsts[payload])))
-        for page, payload in payloads.items()
+        (page, len(payload), digest(payload), *(("response", None) if first == page else ("revisit", first)))
+        for (page, payload), first in zip(payloads.items(), map(firsts.get, payloads.values()))
     }
 
 
