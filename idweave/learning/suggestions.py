@@ -69,21 +69,25 @@ def score_merges(members: DataFrame, records: DataFrame, verdicts: DataFrame, mi
     shared = materialize(_shared_clues(held).unionByName(_typos(held)), "shared-clues")
     bands = (F.when(F.col("holders") <= most, share) for most, share in _BANDS.items())
     most_accounts = F.greatest("src_accounts", "dst_accounts", F.lit(_ACCOUNTS_PER_PERSON))
+    two_accounts, people = F.least("src_accounts", "dst_accounts") > 0, most_accounts / _ACCOUNTS_PER_PERSON
     shared = lookup_ends(shared, identities, "inner").select(
         "src",
         "dst",
         "evidence",
         F.coalesce(*bands, F.lit(_PLACEHOLDER_SHARE)).alias("band"),
-        (F.least("src_accounts", "dst_accounts") > 0).alias("two_accounts"),
+        two_accounts.alias("two_accounts"),
         (F.least("src_names", "dst_names") > 0).alias("two_names"),
-        (most_accounts / _ACCOUNTS_PER_PERSON).alias("people"),
+        # A fragment without an account brings no stranger into a crowd, so the crowd counts less against it.
+        F.when(two_accounts, people).otherwise(F.sqrt(people)).alias("people"),
     )
     shared = materialize(shared, "cases")
     reviewed = materialize(identity_verdicts(members, verdicts), "reviewed-identities")
     is_weak = F.col("evidence").startswith(f"{NAME}:") | F.col("evidence").endswith(": digit")
     clues = shared.withColumn("prior", F.when(is_weak, _WEAK_RELIABILITY).otherwise(_OTHER_RELIABILITY) * F.col("band"))
+    # Only the pairs that have no other clue tell what one is worth by itself.
+    sole_clues = shared.groupBy("src", "dst").count().where("count = 1")
     candidates = (
-        _with_reliability(clues, _CASE, reviewed)
+        _with_reliability(clues, _CASE, reviewed.join(sole_clues, ["src", "dst"], "left_semi"))
         .groupBy("src", "dst", "people")
         .agg(
             (-F.expm1(F.sum(F.log1p(-F.col("reliability"))))).alias("prior"),
@@ -150,7 +154,8 @@ def _typos(held: DataFrame) -> DataFrame:
     typed = held.where(key_type("clue").isin(*_TYPED_KINDS)).withColumn("text", key_value("clue"))
     typed = typed.where(F.length(text).between(*_TYPED_LENGTHS))
     places = typed.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
-    blocks = (F.xxhash64(key_type("clue"), F.left(text, "place"), F.substr(text, F.col("place") + skip)) for skip in (1, 2))
+    kind, head = key_type("clue"), F.left(text, "place")
+    blocks = (F.xxhash64(kind, head, F.substr(text, F.col("place") + skip)) for skip in (1, 2))
     entries = places.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
     is_mixed = F.min(F.xxhash64(text)) != F.max(F.xxhash64(text))
     crowded = entries.groupBy("block").agg(F.count("*").alias("holders"), is_mixed.alias("is_mixed"))
@@ -181,9 +186,9 @@ def identity_verdicts(members: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _with_reliability(pairs: DataFrame, alike: list[str], reviewed: DataFrame) -> DataFrame:
-    """Add ``reliability``: the ``prior``, moved towards how often pairs that are ``alike`` were found to be one person."""
+    """Add ``reliability``: the ``prior``, moved towards how often pairs that are ``alike`` were one person."""
     verdicts = pairs.join(reviewed, ["src", "dst"]).groupBy(alike)
-    counts = materialize(verdicts.agg(F.count_if("agreed").alias("confirmed"), F.count("agreed").alias("decided")), "rates")
+    counts = verdicts.agg(F.count_if("agreed").alias("confirmed"), F.count("agreed").alias("decided"))
     believed = F.zeroifnull("confirmed") + F.col("prior") * _REVIEWS_TO_OUTWEIGH_PRIOR
     reliability = believed / (F.zeroifnull("decided") + _REVIEWS_TO_OUTWEIGH_PRIOR)
-    return lookup(pairs, counts, alike).withColumn("reliability", reliability)
+    return lookup(pairs, materialize(counts, "verdict-counts"), alike).withColumn("reliability", reliability)
