@@ -64,7 +64,8 @@ def _folded_in(pairs: DataFrame) -> DataFrame:
             members.apply(batch, link_changes(members.read(), periods.where(F.col("day") == day)), f"{day:%Y%m%d}")
         changes.append(members.changes(batch).withColumn("day", F.lit(day)))
     changed = union_all(changes).select(identifier_key(*MEMBER_KEY).alias("node"), "day", "identity_id")
-    return changed.withColumn("earlier_id", F.lag("identity_id").over(_in_time())).where("NOT identity_id <=> earlier_id")
+    compared = changed.withColumn("earlier_id", F.lag("identity_id").over(_in_time()))
+    return compared.where("identity_id IS DISTINCT FROM earlier_id")
 
 
 def membership_periods(turns: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def churn(turns: DataFrame, days: Sequence[date]) -> DataFrame:
     """
     has_new_name = F.bool_or(key_digest("node") == F.col("identity_id"))
     changed = turns.groupBy("day", "identity_id").agg(
-        (F.count_distinct("earlier_id") + (~has_new_name).cast("int")).alias("parts"), F.count("earlier_id").alias("moved")
+        (F.count_distinct("earlier_id") + (~has_new_name).cast("int")).alias("parts"),
+        F.count("earlier_id").alias("moved"),
     )
     calendar = turns.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(days))).alias("day"))
     parts = F.col("parts")
@@ -91,11 +93,12 @@ def churn(turns: DataFrame, days: Sequence[date]) -> DataFrame:
             F.sum(1 - parts).alias("growth"),
             F.count_if(parts == 0).alias("created"),
             F.count_if(parts > 1).alias("merged"),
-            F.count_if(parts == 1).alias("renamed"),
+            F.count_if((parts == 1) & (F.col("moved") > 0)).alias("renamed"),
             F.zeroifnull(F.sum("moved")).alias("moved_identifiers"),
         )
     )
-    counted = daily.withColumn("identities", F.sum("growth").over(Window.orderBy("snapshot_day"))).where("identities > 0")
+    identities = F.sum("growth").over(Window.orderBy("snapshot_day"))
+    counted = daily.withColumn("identities", identities).where("identities > 0")
     kept = F.expr("identities - created - merged - renamed AS kept")
     return counted.select("snapshot_day", "identities", "created", "merged", "renamed", kept, "moved_identifiers")
 
