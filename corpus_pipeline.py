@@ -40,7 +40,8 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each credential by a mark, and bring ``n_chars`` up to date where there is one."""
     masked = redact_secrets(docs, train_secret_model(starter_findings(docs)))
-    return masked.withColumn("n_chars", F.when(F.contains("text", F.lit(REDACTED)), F.length("text")).otherwise(F.col("n_chars")))
+    is_masked = F.contains("text", F.lit(REDACTED))
+    return masked.withColumn("n_chars", F.when(is_masked, F.length("text")).otherwise(F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
