@@ -36,7 +36,7 @@ def contract(edges: DataFrame, salts: int = STAR_SALTS) -> DataFrame:
 
 
 def spread_stars(edges: DataFrame, salts: int = STAR_SALTS) -> DataFrame:
-    """Like :func:`contract`, without its two shuffles that remove repeats. Each task contracts its edges where they lie."""
+    """Like :func:`contract`, without its two shuffles that remove repeats: edges are contracted where they lie."""
     pairs = edges.select("src", "dst")
     stars = pairs.mapInArrow(partial(local_stars, task_rows(edges.sparkSession)), pairs.schema)
     # Which stars come out depends on the order in which a task receives its rows, so they are written once.

@@ -75,7 +75,9 @@ def _measure_in_tasks(small: DataFrame) -> DataFrame:
     return per_bucket(small, measure_pieces, f"src {node_type}, dst {node_type}, hops int")
 
 
-def _lengths_via_hubs(pairs: DataFrame, hubs: DataFrame, rest: DataFrame, parts: DataFrame, asked: DataFrame) -> DataFrame:
+def _lengths_via_hubs(
+    pairs: DataFrame, hubs: DataFrame, rest: DataFrame, parts: DataFrame, asked: DataFrame
+) -> DataFrame:
     """(src, dst, hops) of the shortest path with a hub on it: to its first hub, on to its last one, and from there."""
     spokes = materialize(lookup(both_ways(pairs).toDF("hub", "node"), hubs.toDF("hub"), "hub", "left_semi"), "spokes")
     itself = hubs.selectExpr("node AS hub", "node", "0 AS hops")
@@ -91,7 +93,7 @@ def _lengths_via_hubs(pairs: DataFrame, hubs: DataFrame, rest: DataFrame, parts:
 
 
 def _hub_surroundings(spokes: DataFrame, rest: DataFrame, parts: DataFrame) -> DataFrame:
-    """(hub, node, hops) by paths with no other hub on the way. Each hub searches its own copy of the parts it touches."""
+    """(hub, node, hops) by paths with no other hub on them. Each hub searches its own copy of the parts it touches."""
     touched = materialize(place(spokes, parts, "node").select("component", "hub").distinct(), "touched-parts")
     copies = scoped(lookup(rest, touched, "component", "inner"), "hub", *_PAIR)
     found = nearest_labels(copies, scoped(spokes, "hub", "node").withColumn("label", F.lit(0)))

@@ -83,11 +83,12 @@ def flood_folded(edges: DataFrame, seeds: DataFrame, contest: Contest) -> DataFr
 
 
 def _independent_thin_nodes(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, ways): the nodes of low degree that come before all such neighbours in a random order, with their edges."""
+    """(node, ways): the nodes of low degree that precede all such neighbours in a random order, with their edges."""
     thin = degrees(edges).where(F.col("degree") <= _THIN_DEGREE).select("node")
     ways = lookup(_arcs(edges), thin, "node", "left_semi")
     # On a tie both neighbours are outranked, so that no two are ever folded together.
-    outranked = ways.where(F.xxhash64(F.lit(seed), "node") <= F.xxhash64(F.lit(seed), "next")).selectExpr("next AS node")
+    own_rank, next_rank = (F.xxhash64(F.lit(seed), end) for end in ("node", "next"))
+    outranked = ways.where(own_rank <= next_rank).selectExpr("next AS node")
     listed = ways.groupBy("node").agg(F.collect_list(F.struct("next", "length")).alias("ways"))
     return listed.join(outranked.distinct(), "node", "left_anti")
 

@@ -26,7 +26,9 @@ _HOUR_MICROS = 3_600_000_000
 
 def objectors(links: DataFrame, requests: DataFrame) -> DataFrame:
     """The distinct keys, as ``node``, that asked for erasure or stand in an opt-out row, usable or not."""
-    opted_out = links.where(F.col("link_label").contains(OPT_OUT_TAG) & F.array_contains(label_tags("link_label"), OPT_OUT_TAG))
+    # The first filter is pushed down to the scan, and spares nearly all labels the second.
+    opted_out = links.where(F.col("link_label").contains(OPT_OUT_TAG))
+    opted_out = opted_out.where(F.array_contains(label_tags("link_label"), OPT_OUT_TAG))
     both_ends = F.array(usable_key("left_type", "left_value"), usable_key("right_type", "right_value"))
     erasing = requests.where(F.col("request_kind") == "erase").select(usable_key())
     return opted_out.select(F.explode(both_ends).alias("node")).union(erasing).dropna().distinct()
@@ -91,14 +93,16 @@ def _earlier_contacts(owned: DataFrame) -> DataFrame:
     of all events is never sorted in one task.
     """
     contact = F.when(F.isnull("amount_cents"), F.struct("occurred_at", "activity_id", "channel", "node"))
-    instants = owned.groupBy("person", time_slot("occurred_at", _HOUR_MICROS).alias("hour"), "occurred_at").agg(
+    hour = time_slot("occurred_at", _HOUR_MICROS).alias("hour")
+    instants = owned.groupBy("person", hour, "occurred_at").agg(
         F.max(contact).alias("contact"), F.count("amount_cents").alias("purchases")
     )
-    hours = owned.groupBy("person", time_slot("occurred_at", _HOUR_MICROS).alias("hour")).agg(F.max(contact).alias("contact"))
-    carried = hours.select("person", "hour", _latest_before(Window.partitionBy("person").orderBy("hour")).alias("carried"))
+    hours = owned.groupBy("person", hour).agg(F.max(contact).alias("contact"))
+    carried = hours.withColumn("carried", _latest_before(Window.partitionBy("person").orderBy("hour"))).drop("contact")
     within = instants.withColumn("within", _latest_before(Window.partitionBy("person", "hour").orderBy("occurred_at")))
     buying = within.where("purchases > 0").join(carried, ["person", "hour"])
-    return materialize(buying.select("person", "occurred_at", F.coalesce("within", "carried").alias("earlier")), "contacts")
+    earlier = F.coalesce("within", "carried").alias("earlier")
+    return materialize(buying.select("person", "occurred_at", earlier), "contacts")
 
 
 def _latest_before(order: WindowSpec) -> Column:

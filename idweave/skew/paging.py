@@ -30,7 +30,7 @@ def require_rows_fit(elements: DataFrame, key: str, size: Column, advice: str, n
     oversized = elements.groupBy(key).agg(F.sum(size).alias("bytes")).where(F.col("bytes") > limit)
     if largest := oversized.orderBy(F.desc("bytes")).first():
         called = largest[key] if name is None else elements.where(F.col(key) == largest[key]).agg(name).first()[0]
-        raise RowTooLarge(f"{called} needs a row of {largest.bytes} bytes, and {MAX_ROW_BYTES_KEY} is {limit}; {advice}")
+        raise RowTooLarge(f"{called} needs a row of {largest.bytes} bytes, beyond {MAX_ROW_BYTES_KEY}; {advice}")
 
 
 def with_pages(elements: DataFrame, key: str, values: Sequence[str], size: Column, max_bytes: int) -> DataFrame:

@@ -54,8 +54,7 @@ def hub_and_chain(data_root, tmp_path_factory):
         "link_reviews": [(node, *identifier(node), *identifier(node // 3), False, noon) for node in nodes],
         "id_requests": [(node, "lookup", *identifier(node), noon) for node in nodes],
         "id_activity": [
-            (number, *identifier(number % 3 * number), "web", noon + timedelta(minutes=number // 4 * 7), number % 5 or None)
-            for number in range(300)
+            (n, *identifier(n % 3 * n), "web", noon + timedelta(minutes=n // 4 * 7), n % 5 or None) for n in range(300)
         ],
     }
     whole = Path(write_folder(tmp_path_factory.mktemp("data"), data_root / "sf0.001", tables, keep_rows=False))

@@ -136,10 +136,10 @@ def test_planted_junk_is_flagged_and_ordinary_identifiers_are_not(spark, make_fo
         for number in range(draw.choice([0, 1, 1, 1, 2]))
     ]
     shared = {**junk, **{f"device=home{number}": draw.randint(2, 4) for number in range(100)}}
-    stray = [(f"account={person}", name) for name, users in shared.items() for person in draw.sample(range(1000), users)]
+    stray = [(f"account={user}", name) for name, users in shared.items() for user in draw.sample(range(1000), users)]
     folder = make_folder(
         id_links=claims + [link(*pair, f"2024-03-{draw.randint(10, 28)}") for pair in stray],
-        link_reviews=[(number, *end(one), *end(other), other not in junk, CUTOFF) for number, (one, other) in enumerate(stray)],
+        link_reviews=[(n, *end(one), *end(other), other not in junk, CUTOFF) for n, (one, other) in enumerate(stray)],
         blocked_ids=[("device", "0", None)],
     )
     found = learned.flag_junk_identifiers(spark, folder, str(tmp_path)).where("is_flagged").collect()

@@ -42,7 +42,7 @@ def test_a_grown_identity_is_one_update_even_if_all_together_pass_the_limit(spar
     folder = make_folder(id_links=[*KIOSK, *others, link("device=0", "cookie=new", "2024-06-15")])
     with session_settings(spark, {MAX_ROW_BYTES_KEY: "6000"}):
         (change,) = merge_profile_changes(spark, folder).collect()
-    assert (change.identity_id, change.change_kind, len(change.id_map["cookie"])) == (digest("cookie::000"), "update", 201)
+    assert change[:2] == (digest("cookie::000"), "update") and len(change.id_map["cookie"]) == 201
 
 
 def test_a_hub_has_one_row_with_its_whole_degree_or_fails(spark):

@@ -37,7 +37,7 @@ def test_a_line_of_endless_fields_does_not_fail_the_run(spark, tmp_path):
 
 
 def test_a_line_of_control_characters_gives_a_row_and_reaches_the_quarantine(spark, tmp_path):
-    inbox, links, quarantine, checkpoints = (tmp_path / name for name in ("inbox", "links", "quarantine", "checkpoints"))
+    inbox, links, quarantine, checkpoints = (tmp_path / name for name in ("in", "links", "quarantine", "checkpoints"))
     inbox.mkdir()
     # Made-up, damaged lines. Only the last is blank.
     (inbox / "links.txt").write_text("\x01\n\x00;x\n \x1f \n\x0b\x0c")

@@ -79,7 +79,8 @@ def test_stamps_sessions_and_reach_follow_the_person(spark, make_folder, tmp_pat
     person, stranger = digest("device::d"), digest("cookie::alone")
     activity.stamp_activity(spark, folder, str(tmp_path))
     stamps = [(person, True)] * 3 + [(stranger, False)]
-    assert rows(spark.read.parquet(str(tmp_path / "activity"))) == {(*row, *stamp) for row, stamp in zip(events, stamps)}
+    stamped = spark.read.parquet(str(tmp_path / "activity"))
+    assert rows(stamped) == {(*row, *stamp) for row, stamp in zip(events, stamps)}
     assert rows(activity.identity_sessions(spark, folder)) == {
         (person, events[0][4], events[1][4], 2, 2, 100),
         (person, events[2][4], events[2][4], 1, 1, -30),
