@@ -29,11 +29,13 @@ from idweave.sources.scratch import materialize, scratch_scope
 _STEM_BYTES = (4, 6)
 # In a text of so many words, one occurrence of a term has half the value that it has in a very short one.
 _HALF_VALUE_WORDS = 1000
-# The chi-squared statistic from which a term is taken for more than chance.
-_SIGNIFICANT = 10.83
+# The chi-squared statistic from which a term is taken for more than chance, and that from which it is beyond doubt.
+_SIGNIFICANT, _CERTAIN = 10.83, 100
 _COMMON_TERMS = 256
 _BATCH_EXAMPLES = 128
-_LEARNING_RATE = 0.05
+_LEARNING_RATE = 0.1
+# A text starts out as clean, so that the common terms need not learn to say so.
+_FIRST_BIAS = -2.0
 _PENALTY = 1e-4
 
 
@@ -74,7 +76,7 @@ def train_toxicity_model(
     max_examples: int = 16_000,
     max_terms: int = 2048,
     rank: int = 8,
-    steps: int = 600,
+    steps: int = 300,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -168,7 +170,9 @@ def _fit(
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not len(terms) or not all(map(len, classes)):
         return model
-    penalty = _PENALTY * ((association.max() + _SIGNIFICANT) / (association + _SIGNIFICANT))
+    trust = np.minimum(association, _CERTAIN) + _SIGNIFICANT
+    penalty = _PENALTY * (trust.max() / trust) ** 2
+    model.bias.fill(_FIRST_BIAS)
     optimizer = Adam(model[1:], _LEARNING_RATE, steps)
     for _ in range(steps):
         drawn = np.concatenate([random.choice(members, _BATCH_EXAMPLES // 2) for members in classes])
