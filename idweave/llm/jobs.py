@@ -134,3 +134,17 @@ def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+JOBS = (
+    nearest_vectors,
+    near_duplicate_groups,
+    benchmark_overlaps,
+    archive_pages,
+    pack_documents,
+    identify_languages,
+    format_conversations,
+    scan_secrets,
+    cut_repeated_passages,
+    score_toxicity,
+)

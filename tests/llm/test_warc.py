@@ -11,6 +11,7 @@ from idweave.llm.warc_pages import pages_of, write_pages
 from idweave.llm.warc_reader import BrokenArchive, read_warc
 from idweave.llm.warc_records import bytes_reader, encode_record, plain_record
 from tests.support import rows, table_rows
+from tests.test_recovery import with_one_lost_task
 
 
 def digest(payload):
@@ -61,6 +62,12 @@ def test_round_trip_with_revisits_and_odd_pages(small_tasks, tmp_path, gzip_leve
         write_pages(pages(small_tasks, written), folder)
 
 
+def test_a_task_that_is_lost_and_retried_writes_each_page_once(spark, tmp_path):
+    written = [(number, None, f"page {number}") for number in range(20)]
+    write_pages(with_one_lost_task(pages(spark, written)), str(tmp_path), max_file_bytes=1000)
+    assert rows(pages_of(read_warc(spark, str(tmp_path))).select("page_id")) == {row[:1] for row in written}
+
+
 @pytest.mark.parametrize("split_bytes", [97, 1 << 20])
 def test_records_quoted_in_payloads_are_rejected(spark, tmp_path, split_bytes):
     expected = set()
