@@ -81,15 +81,16 @@ def suggest_missing_links(
 ) -> DataFrame:
     """Pairs of identities that are probably one person, from near-equal identifiers and account details.
 
-    Scores are learned from the reviews before ``cutoff``, and their precision and recall on pairs first
-    reviewed later are written as ``quality``. Returns the pairs that reviews do not refute: identity_a,
+    Scores are learned from all reviews before ``cutoff``, and their precision and recall on the later
+    ``merge_reviews`` are written as ``quality``. Returns the pairs that reviews do not refute: identity_a,
     identity_b, a score from ``min_score`` to 1, the number of shared_clues, their kinds as evidence, and
     is_confirmed if reviews already agree. See :mod:`idweave.learning.suggestions` for the method.
     """
     members = resolve_links(read_table(spark, data_dir, "id_links"))
     members = materialize(members.select("node", "weight", *MEMBER_FIELDS), "members")
-    reviews = read_table(spark, data_dir, "link_reviews").unionByName(read_table(spark, data_dir, "merge_reviews"))
-    earlier, later = trust.split_reviews(reviews, cutoff)
+    merge_reviews = read_table(spark, data_dir, "merge_reviews")
+    reviews = merge_reviews.unionByName(read_table(spark, data_dir, "link_reviews"))
+    (earlier, _), (_, later) = trust.split_reviews(reviews, cutoff), trust.split_reviews(merge_reviews, cutoff)
     merges = suggestions.score_merges(members, read_table(spark, data_dir, "account_records"), earlier, min_score)
     merges = materialize(merges, "merges")
     taught, held_out, reviewed = (
