@@ -115,11 +115,15 @@ SENSITIVE_TO_NO_ROWS = [
     "threshold_sweep",
     "evaluate_against_reviews",
     "register_node_ids",
+    "retract_source",
+    "identity_churn",
+    "export_audience",
     "approx_heavy_identifiers",
     "bridge_links",
     "stream_ingest_link_files",
     "stream_edge_weights",
     "learn_link_trust",
+    "suggest_missing_links",
     "flag_junk_identifiers",
 ]
 
