@@ -25,6 +25,8 @@ _WORDS_AT_ONCE = 20_000
 _CLOSING_MARKS = ".,;:!?"
 # Beyond Latin-1, a letter may be normalised into one with a combining mark, which then joins the punctuation.
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# The small letters of ASCII and Latin-1.
+_PLAIN_LETTERS = frozenset(filter(str.isalpha, map(chr, [*range(ord("a"), ord("z") + 1), *range(ord("ß"), 256)])))
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PROBE = " The  cat's naïve,\tself-made ÉTUDE...\n\nNo. 1984: it's (quite) good!? Straße; 'tis 数字, antidisestablishment "
 
@@ -88,11 +90,12 @@ def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
 
 
 def _encode_parts(tokenizer: Tokenizer, parts: pa.Array) -> pa.ListArray:
-    model = tokenizer.model
+    """The ids of each part. Plain words go straight to the model, as the steps before it cost more than it does."""
+    model, spelling = tokenizer.model, {ord(letter): _as_model_input(tokenizer, letter) for letter in _PLAIN_LETTERS}
 
     def encode(part: str) -> list[int]:
-        if part.isascii() and part.isalpha():
-            return [token.id for token in model.tokenize(part)]
+        if _PLAIN_LETTERS.issuperset(part):
+            return [token.id for token in model.tokenize(part.translate(spelling))]
         return tokenizer.encode(part, add_special_tokens=False).ids
 
     kind = pa.list_(pa.uint32())
@@ -100,6 +103,14 @@ def _encode_parts(tokenizer: Tokenizer, parts: pa.Array) -> pa.ListArray:
     return pa.chunked_array([pa.array(map(encode, block), kind) for block in blocks], kind).combine_chunks()
 
 
+def _as_model_input(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
