@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from idweave.kernels.arrays import Batches
+from idweave.kernels.arrays import Batches, chunks
 from idweave.llm.batches import bounds_of, byte_strings, numbers, owners, ranges, text_pieces, text_slices
 from idweave.llm.frames import texts_by_id, valid_text
 
 # Each distinct word is encoded once per so much text.
-_SHARED_WORDS_BYTES = 16 << 20
+_SHARED_WORDS_BYTES, _SHARED_WORDS_ROWS = 14 << 20, 100_000
 _WORDS_AT_ONCE = 20_000
 _CLOSING_MARKS = ".,;:!?"
 # Beyond Latin-1, a letter may be normalised into one with a combining mark, which then joins the punctuation.
@@ -28,7 +28,7 @@ _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The small letters of ASCII and Latin-1.
 _PLAIN_LETTERS = frozenset(filter(str.isalpha, map(chr, [*range(ord("a"), ord("z") + 1), *range(ord("ß"), 256)])))
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PROBE = " The  cat's naïve,\tself-made ÉTUDE...\n\nNo. 1984: it's (quite) good!? Straße; 'tis 数字, antidisestablishment "
+_PROBE = " The  cat's naïve,\tself-made ÉTUDE...\n\nNo. 1984: it's (quite) good!? Straße; 'tis 数字, unflappably "
 
 # Some rows of the texts, their ids one after another, and how many each row has.
 Encoded = Iterator[tuple[slice, np.ndarray, np.ndarray]]
@@ -73,6 +73,7 @@ def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
     split = pc.ascii_split_whitespace(texts)
     text_bounds, words = numbers(split.offsets), pc.dictionary_encode(split.flatten())
     del split
+    pa.default_memory_pool().release_unused()
     trimmed = pc.ascii_rtrim(words.dictionary, _CLOSING_MARKS)
     is_letters = pc.match_substring_regex(trimmed, _LATIN_WORD)
     stems = pc.if_else(is_letters, pc.utf8_lower(trimmed), words.dictionary)
@@ -122,7 +123,8 @@ def _pieces(definition: Broadcast, by_word: bool, max_tokens: int, end_id: int,
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = partial(encode_by_word if by_word else encode_whole, _load(definition.value))
-    for batch in text_pieces(batches, _SHARED_WORDS_BYTES):
+    for chunk in chunks(text_pieces(batches), _SHARED_WORDS_ROWS, _SHARED_WORDS_BYTES):
+        (batch,) = chunk.combine_chunks().to_batches()
         for rows, ids, counts in encode(batch["text"].fill_null("")):
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
             piece_counts = counts // max_tokens + 1
