@@ -7,6 +7,9 @@ and repeats of an id at the second; every stage also accepts them, and gives no
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +24,43 @@ from idweave.llm.tokens import token_pieces
 from idweave.sources.scratch import discard, scratch_scope
 from idweave.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Spark's 64 MB batches are held several times over outside the heap, by the JVM and by each Python worker.
+_BATCH_BYTES_KEY, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session send texts to Python in small batches from now on, unless it has chosen a size itself."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_BYTES_KEY, None) is None:
+            spark.conf.set(_BATCH_BYTES_KEY, _BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in none of the languages that the folder's labelled documents teach."""
     return keep_identified(docs, train_language_model(read_table(spark, sf_dir, "documents")))
 
 
+@_in_small_batches
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, directly or through others, keep the least id."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of the folder's benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each credential by a mark, and bring ``n_chars`` up to date where there is one."""
     masked = redact_secrets(docs, train_secret_model(starter_findings(docs)))
@@ -44,6 +68,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return masked.withColumn("n_chars", F.when(is_masked, F.length("text")).otherwise(F.col("n_chars")))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, piece, start, length, ids, sequence_id, offset): the token ids, placed in sequences by best fit."""
     return pack_pieces(token_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
