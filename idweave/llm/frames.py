@@ -61,6 +61,15 @@ def per_text(text: Column, kernel: Callable[[pa.Array], pa.Array], result_type:
     return F.arrow_udf(apply, result_type).asNondeterministic()(valid_text(text))
 
 
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, drawn by a hash of their content. It is meant for fitting models.
+
+    The rows are counted and thinned out first. Otherwise every partition would send so many to the last task.
+    """
+    draw = _draw(*rows.columns)
+    return rows.where(draw * rows.count() < 2 * max_rows).distinct().orderBy(draw).limit(max_rows)
+
+
 def sample_per_class(rows: DataFrame, label: str, key: str, max_rows: int, max_classes: int) -> DataFrame:
     """At most ``max_rows`` rows, shared equally by the ``max_classes`` most frequent labels as far as they have rows.
 
@@ -70,5 +79,9 @@ def sample_per_class(rows: DataFrame, label: str, key: str, max_rows: int, max_c
     if not counts:
         return rows.limit(0)
     rates = F.create_map(*(F.lit(part) for name, count in counts for part in (name, max_rows / len(counts) / count)))
-    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
-    return rows.where(draw < rates[F.col(label)]).orderBy(F.xxhash64(F.lit(1), key), key, label).limit(max_rows)
+    return rows.where(_draw(key) < rates[F.col(label)]).orderBy(F.xxhash64(F.lit(1), key), key, label).limit(max_rows)
+
+
+def _draw(*columns: str) -> Column:
+    """A number from 0 to below 1 that looks random and depends on the columns alone."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53

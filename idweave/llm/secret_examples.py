@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from idweave.kernels.arrays import Batches
-from idweave.llm.frames import valid_text
+from idweave.llm.frames import bounded_sample, valid_text
 from idweave.llm.secret_candidates import CONTEXT_CHARACTERS, find_candidates
 
 _FINDINGS = pa.schema({**dict.fromkeys(["value", "before", "after", "path"], pa.string()), "is_secret": pa.bool_()})
@@ -79,8 +79,7 @@ def starter_findings(
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - 3 * CONTEXT_CHARACTERS, F.lit(1))) + 1
     path = valid_text(docs[path_col] if path_col else F.lit(None))
     excerpts = docs.select(F.substring(text, start, 3 * CONTEXT_CHARACTERS).alias("excerpt"), path.alias("path"))
-    drawn = excerpts.orderBy(F.xxhash64("excerpt", "path")).limit(count)
-    pool = drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("pool"))
+    pool = bounded_sample(excerpts, count).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("pool"))
     return pool.mapInArrow(lambda batches: _generate(count, batches), from_arrow_schema(_FINDINGS))
 
 

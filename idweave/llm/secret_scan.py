@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from idweave.kernels.arrays import Batches
 from idweave.llm.batches import text_pieces
-from idweave.llm.frames import one_row_per_id, valid_text, wrapped
+from idweave.llm.frames import bounded_sample, one_row_per_id, valid_text, wrapped
 from idweave.llm.secret_candidates import PATTERNS, Dictionary, describe, find_candidates
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize, scratch_scope
@@ -50,7 +50,7 @@ def train_secret_model(
     texts = [F.coalesce(valid_text(findings[name]), F.lit("")).alias(name) for name in _FINDING_TEXTS]
     labelled = findings.select(*texts, findings["is_secret"].cast("int").alias("label")).where("label IS NOT NULL")
     with scratch_scope(findings.sparkSession):
-        sample = materialize(labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings), "findings")
+        sample = materialize(bounded_sample(materialize(labelled, "labelled"), max_findings), "findings")
         if tuple(sample.agg(F.min("label"), F.max("label")).first()) != (0, 1):
             raise ValueError("the findings must hold both secrets and false positives")
         around = F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit("[a-z]{4,}"), 0)
