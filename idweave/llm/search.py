@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructType
 
 from idweave.kernels.arrays import Batches
 from idweave.llm.batches import lists, numbers
-from idweave.llm.frames import one_row_per_id
+from idweave.llm.frames import bounded_sample, one_row_per_id
 
 _PIVOT_SAMPLE = 2048
 _FIRST_SCORED = 64
@@ -61,7 +61,7 @@ def top_k(
     kinds = (side.schema[vector_col].dataType.elementType for side in (queries, candidates))
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = (_usable(side, id_col, vector_col, number) for side in (queries, candidates))
-    sample = candidates.orderBy(F.xxhash64("id")).limit(_PIVOT_SAMPLE).toArrow()
+    sample = bounded_sample(candidates.select("vector"), _PIVOT_SAMPLE).toArrow()
     chosen = _far_apart(_matrix(sample["vector"]).astype(float), pivots)
     query_blocks, candidate_blocks = (_block_count(side, pivots, block_bytes) for side in (queries, candidates))
 
