@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from idweave.kernels.arrays import Batches, chunks
-from idweave.llm.batches import bounds_of, byte_strings, numbers, owners, ranges, text_pieces, text_slices
+from idweave.llm.batches import bounds_of, byte_strings, numbers, owners, ranges, text_pieces
 from idweave.llm.frames import texts_by_id, valid_text
 
 # Each distinct word is encoded once per so much text.
@@ -30,8 +30,8 @@ _PLAIN_LETTERS = frozenset(filter(str.isalpha, map(chr, [*range(ord("a"), ord("z
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PROBE = " The  cat's naïve,\tself-made ÉTUDE...\n\nNo. 1984: it's (quite) good!? Straße; 'tis 数字, unflappably "
 
-# Some rows of the texts, their ids one after another, and how many each row has.
-Encoded = Iterator[tuple[slice, np.ndarray, np.ndarray]]
+# For each array of texts: their ids one after another, and how many each text has.
+Encoded = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def token_pieces(
@@ -53,41 +53,49 @@ def token_pieces(
 
 def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer ignores case and white space, so that :func:`encode_by_word` gives its own ids."""
-    ((_, ids, _),) = encode_by_word(tokenizer, pa.array([_PROBE]))
+    ((ids, _),) = encode_by_word(tokenizer, [pa.array([_PROBE])])
     return ids.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
 
-def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
+def encode_whole(tokenizer: Tokenizer, texts: Sequence[pa.Array]) -> Encoded:
     """Encode each text by one call of the tokenizer."""
-    for rows in text_slices(texts):
-        encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+    for some in texts:
+        encodings = tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        yield rows, numbers(ids.flatten()), numbers(ids.value_lengths())
+        yield numbers(ids.flatten()), numbers(ids.value_lengths())
 
 
-def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
-    """Encode each distinct word once and look the others up, which is several times faster.
+def encode_by_word(tokenizer: Tokenizer, texts: Sequence[pa.Array]) -> Encoded:
+    """Encode each distinct word of all the texts once and look the others up, which is several times faster."""
+    words, distinct = _numbered_words(texts)
+    ids, word_bounds = _encode_words(tokenizer, distinct)
+    word_lengths = np.diff(word_bounds)
+    for numbered in words:
+        used = numbers(numbered.values)
+        lengths = word_lengths[used]
+        yield ids[ranges(word_bounds[used], lengths)], np.diff(bounds_of(lengths)[numbers(numbered.offsets)])
 
-    A word of Latin letters counts without its case and its closing punctuation, which is encoded apart.
-    """
-    split = pc.ascii_split_whitespace(texts)
-    text_bounds, words = numbers(split.offsets), pc.dictionary_encode(split.flatten())
-    del split
+
+def _numbered_words(texts: Sequence[pa.Array]) -> tuple[list[pa.ListArray], pa.Array]:
+    """Each text as numbers of distinct words, and these words. Only one array's words are spelled out at a time."""
+    splits = map(pc.ascii_split_whitespace, texts)
+    offsets, encoded = zip(*((split.offsets, pc.dictionary_encode(split.flatten())) for split in splits))
+    shared = pa.chunked_array(encoded).unify_dictionaries().chunks
+    return [pa.ListArray.from_arrays(own, words.indices) for own, words in zip(offsets, shared)], shared[0].dictionary
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words, and their bounds. One of Latin letters goes without its case and its closing marks."""
     pa.default_memory_pool().release_unused()
-    trimmed = pc.ascii_rtrim(words.dictionary, _CLOSING_MARKS)
+    trimmed = pc.ascii_rtrim(words, _CLOSING_MARKS)
     is_letters = pc.match_substring_regex(trimmed, _LATIN_WORD)
-    stems = pc.if_else(is_letters, pc.utf8_lower(trimmed), words.dictionary)
-    marks = pc.if_else(is_letters, pc.replace_substring_regex(words.dictionary, f"^[^{_CLOSING_MARKS}]+", ""), "")
+    stems = pc.if_else(is_letters, pc.utf8_lower(trimmed), words)
+    marks = pc.if_else(is_letters, pc.replace_substring_regex(words, f"^[^{_CLOSING_MARKS}]+", ""), "")
     parts = pc.dictionary_encode(pa.concat_arrays([stems, marks]))
-    word_parts = np.ascontiguousarray(numbers(parts.indices).reshape(2, -1).T)
-    part_ids = _encode_parts(tokenizer, parts.dictionary).take(word_parts.ravel())
-    ids, word_bounds = numbers(part_ids.flatten()), numbers(part_ids.offsets)[::2]
-    word_lengths = np.diff(word_bounds)
-    for rows in text_slices(texts):
-        bounds = text_bounds[rows.start : rows.stop + 1]
-        used = numbers(words.indices[bounds[0] : bounds[-1]])
-        lengths = word_lengths[used]
-        yield rows, ids[ranges(word_bounds[used], lengths)], np.diff(bounds_of(lengths)[bounds - bounds[0]])
+    del trimmed, stems, marks
+    pa.default_memory_pool().release_unused()
+    stems_and_marks = _encode_parts(tokenizer, parts.dictionary).take(numbers(parts.indices).reshape(2, -1).T.ravel())
+    return numbers(stems_and_marks.flatten()), numbers(stems_and_marks.offsets)[::2]
 
 
 def _encode_parts(tokenizer: Tokenizer, parts: pa.Array) -> pa.ListArray:
@@ -124,15 +132,15 @@ def _pieces(definition: Broadcast, by_word: bool, max_tokens: int, end_id: int,
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = partial(encode_by_word if by_word else encode_whole, _load(definition.value))
     for chunk in chunks(text_pieces(batches), _SHARED_WORDS_ROWS, _SHARED_WORDS_BYTES):
-        (batch,) = chunk.combine_chunks().to_batches()
-        for rows, ids, counts in encode(batch["text"].fill_null("")):
+        small = chunk.to_batches()
+        for batch, (ids, counts) in zip(small, encode([batch["text"].fill_null("") for batch in small])):
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
             piece_counts = counts // max_tokens + 1
             text, piece = owners(bounds_of(piece_counts)), ranges(0, piece_counts)
             lengths = np.minimum(counts[text] + 1 - piece * max_tokens, max_tokens)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][rows].take(text),
+                    "doc_id": batch["doc_id"].take(text),
                     "piece": piece.astype(np.int32),
                     "start": piece * max_tokens,
                     "length": lengths,

@@ -55,7 +55,7 @@ def pieces_of(spark, lengths):
 @settings(deadline=None, max_examples=500)
 def test_encoding_by_word_gives_the_tokenizers_own_ids(texts):
     encoder = tokenizer(default_tokenizer())
-    ((_, ids, counts),) = encode_by_word(encoder, pa.array(["skipped", *texts])[1:])
+    _, (ids, counts) = encode_by_word(encoder, [pa.array(["The other."]), pa.array(["skipped", *texts])[1:]])
     expected = [encoder.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
