@@ -21,6 +21,7 @@ MANTISSA_BITS = 10
 EMPTY = 0
 
 _HASH_BITS = 53
+_MOST_CELL_BITS = 24
 _NO_HASH = np.iinfo(np.uint64).max
 
 
@@ -38,6 +39,18 @@ class ShingleSets(NamedTuple):
         """Each set as an array of its own."""
         return [self.hashes[start:end] for start, end in pairwise(self.bounds.tolist())]
 
+    def shared_sizes(self) -> np.ndarray:
+        """For each set, an upper bound on how many of its shingles the other sets have.
+
+        It counts those whose cell in a table is taken twice. At most one in eight is so by chance,
+        unless the sets hold millions of shingles.
+        """
+        cell_bits = min(len(self.hashes).bit_length() + 3, _MOST_CELL_BITS)
+        cells = (self.hashes >> np.uint64(64 - cell_bits)).astype(np.int32)
+        ordered, is_shared = np.sort(cells), np.zeros(1 << cell_bits, bool)
+        is_shared[ordered[1:][ordered[1:] == ordered[:-1]]] = True
+        return np.diff(bounds_of(is_shared[cells])[self.bounds])
+
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> ShingleSets:
     """The distinct runs of ``shingle_words`` words, with A-Z in lower case. Fewer words make one shingle."""

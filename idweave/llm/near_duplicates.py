@@ -8,6 +8,8 @@
 5. The confirmed links are closed into components.
 
 Steps 3 and 4 go through :mod:`idweave.llm.tiles`, so no bucket is capped and no list of pairs is made.
+Where thousands of documents look alike without being linked, step 3 passes the whole bucket on, and step 4
+has :mod:`idweave.llm.crowds` break it up first.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from pyspark.sql import functions as F
 from idweave.algorithms.components import label_components, least_node_components
 from idweave.kernels.arrays import Batches
 from idweave.llm.batches import byte_strings, flat_bytes, lists, numbers, text_pieces
+from idweave.llm.crowds import split_crowds
 from idweave.llm.frames import one_row_per_id, texts_by_id, without_ids
 from idweave.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, rows_per_band, shingle_sets, sketch
-from idweave.llm.tiles import spanning_edges
+from idweave.llm.tiles import CrowdLinker, spanning_edges
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize, scratch_scope
 
@@ -72,7 +75,8 @@ def find_near_duplicates(
         can_differ = 100 * F.col("n_shingles") >= similarity.percent * (F.col("n_shingles") + 1)
         originals = lookup(sketches.where(can_differ).select("doc_id", "bands"), copies, "doc_id", "left_anti")
         neighbourhoods = _neighbourhoods(originals, sketches, similarity)
-        links = _confirmed(texts, neighbourhoods, similarity).unionByName(copies.toDF("src", "dst"))
+        links = _confirmed(texts, neighbourhoods, similarity, partial(_confirmed_in_crowds, similarity))
+        links = links.unionByName(copies.toDF("src", "dst"))
         components = least_node_components(links).withColumnRenamed("node", "doc_id")
         labelled = sketches.join(components, "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("least_node", "doc_id").alias("component_id")
@@ -129,18 +133,38 @@ def _neighbourhoods(originals: DataFrame, sketches: DataFrame, similarity: Simil
         )
         payloads = sketches.select("doc_id", F.struct("n_shingles", "registers").alias("payload"))
         members = materialize(lookup(entries, buckets, "group", "inner").join(payloads, "doc_id"), "bucket-members")
-        plausible = spanning_edges(members, partial(_judge_sketches, similarity), _any_large(buckets))
+        plausible = spanning_edges(members, partial(_judge_sketches, similarity), _any_large(buckets), _whole_buckets)
         return keep(label_components(plausible).toDF("doc_id", "group"), "neighbourhoods")
 
 
-def _confirmed(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
+def _whole_buckets(members: DataFrame) -> DataFrame:
+    """Edges (src, dst) from each member of a bucket to its least."""
+    least = materialize(members.groupBy("group").agg(F.min("doc_id").alias("dst")), "least-members")
+    return lookup(members.select("group", F.col("doc_id").alias("src")), least, "group", "inner").drop("group")
+
+
+def _confirmed(
+    texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, link_crowds: CrowdLinker | None = None
+) -> DataFrame:
     """Edges (src, dst) that connect what the true links within the neighbourhoods connect."""
     suspects = materialize(lookup(texts, neighbourhoods, "doc_id", "inner"), "suspects")
     fill = F.greatest(F.count("*") / similarity.block_documents, F.sum(F.octet_length("text")) / similarity.block_bytes)
     groups = suspects.groupBy("group")
     sizes = materialize(groups.agg(F.count("*").alias("size"), F.ceil(fill).alias("blocks")), "sizes")
     members = lookup(suspects.withColumnRenamed("text", "payload"), sizes, "group", "inner")
-    return spanning_edges(members, partial(_judge_texts, similarity), _any_large(sizes))
+    return spanning_edges(members, partial(_judge_texts, similarity), _any_large(sizes), link_crowds)
+
+
+def _confirmed_in_crowds(similarity: Similarity, members: DataFrame) -> DataFrame:
+    texts = members.select("doc_id", F.col("payload").alias("text"))
+    sets = texts.mapInArrow(partial(_shingle, similarity), "doc_id long, shingles array<long>")
+    return _confirmed(texts, split_crowds(sets, similarity.percent), similarity)
+
+
+def _shingle(similarity: Similarity, batches: Batches) -> Batches:
+    for piece in text_pieces(batches):
+        sets = shingle_sets(piece["text"], similarity.shingle_words)
+        yield pa.record_batch({"doc_id": piece["doc_id"], "shingles": lists(sets.hashes.view(np.int64), sets.bounds)})
 
 
 def _any_large(groups: DataFrame) -> bool:
@@ -164,10 +188,13 @@ def _judge_sketches(similarity: Similarity, rows: pa.RecordBatch):
 
 def _judge_texts(similarity: Similarity, rows: pa.RecordBatch):
     sets = shingle_sets(rows["payload"], similarity.shingle_words)
-    registers, sizes, members = sketch(sets), sets.sizes(), sets.members()
+    registers, sizes, members, sharable = sketch(sets), sets.sizes(), sets.members(), sets.shared_sizes()
 
     def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        verdicts = _are_plausible(similarity, registers, sizes, left, right)
+        at_most = np.minimum(sharable[left], sharable[right])
+        verdicts = 100 * at_most >= similarity.percent * (sizes[left] + sizes[right] - at_most)
+        possible = np.flatnonzero(verdicts)
+        verdicts[possible] = _are_plausible(similarity, registers, sizes, left[possible], right[possible])
         for pair in np.flatnonzero(verdicts):
             one, other = members[left[pair]], members[right[pair]]
             shared = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)

@@ -3,12 +3,12 @@
 A task holds a *tile* of bounded size, skips the pairs that it has already connected, and returns at
 most one edge per member. A small group is one tile. A large one takes two steps:
 
-1. It is dealt into blocks, and a few members, the hubs, are added to every block. In a group of
-   copies this connects nearly everything, at a cost in proportion to the group.
+1. It is dealt into blocks, and a few members, the hubs, are added to every block. Links are followed
+   outwards from the hubs, which in a group of copies connects nearly everything.
 2. Members outside the largest connected part are compared with all others, a block against a block.
 
-No pair that could change the result is left untested. Only the second step grows faster than the
-group, with the product of its size and the number of its outsiders.
+No pair that could change the result is left untested. Both steps cost in proportion to the group while
+its outsiders fill only a few blocks. A group with more is a *crowd*, which the caller may take over.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.algorithms.edges import union_all
 from idweave.kernels.arrays import Batches, least_connected
 from idweave.llm.batches import group_bounds, numbers, owners, whole_groups
 from idweave.skew.joins import lookup
@@ -29,22 +30,34 @@ from idweave.sources.scratch import materialize
 
 # Given rows with a ``payload``, a test of which pairs of row numbers are linked.
 Judge = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given the members of crowds, the edges (src, dst) among them.
+CrowdLinker = Callable[[DataFrame], DataFrame]
 
-_HUBS = 8
+HUBS = 8
+_MOST_OUTER_BLOCKS = 4
 _TILE = ("group", "low_block", "high_block")
+_EDGE = ("doc_id AS src", "root AS dst")
 
 
-def spanning_edges(members: DataFrame, judge: Judge, any_large: bool) -> DataFrame:
+def spanning_edges(
+    members: DataFrame, judge: Judge, any_large: bool, link_crowds: CrowdLinker | None = None
+) -> DataFrame:
     """Edges (src, dst) that connect exactly what the links within the groups connect.
 
     ``members`` has (group, size, blocks, doc_id, payload), where ``blocks`` says into how many parts
-    the group must be cut. ``any_large`` says whether that is more than one for any group.
+    the group must be cut. ``any_large`` says whether that is more than one for any group. Hubs are
+    drawn by a hash, and an optional column ``is_hub`` names a few more. Crowds are left to
+    ``link_crowds`` if there is one, and are otherwise finished like any group.
     """
     edges = materialize(_connect_tiles(_blocks_with_hubs(members), judge), "tile-edges")
+    found = [edges.selectExpr(*_EDGE)]
     if any_large:
-        remaining = _connect_tiles(_outsider_tiles(members.where("blocks > 1"), edges.where("blocks > 1")), judge)
-        edges = edges.unionByName(remaining)
-    return edges.selectExpr("doc_id AS src", "root AS dst")
+        unfinished, crowds = _unfinished(members.where("blocks > 1"), edges.where("blocks > 1"))
+        if link_crowds and crowds.count():
+            found.append(link_crowds(crowds.select(*members.columns)))
+            unfinished = unfinished.where(F.col("outer_blocks") <= _MOST_OUTER_BLOCKS)
+        found.append(_connect_tiles(_outsider_tiles(unfinished), judge).selectExpr(*_EDGE))
+    return union_all(found)
 
 
 def _dealt(parts: Column, seed: int) -> Column:
@@ -52,34 +65,47 @@ def _dealt(parts: Column, seed: int) -> Column:
 
 
 def _blocks_with_hubs(members: DataFrame) -> DataFrame:
-    blocks = F.col("blocks")
-    is_hub = _dealt(F.col("size"), 1) < _HUBS
+    blocks, is_hub = F.col("blocks"), _dealt(F.col("size"), 1) < HUBS
+    if "is_hub" in members.columns:
+        is_hub |= F.col("is_hub")
     homes = F.when(is_hub, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_dealt(blocks, 2)))
     return members.withColumn("low_block", F.explode(homes)).withColumns(
-        {"high_block": F.col("low_block"), "side": F.col("doc_id"), "leads": is_hub, "settled": F.lit(False)}
+        {
+            "high_block": F.col("low_block"),
+            "side": F.col("doc_id"),
+            "leads": is_hub | (blocks == 1),
+            "settled": F.lit(False),
+        }
     )
 
 
-def _outsider_tiles(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """The tiles of step 2. The outsiders' blocks are numbered first, and those of the settled members after them."""
-    largest = F.max(F.struct("count", "root")).alias("largest")
-    parts = materialize(edges.groupBy("group", "root").count().groupBy("group").agg(largest), "largest-parts")
-    joined = edges.select("group", "doc_id", "root", F.lit(True).alias("joined")).distinct()
-    marked = lookup(members, parts.select("group", "largest.*"), "group")
-    marked = marked.join(joined, ["group", "doc_id", "root"], "left")
+def _unfinished(members: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of groups with outsiders, marked as ``settled`` or not, and the members of the crowds alone.
 
+    ``outer_blocks`` is the number of blocks that a group's outsiders fill.
+    """
+    joined = edges.select("group", "doc_id", "root", F.lit(True).alias("joined")).distinct()
+    largest = F.max(F.struct("count", "root")).alias("largest")
+    parts = materialize(joined.groupBy("group", "root").count().groupBy("group").agg(largest), "largest-parts")
+    outsiders = F.col("size") - F.zeroifnull(F.col("count") + 1)
+    counted = lookup(members, parts.select("group", "largest.*"), "group").where(outsiders > 0)
+    counted = counted.withColumn("outer_blocks", F.ceil(F.col("blocks") * (outsiders / F.col("size"))))
     settled = F.col("joined").isNotNull() | F.col("doc_id").eqNullSafe(F.col("root"))
-    blocks, outside_share = F.col("blocks"), 1 - F.coalesce("count", F.lit(0)) / F.col("size")
-    outer = F.greatest(F.ceil(blocks * outside_share), F.lit(1))
+    marked = counted.join(joined, ["group", "doc_id", "root"], "left").withColumn("settled", settled)
+    return marked, counted.where(F.col("outer_blocks") > _MOST_OUTER_BLOCKS)
+
+
+def _outsider_tiles(members: DataFrame) -> DataFrame:
+    """The tiles of step 2. The outsiders' blocks are numbered first, and those of the settled members after them."""
+    settled, blocks, outer = F.col("settled"), F.col("blocks"), F.col("outer_blocks")
     block = F.when(settled, outer + _dealt(blocks, 3)).otherwise(_dealt(outer, 3))
     partners = F.sequence(F.lit(0), F.when(settled, outer).otherwise(outer + blocks) - 1)
-    return marked.withColumn("partner", F.explode(partners)).withColumns(
+    return members.withColumn("partner", F.explode(partners)).withColumns(
         {
             "low_block": F.least(block, "partner"),
             "high_block": F.greatest(block, "partner"),
             "side": F.when(block == F.col("partner"), F.col("doc_id")).otherwise(block),
-            "leads": settled,
-            "settled": settled,
+            "leads": F.lit(True),
         }
     )
 
@@ -87,12 +113,13 @@ def _outsider_tiles(members: DataFrame, edges: DataFrame) -> DataFrame:
 def _connect_tiles(tiles: DataFrame, judge: Judge) -> DataFrame:
     """(group, blocks, doc_id, root): each member that its tile newly connects, with the first one that it reaches.
 
-    Members on the same ``side`` are not compared, and ``settled`` ones count as connected already.
+    A pair is compared if its members are not on the same ``side``, and one of them ``leads`` or is
+    connected with one that does. The ``settled`` members count as connected already.
     """
     return (
         tiles.select(*_TILE, "blocks", "doc_id", "side", "leads", "settled", "payload")
         .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, F.desc("leads"), "doc_id")
+        .sortWithinPartitions(*_TILE, F.desc("settled"), F.desc("leads"), "doc_id")
         .mapInArrow(partial(_connect, judge), "group long, blocks long, doc_id long, root long")
     )
 
@@ -100,16 +127,18 @@ def _connect_tiles(tiles: DataFrame, judge: Judge) -> DataFrame:
 def _connect(judge: Judge, batches: Batches) -> Batches:
     """Works on many tiles at once, by testing every row against the next, then against the one after, and so on."""
     for rows in whole_groups(batches, _TILE):
-        bounds, side, are_linked = group_bounds(rows, _TILE), numbers(rows["side"]), judge(rows)
+        bounds, are_linked = group_bounds(rows, _TILE), judge(rows)
+        side, leads = numbers(rows["side"]), numbers(rows["leads"])
         tile, left = owners(bounds), np.arange(len(rows))
         root = known = np.where(numbers(rows["settled"]), bounds[tile], left)
         for distance in count(1):
             left = left[left + distance < bounds[tile[left] + 1]]
             if not len(left):
                 break
-            apart = left[(root[left] != root[left + distance]) & (side[left] != side[left + distance])]
-            if len(apart):
-                linked = apart[are_linked(apart, apart + distance)]
+            one, other = root[left], root[left + distance]
+            apart = left[(one != other) & (side[left] != side[left + distance]) & (leads[one] | leads[other])]
+            linked = apart[are_linked(apart, apart + distance)] if len(apart) else apart
+            if len(linked):
                 root = least_connected(root[linked], root[linked + distance], len(rows))[root]
         edges = rows.select(["group", "blocks", "doc_id"]).append_column("root", rows["doc_id"].take(root))
         yield edges.filter(pa.array(root != known))

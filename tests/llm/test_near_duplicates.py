@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from idweave.llm.batches import bounds_of
+from idweave.llm.crowds import split_crowds
 from idweave.llm.hyperminhash import ShingleSets, band_keys, collision_rate, estimate_jaccard, shingle_sets, sketch
 from idweave.llm.jobs import near_duplicate_groups
 from idweave.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
@@ -31,6 +32,15 @@ def test_shingle_sets_overlap_like_those_of_words(texts, length):
     assert [len(one & other) for one in hashed for other in hashed] == [len(a & b) for a in spelled for b in spelled]
 
 
+@given(st.lists(st.none() | st.text("abc ", max_size=40), max_size=5))
+@settings(deadline=None)
+def test_shared_sizes_are_never_too_low(texts):
+    bounds = shingle_sets(pa.array(texts, pa.string()), 2).shared_sizes()
+    sets = [plain.shingles(text, 2) for text in texts]
+    for number, (own, bound) in enumerate(zip(sets, bounds, strict=True)):
+        assert len(own & set().union(*sets[:number], *sets[number + 1 :])) <= bound <= len(own)
+
+
 @pytest.mark.parametrize("own", [1, 10, 500])
 def test_pairs_at_the_threshold_are_estimated_well_and_share_a_band(own):
     left, right = sketched_pairs(500, 8 * own, own)
@@ -72,6 +82,40 @@ def test_tiles_find_a_chain_of_outsiders_and_spare_the_pairs_of_copies(spark):
     assert tested.value < 15 * 2006 and len(edges) < 2 * 2006
 
 
+def test_a_crowd_is_handed_over_after_a_few_tests_per_member(spark):
+    tested = spark.sparkContext.accumulator(0)
+
+    def never_linked(left, right):
+        tested.add(len(left))
+        return np.zeros(len(left), bool)
+
+    members = spark.range(2000).selectExpr("1L AS group", "2000L AS size", "20L AS blocks", "id doc_id", "0 payload")
+    edges = spanning_edges(members, lambda _: never_linked, True, lambda crowd: crowd.selectExpr("doc_id src", "0 dst"))
+    assert rows(edges) == {(doc_id, 0) for doc_id in range(2000)}
+    assert tested.value < 15 * 2000
+
+
+def test_of_a_template_only_those_that_can_be_linked_stay_together(spark):
+    def page(seed, own):
+        return [*range(80), *range(1000 * seed, 1000 * seed + own)]
+
+    sets = [(doc_id, page(doc_id, 17 + doc_id % 10)) for doc_id in range(10, 500)]
+    sets += [(1, page(1, 4)), (2, page(2, 16)), (3, page(3, 16)), (4, page(4, 40)), (5, page(4, 44)), (6, [])]
+    groups = split_crowds(spark.createDataFrame(sets, "doc_id long, shingles array<long>").coalesce(2), 80).collect()
+    together = {frozenset(other.doc_id for other in groups if other.group == row.group) for row in groups}
+    assert together == {frozenset({1, 2, 3}), frozenset({4, 5})}
+    assert {row.doc_id for row in groups if row.is_hub} == {1, 4}
+
+
+def test_pages_of_one_template_match_all_pairs(spark):
+    template = prose(0, 120)
+    texts = [template + prose(seed, 14 + seed % 40) for seed in range(1, 240)]
+    texts += [edited(text, seed, 1 + seed % 4) for seed, text in enumerate(texts[30:40])]
+    texts = brute_force.shuffled([*texts, template + prose(500, 12)])
+    found = find_near_duplicates(documents(spark, texts), Similarity(block_documents=8))
+    assert rows(found) == plain.near_duplicates(dict(enumerate(texts)), 5)
+
+
 def test_the_job_matches_all_pairs(spark, small_corpus, small_texts):
     assert rows(near_duplicate_groups(spark, small_corpus)) == plain.near_duplicates(small_texts, 4)
 
