@@ -45,26 +45,36 @@ _CLASS_OF_BYTE = "".join(
 
 
 class Candidate(NamedTuple):
-    """The characters ``start`` to ``end`` of a text, and what stands around them."""
+    """The characters ``start`` to ``end`` of a text, their place in its UTF-8, and what stands around them."""
 
     kind: str
     start: int
     end: int
+    start_byte: int
+    end_byte: int
     value: str
     before: str
     after: str
 
 
 def find_candidates(text: str) -> Iterator[Candidate]:
-    """Every match of the patterns that does not overlap one of an earlier pattern."""
+    """Every match of the patterns that does not overlap one of an earlier pattern, in the order of the text."""
+    passed = end_byte = 0
+    for start, end, kind in sorted(_spans(text)):
+        value, start_byte = text[start:end], end_byte + len(text[passed:start].encode())
+        passed, end_byte = end, start_byte + len(value.encode())
+        before, after = text[max(start - CONTEXT_CHARACTERS, 0) : start], text[end : end + CONTEXT_CHARACTERS]
+        yield Candidate(kind, start, end, start_byte, end_byte, value, before, after)
+
+
+def _spans(text: str) -> Iterator[tuple[int, int, str]]:
     taken = bytearray(len(text))
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(1)
             if 1 not in taken[start:end]:
                 taken[start:end] = b"\1" * (end - start)
-                before, after = text[max(start - CONTEXT_CHARACTERS, 0) : start], text[end : end + CONTEXT_CHARACTERS]
-                yield Candidate(kind, start, end, match[1], before, after)
+                yield start, end, kind
 
 
 class Dictionary:

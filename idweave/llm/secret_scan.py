@@ -27,9 +27,8 @@ from idweave.sources.scratch import materialize, scratch_scope
 REDACTED = "[SECRET]"
 
 _FINDING_TEXTS = ("value", "before", "after", "path")
-_DESCRIBED = pa.schema(
-    {**dict.fromkeys(["doc_id", "start", "end"], pa.int64()), "kind": pa.string(), "features": pa.list_(pa.float64())}
-)
+_PLACE = ("doc_id", "start", "end", "start_byte", "end_byte")
+_DESCRIBED = pa.schema({**dict.fromkeys(_PLACE, pa.int64()), "kind": pa.string(), "features": pa.list_(pa.float64())})
 
 
 class SecretModel(NamedTuple):
@@ -65,12 +64,15 @@ def train_secret_model(
 def score_candidates(
     docs: DataFrame, model: SecretModel, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source"
 ) -> DataFrame:
-    """(doc_id, start, end, kind, score) for every candidate of every row, by characters from 0, without its value."""
+    """(doc_id, start, end, start_byte, end_byte, kind, score) for every candidate of every row, without its value.
+
+    Places count from 0, in characters and in bytes of UTF-8.
+    """
     path = valid_text(docs[path_col] if path_col else F.lit(None))
     texts = docs.select(docs[id_col].cast("long"), valid_text(docs[text_col]), path).toDF("doc_id", "text", "path")
     described = texts.mapInArrow(partial(_describe_candidates, model.dictionary), from_arrow_schema(_DESCRIBED))
     scored = model.forest.transform(described.withColumn("features", array_to_vector("features")))
-    return scored.select("doc_id", "start", "end", "kind", vector_to_array("probability")[1].alias("score"))
+    return scored.select(*_PLACE, "kind", vector_to_array("probability")[1].alias("score"))
 
 
 def find_secrets(
@@ -112,7 +114,8 @@ def redact_secrets(
     """The documents of :func:`find_secrets` with all their columns, and ``[SECRET]`` in place of each secret."""
     docs = one_row_per_id(docs, id_col, text_col)
     secrets = score_candidates(docs, model, id_col, text_col, path_col).where(F.col("score") >= min_score)
-    spans = _per_document(secrets, min_score).selectExpr("doc_id", "secrets.start AS starts", "secrets.end AS ends")
+    starts, ends = (F.sort_array(F.collect_list(F.col(edge).cast("int"))) for edge in ("start_byte", "end_byte"))
+    spans = secrets.groupBy("doc_id").agg(starts.alias("starts"), ends.alias("ends"))
     text = F.col("row")[text_col]
     redacted = F.when(F.isnull("starts"), text).otherwise(_without(valid_text(text), F.col("starts"), F.col("ends")))
     marked = lookup(wrapped(docs, id_col), materialize(spans, "secrets"), "doc_id")
@@ -126,11 +129,18 @@ def _per_document(candidates: DataFrame, min_score: float) -> DataFrame:
 
 
 def _without(text: Column, starts: Column, ends: Column) -> Column:
-    """The text with a mark in place of each span. The spans are in order and do not overlap."""
-    kept_from = F.array_prepend(ends.cast("array<int>"), 0)
-    kept_to = F.array_append(starts.cast("array<int>"), F.length(text))
-    kept = F.zip_with(kept_from, kept_to, lambda start, end: text.substr(start + 1, end - start))
-    return F.array_join(kept, REDACTED)
+    """The text with a mark in place of each span of bytes. The spans are in order and do not overlap.
+
+    Cutting by characters would walk the text from its start for every span.
+    """
+
+    def cut(data: Column) -> Column:
+        kept_from, kept_to = F.array_prepend(ends, 0), F.array_append(starts, F.length(data))
+        kept = F.zip_with(kept_from, kept_to, lambda start, end: data.substr(start + 1, end - start).cast("string"))
+        return F.array_join(kept, REDACTED)
+
+    # Passing the bytes through a function's argument has them made once, not once per span.
+    return F.transform(F.array(text.cast("binary")), cut)[0]
 
 
 def _describe_findings(words: list[str], batches: Batches) -> Batches:
