@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from idweave.errors import NotConverged
 from idweave.kernels.groups import finish_groups, group_edges, merge_groups
 from idweave.settings import piece_rows, task_rows
-from idweave.skew.buckets import into_buckets, into_one_bucket, per_bucket
+from idweave.skew.buckets import into_buckets, into_one_bucket, per_bucket, total_load
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import Store, materialize, scratch_scope
 
@@ -54,7 +54,7 @@ def find_components(
     components that are not fully merged.
     """
     memberships = store(_local_groups(edges, weight), "groups")
-    rows, pointers = memberships.count(), []
+    rows, pointers = total_load(memberships), []
     for number in range(1, max_passes + 1):
         result = store(_merge_pass(memberships, rows, number), f"pass-{number}")
         pointers.append(result.where("merged IS NULL").drop("merged"))

@@ -6,7 +6,8 @@ shuffled once, many to a bucket, and finished there. Only the oversized ones go
 are divided again when the work done on them has made them fall apart.
 
 The rows to divide are edges (src, dst) and, with a null ``dst``, whatever else the computation
-knows about the node ``src``. Both kinds count towards a component's size.
+knows about the node ``src``. Both kinds count towards a component's size, and a row with very long
+identifiers counts as several.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from idweave.algorithms.components import find_components
 from idweave.algorithms.edges import ends
 from idweave.settings import piece_rows
-from idweave.skew.buckets import into_buckets, into_one_bucket
+from idweave.skew.buckets import into_buckets, into_one_bucket, load_of, total_load
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
@@ -45,13 +46,13 @@ def place(rows: DataFrame, components: DataFrame, node: str = "src", name: str =
 def divide(placed: DataFrame) -> Pieces:
     """Divide rows that :func:`place` has given their component."""
     small, oversized = materialize(placed, "placed-rows"), None
-    total, limit = small.count(), piece_rows(placed.sparkSession)
+    total, limit = total_load(small), piece_rows(placed.sparkSession)
     if total > limit:
-        sizes = small.groupBy("component").count()
-        beyond = materialize(sizes.where(F.col("count") > limit).select("component"), "oversized-components")
+        sizes = small.groupBy("component").agg(load_of(small).alias("load"))
+        beyond = materialize(sizes.where(F.col("load") > limit).select("component"), "oversized-components")
         if not beyond.isEmpty():
             oversized = materialize(lookup(small, beyond, "component", "left_semi"), "oversized-rows")
-            small, total = lookup(small, beyond, "component", "left_anti"), total - oversized.count()
+            small, total = lookup(small, beyond, "component", "left_anti"), total - total_load(oversized)
     return Pieces(into_buckets(small, "component", total).drop("component"), oversized)
 
 
@@ -64,7 +65,7 @@ def divide_anew(rows: DataFrame) -> Pieces:
 def divide_remainder(rows: DataFrame) -> Pieces:
     """Divide what joins have left of the oversized components. If it is no more than one piece, it stays one."""
     rows = materialize(rows, "remainder")
-    if rows.count() <= piece_rows(rows.sparkSession):
+    if total_load(rows) <= piece_rows(rows.sparkSession):
         return Pieces(into_one_bucket(rows), None)
     return divide_anew(rows)
 

@@ -1,28 +1,54 @@
 """Shuffling counted rows into buckets of bounded size, for a kernel to work on one at a time.
 
-The number of buckets follows from the rows, so that each fits a Python worker's memory. The number
+The number of buckets follows from the rows and their width, so that each fits a Python worker's memory. The number
 of tasks follows from the cluster: a task sorts its buckets, spilling if it must, and works through them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from idweave.settings import bucket_count, task_count
 
 BUCKET = "bucket"
+# The most bytes of text with which a row still counts as one.
+ROW_BYTES = 256
 
 
-def into_buckets(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """Add ``bucket`` and partition by it. Rows with the same ``key``, of which none may be hot, stay together."""
+def load_of(rows: DataFrame) -> Column:
+    """An aggregate that counts rows, and a wide one once for every ``ROW_BYTES`` of its text, nested text included."""
+    widths = list(_text_widths(rows, rows.schema))
+    if not widths:
+        return F.count("*")
+    return F.zeroifnull(F.sum(F.greatest(F.ceil(sum(widths) / ROW_BYTES), F.lit(1))))
+
+
+def total_load(rows: DataFrame) -> int:
+    """:func:`load_of` all rows. Buckets that are sized by it are bounded in bytes as well as in rows."""
+    return rows.agg(load_of(rows)).first()[0]
+
+
+def _text_widths(parent: DataFrame | Column, schema: StructType) -> Iterator[Column]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _text_widths(parent[field.name], field.dataType)
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            yield F.zeroifnull(F.octet_length(parent[field.name]))
+
+
+def into_buckets(rows: DataFrame, key: str, load: int) -> DataFrame:
+    """Add ``bucket`` and partition by it, given the rows' :func:`total_load`.
+
+    Rows with the same ``key``, of which none may be hot, stay together.
+    """
     spark = rows.sparkSession
-    bucket = F.pmod(F.xxhash64(key), F.lit(bucket_count(spark, row_count))).cast("int")
-    return rows.withColumn(BUCKET, bucket).repartitionById(task_count(spark, row_count), BUCKET)
+    bucket = F.pmod(F.xxhash64(key), F.lit(bucket_count(spark, load))).cast("int")
+    return rows.withColumn(BUCKET, bucket).repartitionById(task_count(spark, load), BUCKET)
 
 
 def into_one_bucket(remainder: DataFrame) -> DataFrame:

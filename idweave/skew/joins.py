@@ -33,7 +33,7 @@ def lookup(
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     The result is that of ``rows.join(table, on, how)`` for an inner, left, semi or anti join. A
-    table whose files are within the session's broadcast threshold is broadcast. Otherwise the
+    table whose files prove it within the session's broadcast threshold is broadcast. Otherwise the
     rows of each hot key are dealt into slices, and only that key's table rows are repeated.
 
     Finding hot keys reads the key columns of ``rows`` once more. If ``rows`` is costly to compute,

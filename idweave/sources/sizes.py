@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Spark's names for the steps of a plan that can give more rows than they read.
+_MULTIPLYING_STEPS = ("GENERATE", "INNER_LIKE_JOIN", "OUTER_JOIN")
+
 
 def input_bytes(frame: DataFrame) -> int:
     """The size of all files that a frame reads, with no guessed discount for filters or aggregations.
@@ -15,5 +18,14 @@ def input_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether everything that ``table`` reads is within the session's broadcast threshold."""
-    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the files that ``table`` reads bound its size, and are within the session's broadcast threshold.
+
+    They do not bound the result of a join or an explode. Such a table qualifies only once it is written.
+    """
+    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold() and not _may_multiply(table)
+
+
+def _may_multiply(frame: DataFrame) -> bool:
+    plan = frame._jdf.queryExecution().analyzed()
+    steps = getattr(frame.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return any(plan.containsPattern(steps.withName(name)) for name in _MULTIPLYING_STEPS)

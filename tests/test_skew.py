@@ -4,10 +4,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from idweave.algorithms.pieces import divide
 from idweave.plans.audits import top_hubs
 from idweave.plans.ingestion import edge_weights
-from idweave.settings import session_settings, task_count
-from idweave.skew.buckets import into_buckets, per_bucket
+from idweave.settings import session_settings, task_count, task_rows
+from idweave.skew.buckets import ROW_BYTES, into_buckets, per_bucket, total_load
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 from idweave.sources.sizes import fits_broadcast
@@ -40,6 +41,13 @@ def test_broadcast_depends_on_the_size_of_what_is_read(spark):
         assert not fits_broadcast(table.where("key = 1"))
 
 
+def test_small_files_do_not_vouch_for_a_join_or_an_explode(spark):
+    table = materialize(spark.range(5000).selectExpr("id % 2 AS key"), "table")
+    exploded = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(5000))))
+    assert not any(map(fits_broadcast, [exploded, table.join(table, "key"), table.join(table, "key", "left")]))
+    assert fits_broadcast(table.join(table, "key", "left_semi").groupBy("key").count())
+
+
 def test_lookup_refuses_joins_that_slicing_would_change(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")
@@ -63,3 +71,17 @@ def test_buckets_stay_bounded_without_more_tasks_or_a_second_shuffle(small_tasks
     found = bag(sizes.select("size", F.spark_partition_id()))
     assert found.total() == 100 and max(size for size, _ in found) < 120
     assert len({task for _, task in found}) == task_count(small_tasks, 8000) < 100
+
+
+def test_wide_rows_count_as_several(spark):
+    texts = frame(spark, [(1, None), (2, ""), (3, "x" * ROW_BYTES), (4, "é" * ROW_BYTES)], "number", "text")
+    assert total_load(texts) == total_load(texts.select(F.struct("*").alias("nested"))) == 5
+    assert (total_load(texts.select("number")), total_load(texts.limit(0))) == (4, 0)
+
+
+def test_long_identifiers_do_not_overfill_a_bucket(small_tasks):
+    rows = small_tasks.range(300).selectExpr("lpad(id, 2000, 'x') AS src", "greatest(id, 9) AS component")
+    pieces = divide(rows)
+    sizes = bag(per_bucket(pieces.small, lambda bucket: pa.table({"size": [bucket.nbytes]}), "size bigint"))
+    assert max(sizes)[0] < 2.5 * task_rows(small_tasks) * ROW_BYTES
+    assert bag(pieces.oversized.select("component")) == {(9,): 10}
