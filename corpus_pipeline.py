@@ -21,6 +21,7 @@ from idweave.llm.packing import pack_pieces
 from idweave.llm.secret_examples import starter_findings
 from idweave.llm.secret_scan import REDACTED, redact_secrets, train_secret_model
 from idweave.llm.tokens import token_pieces
+from idweave.settings import session_settings
 from idweave.sources.scratch import discard, scratch_scope
 from idweave.sources.tables import read_table
 
@@ -84,10 +85,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next.
+
+    The session's settings are left as they were.
+    """
+    batching = {_BATCH_BYTES_KEY: spark.conf.get(_BATCH_BYTES_KEY, str(_BATCH_BYTES))}
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark) as keep:
+        with session_settings(spark, batching), scratch_scope(spark) as keep:
             result = keep(stage(spark, docs, sf_dir), name)
         discard(docs)
         docs = result
