@@ -26,7 +26,9 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, small_
     spark.createDataFrame([*docs, docs[0]], schema).coalesce(2).write.parquet(str(tmp_path / "documents.parquet"))
     spark.read.parquet(f"{small_corpus}/benchmark.parquet").write.parquet(str(tmp_path / "benchmark.parquet"))
 
+    settings = spark.conf.getAll
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert spark.conf.getAll == settings
     expected = plain_pieces({**clean, 28: leaking.format("[SECRET]")}, default_tokenizer(), 4096)
     assert sorted((*row[:4], bytes(row.ids)) for row in packed) == list(expected)
     assert count_sequences(packed, 4096) <= sum(row.length for row in packed) // 4096 + 2
