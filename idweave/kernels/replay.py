@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from idweave.functions.identifiers import KEY_SEPARATOR
 from idweave.kernels.arrays import least_connected, number_values, places
 
+TURN_SCHEMA = "node string, day date, leader string, earlier string"
 _NOBODY = -1
 
 

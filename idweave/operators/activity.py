@@ -15,6 +15,7 @@ from idweave.functions.dates import time_slot, utc_day
 from idweave.functions.identifiers import identifier_key, is_usable, key_digest, usable_key
 from idweave.operators.estimates import HLL_PRECISION
 from idweave.skew.joins import lookup
+from idweave.skew.sieve import Sieve
 from idweave.sources.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
@@ -44,8 +45,9 @@ def stamp_events_as_of(events: DataFrame, turns: DataFrame) -> DataFrame:
     ``turns`` (node, day, identity_id) has at most one row per identifier and day. They are gathered
     into one short list, which turns the as-of join into a plain lookup.
     """
-    stays = turns.groupBy("node").agg(F.collect_list(F.struct("day", "identity_id")).alias("stays"))
     dated = events.select("activity_id", usable_key().alias("node"), utc_day("occurred_at").alias("snapshot_day"))
+    wanted = Sieve(dated, "node").passing(turns, "node")
+    stays = wanted.groupBy("node").agg(F.collect_list(F.struct("day", "identity_id")).alias("stays"))
     day, alone = F.col("snapshot_day"), key_digest("node")
     current = F.array_max(F.filter("stays", lambda stay: stay["day"] <= day))
     stamped = lookup(dated, stays, "node").select(

@@ -13,34 +13,37 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from idweave.algorithms.edges import oriented, union_all
+from idweave.algorithms.edges import ends, oriented
 from idweave.algorithms.pieces import divide_anew
+from idweave.algorithms.timeline import components_over_time, from_day
 from idweave.functions.dates import utc_day, utc_midnight
-from idweave.functions.identifiers import identifier_key, key_digest, key_parts
-from idweave.kernels.replay import replay_pieces
-from idweave.operators.changes import MEMBER_KEY, link_changes
+from idweave.functions.identifiers import key_digest, key_parts
+from idweave.kernels.replay import TURN_SCHEMA, replay_pieces
+from idweave.operators.identities import identity_id_of, standing
 from idweave.operators.links import DEFAULT_WEIGHT, keyed_links
 from idweave.skew.buckets import per_bucket
-from idweave.sources.keyed_table import KeyedTable
-from idweave.sources.scratch import materialize, scratch_path, scratch_scope
+from idweave.skew.joins import lookup
+from idweave.sources.scratch import materialize, scratch_scope
 
-_PERIODS_PER_SNAPSHOT = 4
+_GROUP = ["level", "component"]
 
 
 def identity_turns(links: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """The turns over the snapshots on ``days``, by default on every day.
 
     Components that stay small have their whole history replayed within a task, after one shuffle.
-    The oversized ones are folded into a stored member table, period by period.
+    The oversized ones are contracted by joins, for all snapshots at once.
     """
     periods = oriented(keyed_links(links)).withColumn("day", _first_snapshot(days)).where("day IS NOT NULL")
     pairs = periods.groupBy("src", "dst", "day").agg((F.count("*") * DEFAULT_WEIGHT).alias("weight"))
     with scratch_scope(links.sparkSession) as keep:
         pieces = divide_anew(materialize(pairs, "dated-pairs"))
-        turns = per_bucket(pieces.small, replay_pieces, "node string, day date, leader string, earlier string").select(
+        turns = per_bucket(pieces.small, replay_pieces, TURN_SCHEMA).select(
             "node", "day", key_digest("leader").alias("identity_id"), key_digest("earlier").alias("earlier_id")
         )
-        return keep(turns if pieces.oversized is None else turns.unionByName(_folded_in(pieces.oversized)), "turns")
+        if pieces.oversized is not None:
+            turns = turns.unionByName(_turns_by_joins(pieces.oversized))
+        return keep(turns, "turns")
 
 
 def _first_snapshot(days: Sequence[date] | None) -> Column:
@@ -51,23 +54,73 @@ def _first_snapshot(days: Sequence[date] | None) -> Column:
     return F.coalesce(*seeing, F.lit(None).cast("date"))
 
 
-def _folded_in(pairs: DataFrame) -> DataFrame:
-    """The turns of dated pairs. Each period reads its own pairs only, and writes only the members that it changes."""
-    spark, folder = pairs.sparkSession, scratch_path(pairs.sparkSession, "periods")
-    weights = (F.col("weight").alias(name) for name in ("left_weight", "right_weight"))
-    as_links = pairs.select(*key_parts("src", "left"), *key_parts("dst", "right"), *weights, "day")
-    as_links.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
-    periods = spark.read.schema(as_links.schema).parquet(folder)
-    members, changes = KeyedTable(spark, scratch_path(spark, "members"), MEMBER_KEY, _PERIODS_PER_SNAPSHOT), []
-    for batch, (day,) in enumerate(sorted(periods.select("day").distinct().collect())):
-        with scratch_scope(spark):
-            members.apply(batch, link_changes(members.read(), periods.where(F.col("day") == day)), f"{day:%Y%m%d}")
-        changes.append(members.changes(batch).withColumn("day", F.lit(day)))
-    changed = union_all(changes).select(identifier_key(*MEMBER_KEY).alias("node"), "day", "identity_id")
-    compared = changed.withColumn("earlier_id", F.lag("identity_id").over(_in_time()))
+def _turns_by_joins(pairs: DataFrame) -> DataFrame:
+    """The turns of dated pairs: each identifier takes the names that its groups have while it stays in them."""
+    ended = F.transform("stays", lambda stay, index: stay.withField("until", F.get("stays", index + 1)["day"]))
+    stays = materialize(components_over_time(pairs).select("node", F.inline(ended)), "stays")
+    names = materialize(_group_names(_bids(pairs, stays)), "group-names")
+    named = (
+        lookup(stays, names, _GROUP, "inner")
+        .select("node", "until", F.inline(from_day(F.col("names"), F.col("day"))))
+        .where(_lasts(F.col("day"), F.col("until")))
+    )
+    compared = named.drop("until").withColumn("earlier_id", F.lag("identity_id").over(_in_time()))
     return compared.where("identity_id IS DISTINCT FROM earlier_id")
 
 
+def _bids(pairs: DataFrame, stays: DataFrame) -> DataFrame:
+    """(level, component, day, until, standing): the best member that a group has at one weight for just that period.
+
+    The calendar bounds the rows of a group, however many members it has.
+    """
+    added = ends(pairs).groupBy("node", "day").agg(F.sum("weight").alias("weight"))
+    weights = added.select(
+        "node",
+        F.col("day").alias("weighed"),
+        F.lead("day").over(_in_time()).alias("reweighed"),
+        F.sum("weight").over(_in_time()).alias("weight"),
+    )
+    return (
+        weights.join(stays, "node")
+        .withColumns({"day": F.greatest("day", "weighed"), "until": F.least("until", "reweighed")})
+        .where(_lasts(F.col("day"), F.col("until")))
+        .select("*", *key_parts("node"))
+        .groupBy(*_GROUP, "day", "until")
+        .agg(F.min(standing()).alias("standing"))
+    )
+
+
+def _group_names(bids: DataFrame) -> DataFrame:
+    """(level, component, names): the (day, identity_id) at which each group gets another representative."""
+    # A bid cannot win if a better one starts with it and lasts longer.
+    longest_first = Window.partitionBy(*_GROUP, "day").orderBy(F.desc_nulls_first("until"))
+    contests = (
+        bids.repartition(*_GROUP)
+        .withColumn("best", F.min("standing").over(longest_first))
+        .where("standing = best")
+        .groupBy(_GROUP)
+        .agg(F.collect_list(F.struct("standing", "day", "until")).alias("bids"))
+    )
+
+    def elected(day: Column) -> Column:
+        running = F.filter("bids", lambda bid: (bid["day"] <= day) & _lasts(day, bid["until"]))
+        return F.struct(day.alias("day"), F.array_min(running["standing"]).alias("standing"))
+
+    def is_new(winner: Column, index: Column) -> Column:
+        return ~winner["standing"].eqNullSafe(F.get("winners", index - 1)["standing"])
+
+    def name(winner: Column) -> Column:
+        return F.struct(winner["day"].alias("day"), identity_id_of(winner["standing"]))
+
+    winners = contests.withColumn("winners", F.transform(F.sort_array(F.array_distinct("bids.day")), elected))
+    return winners.select(*_GROUP, F.transform(F.filter("winners", is_new), name).alias("names"))
+
+
+def _lasts(day: Column, until: Column) -> Column:
+    """Whether a period still lasts on a day. One without an end has a null ``until``."""
+    return until.isNull() | (day < until)
+
+
 def membership_periods(turns: DataFrame) -> DataFrame:
     """(node, valid_from, valid_to, identity_id): one row per unbroken stay of an identifier in an identity."""
     next_turn = F.lead("day").over(_in_time())
