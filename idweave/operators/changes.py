@@ -14,6 +14,7 @@ from idweave.functions.identifiers import KEY_SEPARATOR, identifier_key, key_par
 from idweave.operators.identities import identity_id_of, resolve_links, stamp_links, standing
 from idweave.operators.links import WEIGHT_FIELDS, accepted_links, keyed_links, weigh_nodes
 from idweave.skew.joins import lookup
+from idweave.skew.sieve import Sieve
 from idweave.sources.keyed_table import DELETED, KeyedTable
 from idweave.sources.link_files import END_FIELDS
 from idweave.sources.progress import rows_fingerprint
@@ -50,8 +51,8 @@ def link_changes(stored: DataFrame | None, links: DataFrame) -> DataFrame:
     are not needed and the iterative work depends on the size of the batch alone.
 
     Nearly every batch touches the largest identity. Its *bystanders*, the members that the batch
-    does not name, compete for representative where they lie and are rewritten only on a rename. So
-    a batch that is small enough to broadcast scans the stored table but does not shuffle it.
+    does not name, compete for representative where they lie and are rewritten only on a rename. The
+    stored table is scanned and sifted, so that even a large batch shuffles only the members that it concerns.
     """
     if "link_weight" in links.columns:
         raise ValueError("a member table keeps no pairs, so it cannot sum link_weight over batches; resolve in full")
@@ -59,22 +60,25 @@ def link_changes(stored: DataFrame | None, links: DataFrame) -> DataFrame:
         return resolve_links(links).select(STORED_FIELDS)
     keyed, members = keyed_links(links), _keyed_members(stored).withColumnRenamed("identity_id", "old_id")
     added = materialize(weigh_nodes(keyed).withColumnRenamed("weight", "added"), "added-weights")
-    known = materialize(members.join(added, "node", "left_semi"), "known-members")
+    likely, unnamed = Sieve(added, "node").split(members, "node")
+    likely = materialize(likely.join(added, "node", "left"), "likely-members")
+    known = likely.where("added IS NOT NULL").drop("added")
+    unnamed = unnamed.unionByName(likely.where("added IS NULL").drop("added"))
     # An identity id holds no separator, so it can stand beside identifier keys as a node.
     components = label_components(keyed.select("src", "dst").union(known.select("node", "old_id")))
     touched = components.where(~F.col("node").contains(KEY_SEPARATOR)).withColumnRenamed("node", "old_id")
     named = added.join(components, "node").join(known, "node", "left")
     named = materialize(named.withColumn("weight", F.coalesce("weight", F.lit(0)) + F.col("added")), "named")
-
-    def bystanders(identities: DataFrame) -> DataFrame:
-        return lookup(members, identities, "old_id", "inner").join(known, "node", "left_anti")
-
-    rivals = named.unionByName(bystanders(touched), allowMissingColumns=True).select("*", *key_parts("node"))
+    bystanders = Sieve(touched, "old_id").passing(unnamed, "old_id").select("*", *key_parts("node"))
+    best = bystanders.groupBy("old_id").agg(F.min(standing()).alias("best")).join(touched, "old_id")
+    rivals = named.select("component", "weight", *key_parts("node")).unionByName(best.select("component", "best.*"))
     winners = materialize(rivals.groupBy("component").agg(identity_id_of(F.min(standing()))), "winners")
     is_renamed = ~F.col("identity_id").eqNullSafe(F.col("old_id"))
     renames = lookup(touched, winners, "component", "inner").where(is_renamed)
+    renames = materialize(renames.drop("component"), "renames")
+    renamed = lookup(Sieve(renames, "old_id").passing(unnamed, "old_id"), renames, "old_id", "inner")
     updates = lookup(named, winners, "component", "inner").where(is_renamed | (F.col("added") != 0))
-    return updates.select(_stored_columns()).union(bystanders(renames).select(_stored_columns()))
+    return updates.select(_stored_columns()).union(renamed.select(_stored_columns()))
 
 
 def retraction_changes(stored: DataFrame, links: DataFrame, source_name: str) -> DataFrame:

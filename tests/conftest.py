@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from idweave.session import start_session
 from idweave.settings import TASK_ROWS_KEY, session_settings
+from idweave.skew import joins
 from idweave.sources.scratch import scratch_scope
 from tests.odd_rows import ODD_ROWS
 from tests.support import write_folder
@@ -60,6 +61,20 @@ def written(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def looked_up(spark, monkeypatch):
+    """The number of rows that each lookup shuffles, in a session that broadcasts no table for being small."""
+    counts, hot_keys = [], joins._hot_keys
+
+    def counting(rows, keys):
+        counts.append(rows.count())
+        return hot_keys(rows, keys)
+
+    monkeypatch.setattr(joins, "_hot_keys", counting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield counts
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
