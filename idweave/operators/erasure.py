@@ -10,6 +10,7 @@ from idweave.errors import ErasureIncomplete
 from idweave.functions.identifiers import usable_key
 from idweave.operators.policies import label_unblocked
 from idweave.skew.joins import lookup
+from idweave.skew.sieve import Sieve
 from idweave.sources.folders import write_table
 from idweave.sources.scratch import materialize
 
@@ -29,13 +30,18 @@ def identifiers_to_erase(links: DataFrame, requests: DataFrame, block_list: Data
 def rows_naming(links: DataFrame, erased: DataFrame) -> DataFrame:
     """(node, link_rows): how many rows, usable or not, name each erased identifier."""
     named = _with_end_keys(links).select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("node"))
-    hits = lookup(named, erased.select("node"), "node", "left_semi")
+    hits = lookup(Sieve(erased, "node").passing(named, "node"), erased.select("node"), "node", "left_semi")
     return hits.groupBy("node").agg(F.count("*").alias("link_rows"))
 
 
 def write_links_without(links: DataFrame, erased: DataFrame, folder: str) -> DataFrame:
-    """Write a copy of the links without any row that names an erased identifier, and verify the written files."""
-    copy = write_table(edges_avoiding(_with_end_keys(links), erased).select(links.columns), folder)
+    """Write a copy of the links without any row that names an erased identifier, and verify the written files.
+
+    Only the rows that may name one are shuffled for the exact test. All others are copied where they lie.
+    """
+    suspects, others = Sieve(erased, "node").split(_with_end_keys(links), "src", "dst")
+    kept = edges_avoiding(materialize(suspects, "suspect-links"), erased)
+    copy = write_table(others.unionByName(kept).select(links.columns), folder)
     if not rows_naming(copy, erased).isEmpty():
         raise ErasureIncomplete(f"{folder} still names erased identifiers")
     return copy

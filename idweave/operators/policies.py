@@ -17,9 +17,9 @@ from idweave.functions.dates import UNDATED, parse_day
 from idweave.functions.identifiers import identifier_key, key_parts, usable_key
 from idweave.functions.spellings import normal_text, normal_value
 from idweave.operators.identities import label_identifiers, label_links, name_identities, resolve_links
-from idweave.operators.links import DEFAULT_WEIGHT, keyed_links, node_degrees, weigh_nodes, weigh_pairs
+from idweave.operators.links import DEFAULT_WEIGHT, keyed_links, node_degrees, weigh_pairs, weight_of
 from idweave.operators.reviews import latest_verdicts
-from idweave.skew.joins import lookup
+from idweave.skew.joins import lookup, lookup_ends
 from idweave.sources.scratch import materialize
 
 HUB_DEGREE = 10
@@ -33,9 +33,18 @@ def blocked_nodes(block_list: DataFrame) -> DataFrame:
 
 def label_unblocked(links: DataFrame, block_list: DataFrame) -> DataFrame:
     """The unblocked identifiers with their components. Rows with a blocked end still add weight to the other."""
-    keyed, blocked = keyed_links(links), blocked_nodes(block_list)
-    nodes = weigh_nodes(keyed).join(blocked, "node", "left_anti")
-    return label_identifiers(nodes, edges_avoiding(keyed.select("src", "dst"), blocked))
+    weights = (weight_of(links, name).alias(name) for name in ("left_weight", "right_weight"))
+    blocked = blocked_nodes(block_list).withColumn("blocked", F.lit(True))
+    marked = lookup_ends(keyed_links(links).select("src", "dst", *weights), blocked)
+    # A row with one blocked end becomes a loop on the other, so that the weights need no shuffle of their own.
+    edges = marked.where("src_blocked IS NULL OR dst_blocked IS NULL").selectExpr(
+        "if(src_blocked, dst, src) AS src",
+        "if(dst_blocked, src, dst) AS dst",
+        "if(src_blocked, 0, left_weight) AS src_weight",
+        "if(dst_blocked, 0, right_weight) AS dst_weight",
+    )
+    labelled = label_components(edges, weight=(F.col("src_weight"), F.col("dst_weight")))
+    return labelled.select("node", "weight", "component", *key_parts("node"))
 
 
 def resolve_unblocked(links: DataFrame, block_list: DataFrame) -> DataFrame:
