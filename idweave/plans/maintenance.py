@@ -59,8 +59,7 @@ def merge_new_links(
     members.restore(members.derive(new_print, stored, partial(changes.link_changes, links=new)))
     previous = F.col("previous_id")
     kind = F.when(previous.isNull(), "insert").when(previous != F.col("identity_id"), "update").otherwise("keep")
-    both = _ids(members.read(), "identity_id").join(_ids(members.read(stored), "previous_id"), MEMBER_KEY, "left")
-    return both.withColumn("change_kind", kind)
+    return members.read_with_earlier(stored, "identity_id", "previous_id").withColumn("change_kind", kind)
 
 
 def merge_profile_changes(

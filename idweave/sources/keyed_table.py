@@ -69,6 +69,20 @@ class KeyedTable:
         snapshot, *changes = map(self.spark.read.parquet, layers)
         return self._overlaid(snapshot, self._latest(changes)) if changes else snapshot
 
+    def read_with_earlier(self, as_of: int, column: str, name: str) -> DataFrame:
+        """The keys and ``column`` of the latest rows, with its value after batch ``as_of``, if any, as ``name``.
+
+        Unless a snapshot lies between the two, the earlier rows meet only the later changes, in one shuffle.
+        """
+        layers, shared = self._layers(), self._layers(as_of)
+        earlier = self.read(as_of).select(*self.keys, F.col(column).alias(name))
+        if layers == shared or layers[0] != shared[0]:
+            return self.read().select(*self.keys, column).join(earlier, self.keys, "left")
+        later = self._latest([self.spark.read.parquet(layer) for layer in layers[len(shared) :]])
+        both = earlier.join(later.select(*self.keys, column, DELETED), self.keys, "full")
+        latest = F.when(F.col(DELETED).isNull(), F.col(name)).otherwise(F.col(column))
+        return both.where(~F.col(DELETED).eqNullSafe(True)).select(*self.keys, latest.alias(column), name)
+
     def changes(self, batch: int) -> DataFrame:
         """What a batch changed, with ``is_deleted``: a feed for other systems."""
         *_, first = self._folders(lambda folder: folder.batch == batch)
