@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from idweave.algorithms.components import find_components
 from idweave.algorithms.edges import ends
 from idweave.settings import piece_rows
-from idweave.skew.buckets import into_buckets, into_one_bucket, load_of, total_load
+from idweave.skew.buckets import into_buckets, into_one_bucket, load_and_bytes, load_of, total_load
 from idweave.skew.joins import lookup
 from idweave.sources.scratch import materialize
 
@@ -46,14 +46,16 @@ def place(rows: DataFrame, components: DataFrame, node: str = "src", name: str =
 def divide(placed: DataFrame) -> Pieces:
     """Divide rows that :func:`place` has given their component."""
     small, oversized = materialize(placed, "placed-rows"), None
-    total, limit = total_load(small), piece_rows(placed.sparkSession)
+    (total, size), limit = load_and_bytes(small), piece_rows(placed.sparkSession)
     if total > limit:
         sizes = small.groupBy("component").agg(load_of(small).alias("load"))
         beyond = materialize(sizes.where(F.col("load") > limit).select("component"), "oversized-components")
         if not beyond.isEmpty():
             oversized = materialize(lookup(small, beyond, "component", "left_semi"), "oversized-rows")
-            small, total = lookup(small, beyond, "component", "left_anti"), total - total_load(oversized)
-    return Pieces(into_buckets(small, "component", total).drop("component"), oversized)
+            small = lookup(small, beyond, "component", "left_anti")
+            oversized_load, oversized_size = load_and_bytes(oversized)
+            total, size = total - oversized_load, size - oversized_size
+    return Pieces(into_buckets(small, "component", total, size).drop("component"), oversized)
 
 
 def divide_anew(rows: DataFrame) -> Pieces:

@@ -1,9 +1,12 @@
 """What a Python worker holds at a time stays small at the default settings, however many rows there are."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from idweave.algorithms import components
 from idweave.algorithms.components import _local_groups
+from idweave.algorithms.pieces import divide
 from idweave.skew.buckets import into_buckets, per_bucket
 
 MOST_BYTES = 20 << 20
@@ -21,3 +24,33 @@ def test_buckets_of_ordinary_identifiers_are_bounded_in_bytes(spark):
 def test_a_task_groups_its_edges_in_chunks_that_are_bounded_in_bytes(spark):
     star = spark.range(3 * MOST_BYTES // 200, numPartitions=1).selectExpr("'hub' AS src", "lpad(id, 200, 'x') AS dst")
     assert _local_groups(star, None).where("member = 'hub'").count() > 3
+
+
+@pytest.fixture
+def long_keys(spark):
+    """Keys as long as a URL, and yet short enough for each row to count as one."""
+    count = 120_000 * max(2, spark.sparkContext.defaultParallelism)
+    return spark.range(count).selectExpr("lpad(id, 240, 'x') AS src", "id AS component")
+
+
+def rows_and_largest_bucket(bucketed):
+    sizes = per_bucket(bucketed, lambda rows: pa.table({"n": [len(rows)], "size": [rows.nbytes]}), "n long, size long")
+    return sizes.agg(F.sum("n"), F.max("size")).first()
+
+
+def test_a_pass_over_long_identifiers_has_buckets_bounded_in_bytes(long_keys, monkeypatch):
+    passes = []
+
+    def watched(bucketed, kernel, schema):
+        passes.append(rows_and_largest_bucket(bucketed))
+        return per_bucket(bucketed, kernel, schema)
+
+    monkeypatch.setattr(components, "per_bucket", watched)
+    found = components.find_components(long_keys.selectExpr("src", "src AS dst"))
+    ((total, largest),) = passes
+    assert total == found.count() == long_keys.count() and largest < MOST_BYTES
+
+
+def test_pieces_with_long_identifiers_have_buckets_bounded_in_bytes(long_keys):
+    total, largest = rows_and_largest_bucket(divide(long_keys).small)
+    assert total == long_keys.count() and largest < MOST_BYTES
